@@ -141,3 +141,65 @@ def active_ed25519_accounts(
 ) -> DataFrame:
     """Distinct payers (any result) whose account key is ED25519."""
     return _keyed_payers(txn, entity, is_ed25519(), period, start, end)
+
+
+# Reference SQL (DuckDB) for the default arguments: period day, the whole
+# span up to 2026-01-01.
+ACTIVE_DEVELOPER_ACCOUNTS_SQL = """
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns,
+         count(DISTINCT payer_account_id) AS total
+  FROM txn
+  WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000 AND result = 22
+    AND type IN (8, 9, 24, 25, 29, 36, 37, 58)
+    AND payer_account_id IN (SELECT id FROM entity WHERE type <> 'CONTRACT')
+  GROUP BY 1)
+"""
+
+ACTIVE_RETAIL_ACCOUNTS_SQL = """
+WITH ok AS (
+  SELECT * FROM txn WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000 AND result = 22),
+dev AS (SELECT DISTINCT payer_account_id FROM ok WHERE type IN (8, 9, 24, 25, 29, 36, 37, 58))
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns,
+         count(DISTINCT payer_account_id) AS total
+  FROM ok
+  WHERE payer_account_id IN (SELECT id FROM entity WHERE type <> 'CONTRACT')
+    AND payer_account_id NOT IN (SELECT payer_account_id FROM dev)
+  GROUP BY 1)
+"""
+
+ACTIVE_SMART_CONTRACTS_SQL = """
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns,
+         count(DISTINCT contract_id) AS total
+  FROM contract_result
+  WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000 AND transaction_result = 22
+    AND contract_id IS NOT NULL
+  GROUP BY 1)
+"""
+
+ACTIVE_ACCOUNTS_SQL = f"""
+WITH parts AS (
+  SELECT start_ns, total FROM ({ACTIVE_DEVELOPER_ACCOUNTS_SQL})
+  UNION ALL SELECT start_ns, total FROM ({ACTIVE_RETAIL_ACCOUNTS_SQL})
+  UNION ALL SELECT start_ns, total FROM ({ACTIVE_SMART_CONTRACTS_SQL}))
+SELECT start_ns, start_ns + 86400000000000 AS end_ns, CAST(sum(total) AS BIGINT) AS total
+FROM parts GROUP BY start_ns
+HAVING start_ns + 86400000000000 <= 1767225600000000000
+ORDER BY start_ns DESC
+"""
+
+_KEYED_PAYERS_SQL = """
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns,
+         count(DISTINCT payer_account_id) AS total
+  FROM txn
+  WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000
+    AND payer_account_id IN (
+      SELECT id FROM entity WHERE type = 'ACCOUNT' AND created_timestamp IS NOT NULL AND {cond})
+  GROUP BY 1)
+"""
+ACTIVE_ECDSA_ACCOUNTS_SQL = _KEYED_PAYERS_SQL.format(
+    cond="key IS NOT NULL AND (public_key LIKE '02%' OR public_key LIKE '03%')")
+ACTIVE_ED25519_ACCOUNTS_SQL = _KEYED_PAYERS_SQL.format(cond="hex(key) LIKE '1220%'")

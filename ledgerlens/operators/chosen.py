@@ -174,3 +174,66 @@ def active_accounts_per_period(
     )
     agg = _count(parties, "consensus_timestamp", period, F.count_distinct("account"))
     return _ids_series(agg, "active_accounts_per_period", period)
+
+
+# Reference SQL (DuckDB) for the default arguments: the four default ids,
+# period day.
+_IDS = "(1000017, 1100007, 1300004, 1310003)"
+_WIN = "BETWEEN 0 AND 1767225600000000000"
+_IDS_SERIES_SQL = """
+SELECT '{name}' AS name, 'day' AS period, start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns,
+       CAST(total AS BIGINT) AS total
+FROM (SELECT t - t % 86400000000000 AS start_ns, {agg} AS total FROM ({rows}) GROUP BY 1)
+"""
+
+TRANSACTIONS_BY_TYPE_SQL = f"""
+SELECT type, count(*) AS total FROM txn
+WHERE payer_account_id IN {_IDS} AND consensus_timestamp {_WIN} GROUP BY 1
+"""
+
+TRANSACTIONS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="transactions_per_period", agg="count(*)",
+    rows=f"SELECT consensus_timestamp AS t FROM txn WHERE payer_account_id IN {_IDS} AND consensus_timestamp {_WIN}")
+
+TRANSACTION_FEES_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="transaction_fees_per_period", agg="sum(fee)",
+    rows=f"SELECT consensus_timestamp AS t, charged_tx_fee AS fee FROM txn "
+         f"WHERE payer_account_id IN {_IDS} AND consensus_timestamp {_WIN}")
+
+_ASSOCIATED_SQL = f"""
+SELECT consensus_timestamp AS t FROM txn WHERE payer_account_id IN {_IDS} AND consensus_timestamp {_WIN}
+UNION SELECT consensus_timestamp FROM contract_result WHERE contract_id IN {_IDS} AND consensus_timestamp {_WIN}
+UNION SELECT consensus_timestamp FROM token_transfer WHERE token_id IN {_IDS} AND consensus_timestamp {_WIN}
+UNION SELECT end_ns FROM nft_history WHERE token_id IN {_IDS} AND end_ns {_WIN}
+"""
+
+ASSOCIATED_TRANSACTIONS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="associated_transactions_per_period", agg="count(*)", rows=_ASSOCIATED_SQL)
+
+ASSOCIATED_TRANSACTION_FEES_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="associated_transaction_fees_per_period", agg="sum(fee)",
+    rows=f"SELECT consensus_timestamp AS t, charged_tx_fee AS fee FROM txn "
+         f"WHERE consensus_timestamp IN ({_ASSOCIATED_SQL}) AND consensus_timestamp {_WIN}")
+
+FUNGIBLE_TOKEN_TRANSFERS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="fungible_token_transfers_per_period", agg="count(*)",
+    rows=f"SELECT consensus_timestamp AS t FROM token_transfer WHERE token_id IN {_IDS} AND consensus_timestamp {_WIN}")
+
+NON_FUNGIBLE_TOKEN_TRANSFERS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="non_fungible_token_transfers_per_period", agg="count(*)",
+    rows=f"""SELECT consensus_timestamp AS t FROM (
+      SELECT consensus_timestamp, unnest(from_json(nft_transfer, '[{{"token_id": "BIGINT"}}]')) AS m
+      FROM txn WHERE nft_transfer IS NOT NULL AND consensus_timestamp {_WIN}
+        AND json_valid(nft_transfer) AND json_type(nft_transfer) = 'ARRAY')
+    WHERE m.token_id IN {_IDS}""")
+
+SMART_CONTRACT_CALLS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="smart_contract_calls_per_period", agg="count(*)",
+    rows=f"SELECT consensus_timestamp AS t FROM contract_result WHERE contract_id IN {_IDS} AND consensus_timestamp {_WIN}")
+
+ACTIVE_ACCOUNTS_PER_PERIOD_SQL = _IDS_SERIES_SQL.format(
+    name="active_accounts_per_period", agg="count(DISTINCT a)",
+    rows=f"""SELECT consensus_timestamp AS t, account_id AS a FROM token_transfer
+      WHERE token_id IN {_IDS} AND consensus_timestamp {_WIN}
+      UNION ALL SELECT consensus_timestamp, payer_account_id FROM contract_result
+      WHERE contract_id IN {_IDS} AND consensus_timestamp {_WIN}""")

@@ -394,3 +394,91 @@ def with_display_dates(cohorts: DataFrame) -> DataFrame:
             f"date_from_unix_date(CAST(({c} - pmod({c}, 86400000000000)) div 86400000000000 AS INT))"))
     return cohorts.withColumn("start_date", to_date("start_ns")).withColumn("end_date", to_date("end_ns"))
 
+
+
+# Reference SQL (DuckDB) for the default arguments (period day).
+_OWNERSHIP_SQL = "(SELECT * FROM nft UNION ALL SELECT * FROM nft_history)"
+_DISTINCT_SQL = """
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT t - t % 86400000000000 AS start_ns, count(DISTINCT v) AS total
+  FROM ({rows}) WHERE v IS NOT NULL {window} GROUP BY 1)
+"""
+_IN_WINDOW = "AND t BETWEEN 0 AND 1767225600000000000"
+_NFT_TOKENS = "(SELECT token_id FROM token WHERE type = 'NON_FUNGIBLE_UNIQUE')"
+
+ACTIVE_NFT_ACCOUNTS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows=f"""
+  SELECT account_id AS v, created_timestamp AS t FROM token_account WHERE token_id IN {_NFT_TOKENS}
+  UNION ALL SELECT account_id, start_ns FROM {_OWNERSHIP_SQL}
+  UNION ALL SELECT account_id, end_ns FROM nft_history""")
+
+ACTIVE_NFT_BUILDER_ACCOUNTS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows=f"""
+  SELECT treasury_account_id AS v, created_timestamp AS t FROM token WHERE type = 'NON_FUNGIBLE_UNIQUE'
+  UNION ALL SELECT account_id, created_timestamp FROM {_OWNERSHIP_SQL}""")
+
+ACCOUNTS_CREATING_NFT_COLLECTIONS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows="""
+  SELECT treasury_account_id AS v, created_timestamp AS t FROM token WHERE type = 'NON_FUNGIBLE_UNIQUE'""")
+
+ACCOUNTS_MINTING_NFTS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows=f"""
+  SELECT account_id AS v, created_timestamp AS t FROM {_OWNERSHIP_SQL}""")
+
+ACCOUNTS_RECEIVING_NFTS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows=f"""
+  SELECT account_id AS v, start_ns AS t FROM {_OWNERSHIP_SQL}""")
+
+ACCOUNTS_SENDING_NFTS_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows="""
+  SELECT account_id AS v, end_ns AS t FROM nft_history""")
+
+NFTS_MINTED_SQL = _DISTINCT_SQL.format(window=_IN_WINDOW, rows=f"""
+  SELECT (token_id, serial_number) AS v, created_timestamp AS t FROM {_OWNERSHIP_SQL}""")
+
+NFTS_TRANSFERRED_SQL = """
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT end_ns - end_ns % 86400000000000 AS start_ns, count(*) AS total FROM nft_history
+  WHERE end_ns BETWEEN 0 AND 1767225600000000000 AND start_ns <> created_timestamp GROUP BY 1)
+"""
+
+NFT_HOLDERS_SQL = _DISTINCT_SQL.format(window="", rows="""
+  SELECT account_id AS v, start_ns AS t FROM (
+    SELECT account_id, start_ns, 9223372036854775807 AS e FROM nft
+    UNION ALL SELECT account_id, start_ns, end_ns FROM nft_history)
+  WHERE start_ns <= 1767225600000000000 AND e > 0""")
+
+TOTAL_NFTS_SQL = _DISTINCT_SQL.format(window="", rows="""
+  SELECT (token_id, serial_number) AS v, e AS t FROM (
+    SELECT token_id, serial_number, start_ns, 9223372036854775807 AS e FROM nft WHERE deleted = false
+    UNION ALL SELECT token_id, serial_number, start_ns, end_ns FROM nft_history)
+  WHERE start_ns <= 1767225600000000000 AND e > 0""")
+
+CURRENT_TOTAL_NFTS_SQL = """
+SELECT 0::BIGINT AS start_ns, 1767225600000000000::BIGINT AS end_ns,
+       count(DISTINCT (token_id, serial_number)) AS total FROM nft WHERE deleted = false
+"""
+
+CURRENT_NFT_HOLDERS_SQL = """
+SELECT 0::BIGINT AS start_ns, 1767225600000000000::BIGINT AS end_ns, count(DISTINCT account_id) AS total
+FROM nft WHERE deleted = false
+"""
+
+_CREDITS_SQL = "(SELECT consensus_timestamp AS t, sum(amount) AS credits FROM crypto_transfer WHERE amount > 0 GROUP BY 1)"
+
+NFT_SALES_VOLUME_SQL = f"""
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT h.end_ns - h.end_ns % 86400000000000 AS start_ns, CAST(sum(c.credits) AS BIGINT) AS total
+  FROM nft_history h JOIN {_CREDITS_SQL} c ON c.t = h.end_ns
+  WHERE h.end_ns BETWEEN 0 AND 1767225600000000000 GROUP BY 1)
+"""
+
+NFT_MARKET_CAP_SQL = f"""
+WITH latest AS (
+  SELECT token_id, serial_number, max(end_ns) AS t FROM nft_history
+  WHERE end_ns BETWEEN 0 AND 1767225600000000000 GROUP BY 1, 2)
+SELECT start_ns, lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total FROM (
+  SELECT l.t - l.t % 86400000000000 AS start_ns, CAST(sum(c.credits) AS BIGINT) AS total
+  FROM latest l JOIN {_CREDITS_SQL} c USING (t) GROUP BY 1)
+"""
+
+CURRENT_NFT_MARKET_CAP_SQL = f"""
+WITH latest AS (
+  SELECT token_id, serial_number, max(end_ns) AS t FROM nft_history WHERE spender IS NOT NULL GROUP BY 1, 2)
+SELECT 0::BIGINT AS start_ns, 1767225600000000000::BIGINT AS end_ns, CAST(sum(c.credits) AS BIGINT) AS total
+FROM latest l JOIN {_CREDITS_SQL} c USING (t)
+"""

@@ -156,3 +156,77 @@ def total_erc_holder_accounts(
         name[F.col("contract_type")].alias("name"), "t"
     )
     return based_running_total(arrivals, "t", period, start, end, named=True)
+
+
+# Reference SQL (DuckDB) for the default arguments (period day, start 0,
+# so every arrival lies inside the window).
+_BASED_SQL = """
+WITH arr AS ({arrivals}),
+n AS (SELECT {keys} t - t % 86400000000000 AS start_ns, count(*) AS n FROM arr
+      WHERE t BETWEEN 0 AND 1767225600000000000 GROUP BY ALL),
+b AS (SELECT {keys} count(*) AS base FROM arr WHERE t < 0 GROUP BY ALL)
+SELECT {nkeys} n.start_ns,
+       lead(n.start_ns) OVER (PARTITION BY {part} ORDER BY n.start_ns) AS end_ns,
+       CAST(coalesce({base}, 0) + sum(n.n) OVER (PARTITION BY {part} ORDER BY n.start_ns) AS BIGINT) AS total
+FROM n {join}
+"""
+
+
+def _based_sql(arrivals: str, named: bool) -> str:
+    if named:
+        return _BASED_SQL.format(arrivals=arrivals, keys="name,", nkeys="n.name,", part="n.name",
+                                 base="b.base", join="LEFT JOIN b USING (name)")
+    return _BASED_SQL.format(arrivals=arrivals, keys="", nkeys="", part="1",
+                             base="(SELECT max(base) FROM b)", join="")
+
+
+TOTAL_ACCOUNTS_BY_KEY_TYPE_SQL = _based_sql("""
+  WITH r AS (
+    SELECT num, created_timestamp AS t, type, key, public_key, evm_address, shard, realm
+    FROM entity WHERE type = 'ACCOUNT' AND created_timestamp IS NOT NULL
+      AND created_timestamp <= 1767225600000000000),
+  named AS (
+    SELECT 'total_accounts' AS name, * FROM r
+    UNION ALL SELECT 'total_ecdsa_accounts', * FROM r WHERE public_key LIKE '02%' OR public_key LIKE '03%'
+    UNION ALL SELECT 'total_ecdsa_accounts_real_evm', * FROM r
+      WHERE (public_key LIKE '02%' OR public_key LIKE '03%') AND evm_address IS NOT NULL
+        AND hex(evm_address) <> lpad(hex(shard), 8, '0') || lpad(hex(realm), 16, '0') || lpad(hex(num), 16, '0')
+    UNION ALL SELECT 'total_ed25519_accounts', * FROM r WHERE hex(key) LIKE '1220%')
+  SELECT name, num, t < 0 AS before, min(t) AS t FROM named GROUP BY 1, 2, 3""", True)
+
+TOTAL_SMART_CONTRACTS_SQL = _based_sql("""
+  SELECT created_timestamp AS t FROM entity WHERE type = 'CONTRACT' AND created_timestamp IS NOT NULL""", False)
+
+TOTAL_ERC20_ACCOUNTS_SQL = _based_sql("""
+  SELECT receiver_evm_address, min(consensus_timestamp) AS t FROM erc_token_transfer
+  WHERE contract_type = 'ERC_20' AND transfer_type IN ('transfer', 'mint')
+    AND consensus_timestamp <= 1767225600000000000
+    AND receiver_evm_address IS NOT NULL AND receiver_evm_address <> '0x0000000000000000000000000000000000000000'
+  GROUP BY 1""", False)
+
+TOTAL_ERC1155_ACCOUNTS_SQL = _based_sql("""
+  SELECT lower(receiver_evm_address), min(consensus_timestamp) AS t FROM erc_token_transfer
+  WHERE contract_type = 'ERC_1155' AND consensus_timestamp <= 1767225600000000000
+    AND receiver_evm_address IS NOT NULL
+    AND lower(receiver_evm_address) <> '0x0000000000000000000000000000000000000000'
+  GROUP BY 1""", False)
+
+TOTAL_ERC_HOLDER_ACCOUNTS_SQL = _based_sql("""
+  WITH d AS (SELECT DISTINCT * FROM erc_token_transfer WHERE contract_type IN ('ERC_721', 'ERC_1400', 'ERC_3643')),
+  legs AS (
+    SELECT contract_type, token_id, lower(receiver_evm_address) AS address,
+           CASE WHEN contract_type = 'ERC_721' THEN 1 ELSE amount END AS units, consensus_timestamp AS received_at
+    FROM d
+    UNION ALL
+    SELECT contract_type, token_id, lower(sender_evm_address),
+           -(CASE WHEN contract_type = 'ERC_721' THEN 1 ELSE amount END), NULL
+    FROM d),
+h AS (
+  SELECT contract_type, address, token_id, sum(units) AS balance,
+         min(CASE WHEN received_at <= 1767225600000000000 THEN received_at END) AS first
+  FROM legs
+  WHERE address IS NOT NULL AND address <> '0x0000000000000000000000000000000000000000'
+  GROUP BY 1, 2, 3)
+  SELECT CASE contract_type WHEN 'ERC_721' THEN 'total_erc721_accounts' WHEN 'ERC_1400' THEN 'total_erc1400_accounts'
+              ELSE 'total_erc3643_accounts' END AS name, address, min(first) AS t
+  FROM h WHERE balance > 0 AND first IS NOT NULL GROUP BY 1, 2""", True)

@@ -90,3 +90,29 @@ def hbar_total_supply_rows(spark) -> DataFrame:
     rows = [("hbar_total_supply", p, TOTAL_SUPPLY_START_NS, TOTAL_SUPPLY_END_NS, TOTAL_SUPPLY_TINYBAR)
             for p in PERIODS]
     return spark.createDataFrame(rows, "name string, period string, start_ns long, end_ns long, total long")
+
+
+# Reference SQL (DuckDB) for the default arguments (period day).
+HBAR_TOTAL_RELEASED_SQL = """
+WITH f AS (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns, sum(amount)::HUGEINT AS flow
+  FROM crypto_transfer
+  WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000
+    AND (entity_id = 2 OR entity_id = 42 OR entity_id BETWEEN 44 AND 71 OR entity_id BETWEEN 73 AND 87
+         OR entity_id BETWEEN 99 AND 100 OR entity_id BETWEEN 200 AND 349 OR entity_id BETWEEN 400 AND 750)
+  GROUP BY 1)
+SELECT start_ns, coalesce(lead(start_ns) OVER (ORDER BY start_ns), 1767225600000000000) AS end_ns,
+       CAST(351871530222399283 - sum(flow) OVER (ORDER BY start_ns) AS BIGINT) AS total
+FROM f
+"""
+
+HBAR_MARKET_CAP_SQL = """
+SELECT p.start_ns, p.end_ns,
+       CAST(CASE WHEN p.total::HUGEINT * s.total >= 0
+                 THEN (p.total::HUGEINT * s.total + 50000000000) // 100000000000
+                 ELSE -((-(p.total::HUGEINT * s.total) + 50000000000) // 100000000000) END AS BIGINT) AS total
+FROM metric p JOIN metric s ON p.start_ns = s.start_ns AND p.end_ns = s.end_ns
+WHERE p.name = 'avg_usd_conversion' AND s.name = 'hbar_total_released' AND p.period = 'day' AND s.period = 'day'
+  AND p.end_ns BETWEEN 0 AND 1767225600000000000
+ORDER BY 1, 2
+"""

@@ -204,3 +204,76 @@ def hourly_payer_split(
         "name", F.lit("hour").alias("period"), "start_ns",
         (F.col("start_ns") + F.lit(HOUR_NS)).alias("end_ns"), F.col("total").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) for the default arguments (period day).
+NEW_TRANSACTIONS_SQL = """
+SELECT start_ns, coalesce(lead(start_ns) OVER (ORDER BY start_ns), 1767225600000000000) AS end_ns, total
+FROM (
+  SELECT consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns, count(*) AS total
+  FROM txn WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000 GROUP BY 1)
+"""
+
+_CATEGORY_CASES_SQL = """
+  SELECT 'crypto' AS c, unnest([10, 11, 12, 13, 14, 15, 48, 49]) AS type
+  UNION ALL SELECT 'hcs', unnest([24, 25, 26, 27])
+  UNION ALL SELECT 'hfs', unnest([16, 17, 18, 19])
+  UNION ALL SELECT 'hscs', unnest([7, 8, 9, 22, 50])
+  UNION ALL SELECT 'hts', unnest([29, 31, 32, 33, 34, 35, 36, 37, 38, 39, 40, 41, 45, 46, 47, 53, 57, 58, 59, 60])
+  UNION ALL SELECT 'other', unnest([20, 21, 23, 28, 42, 43, 44, 51, 52, 54, 55, 56, 65])
+"""
+
+NEW_CATEGORY_TRANSACTIONS_SQL = f"""
+WITH cat AS ({_CATEGORY_CASES_SQL}),
+n AS (
+  SELECT 'new_' || c || '_transactions' AS name,
+         t.consensus_timestamp - t.consensus_timestamp % 86400000000000 AS start_ns, count(*) AS total
+  FROM txn t JOIN cat USING (type)
+  WHERE t.consensus_timestamp BETWEEN 0 AND 1767225600000000000
+  GROUP BY 1, 2)
+SELECT name, start_ns,
+       coalesce(lead(start_ns) OVER (PARTITION BY name ORDER BY start_ns), 1767225600000000000) AS end_ns, total
+FROM n
+WHERE name = 'new_hcs_transactions' OR (start_ns >= 0 AND start_ns < 1767225600000000000)
+"""
+
+TOTAL_CATEGORY_TRANSACTIONS_SQL = f"""
+WITH cat AS (
+  SELECT 'total_' || c || '_transactions' AS name, type FROM ({_CATEGORY_CASES_SQL}) WHERE c IN ('hfs', 'hscs', 'hts', 'other')
+  UNION ALL SELECT 'total_transactions_full', type FROM (SELECT DISTINCT type FROM txn)
+  UNION ALL SELECT 'total_crypto_transactions_full', type FROM ({_CATEGORY_CASES_SQL}) WHERE c = 'crypto'
+  UNION ALL SELECT 'total_hcs_transactions_full', type FROM ({_CATEGORY_CASES_SQL}) WHERE c = 'hcs'),
+n AS (
+  SELECT name, t.consensus_timestamp - t.consensus_timestamp % 86400000000000 AS start_ns, count(*) AS n
+  FROM txn t JOIN cat USING (type) WHERE t.consensus_timestamp <= 1767225600000000000 GROUP BY 1, 2),
+c AS (SELECT name, start_ns, CAST(sum(n) OVER (PARTITION BY name ORDER BY start_ns) AS BIGINT) AS total FROM n)
+SELECT name, start_ns,
+       coalesce(lead(start_ns) OVER (PARTITION BY name ORDER BY start_ns), 1767225600000000000) AS end_ns, total
+FROM c WHERE start_ns >= 0 AND start_ns < 1767225600000000000
+"""
+
+TOTAL_TRANSACTIONS_RESUMED_SQL = """
+WITH names AS (
+  SELECT * FROM (VALUES ('total_transactions'), ('total_crypto_transactions'), ('total_hcs_transactions')) v(name)),
+days AS (
+  SELECT 1704067200000000000 + i * 86400000000000 AS start_ns
+  FROM range(0, (1767225600000000000 - 1704067200000000000) // 86400000000000 + 1) r(i)),
+counts AS (
+  SELECT name, consensus_timestamp - consensus_timestamp % 86400000000000 AS start_ns, count(*) AS n
+  FROM txn, names
+  WHERE consensus_timestamp >= 1704067200000000000 AND consensus_timestamp < 1767225600000000000
+    AND (name = 'total_transactions'
+         OR (name = 'total_crypto_transactions' AND type IN (10, 11, 12, 13, 14, 15, 48, 49))
+         OR (name = 'total_hcs_transactions' AND type IN (27, 28, 29)))
+  GROUP BY 1, 2),
+base AS (
+  SELECT name, arg_max(total, end_ns) AS base FROM metric
+  WHERE period = 'day' AND end_ns <= 1704067200000000000 GROUP BY 1),
+grid AS (
+  SELECT n.name, d.start_ns, coalesce(c.n, 0) AS n
+  FROM names n CROSS JOIN days d LEFT JOIN counts c ON c.name = n.name AND c.start_ns = d.start_ns)
+SELECT g.name, g.start_ns, least(g.start_ns + 86400000000000, 1767225600000000000) AS end_ns,
+       CAST(coalesce(b.base, 0) + sum(g.n) OVER (PARTITION BY g.name ORDER BY g.start_ns) AS BIGINT) AS total
+FROM grid g LEFT JOIN base b USING (name)
+WHERE g.start_ns >= 1704067200000000000 AND g.start_ns < 1767225600000000000
+"""

@@ -1,3 +1,61 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state."""
+"""Reference SQL (DuckDB dialect) of the queries whose result SQL can state,
+keyed by query name. Each statement runs over views named after the
+ledger tables and fixes the query's default arguments."""
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from .operators import activity, chosen, entities, fees, nft, populations, supply, transactions
+
+ORACLE_SQL: dict[str, str] = {
+    "active_developer_accounts": activity.ACTIVE_DEVELOPER_ACCOUNTS_SQL,
+    "active_retail_accounts": activity.ACTIVE_RETAIL_ACCOUNTS_SQL,
+    "active_smart_contracts": activity.ACTIVE_SMART_CONTRACTS_SQL,
+    "active_accounts": activity.ACTIVE_ACCOUNTS_SQL,
+    "active_ecdsa_accounts": activity.ACTIVE_ECDSA_ACCOUNTS_SQL,
+    "active_ed25519_accounts": activity.ACTIVE_ED25519_ACCOUNTS_SQL,
+    "new_accounts": entities.NEW_ACCOUNTS_SQL,
+    "new_accounts_by_key_type": entities.NEW_ACCOUNTS_BY_KEY_TYPE_SQL,
+    "new_smart_contracts": entities.NEW_SMART_CONTRACTS_SQL,
+    "nft_collections_created": entities.NFT_COLLECTIONS_CREATED_SQL,
+    "account_growth": entities.ACCOUNT_GROWTH_SQL,
+    "total_accounts_by_key_type": populations.TOTAL_ACCOUNTS_BY_KEY_TYPE_SQL,
+    "total_smart_contracts": populations.TOTAL_SMART_CONTRACTS_SQL,
+    "total_erc20_accounts": populations.TOTAL_ERC20_ACCOUNTS_SQL,
+    "total_erc1155_accounts": populations.TOTAL_ERC1155_ACCOUNTS_SQL,
+    "total_erc_holder_accounts": populations.TOTAL_ERC_HOLDER_ACCOUNTS_SQL,
+    "new_transactions": transactions.NEW_TRANSACTIONS_SQL,
+    "new_category_transactions": transactions.NEW_CATEGORY_TRANSACTIONS_SQL,
+    "total_category_transactions": transactions.TOTAL_CATEGORY_TRANSACTIONS_SQL,
+    "total_transactions_resumed": transactions.TOTAL_TRANSACTIONS_RESUMED_SQL,
+    "network_fee": fees.NETWORK_FEE_SQL,
+    "avg_network_fee": fees.AVG_NETWORK_FEE_SQL,
+    "network_tps": fees.NETWORK_TPS_SQL,
+    "avg_gas_used": fees.AVG_GAS_USED_SQL,
+    "avg_gas_used_by_type": fees.AVG_GAS_USED_BY_TYPE_SQL,
+    "hbar_total_released": supply.HBAR_TOTAL_RELEASED_SQL,
+    "hbar_market_cap": supply.HBAR_MARKET_CAP_SQL,
+    "transactions_by_type": chosen.TRANSACTIONS_BY_TYPE_SQL,
+    "transactions_per_period": chosen.TRANSACTIONS_PER_PERIOD_SQL,
+    "transaction_fees_per_period": chosen.TRANSACTION_FEES_PER_PERIOD_SQL,
+    "associated_transactions_per_period": chosen.ASSOCIATED_TRANSACTIONS_PER_PERIOD_SQL,
+    "associated_transaction_fees_per_period": chosen.ASSOCIATED_TRANSACTION_FEES_PER_PERIOD_SQL,
+    "fungible_token_transfers_per_period": chosen.FUNGIBLE_TOKEN_TRANSFERS_PER_PERIOD_SQL,
+    "non_fungible_token_transfers_per_period": chosen.NON_FUNGIBLE_TOKEN_TRANSFERS_PER_PERIOD_SQL,
+    "smart_contract_calls_per_period": chosen.SMART_CONTRACT_CALLS_PER_PERIOD_SQL,
+    "active_accounts_per_period": chosen.ACTIVE_ACCOUNTS_PER_PERIOD_SQL,
+    "active_nft_accounts": nft.ACTIVE_NFT_ACCOUNTS_SQL,
+    "active_nft_builder_accounts": nft.ACTIVE_NFT_BUILDER_ACCOUNTS_SQL,
+    "accounts_creating_nft_collections": nft.ACCOUNTS_CREATING_NFT_COLLECTIONS_SQL,
+    "accounts_minting_nfts": nft.ACCOUNTS_MINTING_NFTS_SQL,
+    "accounts_receiving_nfts": nft.ACCOUNTS_RECEIVING_NFTS_SQL,
+    "accounts_sending_nfts": nft.ACCOUNTS_SENDING_NFTS_SQL,
+    "nfts_minted": nft.NFTS_MINTED_SQL,
+    "nfts_transferred": nft.NFTS_TRANSFERRED_SQL,
+    "nft_holders": nft.NFT_HOLDERS_SQL,
+    "total_nfts": nft.TOTAL_NFTS_SQL,
+    "current_total_nfts": nft.CURRENT_TOTAL_NFTS_SQL,
+    "current_nft_holders": nft.CURRENT_NFT_HOLDERS_SQL,
+    "nft_sales_volume": nft.NFT_SALES_VOLUME_SQL,
+    "nft_market_cap": nft.NFT_MARKET_CAP_SQL,
+    "current_nft_market_cap": nft.CURRENT_NFT_MARKET_CAP_SQL,
+}
