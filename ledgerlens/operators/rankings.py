@@ -30,10 +30,13 @@ def _scaled(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows in ``order`` (a total order), numbered from 1.
+    The top-k runs distributed (each partition keeps its best ``limit``
+    rows); only those rows are numbered."""
     if limit is None or limit < 0:
         return df.limit(0).withColumn("rank", F.lit(None).cast("int"))
-    ranked = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.filter(F.col("rank") <= F.lit(int(limit)))
+    top = df.orderBy(*order).limit(int(limit))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_fungible_tokens_erc(

@@ -30,8 +30,9 @@ def _ledger(spark: SparkSession, path: str) -> Ledger:
 
 
 def seeded_store(spark: SparkSession, path: str, purpose: str = "store") -> MetricStore:
-    """A new store under the shared folder holding the folder's metric rows."""
-    return MetricStore.create(spark, run_dir(spark, purpose), _ledger(spark, path).metric)
+    """A store that starts from the folder's metric table (read only) and
+    writes its new versions under the shared folder."""
+    return MetricStore.starting_from(spark, _ledger(spark, path).path("metric"), run_dir(spark, purpose))
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -471,3 +472,30 @@ def load_metrics_init(spark: SparkSession, path: str) -> DataFrame:
 
 def load_metrics_beta(spark: SparkSession, path: str) -> DataFrame:
     return loads.load_metrics_beta(_ledger(spark, path), seeded_store(spark, path)).read()
+
+
+# ---- streams ----------------------------------------------------------------------------
+
+def stream_period_metrics(spark: SparkSession, path: str) -> DataFrame:
+    from ..streaming import period_metrics as pm
+
+    lg = _ledger(spark, path)
+    store = seeded_store(spark, path)
+    return pm.stream_period_metrics(spark, lg.path("txn"), store, run_dir(spark, "streams/period")).read()
+
+
+def stream_active_accounts(spark: SparkSession, path: str) -> DataFrame:
+    from ..streaming import period_metrics as pm
+
+    lg = _ledger(spark, path)
+    store = seeded_store(spark, path)
+    return pm.stream_active_accounts(spark, lg.path("txn"), lg.path("contract_result"), lg.entity, store,
+                                     run_dir(spark, "streams/active")).read()
+
+
+def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
+    from ..streaming import period_metrics as pm
+
+    lg = _ledger(spark, path)
+    store = seeded_store(spark, path)
+    return pm.stream_running_totals(spark, lg.path("txn"), store, run_dir(spark, "streams/running")).read()

@@ -5,8 +5,8 @@ greatest stored ``end_ns``), computes the metric from the cursor to the
 start of the period holding ``now``, drops open and empty ranges, and
 upserts the rows. Metrics that produce several named series are computed
 once per distinct cursor among their names. All metrics are unioned into
-one write; if that write fails, each metric is staged on its own so a
-failing metric is reported and the others still load. Market cap reads
+one write after each metric is staged on its own, so a failing metric is
+reported and the others still load. Market cap reads
 the stored price and supply, so it runs in a second pass.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from ..functions.series import as_store_rows
 from ..operators import activity, entities, fees, nft, populations, supply, transactions
 from ..sources.feeds import exchange_candles
 from ..sources.ledger import Ledger
+from ..sources.schemas import METRIC
 from .store import MetricStore, cursors, expire, retention_cut
 
 
@@ -46,11 +48,6 @@ class LoadContext:
 Builder = Callable[[LoadContext, int, int], DataFrame]
 
 
-def _single(fn) -> Builder:
-    return fn
-
-
-L = Ledger
 # name -> (group, builder). A builder returns (start_ns, end_ns, total) or,
 # for a group of named series, (name, start_ns, end_ns, total).
 _SINGLE: dict[str, Builder] = {
@@ -150,7 +147,8 @@ class LoadReport:
 
 
 def _plans(ctx: LoadContext, names: tuple[str, ...], cursor: dict[str, int], end: int):
-    """(label, names, store-rows frame) for each computation the set needs."""
+    """(label, names, thunk) for each computation the set needs; the thunk
+    builds the metric's store rows from its cursor to ``end``."""
     out = []
     for n in names:
         if n in _SINGLE:
@@ -162,18 +160,16 @@ def _plans(ctx: LoadContext, names: tuple[str, ...], cursor: dict[str, int], end
             by_cursor.setdefault(cursor.get(m, 0), []).append(m)
         for c, ms in sorted(by_cursor.items()):
             out.append((f"{g}@{c}", tuple(ms), fn, True))
-    frames = []
-    for label, ms, fn, named in out:
-        start = cursor.get(ms[0], 0)
-        try:
-            df = fn(ctx, start, end)
+
+    def thunk(fn, ms, named):
+        def build() -> DataFrame:
+            df = fn(ctx, cursor.get(ms[0], 0), end)
             df = df.filter(F.col("name").isin(*ms)) if named else df.withColumn("name", F.lit(ms[0]))
-            rows = as_store_rows(df, None, ctx.period).filter(
+            return as_store_rows(df, None, ctx.period).filter(
                 F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
-            frames.append((label, ms, rows, None))
-        except Exception as exc:  # a metric that cannot even be planned
-            frames.append((label, ms, None, exc))
-    return frames
+        return build
+
+    return [(label, ms, thunk(fn, ms, named)) for label, ms, fn, named in out]
 
 
 def _cursor_map(store: DataFrame, period: str, names) -> dict[str, int]:
@@ -181,40 +177,36 @@ def _cursor_map(store: DataFrame, period: str, names) -> dict[str, int]:
     return {r["name"]: int(r["cursor_ns"]) for r in rows}
 
 
-def _upsert_all(store: MetricStore, frames, report: LoadReport) -> MetricStore:
-    good = [f for f in frames if f[3] is None]
-    for label, ms, _, exc in frames:
-        if exc is not None:
-            report.failed[label] = f"{type(exc).__name__}: {exc}"
-    if not good:
+def _stage(build, path: str) -> str:
+    build().write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _upsert_all(store: MetricStore, plans, report: LoadReport, parallelism: int = 8) -> MetricStore:
+    """Plan and stage every metric's rows as its own Spark job - several at
+    once from a small thread pool, so planning (analysis on the driver) and
+    execution of small metrics overlap - then upsert all staged rows in one
+    write. A metric whose plan or job fails is reported and left out; the
+    others still load. Staged files also cut each metric's lineage before
+    the store write."""
+    if not plans:
         return store
-    union = good[0][2]
-    for f in good[1:]:
-        union = union.unionByName(f[2])
-    try:
-        new = store.upsert(union)
-        for _, ms, _, _ in good:
-            report.loaded.extend(ms)
-        return new
-    except Exception:
-        pass
-    # Isolate failures: stage each metric on its own, then upsert the rest.
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
     staged = []
-    for label, ms, rows, _ in good:
-        path = f"{store.root}/_staging/{uuid.uuid4().hex}"
-        try:
-            rows.write.parquet(path)
-            staged.append((ms, path))
-        except Exception as exc:
-            report.failed[label] = f"{type(exc).__name__}: {str(exc)[:500]}"
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(plans)))) as pool:
+        futures = {pool.submit(_stage, build, f"{staging}/{k}"): (label, ms)
+                   for k, (label, ms, build) in enumerate(plans)}
+        for fut in as_completed(futures):
+            label, ms = futures[fut]
+            try:
+                staged.append((ms, fut.result()))
+            except Exception as exc:
+                report.failed[label] = f"{type(exc).__name__}: {str(exc)[:500]}"
     if not staged:
         return store
-    spark = store.spark
-    from ..sources.schemas import METRIC
-
-    union = spark.read.schema(METRIC).parquet(*[p for _, p in staged])
-    new = store.upsert(union)
-    for ms, _ in staged:
+    rows = store.spark.read.schema(METRIC).parquet(*[p for _, p in staged])
+    new = store.upsert(rows)
+    for ms, _ in sorted(staged):
         report.loaded.extend(ms)
     return new
 

@@ -2,8 +2,8 @@
 all but ``total``.
 
 Parquet has no MERGE or DELETE, so the store is copy-on-write: every change
-(upsert, retention) writes a complete new version folder, partitioned by
-``period`` and ``name``, and returns a handle to it. A reader keeps using
+(upsert, retention) writes a complete new version folder, sorted by
+series, and returns a handle to it. A reader keeps using
 the version it was given; a write that dies half-way (a lost executor, a
 failing metric) leaves an unreferenced folder and the previous version
 intact. The store holds one row per metric and bucket, which grows with
@@ -70,29 +70,34 @@ def retention_cut(now: int, hours: int = 72) -> int:
 
 
 class MetricStore:
-    """One version of a metric store folder."""
+    """One version of a metric store.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``path`` is the version being read; new versions are written under
+    ``root``. A store may start from any metric table (for example one
+    exported by an earlier system): it is only ever read, never changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, root: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    @property
-    def root(self) -> str:
-        return self.path.rsplit("/", 1)[0]
+        self.root = (root or self.path.rsplit("/", 1)[0]).rstrip("/")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(METRIC).parquet(self.path).select(*COLUMNS)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, rows: DataFrame) -> MetricStore:
-        return cls(spark, f"{root.rstrip('/')}/seed").write(rows)
-
-    def write(self, rows: DataFrame, path: str | None = None) -> MetricStore:
-        """Write ``rows`` as a complete version at ``path`` (default: this handle's path)."""
-        target = path or self.path
-        (normalize(rows).repartition("period", "name").write.mode("errorifexists")
-         .partitionBy("period", "name").parquet(target))
-        return MetricStore(self.spark, target)
+    def starting_from(cls, spark: SparkSession, table_path: str, root: str) -> MetricStore:
+        """A store whose first version is the existing table at ``table_path``;
+        later versions go under ``root``."""
+        return cls(spark, table_path, root)
+
+    def write(self, rows: DataFrame, path: str) -> MetricStore:
+        """Write ``rows`` as a complete version at ``path``. Rows are range
+        partitioned and sorted by series, so each file holds whole series and
+        Parquet statistics let a read of one series skip the rest."""
+        (normalize(rows).orderBy("period", "name", "start_ns", "end_ns")
+         .write.mode("errorifexists").parquet(path))
+        return MetricStore(self.spark, path, self.root)
 
     def _next(self) -> str:
         return f"{self.root}/v-{uuid.uuid4().hex}"
