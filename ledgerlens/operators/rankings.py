@@ -132,19 +132,18 @@ def top_non_fungible_tokens_erc(
     return _nft_ranking(per_tx, threshold, limit)
 
 
-def top_non_fungible_tokens_hts(
-    txn: DataFrame, crypto_transfer: DataFrame, token: DataFrame, window_hours: int = 72,
-    limit: int | None = 50, threshold: float = 1.0, now: int = DEFAULT_NOW_NS,
+def nft_collection_sale_values(
+    txn: DataFrame, crypto_transfer: DataFrame, token: DataFrame, start: int, end: int,
     count_single_sales: bool = False,
 ) -> DataFrame:
-    """Native NFT collections by pro-rata sales volume and transactions over
-    ``[now - h hours, now]`` (successful transactions, mints included). A
-    collection's value is the credits except to its own treasury, times
-    k / n; with ``count_single_sales`` False a one-NFT move has no value."""
-    lo = int(now) - int(window_hours) * HOUR
+    """One row per (collection, successful NFT transaction in ``[start, end]``,
+    mints included): ``token_id, t, payer, value`` where value is the
+    transaction's credits except those to that collection's own treasury,
+    times k / n (k of the n NFTs moved are the collection's). With
+    ``count_single_sales`` False a one-NFT move has a NULL value."""
     sales = txn.filter(F.col("nft_transfer").isNotNull() & (F.col("result") == SUCCESS)
-                       & (F.col("consensus_timestamp") >= F.lit(lo))
-                       & (F.col("consensus_timestamp") <= F.lit(int(now))))
+                       & (F.col("consensus_timestamp") >= F.lit(int(start)))
+                       & (F.col("consensus_timestamp") <= F.lit(int(end))))
     legs = nft_transfer_legs(sales, keep=("payer_account_id",)).withColumnRenamed("consensus_timestamp", "t")
     moved = legs.groupBy("token_id", "t", F.col("total_nfts").alias("n")).agg(
         F.count(F.lit(1)).alias("k"), F.min("payer_account_id").alias("payer"))
@@ -153,16 +152,28 @@ def top_non_fungible_tokens_hts(
                .groupBy(F.col("consensus_timestamp").alias("t"), "entity_id")
                .agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount")))
     treasury = token.select("token_id", F.col("treasury_account_id").alias("treasury"))
-    # Credits of each transaction less those to the collection's own treasury.
     totals = credits.groupBy("t").agg(F.sum("amount").alias("all_credits"))
     to_treasury = moved.select("token_id", "t").join(treasury, "token_id").join(
         credits.withColumnRenamed("entity_id", "treasury"), ["t", "treasury"]).groupBy("token_id", "t").agg(
         F.sum("amount").alias("treasury_credits"))
     n = F.col("n") if count_single_sales else F.when(F.col("n") != 1, F.col("n"))
-    per_tx = (moved.join(totals, "t", "left").join(to_treasury, ["token_id", "t"], "left")
-              .withColumn("value", (F.coalesce("all_credits", F.lit(0)) - F.coalesce("treasury_credits", F.lit(0)))
-                          * F.col("k") / n))
-    return _nft_ranking(per_tx.select("token_id", "t", "payer", "value"), threshold, limit)
+    return (moved.join(totals, "t", "left").join(to_treasury, ["token_id", "t"], "left")
+            .select("token_id", "t", "payer",
+                    ((F.coalesce("all_credits", F.lit(0)) - F.coalesce("treasury_credits", F.lit(0)))
+                     * F.col("k") / n).alias("value")))
+
+
+def top_non_fungible_tokens_hts(
+    txn: DataFrame, crypto_transfer: DataFrame, token: DataFrame, window_hours: int = 72,
+    limit: int | None = 50, threshold: float = 1.0, now: int = DEFAULT_NOW_NS,
+    count_single_sales: bool = False,
+) -> DataFrame:
+    """Native NFT collections by pro-rata sales volume and transactions over
+    ``[now - h hours, now]``, after a top-five-payer concentration filter
+    (see :func:`nft_collection_sale_values`)."""
+    lo = int(now) - int(window_hours) * HOUR
+    per_tx = nft_collection_sale_values(txn, crypto_transfer, token, lo, now, count_single_sales)
+    return _nft_ranking(per_tx, threshold, limit)
 
 
 def top_fungible_tokens_hts(
