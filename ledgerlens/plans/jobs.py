@@ -53,7 +53,17 @@ def nft_transfer_legs_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def exchange_candles_job(spark: SparkSession, path: str) -> DataFrame:
-    return feeds.exchange_candles(_ledger(spark, path).feed_document)
+    """Candles of all venues; bad documents are set aside under the shared
+    folder with a per-source count, and never stop the job."""
+    docs = _ledger(spark, path).feed_document
+    report = run_dir(spark, "feeds/candles")
+    feeds.set_aside_candle_documents(docs).write.parquet(f"{report}/bad_documents")
+    feeds.bad_candle_documents(docs).write.parquet(f"{report}/bad_counts")
+    return feeds.exchange_candles(docs)
+
+
+def _count_skipped(spark: SparkSession, docs: DataFrame, source: str) -> None:
+    feeds.skipped_feed_documents(docs, source).write.parquet(f"{run_dir(spark, 'feeds/' + source)}/skipped")
 
 
 # ---- activity ----------------------------------------------------------------
@@ -408,20 +418,25 @@ def export_metric_csv(spark: SparkSession, path: str, name: str = "total_transac
 
 
 def load_network_tvl(spark: SparkSession, path: str) -> DataFrame:
-    store = seeded_store(spark, path)
-    return store.upsert(feeds.network_tvl_rows(_ledger(spark, path).feed_document)).read()
+    docs = _ledger(spark, path).feed_document
+    _count_skipped(spark, docs, "tvl")
+    return seeded_store(spark, path).upsert(feeds.network_tvl_rows(docs)).read()
 
 
 def load_stablecoin_marketcap(spark: SparkSession, path: str) -> DataFrame:
-    store = seeded_store(spark, path)
-    return store.upsert(feeds.stablecoin_rows(_ledger(spark, path).feed_document)).read()
+    docs = _ledger(spark, path).feed_document
+    _count_skipped(spark, docs, "stablecoins")
+    return seeded_store(spark, path).upsert(feeds.stablecoin_rows(docs)).read()
 
 
 def load_time_to_consensus(spark: SparkSession, path: str, period: str = "hour") -> DataFrame:
-    store = seeded_store(spark, path)
+    """Latency samples to metric rows, written as headed CSV, read back and
+    merged into the store."""
+    docs = _ledger(spark, path).feed_document
+    _count_skipped(spark, docs, "latency")
     target = f"{run_dir(spark, 'csv')}/avg_time_to_consensus_{period}"
-    write_metric_csv(feeds.latency_rows(_ledger(spark, path).feed_document, period), target)
-    return store.upsert(read_metric_csv(spark, target)).read()
+    write_metric_csv(feeds.latency_rows(docs, period), target)
+    return seeded_store(spark, path).upsert(read_metric_csv(spark, target)).read()
 
 
 def load_transaction_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ _ROWS = "array<array<string>>"
 
 
 def _is_number(c):
-    return c.cast("decimal(38,10)").isNotNull()
+    return c.try_cast("decimal(38,10)").isNotNull()
 
 
 def candle_rows(feed_document: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def candle_rows(feed_document: DataFrame) -> DataFrame:
     return rows.select(
         "source", "fetched_at", "doc_id",
         # Through decimal: a numeric string such as "1704067200000" or
-        # "1.7E12" never loses digits the way a double would.
-        F.when(_is_number(open_ms), open_ms.cast("decimal(38,10)").cast("long")).alias("open_time_ms"),
-        F.when(_is_number(close), close.cast("decimal(20,8)")).alias("close_price"),
+        # "1.7E12" never loses digits the way a double would; text that is
+        # not a number becomes NULL instead of failing the job.
+        F.when(_is_number(open_ms), open_ms.try_cast("decimal(38,10)").try_cast("long")).alias("open_time_ms"),
+        close.try_cast("decimal(20,8)").alias("close_price"),
     )
 
 
@@ -63,9 +64,19 @@ def exchange_candles(feed_document: DataFrame) -> DataFrame:
     )
 
 
+def set_aside_candle_documents(feed_document: DataFrame) -> DataFrame:
+    """The candle documents that yielded no usable candle (invalid JSON,
+    another shape, empty, or no numeric candle), as they were landed."""
+    per_doc = candle_rows(feed_document).groupBy("doc_id").agg(
+        F.count_if(F.col("open_time_ms").isNotNull() & F.col("close_price").isNotNull()).alias("good"))
+    bad = per_doc.filter(F.col("good") == 0).select("doc_id")
+    docs = feed_document.filter(F.col("source").isin(*CANDLE_SOURCES)).withColumn(
+        "doc_id", F.xxhash64("source", "fetched_at", "body"))
+    return docs.join(bad, "doc_id", "left_semi").select("source", "fetched_at", "body")
+
+
 def bad_candle_documents(feed_document: DataFrame) -> DataFrame:
-    """Per source, the documents that yielded no usable candle (invalid JSON,
-    another shape, empty, or no numeric candle)."""
+    """Per source, the number of documents that yielded no usable candle."""
     rows = candle_rows(feed_document)
     per_doc = rows.groupBy("source", "doc_id").agg(
         F.count_if(F.col("open_time_ms").isNotNull() & F.col("close_price").isNotNull()).alias("good")
@@ -79,6 +90,21 @@ def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+_SHAPES = {
+    "tvl": "array<struct<date:string,tvl:string>>",
+    "stablecoins": "array<struct<date:string,totalCirculating:struct<peggedUSD:string>>>",
+    "latency": "array<struct<values:array<array<string>>>>",
+}
+
+
+def _array_body(shape: str):
+    """Parse bodies that are JSON arrays of ``shape``; anything else (an
+    error object, truncated text) is NULL. Without the check ``from_json``
+    would read a lone object as a one-element array."""
+    body = F.trim(F.col("body"))
+    return F.from_json(F.when(body.startswith("["), body), shape)
+
+
 def _doc_ids(feed_document: DataFrame, source: str) -> DataFrame:
     return feed_document.filter(F.col("source") == source).withColumn(
         "doc_id", F.xxhash64("source", "fetched_at", "body")
@@ -104,12 +130,12 @@ def network_tvl_rows(feed_document: DataFrame) -> DataFrame:
     """Daily ``network_tvl`` store rows from ``[{date: s, tvl: usd}]`` bodies,
     tvl rounded to whole USD (halves away from zero)."""
     docs = _doc_ids(feed_document, "tvl")
-    items = F.from_json("body", "array<struct<date:string,tvl:string>>")
+    items = _array_body(_SHAPES["tvl"])
     el = docs.select("fetched_at", "doc_id", F.explode(items).alias("e"))
     parsed = el.select(
         "fetched_at", "doc_id",
-        F.col("e.date").cast("decimal(38,6)").alias("date_s"),
-        F.col("e.tvl").cast("decimal(38,6)").alias("value"),
+        F.col("e.date").try_cast("decimal(38,6)").alias("date_s"),
+        F.col("e.tvl").try_cast("decimal(38,6)").alias("value"),
     )
     return _daily_rows(parsed, "network_tvl")
 
@@ -118,12 +144,12 @@ def stablecoin_rows(feed_document: DataFrame) -> DataFrame:
     """Daily ``stablecoin_marketcap`` store rows from
     ``[{date: "s", totalCirculating: {peggedUSD: usd}}]`` bodies."""
     docs = _doc_ids(feed_document, "stablecoins")
-    items = F.from_json("body", "array<struct<date:string,totalCirculating:struct<peggedUSD:string>>>")
+    items = _array_body(_SHAPES["stablecoins"])
     el = docs.select("fetched_at", "doc_id", F.explode(items).alias("e"))
     parsed = el.select(
         "fetched_at", "doc_id",
-        F.col("e.date").cast("decimal(38,6)").alias("date_s"),
-        F.col("e.totalCirculating.peggedUSD").cast("decimal(38,6)").alias("value"),
+        F.col("e.date").try_cast("decimal(38,6)").alias("date_s"),
+        F.col("e.totalCirculating.peggedUSD").try_cast("decimal(38,6)").alias("value"),
     )
     return _daily_rows(parsed, "stablecoin_marketcap")
 
@@ -139,13 +165,13 @@ def latency_rows(feed_document: DataFrame, period: str = "hour") -> DataFrame:
         raise ValueError("latency samples are stored by hour or day")
     step = LATENCY_STEP_SECONDS[period]
     docs = _doc_ids(feed_document, "latency")
-    series = F.from_json("body", "array<struct<values:array<array<string>>>>")
+    series = _array_body(_SHAPES["latency"])
     first = F.get(series, 0).getField("values")
     el = docs.select("fetched_at", "doc_id", F.explode(first).alias("v"))
     parsed = el.select(
         "fetched_at", "doc_id",
-        F.get(F.col("v"), 0).cast("decimal(38,6)").alias("sec"),
-        F.get(F.col("v"), 1).cast("decimal(38,12)").alias("value"),
+        F.get(F.col("v"), 0).try_cast("decimal(38,6)").alias("sec"),
+        F.get(F.col("v"), 1).try_cast("decimal(38,12)").alias("value"),
     ).filter(F.col("sec").isNotNull() & F.col("value").isNotNull())
     rows = parsed.select(
         "fetched_at", "doc_id",
@@ -159,18 +185,25 @@ def latency_rows(feed_document: DataFrame, period: str = "hour") -> DataFrame:
     )
 
 
-_SHAPES = {
-    "tvl": "array<struct<date:string,tvl:string>>",
-    "stablecoins": "array<struct<date:string,totalCirculating:struct<peggedUSD:string>>>",
-    "latency": "array<struct<values:array<array<string>>>>",
-}
-
-
 def skipped_feed_documents(feed_document: DataFrame, source: str) -> DataFrame:
-    """Count of documents of one feed that do not parse as its array shape
-    or hold no element: one row ``(source, skipped_documents)``."""
+    """One row ``(source, skipped_documents, skipped_elements)``: documents
+    that are not an array of the feed's shape (or hold no element), and
+    elements of the others that lack a usable value."""
     docs = feed_document.filter(F.col("source") == source)
-    items = F.from_json("body", _SHAPES[source])
-    return docs.select(items.alias("items")).agg(
-        F.count_if(F.col("items").isNull() | (F.size("items") <= 0)).alias("skipped_documents")
-    ).select(F.lit(source).alias("source"), "skipped_documents")
+    items = _array_body(_SHAPES[source])
+    if source == "latency":
+        items = F.get(items, 0).getField("values")
+        good = "x -> try_cast(x[0] AS DECIMAL(38,6)) IS NOT NULL AND try_cast(x[1] AS DECIMAL(38,12)) IS NOT NULL"
+    elif source == "tvl":
+        good = "x -> try_cast(x.date AS DECIMAL(38,6)) IS NOT NULL AND try_cast(x.tvl AS DECIMAL(38,6)) IS NOT NULL"
+    else:
+        good = ("x -> try_cast(x.date AS DECIMAL(38,6)) IS NOT NULL "
+                "AND try_cast(x.totalCirculating.peggedUSD AS DECIMAL(38,6)) IS NOT NULL")
+    per_doc = docs.select(items.alias("items")).select(
+        "items", F.expr(f"size(filter(items, {good}))").alias("good"))
+    return per_doc.agg(
+        F.count_if(F.col("items").isNull() | (F.size("items") <= 0)).alias("skipped_documents"),
+        F.sum(F.when(F.col("items").isNotNull(), F.size("items") - F.col("good"))).cast("long")
+        .alias("skipped_elements"),
+    ).select(F.lit(source).alias("source"), "skipped_documents", F.coalesce("skipped_elements", F.lit(0))
+             .alias("skipped_elements"))
