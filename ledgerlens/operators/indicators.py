@@ -160,3 +160,42 @@ def total_accounts_snapshot(entity: DataFrame, now: int = DEFAULT_NOW_NS) -> Dat
     """Number of entity rows of type ACCOUNT, whatever their creation time."""
     return entity.agg(F.count_if(F.col("type") == "ACCOUNT").cast("long").alias("count")).select(
         "count", F.timestamp_micros(F.lit(now // 1000)).alias("updated_at"))
+
+
+# Reference SQL (DuckDB) for the default arguments (7 days before 2026-01-01).
+TRAILING_WINDOW_INDICATORS_SQL = """
+WITH b AS (SELECT 1767225600000000000 - 604800000000000 AS c, 1767225600000000000 - 2 * 604800000000000 AS p)
+SELECT 'active_accounts' AS indicator,
+  (SELECT count(DISTINCT payer_account_id) FROM txn, b WHERE result = 22 AND consensus_timestamp >= c) AS total,
+  (SELECT count(DISTINCT payer_account_id) FROM txn, b
+   WHERE result = 22 AND consensus_timestamp BETWEEN p AND c) AS previous_total
+UNION ALL SELECT 'active_developer_accounts',
+  (SELECT count(DISTINCT payer_account_id) FROM txn, b
+   WHERE result = 22 AND type IN (8, 9, 24, 25, 29, 36, 37, 58) AND consensus_timestamp >= c),
+  (SELECT count(DISTINCT payer_account_id) FROM txn, b
+   WHERE result = 22 AND type IN (8, 9, 24, 25, 29, 36, 37, 58) AND consensus_timestamp BETWEEN p AND c)
+UNION ALL SELECT 'active_contracts',
+  (SELECT count(DISTINCT contract_id) FROM contract_result, b WHERE transaction_result = 22 AND consensus_timestamp >= c),
+  (SELECT count(DISTINCT contract_id) FROM contract_result, b
+   WHERE transaction_result = 22 AND consensus_timestamp BETWEEN p AND c)
+UNION ALL SELECT 'revenue',
+  (SELECT CAST(sum(charged_tx_fee) AS BIGINT) FROM txn, b WHERE consensus_timestamp >= c),
+  (SELECT CAST(sum(charged_tx_fee) AS BIGINT) FROM txn, b WHERE consensus_timestamp BETWEEN p AND c)
+"""
+
+TRANSACTIONS_LAST_24HRS_SQL = """
+WITH n AS (SELECT max(consensus_timestamp) AS now FROM txn)
+SELECT count(*) AS count, make_timestamp((SELECT now FROM n) // 1000) AS updated_at FROM txn, n
+WHERE consensus_timestamp > now - 60000000000 - 86400000000000 AND consensus_timestamp < now - 60000000000
+"""
+
+CONTRACT_TRANSACTIONS_LAST_24HRS_SQL = """
+WITH n AS (SELECT max(consensus_timestamp) AS now FROM txn)
+SELECT count(*) AS count, make_timestamp((SELECT now FROM n) // 1000) AS updated_at FROM txn, n
+WHERE type IN (7, 8, 9, 22)
+  AND consensus_timestamp BETWEEN now - 60000000000 - 86400000000000 AND now - 60000000000
+"""
+
+TOTAL_ACCOUNTS_SNAPSHOT_SQL = """
+SELECT count(*) AS count, make_timestamp(1767225600000000) AS updated_at FROM entity WHERE type = 'ACCOUNT'
+"""

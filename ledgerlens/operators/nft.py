@@ -482,3 +482,62 @@ WITH latest AS (
 SELECT 0::BIGINT AS start_ns, 1767225600000000000::BIGINT AS end_ns, CAST(sum(c.credits) AS BIGINT) AS total
 FROM latest l JOIN {_CREDITS_SQL} c USING (t)
 """
+
+ACCOUNTS_ASSOCIATING_NFTS_SQL = """
+WITH days AS (
+  SELECT 1704067200000000000 + i * 86400000000000 AS start_ns
+  FROM range(0, (1767225600000000000 - 1704067200000000000) // 86400000000000 + 1) r(i)),
+a AS (
+  SELECT created_timestamp - created_timestamp % 86400000000000 AS start_ns, count(DISTINCT account_id) AS n
+  FROM token_account
+  WHERE token_id IN (SELECT token_id FROM token WHERE type = 'NON_FUNGIBLE_UNIQUE')
+    AND created_timestamp BETWEEN 1704067200000000000 AND 1767225600000000000
+  GROUP BY 1)
+SELECT d.start_ns, lead(d.start_ns) OVER (ORDER BY d.start_ns) AS end_ns, coalesce(a.n, 0) AS total
+FROM days d LEFT JOIN a USING (start_ns)
+"""
+
+# Brute force over every anchored day: the intervals overlapping each bucket.
+NFT_HOLDERS_PER_PERIOD_SQL = """
+WITH iv AS (
+  SELECT account_id, start_ns, end_ns FROM nft WHERE token_id = 1310003
+  UNION ALL SELECT account_id, start_ns, end_ns FROM nft_history WHERE token_id = 1310003),
+w AS (SELECT * FROM iv WHERE start_ns <= 1767225600000000000 AND (end_ns IS NULL OR end_ns >= 0)),
+b AS (SELECT min(start_ns) - min(start_ns) % 1000 AS a,
+             CASE WHEN count(*) > count(end_ns) THEN 1767225600000000000 ELSE max(end_ns) END AS z FROM w),
+k AS (SELECT a + i * 86400000000000 AS s, least(a + (i + 1) * 86400000000000, z) AS e
+      FROM b, range(0, (SELECT (z - a) // 86400000000000 + 1 FROM b)) r(i))
+SELECT 'nft_holders_per_period' AS name, 'day' AS period, k.s AS start_ns, k.e AS end_ns,
+       count(DISTINCT w.account_id) AS total
+FROM k LEFT JOIN w ON w.start_ns < k.e AND (w.end_ns IS NULL OR w.end_ns > k.s)
+GROUP BY 1, 2, 3, 4
+"""
+
+_COHORTS_SQL = """
+WITH own AS (
+  SELECT account_id, start_ns, end_ns FROM nft UNION ALL SELECT account_id, start_ns, end_ns FROM nft_history),
+iv AS (SELECT * FROM own WHERE end_ns BETWEEN {lo} AND {hi} OR start_ns BETWEEN {lo} AND {hi}),
+acts AS (
+  SELECT account_id AS a, created_timestamp AS t FROM token_account
+  WHERE token_id IN (SELECT token_id FROM token WHERE type = 'NON_FUNGIBLE_UNIQUE')
+    AND created_timestamp BETWEEN {lo} AND {hi}
+  UNION ALL SELECT account_id, start_ns FROM iv
+  UNION ALL SELECT account_id, end_ns FROM iv WHERE end_ns IS NOT NULL),
+pb AS (
+  SELECT a, t - (t - 345600000000000) % 604800000000000 AS b, max(t) AS last_t
+  FROM acts WHERE a IS NOT NULL GROUP BY 1, 2),
+agg AS (
+  SELECT c.b AS cohort, p.b AS start_ns, count(DISTINCT p.a) AS total
+  FROM pb c JOIN pb p ON p.a = c.a AND p.b >= c.b AND p.last_t > c.b
+  GROUP BY 1, 2)
+SELECT 'week' AS period, cohort, start_ns, lead(start_ns) OVER (PARTITION BY cohort ORDER BY start_ns) AS end_ns,
+       total {dates}
+FROM agg
+"""
+ACTIVE_NFT_ACCOUNT_COHORTS_SQL = _COHORTS_SQL.format(lo=0, hi=1767225600000000000, dates="")
+# The weekly snapshot starts 15 weeks before the week holding 2026-01-01 (a
+# Thursday; its week starts on Monday 2025-12-29).
+REFRESH_NFT_ACCOUNT_COHORTS_WEEKLY_SQL = _COHORTS_SQL.format(
+    lo=1766966400000000000 - 15 * 604800000000000, hi=1767225600000000000,
+    dates=", CAST(make_timestamp(start_ns // 1000) AS DATE) AS start_date, "
+          "CAST(make_timestamp(end_ns // 1000) AS DATE) AS end_date")

@@ -156,3 +156,62 @@ def nft_collection_sales_volume_legacy(
         F.lit(f"collection_{int(token_id)}_sales_volume").alias("name"), F.lit(period).alias("period"),
         F.col("start_ns").cast("long"), F.col("end_ns").cast("long"), F.col("total").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) for the default arguments.
+_SALES_SQL = """
+WITH legs AS (
+  SELECT t.consensus_timestamp AS t, m.token_id, len(arr) AS n
+  FROM (SELECT consensus_timestamp, from_json(nft_transfer, '[{{"token_id": "BIGINT"}}]') AS arr
+        FROM txn
+        WHERE nft_transfer IS NOT NULL AND result = 22 AND type <> 37 AND {window}
+          AND json_valid(nft_transfer) AND json_type(nft_transfer) = 'ARRAY') t,
+       unnest(t.arr) AS u(m)),
+moved AS (SELECT t, token_id, n, count(*) AS k FROM legs GROUP BY 1, 2, 3),
+credit AS (SELECT consensus_timestamp AS t, entity_id, amount FROM crypto_transfer
+           WHERE amount > 0 AND consensus_timestamp IN (SELECT t FROM moved)),
+tre AS (SELECT DISTINCT m.t, k.treasury_account_id AS entity_id FROM moved m JOIN token k USING (token_id)),
+val AS (SELECT c.t, sum(c.amount)::HUGEINT AS value FROM credit c
+        WHERE NOT EXISTS (SELECT 1 FROM tre WHERE tre.t = c.t AND tre.entity_id = c.entity_id) GROUP BY 1),
+shares AS (
+  SELECT m.token_id, {bucket} AS b, m.n, m.k, coalesce(v.value, 0) AS value
+  FROM moved m LEFT JOIN val v USING (t)
+  WHERE m.t IN (SELECT t FROM credit) AND m.token_id IN {ids}),
+per_n AS (SELECT token_id, b, n, sum(value * k) AS num FROM shares GROUP BY 1, 2, 3),
+totals AS (
+  SELECT token_id, b, CAST(sum(num // n) + floor(sum((num % n)::DOUBLE / n) + 0.5) AS BIGINT) AS total
+  FROM per_n GROUP BY 1, 2)
+"""
+
+NFT_COLLECTION_SALES_VOLUME_TOTAL_SQL = _SALES_SQL.format(
+    window="consensus_timestamp > 0 AND consensus_timestamp < 1767225600000000000", bucket="0",
+    ids="(1310001, 1310003, 1310005)") + """
+SELECT k.token_id, k.name AS collection_name, coalesce(t.total, 0) AS total
+FROM token k LEFT JOIN totals t USING (token_id)
+WHERE k.token_id IN (1310001, 1310003, 1310005)
+ORDER BY total DESC, token_id
+"""
+
+NFT_COLLECTION_SALES_VOLUME_SQL = _SALES_SQL.format(
+    window="consensus_timestamp >= 1764720000000000000", bucket="m.t - m.t % 86400000000000",
+    ids="(1310001, 1310003, 1310005)") + """
+, days AS (SELECT 1764720000000000000 + i * 86400000000000 AS b FROM range(0, 30) r(i))
+SELECT k.token_id, k.name AS collection_name, make_timestamp(d.b // 1000) AS nft_period,
+       coalesce(t.total, 0) AS total
+FROM token k CROSS JOIN days d LEFT JOIN totals t ON t.token_id = k.token_id AND t.b = d.b
+WHERE k.token_id IN (1310001, 1310003, 1310005)
+"""
+
+NFT_COLLECTION_SALES_VOLUME_LEGACY_SQL = """
+WITH ends AS (
+  SELECT end_ns AS t, count(*) AS m FROM nft_history
+  WHERE token_id = 1310003 AND end_ns BETWEEN 0 AND 1767225600000000000
+    AND end_ns IN (SELECT consensus_timestamp FROM txn WHERE type <> 37)
+  GROUP BY 1),
+c AS (SELECT consensus_timestamp AS t, sum(amount) AS credits FROM crypto_transfer WHERE amount > 0 GROUP BY 1),
+agg AS (SELECT 978307200000000000 AS start_ns, CAST(sum(e.m * c.credits) AS BIGINT) AS total
+        FROM ends e JOIN c USING (t) HAVING count(*) > 0)
+SELECT 'collection_1310003_sales_volume' AS name, 'century' AS period, start_ns,
+       lead(start_ns) OVER (ORDER BY start_ns) AS end_ns, total
+FROM agg
+"""

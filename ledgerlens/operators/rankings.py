@@ -238,3 +238,34 @@ def top_fungible_tokens_hts(
         F.round("score", 4).cast(D4).alias("composite_score"),
         F.timestamp_micros(F.expr("price_ts div 1000000 * 1000")).alias("price_as_of"),
     ).orderBy("rank")
+
+
+# Reference SQL (DuckDB) for the default arguments: 720 hours before
+# 2026-01-01, top 50.
+TOP_FUNGIBLE_TOKENS_ERC_SQL = """
+WITH ev AS (
+  SELECT * FROM erc_token_transfer
+  WHERE contract_type = 'ERC_20' AND transfer_type IN ('transfer', 'mint', 'burn')
+    AND consensus_timestamp BETWEEN 1767225600000000000 - 720 * 3600000000000 AND 1767225600000000000),
+per AS (
+  SELECT token_id, count(DISTINCT consensus_timestamp) AS transaction_count,
+         count(DISTINCT CASE WHEN receiver_evm_address <> '0x0000000000000000000000000000000000000000'
+                             THEN receiver_evm_address END) AS unique_holders
+  FROM ev GROUP BY 1),
+s AS (
+  SELECT *,
+    CASE WHEN max(transaction_count) OVER () = min(transaction_count) OVER () THEN 0.0
+         ELSE (transaction_count - min(transaction_count) OVER ())::DOUBLE
+              / (max(transaction_count) OVER () - min(transaction_count) OVER ()) END AS nt,
+    CASE WHEN max(unique_holders) OVER () = min(unique_holders) OVER () THEN 0.0
+         ELSE (unique_holders - min(unique_holders) OVER ())::DOUBLE
+              / (max(unique_holders) OVER () - min(unique_holders) OVER ()) END AS nh
+  FROM per),
+r AS (SELECT *, nt * 0.6 AS txc, nh * 0.4 AS hc, nt * 0.6 + nh * 0.4 AS score FROM s)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, transaction_count DESC, token_id) AS INTEGER) AS rank,
+       token_id, transaction_count, unique_holders,
+       round(nt, 4)::DECIMAL(10,4) AS normalized_transactions, round(nh, 4)::DECIMAL(10,4) AS normalized_holders,
+       round(score, 4)::DECIMAL(10,4) AS composite_score, round(txc, 4)::DECIMAL(10,4) AS tx_contribution,
+       round(hc, 4)::DECIMAL(10,4) AS holders_contribution
+FROM r ORDER BY rank LIMIT 50
+"""

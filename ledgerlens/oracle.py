@@ -4,7 +4,10 @@ ledger tables and fixes the query's default arguments."""
 
 from __future__ import annotations
 
-from .operators import activity, chosen, entities, fees, nft, populations, supply, transactions
+from .operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
+from .operators import supply, transactions
+from .plans import jobs
+from .sources import feeds, ledger, nft_legs
 
 ORACLE_SQL: dict[str, str] = {
     "active_developer_accounts": activity.ACTIVE_DEVELOPER_ACCOUNTS_SQL,
@@ -58,4 +61,27 @@ ORACLE_SQL: dict[str, str] = {
     "nft_sales_volume": nft.NFT_SALES_VOLUME_SQL,
     "nft_market_cap": nft.NFT_MARKET_CAP_SQL,
     "current_nft_market_cap": nft.CURRENT_NFT_MARKET_CAP_SQL,
+    "accounts_associating_nfts": nft.ACCOUNTS_ASSOCIATING_NFTS_SQL,
+    "nft_holders_per_period": nft.NFT_HOLDERS_PER_PERIOD_SQL,
+    "active_nft_account_cohorts": nft.ACTIVE_NFT_ACCOUNT_COHORTS_SQL,
+    "refresh_nft_account_cohorts_weekly": nft.REFRESH_NFT_ACCOUNT_COHORTS_WEEKLY_SQL,
+    "nft_collection_sales_volume_total": nft_sales.NFT_COLLECTION_SALES_VOLUME_TOTAL_SQL,
+    "nft_collection_sales_volume": nft_sales.NFT_COLLECTION_SALES_VOLUME_SQL,
+    "nft_collection_sales_volume_legacy": nft_sales.NFT_COLLECTION_SALES_VOLUME_LEGACY_SQL,
+    "top_fungible_tokens_erc": rankings.TOP_FUNGIBLE_TOKENS_ERC_SQL,
+    "trailing_window_indicators": indicators.TRAILING_WINDOW_INDICATORS_SQL,
+    "refresh_transactions_last_24hrs": indicators.TRANSACTIONS_LAST_24HRS_SQL,
+    "refresh_contract_transactions_last_24hrs": indicators.CONTRACT_TRANSACTIONS_LAST_24HRS_SQL,
+    "refresh_total_accounts_snapshot": indicators.TOTAL_ACCOUNTS_SNAPSHOT_SQL,
+    "metric_cursors": jobs.METRIC_CURSORS_SQL,
+    "metric_latest": jobs.METRIC_LATEST_SQL,
+    "export_metric_csv": jobs.EXPORT_METRIC_CSV_SQL,
+    "load_hbar_total_supply": jobs.LOAD_HBAR_TOTAL_SUPPLY_SQL,
+    "load_network_tvl": jobs.LOAD_NETWORK_TVL_SQL,
+    "load_stablecoin_marketcap": jobs.LOAD_STABLECOIN_MARKETCAP_SQL,
+    "load_time_to_consensus": jobs.LOAD_TIME_TO_CONSENSUS_SQL,
+    "load_transaction_metrics": jobs.LOAD_TRANSACTION_METRICS_SQL,
+    "ledger_scan": ledger.LEDGER_SCAN_SQL,
+    "nft_transfer_legs": nft_legs.NFT_TRANSFER_LEGS_SQL,
+    "exchange_candles": feeds.EXCHANGE_CANDLES_SQL,
 }

@@ -514,3 +514,83 @@ def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
     return pm.stream_running_totals(spark, lg.path("txn"), store, run_dir(spark, "streams/running")).read()
+
+
+# ---- reference SQL (DuckDB) of the store jobs, default arguments -------------------------
+
+_UPSERT_SQL = """
+WITH new AS ({rows}),
+m AS (SELECT DISTINCT * FROM metric)
+SELECT * FROM m
+WHERE (name, period, start_ns, end_ns) NOT IN (SELECT (name, period, start_ns, end_ns) FROM new)
+UNION ALL SELECT name, period, start_ns, end_ns, total FROM new
+"""
+
+METRIC_CURSORS_SQL = """
+SELECT name, period, coalesce(max(end_ns), 0) AS cursor_ns FROM metric GROUP BY 1, 2
+"""
+
+METRIC_LATEST_SQL = """
+SELECT name, period, start_ns, end_ns, total,
+       make_timestamp(start_ns // 1000) AS start_date, make_timestamp(end_ns // 1000) AS end_date
+FROM metric WHERE name = 'total_transactions' AND period = 'day'
+ORDER BY start_ns DESC, end_ns DESC LIMIT 10
+"""
+
+EXPORT_METRIC_CSV_SQL = """
+SELECT name, period, '[' || start_ns || ', ' || end_ns || ')' AS timestamp_range, total
+FROM metric WHERE name = 'total_transactions' AND period = 'day'
+"""
+
+LOAD_HBAR_TOTAL_SUPPLY_SQL = _UPSERT_SQL.format(rows="""
+  SELECT 'hbar_total_supply' AS name, p AS period, 1567296000000000000 AS start_ns,
+         2000000000000000000 AS end_ns, 5000000000000000000 AS total
+  FROM (SELECT unnest(['minute', 'hour', 'day', 'week', 'month', 'quarter', 'year']) AS p)""")
+
+_DAILY_FEED_ROWS_SQL = """
+  WITH d AS (SELECT fetched_at, body FROM feed_document
+             WHERE source = '{source}' AND json_valid(body) AND json_type(body) = 'ARRAY'),
+  e AS (SELECT fetched_at, unnest(json_extract(body, '$[*]')) AS el FROM d),
+  v AS (SELECT fetched_at, TRY_CAST(json_extract_string(el, '$.date') AS DECIMAL(38,6)) AS date_s,
+               TRY_CAST(json_extract_string(el, '{path}') AS DECIMAL(38,6)) AS value FROM e)
+  SELECT '{name}' AS name, 'day' AS period, CAST(floor(date_s) AS BIGINT) * 1000000000 AS start_ns,
+         CAST(floor(date_s) AS BIGINT) * 1000000000 + 86400000000000 AS end_ns,
+         arg_max(CAST(round(value) AS BIGINT), fetched_at) AS total
+  FROM v WHERE date_s IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+LOAD_NETWORK_TVL_SQL = _UPSERT_SQL.format(rows=_DAILY_FEED_ROWS_SQL.format(
+    source="tvl", path="$.tvl", name="network_tvl"))
+LOAD_STABLECOIN_MARKETCAP_SQL = _UPSERT_SQL.format(rows=_DAILY_FEED_ROWS_SQL.format(
+    source="stablecoins", path="$.totalCirculating.peggedUSD", name="stablecoin_marketcap"))
+
+LOAD_TIME_TO_CONSENSUS_SQL = _UPSERT_SQL.format(rows="""
+  WITH d AS (SELECT fetched_at, body FROM feed_document
+             WHERE source = 'latency' AND json_valid(body) AND json_type(body) = 'ARRAY'),
+  e AS (SELECT fetched_at, unnest(json_extract(body, '$[0].values[*]')) AS v FROM d),
+  s AS (SELECT fetched_at, TRY_CAST(json_extract_string(v, '$[0]') AS DECIMAL(38,6)) AS sec,
+               TRY_CAST(json_extract_string(v, '$[1]') AS DECIMAL(38,12)) AS value FROM e)
+  SELECT 'avg_time_to_consensus' AS name, 'hour' AS period, CAST(floor(sec) AS BIGINT) * 1000000000 AS start_ns,
+         (CAST(floor(sec) AS BIGINT) + 3600) * 1000000000 AS end_ns,
+         arg_max(CAST(floor(value * 1000000000) AS BIGINT), fetched_at) AS total
+  FROM s WHERE sec IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2, 3, 4""")
+
+LOAD_TRANSACTION_METRICS_SQL = _UPSERT_SQL.format(rows="""
+  WITH h AS (SELECT 1704067200000000000 + i * 3600000000000 AS start_ns
+             FROM range(0, (1767225600000000000 - 1704067200000000000) // 3600000000000) r(i)),
+  a AS (
+    SELECT consensus_timestamp - consensus_timestamp % 3600000000000 AS start_ns,
+           count(*) AS transactions, CAST(sum(charged_tx_fee) AS BIGINT) AS transaction_fees,
+           count(*) FILTER (WHERE payer_account_id = 1459478) AS atma_transactions,
+           CAST(sum(charged_tx_fee) FILTER (WHERE payer_account_id = 1459478) AS BIGINT) AS atma_transaction_fees,
+           count(*) FILTER (WHERE payer_account_id <> 1459478) AS other_transactions,
+           CAST(sum(charged_tx_fee) FILTER (WHERE payer_account_id <> 1459478) AS BIGINT) AS other_transaction_fees
+    FROM txn WHERE consensus_timestamp >= 1704067200000000000 AND consensus_timestamp < 1767225600000000000
+    GROUP BY 1),
+  f AS (
+    SELECT h.start_ns, coalesce(transactions, 0) AS transactions, transaction_fees,
+           coalesce(atma_transactions, 0) AS atma_transactions, atma_transaction_fees,
+           coalesce(other_transactions, 0) AS other_transactions, other_transaction_fees
+    FROM h LEFT JOIN a USING (start_ns))
+  SELECT name, 'hour' AS period, start_ns, start_ns + 3600000000000 AS end_ns, total
+  FROM f UNPIVOT INCLUDE NULLS (total FOR name IN (transactions, transaction_fees, atma_transactions,
+       atma_transaction_fees, other_transactions, other_transaction_fees))""")

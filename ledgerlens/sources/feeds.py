@@ -207,3 +207,23 @@ def skipped_feed_documents(feed_document: DataFrame, source: str) -> DataFrame:
         .alias("skipped_elements"),
     ).select(F.lit(source).alias("source"), "skipped_documents", F.coalesce("skipped_elements", F.lit(0))
              .alias("skipped_elements"))
+
+
+# Reference SQL (DuckDB).
+EXCHANGE_CANDLES_SQL = """
+WITH d AS (
+  SELECT source, fetched_at, body FROM feed_document
+  WHERE source IN ('exch_alpha', 'exch_beta', 'exch_gamma', 'exch_delta') AND json_valid(body)),
+c AS (
+  SELECT source, fetched_at, unnest(json_extract(body, '$[*]')) AS c FROM d WHERE json_type(body) = 'ARRAY'
+  UNION ALL
+  SELECT source, fetched_at, unnest(json_extract(body, '$.data[*]')) FROM d
+  WHERE json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.data')) = 'ARRAY'),
+v AS (
+  SELECT source, fetched_at,
+         CAST(TRY_CAST(json_extract_string(c, '$[0]') AS DECIMAL(38,10)) AS BIGINT) AS open_time_ms,
+         TRY_CAST(json_extract_string(c, '$[4]') AS DECIMAL(20,8)) AS close_price
+  FROM c WHERE json_type(c) = 'ARRAY')
+SELECT source, open_time_ms, arg_max(close_price, fetched_at) AS close_price
+FROM v WHERE open_time_ms IS NOT NULL AND close_price IS NOT NULL GROUP BY 1, 2
+"""

@@ -94,3 +94,11 @@ def ledger_scan(
     for c in required:
         cond = cond & F.col(c).isNotNull()
     return txn.filter(cond).select(*[F.col(f.name).cast(f.dataType) for f in TXN.fields])
+
+
+# Reference SQL (DuckDB) for the default window.
+LEDGER_SCAN_SQL = """
+SELECT consensus_timestamp, payer_account_id, type, result, charged_tx_fee, nft_transfer FROM txn
+WHERE consensus_timestamp BETWEEN 0 AND 1767225600000000000
+  AND payer_account_id IS NOT NULL AND type IS NOT NULL AND result IS NOT NULL
+"""

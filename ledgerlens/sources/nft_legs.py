@@ -32,3 +32,14 @@ def nft_transfer_legs(txn: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("total_nfts").cast("int").alias("total_nfts"),
         *keep,
     )
+
+
+# Reference SQL (DuckDB).
+NFT_TRANSFER_LEGS_SQL = """
+SELECT t.consensus_timestamp, m.token_id, m.serial_number, CAST(len(t.arr) AS INTEGER) AS total_nfts
+FROM (SELECT consensus_timestamp,
+             from_json(nft_transfer, '[{"token_id": "BIGINT", "serial_number": "BIGINT"}]') AS arr
+      FROM txn WHERE nft_transfer IS NOT NULL AND json_valid(nft_transfer)
+        AND json_type(nft_transfer) = 'ARRAY') t,
+     unnest(t.arr) AS u(m)
+"""

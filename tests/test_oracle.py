@@ -8,7 +8,7 @@ from ledgerlens.oracle import ORACLE_SQL
 from ledgerlens.plans import jobs
 
 JOBS = {
-    name: getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    name: getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
     for name in ORACLE_SQL
 }
 ORDERED = {"active_accounts"}
