@@ -33,38 +33,43 @@ def _in(lo: int | None, hi: int | None):
     return cond
 
 
-def _window_counts(txn: DataFrame, contract_result: DataFrame, spans: dict[str, tuple]) -> dict:
-    """One-row frames with, for each span label L: payers_L, developers_L,
-    contracts_L and revenue_L."""
+def _window_counts(txn: DataFrame, contract_result: DataFrame, spans: dict[str, tuple]) -> DataFrame:
+    """One row with, for each span label L: payers_L, developers_L,
+    contracts_L and revenue_L. Payers and contracts are unioned into one
+    frame of (kind, key, flags), reduced per key, then counted - a single
+    pass with no joins."""
     lowest = min(lo for lo, _ in spans.values())
     t = txn.filter(F.col("consensus_timestamp") >= F.lit(int(lowest)))
     ok = F.col("result") == SUCCESS
     dev = ok & F.col("type").isin(*DEV_TYPES)
-    per_payer = t.groupBy("payer_account_id").agg(
-        *[F.bool_or(ok & _in(*s)).alias(f"p_{k}") for k, s in spans.items()],
-        *[F.bool_or(dev & _in(*s)).alias(f"d_{k}") for k, s in spans.items()],
-    ).agg(
-        *[F.count_if(f"p_{k}").alias(f"payers_{k}") for k in spans],
-        *[F.count_if(f"d_{k}").alias(f"developers_{k}") for k in spans],
+    fee = F.col("charged_tx_fee")
+    payers = t.select(
+        F.lit("p").alias("kind"), F.col("payer_account_id").alias("key"),
+        *[(ok & _in(*s)).alias(f"a_{k}") for k, s in spans.items()],
+        *[(dev & _in(*s)).alias(f"d_{k}") for k, s in spans.items()],
+        *[F.when(_in(*s), fee).alias(f"r_{k}") for k, s in spans.items()],
     )
-    revenue = t.agg(*[F.sum(F.when(_in(*s), F.col("charged_tx_fee"))).alias(f"revenue_{k}")
-                      for k, s in spans.items()])
     c = contract_result.filter(
         (F.col("consensus_timestamp") >= F.lit(int(lowest)))
         & (F.col("transaction_result") == SUCCESS) & F.col("contract_id").isNotNull())
-    contracts = c.groupBy("contract_id").agg(
-        *[F.bool_or(_in(*s)).alias(f"c_{k}") for k, s in spans.items()]
-    ).agg(*[F.count_if(f"c_{k}").alias(f"contracts_{k}") for k in spans])
-    return {"payers": per_payer, "revenue": revenue, "contracts": contracts}
-
-
-def _one_row(parts: dict) -> DataFrame:
-    # Joining one-row aggregates on a constant key: each side has exactly one row.
-    frames = [p.withColumn("_k", F.lit(1)) for p in parts.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, "_k")
-    return out.drop("_k")
+    contracts = c.select(
+        F.lit("c").alias("kind"), F.col("contract_id").alias("key"),
+        *[_in(*s).alias(f"a_{k}") for k, s in spans.items()],
+        *[F.lit(False).alias(f"d_{k}") for k in spans],
+        *[F.lit(None).cast("long").alias(f"r_{k}") for k in spans],
+    )
+    per_key = payers.unionByName(contracts).groupBy("kind", "key").agg(
+        *[F.bool_or(f"a_{k}").alias(f"a_{k}") for k in spans],
+        *[F.bool_or(f"d_{k}").alias(f"d_{k}") for k in spans],
+        *[F.sum(f"r_{k}").alias(f"r_{k}") for k in spans],
+    )
+    is_payer = F.col("kind") == "p"
+    return per_key.agg(
+        *[F.count_if(is_payer & F.col(f"a_{k}")).alias(f"payers_{k}") for k in spans],
+        *[F.count_if(is_payer & F.col(f"d_{k}")).alias(f"developers_{k}") for k in spans],
+        *[F.count_if(~is_payer & F.col(f"a_{k}")).alias(f"contracts_{k}") for k in spans],
+        *[F.sum(f"r_{k}").alias(f"revenue_{k}") for k in spans],
+    )
 
 
 def trailing_window_indicators(
@@ -72,7 +77,7 @@ def trailing_window_indicators(
 ) -> DataFrame:
     """Current and previous values of active accounts, active developer
     accounts, active contracts and fee revenue over a trailing interval."""
-    row = _one_row(_window_counts(txn, contract_result, _windows(now, interval_ns)))
+    row = _window_counts(txn, contract_result, _windows(now, interval_ns))
     pairs = [
         ("active_accounts", "payers"), ("active_developer_accounts", "developers"),
         ("active_contracts", "contracts"), ("revenue", "revenue"),
@@ -105,7 +110,7 @@ def growth_dashboard(txn: DataFrame, contract_result: DataFrame, now: int = DEFA
     for d in DASHBOARD_DAYS:
         for k, s in _windows(now, d * DAY).items():
             spans[f"{k}{d}"] = s
-    row = _one_row(_window_counts(txn, contract_result, spans))
+    row = _window_counts(txn, contract_result, spans)
     cols = []
     for name, c in _DASH_INDICATORS:
         for d in DASHBOARD_DAYS:

@@ -3,7 +3,7 @@
 Each ranking aggregates per token first, scales every component to [0, 1]
 by min-max over the eligible tokens (a constant component scores 0), ranks
 on unrounded scores with a total order, and keeps the top ``limit`` rows.
-The min/max bounds are one-row aggregates joined back on a constant key.
+The min/max bounds are windows over the per-token rows.
 """
 
 from __future__ import annotations
@@ -19,14 +19,16 @@ D4 = "decimal(10,4)"
 
 
 def _scaled(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``<c>_scaled`` = (x - min) / (max - min), 0 when max = min, as double."""
-    bounds = df.agg(*[F.min(c).alias(f"{c}_min") for c in cols], *[F.max(c).alias(f"{c}_max") for c in cols])
-    j = df.withColumn("_k", F.lit(1)).join(bounds.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    """Add ``<c>_scaled`` = (x - min) / (max - min), 0 when max = min, as
+    double. ``df`` holds one row per token, so the bounds are a window over
+    all tokens rather than a join."""
+    everyone = Window.partitionBy()
+    out = df
     for c in cols:
-        lo, hi = F.col(f"{c}_min").cast("double"), F.col(f"{c}_max").cast("double")
-        j = j.withColumn(f"{c}_scaled", F.when(hi == lo, F.lit(0.0)).otherwise(
+        lo, hi = F.min(c).over(everyone).cast("double"), F.max(c).over(everyone).cast("double")
+        out = out.withColumn(f"{c}_scaled", F.when(hi == lo, F.lit(0.0)).otherwise(
             (F.col(c).cast("double") - lo) / (hi - lo)))
-    return j.drop(*[f"{c}_min" for c in cols], *[f"{c}_max" for c in cols])
+    return out
 
 
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:

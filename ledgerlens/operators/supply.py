@@ -44,6 +44,31 @@ def hbar_total_released(
     return finish(close_at(cum, end))
 
 
+def hourly_treasury_flow(crypto_transfer: DataFrame, end: int = DEFAULT_END_NS) -> DataFrame:
+    """Net treasury flow per hour ``(start_ns, flow)`` over ``[0, end]``: the
+    one scan of the transfer legs from which every period's released supply
+    can be rolled up."""
+    return (
+        crypto_transfer.filter(in_window("consensus_timestamp", 0, end) & is_treasury())
+        .groupBy(bucket_start("consensus_timestamp", "hour").alias("start_ns"))
+        .agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("flow"))
+    )
+
+
+def hbar_total_released_from_flow(
+    hourly_flow: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS
+) -> DataFrame:
+    """:func:`hbar_total_released` from hourly flows (every period is a union
+    of whole hours); ``hourly_flow`` must cover ``[0, end]``."""
+    check_period(period)
+    flow = hourly_flow.groupBy(bucket_start("start_ns", period).alias("start_ns")).agg(
+        F.sum("flow").alias("flow"))
+    cum = running_total(flow, "flow", "net").withColumn(
+        "total", F.lit(RELEASED_BEFORE_HISTORY).cast("decimal(38,0)") - F.col("net")
+    ).filter(F.col("start_ns") >= F.lit(bucket_start_value(max(start, 0), period)))
+    return finish(close_at(cum, end))
+
+
 def avg_usd_conversion(
     candles: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS
 ) -> DataFrame:

@@ -86,18 +86,15 @@ RESUMED_SERIES = {
 
 def stored_base(store: DataFrame, names: list[str], period: str, before: int) -> DataFrame:
     """Per name, the total of the stored row of this period whose ``end_ns``
-    is the greatest at or before ``before`` (0 when there is none)."""
+    is the greatest at or before ``before``; names without such a row are
+    absent and count from 0."""
     base = (
         store.filter(F.col("name").isin(*names) & (F.col("period") == period)
                      & (F.col("end_ns") <= F.lit(int(before))))
         .groupBy("name")
         .agg(F.max_by("total", "end_ns").alias("base"))
     )
-    spark = store.sparkSession
-    all_names = spark.createDataFrame([(n,) for n in names], "name string")
-    return all_names.join(base, "name", "left").select(
-        "name", F.coalesce("base", F.lit(0)).cast("long").alias("base")
-    )
+    return base.select("name", F.coalesce("base", F.lit(0)).cast("long").alias("base"))
 
 
 def total_transactions_resumed(
@@ -115,13 +112,13 @@ def total_transactions_resumed(
         F.col("consensus_timestamp") < F.lit(int(end))
     )
     counts = _category_counts(txn, period, series, cond)
-    names = spark.createDataFrame([(n,) for n in series], "name string")
-    grid = spine(spark, start, end, period).crossJoin(names)  # buckets x a few names
+    grid = spine(spark, start, end, period).select(
+        "start_ns", F.explode(F.array(*[F.lit(n) for n in series])).alias("name"))
     filled = grid.join(counts, ["name", "start_ns"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     cum = running_total(filled, "n", "run", ["name"]).join(
-        stored_base(store, list(series), period, start), "name"
+        stored_base(store, list(series), period, start), "name", "left"
     )
-    out = cum.withColumn("total", F.col("base") + F.col("run")).filter(
+    out = cum.withColumn("total", F.coalesce("base", F.lit(0)) + F.col("run")).filter(
         (F.col("start_ns") >= F.lit(int(start))) & (F.col("start_ns") < F.lit(int(end)))
     )
     out = out.withColumn("end_ns", F.least(add_periods("start_ns", period, 1), F.lit(int(end))))

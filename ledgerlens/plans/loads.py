@@ -258,18 +258,28 @@ def load_metrics_minute(ledger: Ledger, store: MetricStore, now: int = DEFAULT_N
 
 def load_metrics_init(ledger: Ledger, store: MetricStore, now: int = DEFAULT_NOW_NS) -> tuple[MetricStore, LoadReport]:
     """Backfill released supply, then market cap, for hour to year, each
-    ending at its own last boundary before ``now``."""
+    period ending at its own last boundary before ``now``. Treasury flows
+    are aggregated per hour once and rolled up to every period; supply rows
+    of all periods are stored in one write, then market cap in a second."""
     report = LoadReport("init")
-    for period in PERIODS[1:]:
+    periods = PERIODS[1:]
+    flow = supply.hourly_treasury_flow(ledger.crypto_transfer, bucket_start_value(now, "hour"))
+    rows = None
+    for period in periods:
+        end = bucket_start_value(now, period)
+        r = as_store_rows(supply.hbar_total_released_from_flow(flow, period, 0, end),
+                          "hbar_total_released", period)
+        rows = r if rows is None else rows.unionByName(r)
+    store = store.upsert(rows.filter(F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns"))))
+    report.loaded.extend(f"hbar_total_released/{p}" for p in periods)
+    current = store.read()
+    caps = None
+    for period in periods:
         end = bucket_start_value(now, period)
-        rows = as_store_rows(supply.hbar_total_released(ledger.crypto_transfer, period, 0, end),
-                             "hbar_total_released", period).filter(
-            F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
-        store = store.upsert(rows)
-        mc = as_store_rows(supply.hbar_market_cap(store.read(), period, 0, end), MARKET_CAP, period).filter(
-            F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
-        store = store.upsert(mc)
-        report.loaded.extend([f"hbar_total_released/{period}", f"{MARKET_CAP}/{period}"])
+        c = as_store_rows(supply.hbar_market_cap(current, period, 0, end), MARKET_CAP, period)
+        caps = c if caps is None else caps.unionByName(c)
+    store = store.upsert(caps.filter(F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns"))))
+    report.loaded.extend(f"{MARKET_CAP}/{p}" for p in periods)
     return store, report
 
 

@@ -92,10 +92,12 @@ class MetricStore:
         return cls(spark, table_path, root)
 
     def write(self, rows: DataFrame, path: str) -> MetricStore:
-        """Write ``rows`` as a complete version at ``path``. Rows are range
-        partitioned and sorted by series, so each file holds whole series and
-        Parquet statistics let a read of one series skip the rest."""
-        (normalize(rows).orderBy("period", "name", "start_ns", "end_ns")
+        """Write ``rows`` as a complete version at ``path``. Rows are hash
+        partitioned by series and sorted within each file, so a file holds
+        whole series and Parquet statistics let a read of one series skip
+        the rest."""
+        (normalize(rows).repartition("period", "name")
+         .sortWithinPartitions("period", "name", "start_ns", "end_ns")
          .write.mode("errorifexists").parquet(path))
         return MetricStore(self.spark, path, self.root)
 

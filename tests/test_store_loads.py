@@ -107,3 +107,20 @@ def test_hours_add_up_to_days(spark, small):
     # The last stored hour ends where the next, still open, hour begins.
     assert sum(by_day.values()) <= sum(want.values())
     assert all(by_day[d] == want[d] for d in by_day if d + D < max(by_day))
+
+
+def test_backfill_rolls_up_to_the_direct_supply_per_period(spark, small):
+    from ledgerlens.operators import supply
+    lg = Ledger(spark, small)
+    store, report = loads.load_metrics_init(lg, fresh_store(spark, small), NOW)
+    assert not report.failed
+    for period in ("hour", "day", "week", "month", "quarter", "year"):
+        end = bucket_start_value(NOW, period)
+        direct = supply.hbar_total_released(lg.crypto_transfer, period, 0, end).filter(
+            F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
+        stored = store.read().filter((F.col("name") == "hbar_total_released") & (F.col("period") == period)
+                                     & (F.col("start_ns") >= 1_704_067_200_000_000_000))
+        want = {tuple(r) for r in direct.filter(F.col("start_ns") >= 1_704_067_200_000_000_000).collect()}
+        assert {(r["start_ns"], r["end_ns"], r["total"]) for r in stored.collect()} == want
+        assert store.read().filter((F.col("period") == period) & (F.col("end_ns") > end)
+                                   & F.col("name").isin("hbar_total_released", "hbar_market_cap")).count() == 0
