@@ -57,8 +57,9 @@ def exchange_candles_job(spark: SparkSession, path: str) -> DataFrame:
     folder with a per-source count, and never stop the job."""
     docs = _ledger(spark, path).feed_document
     report = run_dir(spark, "feeds/candles")
-    feeds.set_aside_candle_documents(docs).write.parquet(f"{report}/bad_documents")
-    feeds.bad_candle_documents(docs).write.parquet(f"{report}/bad_counts")
+    bad = feeds.set_aside_candle_documents(docs)
+    bad.write.parquet(f"{report}/bad_documents")
+    spark.read.parquet(f"{report}/bad_documents").groupBy("source").count().write.parquet(f"{report}/bad_counts")
     return feeds.exchange_candles(docs)
 
 

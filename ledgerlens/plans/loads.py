@@ -4,10 +4,10 @@ For every metric of a period's set, the load reads the series' cursor (its
 greatest stored ``end_ns``), computes the metric from the cursor to the
 start of the period holding ``now``, drops open and empty ranges, and
 upserts the rows. Metrics that produce several named series are computed
-once per distinct cursor among their names. All metrics are unioned into
-one write after each metric is staged on its own, so a failing metric is
-reported and the others still load. Market cap reads
-the stored price and supply, so it runs in a second pass.
+once per distinct cursor among their names. Each metric is staged on
+its own, so a failing metric is reported and the others still load; the
+staged rows are then upserted in one write. Market cap reads price and
+supply as they stand after that upsert, and is written with it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ..operators import activity, entities, fees, nft, populations, supply, tran
 from ..sources.feeds import exchange_candles
 from ..sources.ledger import Ledger
 from ..sources.schemas import METRIC
-from .store import MetricStore, cursors, expire, retention_cut
+from .store import MetricStore, cursors, expire, retention_cut, upsert
 
 
 @dataclass
@@ -182,15 +182,14 @@ def _stage(build, path: str) -> str:
     return path
 
 
-def _upsert_all(store: MetricStore, plans, report: LoadReport, parallelism: int = 8) -> MetricStore:
+def _stage_all(store: MetricStore, plans, report: LoadReport, parallelism: int = 8) -> DataFrame | None:
     """Plan and stage every metric's rows as its own Spark job - several at
     once from a small thread pool, so planning (analysis on the driver) and
-    execution of small metrics overlap - then upsert all staged rows in one
-    write. A metric whose plan or job fails is reported and left out; the
-    others still load. Staged files also cut each metric's lineage before
-    the store write."""
+    execution of small metrics overlap. A metric whose plan or job fails is
+    reported and left out; the others still load. Staged files also cut
+    each metric's lineage before the store write. Returns the staged rows."""
     if not plans:
-        return store
+        return None
     staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
     staged = []
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(plans)))) as pool:
@@ -203,57 +202,66 @@ def _upsert_all(store: MetricStore, plans, report: LoadReport, parallelism: int
             except Exception as exc:
                 report.failed[label] = f"{type(exc).__name__}: {str(exc)[:500]}"
     if not staged:
-        return store
-    rows = store.spark.read.schema(METRIC).parquet(*[p for _, p in staged])
-    new = store.upsert(rows)
+        return None
     for ms, _ in sorted(staged):
         report.loaded.extend(ms)
-    return new
+    return store.spark.read.schema(METRIC).parquet(*[p for _, p in staged])
 
 
-def load_metrics(
+def load_frame(
     ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
     names: tuple[str, ...] | None = None,
-) -> tuple[MetricStore, LoadReport]:
-    """Load every metric of ``period``'s set (or ``names``) from its cursor to
-    the start of the period holding ``now``. Returns the new store version
-    and a report of loaded and failed metrics."""
+) -> tuple[DataFrame, LoadReport, bool]:
+    """The store after loading ``period``'s set (or ``names``), as a frame
+    not yet written, with the report and whether anything changed."""
     check_period(period)
     names = names if names is not None else METRIC_SETS[period]
     report = LoadReport(period)
     end = bucket_start_value(now, period)
     first = tuple(n for n in names if n != MARKET_CAP)
-    ctx = LoadContext(ledger, store.read(), period, now)
-    cursor = _cursor_map(ctx.store, period, first)
-    store = _upsert_all(store, _plans(ctx, first, cursor, end), report)
+    current = store.read()
+    ctx = LoadContext(ledger, current, period, now)
+    cursor = _cursor_map(current, period, first)
+    staged = _stage_all(store, _plans(ctx, first, cursor, end), report)
+    after = upsert(current, staged) if staged is not None else current
     if MARKET_CAP in names:
-        store = load_market_cap(store, period, end, report)
-    return store, report
+        # Market cap reads price and supply as stored after the first pass;
+        # both passes are then written as one new version.
+        try:
+            caps = market_cap_rows(after, period, end)
+            caps.limit(1).collect()  # a failure shows here, not in the store write
+            after = upsert(after, caps)
+            report.loaded.append(MARKET_CAP)
+        except Exception as exc:
+            report.failed[MARKET_CAP] = f"{type(exc).__name__}: {str(exc)[:500]}"
+    return after, report, bool(report.loaded)
 
 
-def load_market_cap(store: MetricStore, period: str, end: int, report: LoadReport | None = None) -> MetricStore:
-    """Second pass: market cap from the stored price and supply rows."""
-    current = store.read()
-    start = _cursor_map(current, period, (MARKET_CAP,)).get(MARKET_CAP, 0)
-    rows = as_store_rows(supply.hbar_market_cap(current, period, start, end), MARKET_CAP, period).filter(
+def load_metrics(
+    ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
+    names: tuple[str, ...] | None = None,
+) -> tuple[MetricStore, LoadReport]:
+    """Load every metric of ``period``'s set (or ``names``) from its cursor to
+    the start of the period holding ``now``. Returns the new store version
+    and a report of loaded and failed metrics."""
+    after, report, changed = load_frame(ledger, store, period, now, names)
+    return (store.replace(after) if changed else store), report
+
+
+def market_cap_rows(store: DataFrame, period: str, end: int) -> DataFrame:
+    """Market cap rows from the given store state, from its own cursor to ``end``."""
+    start = _cursor_map(store, period, (MARKET_CAP,)).get(MARKET_CAP, 0)
+    return as_store_rows(supply.hbar_market_cap(store, period, start, end), MARKET_CAP, period).filter(
         F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
-    try:
-        new = store.upsert(rows)
-        if report is not None:
-            report.loaded.append(MARKET_CAP)
-        return new
-    except Exception as exc:
-        if report is not None:
-            report.failed[MARKET_CAP] = f"{type(exc).__name__}: {str(exc)[:500]}"
-        return store
 
 
 def load_metrics_minute(ledger: Ledger, store: MetricStore, now: int = DEFAULT_NOW_NS,
                         retention_hours: int = 72) -> tuple[MetricStore, LoadReport]:
-    """Minute prices, then removal of minute prices older than the retention."""
-    store, report = load_metrics(ledger, store, "minute", now)
+    """Minute prices, then removal of minute prices older than the
+    retention, written as one new version."""
+    after, report, _ = load_frame(ledger, store, "minute", now)
     cut = retention_cut(now, retention_hours)
-    return store.replace(expire(store.read(), "avg_usd_conversion", "minute", cut)), report
+    return store.replace(expire(after, "avg_usd_conversion", "minute", cut)), report
 
 
 def load_metrics_init(ledger: Ledger, store: MetricStore, now: int = DEFAULT_NOW_NS) -> tuple[MetricStore, LoadReport]:
