@@ -100,16 +100,25 @@ def active_accounts(
     start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS, now: int = DEFAULT_NOW_NS,
 ) -> DataFrame:
     """Developer + retail + contract counts per complete calendar period,
-    newest first. A sum of three counts, not a distinct count."""
-    parts = [
-        active_developer_accounts(txn, entity, period, start, end),
-        active_retail_accounts(txn, entity, period, start, end),
-        active_smart_contracts(contract_result, period, start, end),
-    ]
-    u = parts[0].select("start_ns", "total")
-    for p in parts[1:]:
-        u = u.unionByName(p.select("start_ns", "total"))
-    summed = u.groupBy("start_ns").agg(F.sum(F.coalesce("total", F.lit(0))).alias("total"))
+    newest first. A sum of three counts, not a distinct count.
+
+    Developer and retail counts come from one reduction of the successful
+    transactions to (payer, bucket, had a developer transaction)."""
+    check_period(period)
+    t = txn.filter(in_window("consensus_timestamp", start, end) & (F.col("result") == SUCCESS))
+    reduced = (
+        t.select(bucket_start("consensus_timestamp", period).alias("start_ns"),
+                 F.col("payer_account_id").alias("payer"), F.col("type").isin(*DEV_TYPES).alias("dev"))
+        .groupBy("payer", "start_ns").agg(F.max("dev").alias("dev"))
+        .join(_non_contracts(entity), "payer", "left_semi")
+        .withColumn("ever_dev", F.max("dev").over(Window.partitionBy("payer")))
+    )
+    # A bucket with neither developers nor retail payers has no row, as if
+    # both counts were absent.
+    people = reduced.groupBy("start_ns").agg(
+        (F.count_if("dev") + F.count_if(~F.col("ever_dev"))).alias("total")).filter(F.col("total") > 0)
+    contracts = active_smart_contracts(contract_result, period, start, end).select("start_ns", "total")
+    summed = people.unionByName(contracts).groupBy("start_ns").agg(F.sum("total").alias("total"))
     out = close_calendar(summed, period).filter(F.col("end_ns") <= F.lit(int(now)))
     return finish(out).orderBy(F.col("start_ns").desc())
 

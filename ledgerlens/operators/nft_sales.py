@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import (
@@ -37,34 +37,32 @@ def sale_shares(
     """Per (token_id, sale timestamp t): ``n`` (NFTs moved), ``k`` (NFTs of
     that collection) and ``value`` (credits less those to any moved
     collection's treasury). Sales with ``after < t < before`` (or
-    ``after <= t`` when ``inclusive_after``); None leaves a side open."""
+    ``after <= t`` when ``inclusive_after``); None leaves a side open.
+
+    One pass over each table: every sale's collection rows carry the set of
+    treasuries of all collections it moves (a window over the sale's few
+    rows), and the credit legs are joined to the requested collections'
+    rows once."""
     cond = F.col("nft_transfer").isNotNull() & (F.col("result") == SUCCESS) & (F.col("type") != MINT_TYPE)
+    c = F.col("consensus_timestamp")
     if after is not None:
-        c = F.col("consensus_timestamp")
         cond = cond & ((c >= F.lit(int(after))) if inclusive_after else (c > F.lit(int(after))))
     if before is not None:
-        cond = cond & (F.col("consensus_timestamp") < F.lit(int(before)))
+        cond = cond & (c < F.lit(int(before)))
     legs = nft_transfer_legs(txn.filter(cond)).withColumnRenamed("consensus_timestamp", "t")
     moved = legs.groupBy("t", "token_id", F.col("total_nfts").alias("n")).agg(F.count(F.lit(1)).alias("k"))
-    # Treasuries of every collection each sale moves.
-    treasuries = moved.select("t", "token_id").join(
-        token.select("token_id", F.col("treasury_account_id").alias("entity_id")), "token_id"
-    ).select("t", "entity_id").distinct()
-    sale_ts = moved.select("t").distinct()
-    credit_legs = (
-        crypto_transfer.filter(F.col("amount") > 0)
-        .join(sale_ts.withColumnRenamed("t", "consensus_timestamp"), "consensus_timestamp", "left_semi")
-        .select(F.col("consensus_timestamp").alias("t"), "entity_id", F.col("amount").cast("decimal(38,0)"))
-    )
-    value = credit_legs.join(treasuries, ["t", "entity_id"], "left_anti").groupBy("t").agg(
-        F.sum("amount").alias("value"))
-    has_credit = credit_legs.select("t").distinct()
-    wanted = moved.filter(F.col("token_id").isin(*sorted({int(i) for i in token_ids})))
-    return (
-        wanted.join(has_credit, "t", "left_semi")
-        .join(value, "t", "left")
-        .withColumn("value", F.coalesce("value", F.lit(0).cast("decimal(38,0)")))
-    )
+    treasury = token.select("token_id", F.col("treasury_account_id").alias("treasury"))
+    per_sale = moved.join(treasury, "token_id", "left").withColumn(
+        "treasuries", F.collect_set("treasury").over(Window.partitionBy("t")))
+    wanted = per_sale.filter(F.col("token_id").isin(*sorted({int(i) for i in token_ids}))).select(
+        "t", "token_id", "n", "k", "treasuries")
+    credits = crypto_transfer.filter(F.col("amount") > 0).select(
+        F.col("consensus_timestamp").alias("t"), "entity_id", F.col("amount").cast("decimal(38,0)"))
+    # Inner join: a sale needs at least one credit.
+    paid = wanted.join(credits, "t").withColumn(
+        "kept", F.when(~F.array_contains("treasuries", F.col("entity_id")), F.col("amount")))
+    return paid.groupBy("t", "token_id", "n", "k").agg(
+        F.coalesce(F.sum("kept"), F.lit(0).cast("decimal(38,0)")).alias("value"))
 
 
 def exact_share_total(shares: DataFrame, keys: list[str]) -> DataFrame:

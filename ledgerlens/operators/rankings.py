@@ -149,20 +149,15 @@ def nft_collection_sale_values(
     legs = nft_transfer_legs(sales, keep=("payer_account_id",)).withColumnRenamed("consensus_timestamp", "t")
     moved = legs.groupBy("token_id", "t", F.col("total_nfts").alias("n")).agg(
         F.count(F.lit(1)).alias("k"), F.min("payer_account_id").alias("payer"))
-    ts = moved.select(F.col("t").alias("consensus_timestamp")).distinct()
-    credits = (crypto_transfer.filter(F.col("amount") > 0).join(ts, "consensus_timestamp", "left_semi")
-               .groupBy(F.col("consensus_timestamp").alias("t"), "entity_id")
-               .agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount")))
-    treasury = token.select("token_id", F.col("treasury_account_id").alias("treasury"))
-    totals = credits.groupBy("t").agg(F.sum("amount").alias("all_credits"))
-    to_treasury = moved.select("token_id", "t").join(treasury, "token_id").join(
-        credits.withColumnRenamed("entity_id", "treasury"), ["t", "treasury"]).groupBy("token_id", "t").agg(
-        F.sum("amount").alias("treasury_credits"))
+    own = moved.join(token.select("token_id", F.col("treasury_account_id").alias("treasury")), "token_id", "left")
+    credits = crypto_transfer.filter(F.col("amount") > 0).select(
+        F.col("consensus_timestamp").alias("t"), "entity_id", F.col("amount").cast("decimal(38,0)"))
+    # One join of the credit legs to each collection row of their sale.
+    paid = own.join(credits, "t", "left").withColumn(
+        "kept", F.when(F.col("treasury").isNull() | (F.col("entity_id") != F.col("treasury")), F.col("amount")))
+    per = paid.groupBy("token_id", "t", "n", "k", "payer").agg(F.coalesce(F.sum("kept"), F.lit(0)).alias("credits"))
     n = F.col("n") if count_single_sales else F.when(F.col("n") != 1, F.col("n"))
-    return (moved.join(totals, "t", "left").join(to_treasury, ["token_id", "t"], "left")
-            .select("token_id", "t", "payer",
-                    ((F.coalesce("all_credits", F.lit(0)) - F.coalesce("treasury_credits", F.lit(0)))
-                     * F.col("k") / n).alias("value")))
+    return per.select("token_id", "t", "payer", (F.col("credits") * F.col("k") / n).alias("value"))
 
 
 def top_non_fungible_tokens_hts(

@@ -235,3 +235,13 @@ def test_retention_keeps_the_range_ending_at_the_cut(spark):
     ])
     kept = expire(store, "avg_usd_conversion", "minute", cut)
     assert sorted(rows(kept, "total")) == [(1,), (3,)]
+
+
+def test_active_accounts_sum_skips_buckets_without_any_count(spark):
+    e = frame(spark, "entity", [{"id": 1001, "shard": 0, "realm": 0, "num": 1001, "type": "ACCOUNT"}])
+    # Day 1: a developer transaction; day 2: only a plain transfer by the
+    # same (developer) payer, so neither count has a row for day 2.
+    t = txn(spark, [{"consensus_timestamp": D1 + H, "type": 8}, {"consensus_timestamp": D2 + H, "type": 14}])
+    cr = frame(spark, "contract_result", [])
+    out = activity.active_accounts(t, e, cr, "day", 0, D4, now=D4)
+    assert rows(out, "start_ns", "end_ns", "total") == [(D1, D2, 1)]
