@@ -51,12 +51,16 @@ def active_developer_accounts(
 
 def active_retail_accounts(
     txn: DataFrame, entity: DataFrame, period: str = "day",
-    start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS,
+    start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS, scope: str = "window",
 ) -> DataFrame:
     """Distinct non-contract payers of successful transactions, leaving out
     every payer with a successful developer transaction anywhere in
-    ``[start, end]`` (so a longer window can lower a bucket's count)."""
+    ``[start, end]`` (so a longer window can lower a bucket's count). With
+    ``scope="bucket"`` only a developer transaction in the same bucket
+    excludes a payer, so incremental loads and backfills agree."""
     check_period(period)
+    if scope not in ("window", "bucket"):
+        raise ValueError("scope is 'window' or 'bucket'")
     t = txn.filter(in_window("consensus_timestamp", start, end) & (F.col("result") == SUCCESS))
     reduced = (
         t.select(
@@ -69,7 +73,8 @@ def active_retail_accounts(
     )
     # One row per payer and bucket, so this window is bounded by the number
     # of buckets even for the busiest payer.
-    flagged = reduced.withColumn("ever_dev", F.max("dev").over(Window.partitionBy("payer")))
+    flagged = reduced.withColumn(
+        "ever_dev", F.max("dev").over(Window.partitionBy("payer")) if scope == "window" else F.col("dev"))
     pairs = flagged.filter(~F.col("ever_dev")).select("start_ns", "payer").join(
         _non_contracts(entity), "payer", "left_semi"
     )

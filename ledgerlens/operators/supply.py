@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import (
@@ -90,19 +90,40 @@ def avg_usd_conversion(
 
 
 def hbar_market_cap(
-    store: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS
+    store: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS,
+    align: str = "identical",
 ) -> DataFrame:
     """Market cap in US cents from stored price (x 10^5 USD) and released
     supply (tinybar) rows with the same period and an identical range whose
-    upper bound is in ``[start, end]``: round(price x supply / 10^11), exact."""
+    upper bound is in ``[start, end]``: round(price x supply / 10^11), exact.
+
+    Supply ranges stretch over quiet periods, so identical ranges can be
+    rare; ``align="asof"`` instead pairs each price range with the latest
+    supply range starting at or before it (supply carried forward)."""
     check_period(period)
+    if align not in ("identical", "asof"):
+        raise ValueError("align is 'identical' or 'asof'")
     window = (F.col("period") == period) & in_window("end_ns", start, end)
     price = store.filter(window & (F.col("name") == "avg_usd_conversion")).select(
         "start_ns", "end_ns", F.col("total").alias("price"))
-    supply = store.filter(window & (F.col("name") == "hbar_total_released")).select(
-        "start_ns", "end_ns", F.col("total").alias("supply"))
+    if align == "identical":
+        supply = store.filter(window & (F.col("name") == "hbar_total_released")).select(
+            "start_ns", "end_ns", F.col("total").alias("supply"))
+        joined = price.join(supply, ["start_ns", "end_ns"])
+    else:
+        # As-of pairing by one ordered pass over both series (one row per
+        # bucket each): the last supply seen at or before each price start.
+        supply = store.filter((F.col("period") == period) & (F.col("name") == "hbar_total_released")
+                              & (F.col("start_ns") <= F.lit(int(end)))).select(
+            "start_ns", F.lit(None).cast("long").alias("end_ns"), F.lit(None).cast("long").alias("price"),
+            F.col("total").alias("supply"), F.lit(0).alias("side"))
+        both = price.select("start_ns", "end_ns", "price", F.lit(None).cast("long").alias("supply"),
+                            F.lit(1).alias("side")).unionByName(supply)
+        w = Window.orderBy("start_ns", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        joined = both.withColumn("supply", F.last("supply", ignorenulls=True).over(w)).filter(
+            (F.col("side") == 1) & F.col("supply").isNotNull()).select("start_ns", "end_ns", "price", "supply")
     x = F.col("price").cast("decimal(19,0)") * F.col("supply").cast("decimal(19,0)")
-    joined = price.join(supply, ["start_ns", "end_ns"]).withColumn("x", x)
+    joined = joined.withColumn("x", x)
     half_up = F.expr(
         "CAST(CASE WHEN x >= 0 THEN (x + 50000000000) div 100000000000 "
         "ELSE -((-x + 50000000000) div 100000000000) END AS BIGINT)"

@@ -245,3 +245,21 @@ def test_active_accounts_sum_skips_buckets_without_any_count(spark):
     cr = frame(spark, "contract_result", [])
     out = activity.active_accounts(t, e, cr, "day", 0, D4, now=D4)
     assert rows(out, "start_ns", "end_ns", "total") == [(D1, D2, 1)]
+
+
+def test_retail_scope_per_bucket(spark):
+    e = frame(spark, "entity", [{"id": 1001, "shard": 0, "realm": 0, "num": 1001, "type": "ACCOUNT"}])
+    t = txn(spark, [{"consensus_timestamp": D1 + H, "type": 14}, {"consensus_timestamp": D2 + H, "type": 37}])
+    out = activity.active_retail_accounts(t, e, "day", D1, D3, scope="bucket")
+    assert rows(out, "start_ns", "total") == [(D1, 1)]
+
+
+def test_market_cap_carries_supply_forward(spark):
+    store = frame(spark, "metric", [
+        {"name": "avg_usd_conversion", "period": "day", "start_ns": D2, "end_ns": D3, "total": 10},
+        {"name": "avg_usd_conversion", "period": "day", "start_ns": D3, "end_ns": D4, "total": 20},
+        {"name": "hbar_total_released", "period": "day", "start_ns": D1, "end_ns": D3, "total": 10**11},
+    ])
+    assert supply.hbar_market_cap(store, "day", 0, D4).count() == 0
+    out = supply.hbar_market_cap(store, "day", 0, D4, align="asof")
+    assert rows(out, "start_ns", "end_ns", "total") == [(D2, D3, 10), (D3, D4, 20)]
