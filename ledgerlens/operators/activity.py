@@ -157,6 +157,55 @@ def active_ed25519_accounts(
     return _keyed_payers(txn, entity, is_ed25519(), period, start, end)
 
 
+ACTIVITY_SERIES = ("active_developer_accounts", "active_retail_accounts", "active_smart_contracts",
+                   "active_accounts", "active_ecdsa_accounts", "active_ed25519_accounts")
+
+
+def activity_metrics(
+    txn: DataFrame, entity: DataFrame, contract_result: DataFrame, period: str = "day",
+    start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS, now: int = DEFAULT_NOW_NS,
+) -> DataFrame:
+    """The six activity series, each as its own query defines it, from one
+    reduction of the transactions to (payer, bucket) with success and
+    developer flags, joined once to the payers' entity flags."""
+    check_period(period)
+    ok = F.col("result") == SUCCESS
+    pairs = (
+        txn.filter(in_window("consensus_timestamp", start, end))
+        .select(bucket_start("consensus_timestamp", period).alias("start_ns"),
+                F.col("payer_account_id").alias("payer"), ok.alias("ok"),
+                (ok & F.col("type").isin(*DEV_TYPES)).alias("dev"))
+        .groupBy("payer", "start_ns").agg(F.max("ok").alias("ok"), F.max("dev").alias("dev"))
+    )
+    account = (F.col("type") == "ACCOUNT") & F.col("created_timestamp").isNotNull()
+    flags = entity.select(
+        F.col("id").alias("payer"), (F.col("type") != "CONTRACT").alias("person"),
+        F.coalesce(account & F.col("key").isNotNull() & is_ecdsa(), F.lit(False)).alias("ecdsa"),
+        F.coalesce(account & is_ed25519(), F.lit(False)).alias("ed25519"),
+    )
+    reduced = pairs.join(flags, "payer").withColumn(
+        "ever_dev", F.max("dev").over(Window.partitionBy("payer")))
+    person = F.col("person")
+    wide = reduced.groupBy("start_ns").agg(
+        F.count_if(person & F.col("dev")).alias("active_developer_accounts"),
+        F.count_if(person & F.col("ok") & ~F.col("ever_dev")).alias("active_retail_accounts"),
+        F.count_if("ecdsa").alias("active_ecdsa_accounts"),
+        F.count_if("ed25519").alias("active_ed25519_accounts"),
+    )
+    payers = wide.unpivot("start_ns", ["active_developer_accounts", "active_retail_accounts",
+                                       "active_ecdsa_accounts", "active_ed25519_accounts"], "name", "total")
+    contracts = active_smart_contracts(contract_result, period, start, end).select(
+        F.lit("active_smart_contracts").alias("name"), "start_ns", "total")
+    series = payers.filter(F.col("total") > 0).unionByName(contracts)
+    opened = close_open(series, ["name"])
+    summed = (series.filter(F.col("name").isin("active_developer_accounts", "active_retail_accounts",
+                                               "active_smart_contracts"))
+              .groupBy("start_ns").agg(F.sum("total").alias("total")))
+    total = close_calendar(summed, period).filter(F.col("end_ns") <= F.lit(int(now))).select(
+        F.lit("active_accounts").alias("name"), "start_ns", "end_ns", "total")
+    return finish(opened.unionByName(total), named=True)
+
+
 # Reference SQL (DuckDB) for the default arguments: period day, the whole
 # span up to 2026-01-01.
 ACTIVE_DEVELOPER_ACCOUNTS_SQL = """

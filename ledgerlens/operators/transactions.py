@@ -77,6 +77,51 @@ def new_category_transactions(
     return finish(out, named=True)
 
 
+TXN_BUCKET_SERIES = ("new_transactions", "network_fee", "avg_network_fee", "network_tps",
+                     *NEW_CATEGORY_SERIES)
+
+
+def period_transaction_metrics(
+    txn: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS
+) -> DataFrame:
+    """All per-bucket transaction series from one scan: new_transactions,
+    network_fee, avg_network_fee, network_tps and the six category series,
+    each exactly as its own query defines it, as named series."""
+    from ..functions.periods import NOMINAL_SECONDS
+
+    check_period(period)
+    fee = F.col("charged_tx_fee")
+    wide = (
+        txn.filter(in_window("consensus_timestamp", start, end))
+        .groupBy(bucket_start("consensus_timestamp", period).alias("start_ns"))
+        .agg(
+            F.count(F.lit(1)).alias("new_transactions"),
+            F.sum(fee).alias("network_fee"),
+            F.sum(F.when(fee > 0, fee.cast("decimal(38,0)"))).alias("pos_sum"),
+            F.count(F.when(fee > 0, fee)).alias("pos_n"),
+            *[F.count_if(F.col("type").isin(*t)).alias(n) for n, t in NEW_CATEGORY_SERIES.items()],
+        )
+        .select(
+            "start_ns", "new_transactions", "network_fee",
+            F.when(F.col("pos_n") > 0, F.expr("(2 * pos_sum + pos_n) div (2 * pos_n)")).cast("long")
+            .alias("avg_network_fee"),
+            F.bround(F.col("new_transactions").cast("decimal(38,0)")
+                     / F.lit(NOMINAL_SECONDS[period]).cast("decimal(12,0)"), 0).cast("long").alias("network_tps"),
+            *NEW_CATEGORY_SERIES,
+        )
+    )
+    long = wide.unpivot("start_ns", list(TXN_BUCKET_SERIES), "name", "total")
+    in_range = (F.col("start_ns") >= F.lit(int(start))) & (F.col("start_ns") < F.lit(int(end)))
+    keep = (
+        F.when(F.col("name") == "avg_network_fee", F.col("total").isNotNull())
+        .when(F.col("name") == "new_hcs_transactions", F.col("total") > 0)
+        .when(F.col("name").startswith("new_") & (F.col("name") != "new_transactions"),
+              (F.col("total") > 0) & in_range)
+        .otherwise(F.lit(True))
+    )
+    return finish(close_at(long.filter(keep), end, ["name"]), named=True)
+
+
 RESUMED_SERIES = {
     "total_transactions": None,
     "total_crypto_transactions": CRYPTO_TYPES,

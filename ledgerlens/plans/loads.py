@@ -53,27 +53,9 @@ Builder = Callable[[LoadContext, int, int], DataFrame]
 _SINGLE: dict[str, Builder] = {
     "hbar_total_released": lambda c, s, e: supply.hbar_total_released(c.ledger.crypto_transfer, c.period, s, e),
     "avg_usd_conversion": lambda c, s, e: supply.avg_usd_conversion(c.candles, c.period, s, e),
-    "active_developer_accounts": lambda c, s, e: activity.active_developer_accounts(
-        c.ledger.txn, c.ledger.entity, c.period, s, e),
-    "active_retail_accounts": lambda c, s, e: activity.active_retail_accounts(
-        c.ledger.txn, c.ledger.entity, c.period, s, e),
-    "active_smart_contracts": lambda c, s, e: activity.active_smart_contracts(
-        c.ledger.contract_result, c.period, s, e),
-    "active_accounts": lambda c, s, e: activity.active_accounts(
-        c.ledger.txn, c.ledger.entity, c.ledger.contract_result, c.period, s, e, c.now),
-    "active_ecdsa_accounts": lambda c, s, e: activity.active_ecdsa_accounts(
-        c.ledger.txn, c.ledger.entity, c.period, s, e),
-    "active_ed25519_accounts": lambda c, s, e: activity.active_ed25519_accounts(
-        c.ledger.txn, c.ledger.entity, c.period, s, e),
-    "network_fee": lambda c, s, e: fees.network_fee(c.ledger.txn, c.period, s, e),
-    "avg_network_fee": lambda c, s, e: fees.avg_network_fee(c.ledger.txn, c.period, s, e),
-    "network_tps": lambda c, s, e: fees.network_tps(c.ledger.txn, c.period, s, e),
-    "avg_gas_used": lambda c, s, e: fees.avg_gas_used(c.ledger.contract_result, c.period, s, e),
-    "new_accounts": lambda c, s, e: entities.new_accounts(c.ledger.entity, c.period, s, e),
     "new_smart_contracts": lambda c, s, e: entities.new_smart_contracts(
         c.ledger.entity, c.ledger.txn, c.period, s, e),
     "nft_collections_created": lambda c, s, e: entities.nft_collections_created(c.ledger.token, c.period, s, e),
-    "new_transactions": lambda c, s, e: transactions.new_transactions(c.ledger.txn, c.period, s, e),
     "total_smart_contracts": lambda c, s, e: populations.total_smart_contracts(c.ledger.entity, c.period, s, e),
     "total_erc20_accounts": lambda c, s, e: populations.total_erc20_accounts(
         c.ledger.erc_token_transfer, c.period, s, e),
@@ -82,13 +64,17 @@ _SINGLE: dict[str, Builder] = {
 }
 
 _GROUPS: dict[str, tuple[tuple[str, ...], Builder]] = {
-    "avg_gas_used_by_type": (tuple(fees.GAS_BY_TYPE.values()), lambda c, s, e: fees.avg_gas_used_by_type(
+    # One scan of the transactions for all per-bucket transaction series.
+    "period_transaction_metrics": (transactions.TXN_BUCKET_SERIES,
+                                   lambda c, s, e: transactions.period_transaction_metrics(
+                                       c.ledger.txn, c.period, s, e)),
+    # One reduction of the transactions for all activity series.
+    "activity_metrics": (activity.ACTIVITY_SERIES, lambda c, s, e: activity.activity_metrics(
+        c.ledger.txn, c.ledger.entity, c.ledger.contract_result, c.period, s, e, c.now)),
+    "gas_metrics": (fees.GAS_SERIES, lambda c, s, e: fees.gas_metrics(
         c.ledger.contract_result, c.ledger.txn, c.period, s, e)),
-    "new_accounts_by_key_type": (entities.KEY_TYPE_SERIES, lambda c, s, e: entities.new_accounts_by_key_type(
+    "new_account_metrics": (entities.NEW_ACCOUNT_SERIES, lambda c, s, e: entities.new_account_metrics(
         c.ledger.entity, c.period, s, e)),
-    "new_category_transactions": (tuple(transactions.NEW_CATEGORY_SERIES),
-                                  lambda c, s, e: transactions.new_category_transactions(
-                                      c.ledger.txn, c.period, s, e)),
     "total_accounts_by_key_type": (populations.KEY_TYPE_TOTALS,
                                    lambda c, s, e: populations.total_accounts_by_key_type(
                                        c.ledger.entity, c.period, s, e)),

@@ -63,16 +63,27 @@ def test_second_load_with_the_same_now_changes_nothing(spark, small):
 
 def test_a_failing_metric_is_reported_and_the_rest_load(spark, small, monkeypatch):
     def broken(ctx, s, e):
-        return ctx.ledger.txn.select(F.col("no_such_column"))
-    monkeypatch.setitem(loads._SINGLE, "network_fee", broken)
+        return ctx.ledger.token.select(F.col("no_such_column"))
+    monkeypatch.setitem(loads._SINGLE, "nft_collections_created", broken)
     lg = Ledger(spark, small)
-    store, report = loads.load_metrics(lg, fresh_store(spark, small), "week", NOW)
-    assert "network_fee" not in loads.WEEK_SET or "network_fee" in report.failed
     store, report = loads.load_metrics(lg, fresh_store(spark, small), "hour", NOW,
-                                       names=("network_fee", "new_transactions"))
-    assert "network_fee" in report.failed and report.loaded == ["new_transactions"]
+                                       names=("nft_collections_created", "new_smart_contracts"))
+    assert "nft_collections_created" in report.failed and report.loaded == ["new_smart_contracts"]
     names = {r[0] for r in store.read().filter(F.col("period") == "hour").select("name").distinct().collect()}
-    assert "new_transactions" in names
+    assert "new_smart_contracts" in names and "nft_collections_created" not in names
+
+
+def test_a_failing_job_is_reported_and_the_rest_load(spark, small, monkeypatch):
+    def fails_when_run(ctx, s, e):
+        return ctx.ledger.token.select(F.lit("nft_collections_created").alias("name"),
+                                       F.col("created_timestamp").alias("start_ns"),
+                                       F.raise_error(F.lit("made-up failure")).cast("long").alias("end_ns"),
+                                       F.lit(1).cast("long").alias("total"))
+    monkeypatch.setitem(loads._SINGLE, "nft_collections_created", fails_when_run)
+    lg = Ledger(spark, small)
+    store, report = loads.load_metrics(lg, fresh_store(spark, small), "hour", NOW,
+                                       names=("nft_collections_created", "new_smart_contracts"))
+    assert "nft_collections_created" in report.failed and report.loaded == ["new_smart_contracts"]
 
 
 RESUMABLE = ("new_transactions", "network_fee", "hbar_total_released", "total_accounts", "total_smart_contracts",
