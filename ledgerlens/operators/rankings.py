@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..constants import DEFAULT_NOW_NS, MINT_TYPE, SUCCESS, TINYBAR_PER_HBAR, ZERO_EVM_ADDRESS
+from ..constants import DEFAULT_NOW_NS, SUCCESS, TINYBAR_PER_HBAR, ZERO_EVM_ADDRESS
 from ..sources.nft_legs import nft_transfer_legs
 
 HOUR = 3600 * 10**9

@@ -1,7 +1,6 @@
 """Queries without reference SQL, checked against plain pandas computations
 over the same tables."""
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
