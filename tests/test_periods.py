@@ -63,3 +63,22 @@ def test_unknown_period_is_rejected(spark):
         bucket_start("t", "fortnight")
     with pytest.raises(ValueError):
         spark.range(1).select(F.lit(1)).transform(lambda d: d.withColumn("x", bucket_start("id", "decade")))
+
+
+def test_random_timestamps_match_the_python_twin(spark):
+    import random
+
+    rng = random.Random(7)
+    cases = [rng.randrange(0, 4_102_444_800 * 10**9) for _ in range(400)]
+    # Add the nanoseconds around random day, month and year boundaries.
+    for t in cases[:50]:
+        for p in ("day", "month", "year"):
+            b = bucket_start_value(t, p)
+            cases += [b - 1, b, b + 1]
+    df = spark.createDataFrame([(t,) for t in cases], "t long")
+    for period in PERIODS:
+        got = [r[0] for r in df.select(bucket_start("t", period)).collect()]
+        assert got == [bucket_start_value(t, period) for t in cases], period
+        if period != "century":  # three centuries from 2100 leave the nanosecond range
+            nxt = [r[0] for r in df.select(add_periods("t", period, 3)).collect()]
+            assert nxt == [add_periods_value(t, period, 3) for t in cases], period
