@@ -65,14 +65,17 @@ _SINGLE: dict[str, Builder] = {
 
 _GROUPS: dict[str, tuple[tuple[str, ...], Builder]] = {
     # One scan of the transactions for all per-bucket transaction series.
+    # Window-bounded builders read through Ledger.scan, which prunes day
+    # partitions outside the window.
     "period_transaction_metrics": (transactions.TXN_BUCKET_SERIES,
                                    lambda c, s, e: transactions.period_transaction_metrics(
-                                       c.ledger.txn, c.period, s, e)),
+                                       c.ledger.scan("txn", s, e), c.period, s, e)),
     # One reduction of the transactions for all activity series.
     "activity_metrics": (activity.ACTIVITY_SERIES, lambda c, s, e: activity.activity_metrics(
-        c.ledger.txn, c.ledger.entity, c.ledger.contract_result, c.period, s, e, c.now)),
+        c.ledger.scan("txn", s, e), c.ledger.entity, c.ledger.scan("contract_result", s, e),
+        c.period, s, e, c.now)),
     "gas_metrics": (fees.GAS_SERIES, lambda c, s, e: fees.gas_metrics(
-        c.ledger.contract_result, c.ledger.txn, c.period, s, e)),
+        c.ledger.scan("contract_result", s, e), c.ledger.scan("txn", s, e), c.period, s, e)),
     "new_account_metrics": (entities.NEW_ACCOUNT_SERIES, lambda c, s, e: entities.new_account_metrics(
         c.ledger.entity, c.period, s, e)),
     "total_accounts_by_key_type": (populations.KEY_TYPE_TOTALS,

@@ -13,21 +13,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_END_NS, DEFAULT_START_NS
+from ..functions.periods import DAY_NS
 from .schemas import TABLES, TXN
 
+# Event tables and the nanosecond column that orders them.
+TIME_COLUMNS = {
+    "txn": "consensus_timestamp",
+    "crypto_transfer": "consensus_timestamp",
+    "contract_result": "consensus_timestamp",
+    "token_transfer": "consensus_timestamp",
+    "erc_token_transfer": "consensus_timestamp",
+}
+
+
+def _day(t_ns: int) -> str:
+    import datetime as dt
+
+    return (dt.date(1970, 1, 1) + dt.timedelta(days=t_ns // DAY_NS)).isoformat()
+
 
 class Ledger:
-    """The ledger tables of one folder: ``<root>/<table>.parquet``."""
+    """The ledger tables of one folder: ``<root>/<table>.parquet``.
+
+    Large deployments partition the event tables by UTC day; name that
+    partition column (values ``yyyy-MM-dd``) as ``day_partition`` and
+    :meth:`scan` adds a day predicate to every time window, so Spark prunes
+    whole partitions before it lists or schedules their files."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, day_partition: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.day_partition = day_partition
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        schema = TABLES[name]
+        if self.day_partition and name in TIME_COLUMNS:
+            schema = schema.add(self.day_partition, "string")
+        df = self.spark.read.schema(schema).parquet(self.path(name))
+        return df.select(*TABLES[name].fieldNames()) if self.day_partition and name in TIME_COLUMNS else df
+
+    def scan(self, name: str, start: int | None = None, end: int | None = None) -> DataFrame:
+        """An event table limited to ``start <= t <= end`` (None leaves a side
+        open), with the matching day-partition predicate when the tables are
+        partitioned by day."""
+        t = F.col(TIME_COLUMNS[name])
+        schema = TABLES[name]
+        if self.day_partition:
+            schema = schema.add(self.day_partition, "string")
+        df = self.spark.read.schema(schema).parquet(self.path(name))
+        cond = t.isNotNull()
+        if start is not None:
+            cond = cond & (t >= F.lit(int(start)))
+        if end is not None:
+            cond = cond & (t <= F.lit(int(end)))
+        if self.day_partition:
+            day = F.col(self.day_partition)
+            if start is not None:
+                cond = cond & (day >= F.lit(_day(int(start))))
+            if end is not None:
+                cond = cond & (day <= F.lit(_day(int(end))))
+        return df.filter(cond).select(*TABLES[name].fieldNames())
 
     @cached_property
     def txn(self) -> DataFrame:

@@ -135,3 +135,21 @@ def test_backfill_rolls_up_to_the_direct_supply_per_period(spark, small):
         assert {(r["start_ns"], r["end_ns"], r["total"]) for r in stored.collect()} == want
         assert store.read().filter((F.col("period") == period) & (F.col("end_ns") > end)
                                    & F.col("name").isin("hbar_total_released", "hbar_market_cap")).count() == 0
+
+
+def test_day_partitions_are_pruned_and_give_the_same_rows(spark, small):
+    from ledgerlens.operators import transactions
+
+    lg = Ledger(spark, small)
+    folder = run_dir(spark, "test-partitioned")
+    (lg.txn.withColumn("day", F.expr("CAST(date_from_unix_date(CAST(consensus_timestamp div 86400000000000 AS INT)) "
+                                     "AS STRING)")).write.partitionBy("day").parquet(f"{folder}/txn.parquet"))
+    parted = Ledger(spark, folder, day_partition="day")
+    start, end = 1_735_689_600_000_000_000, 1_738_368_000_000_000_000
+    a = transactions.period_transaction_metrics(parted.scan("txn", start, end), "day", start, end)
+    b = transactions.period_transaction_metrics(lg.txn, "day", start, end)
+    assert as_set(a) == as_set(b) and a.count() > 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = parted.scan("txn", start, end)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2025-01-01" in plan
+    assert parted.txn.count() == lg.txn.count()
