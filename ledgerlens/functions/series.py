@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .periods import add_periods, add_periods_sql, bucket_start, bucket_start_value, check_period
+from .periods import add_periods, add_periods_sql, bucket_start_value, check_period
 from .periods import periods_between
 
 SERIES_COLUMNS = ["start_ns", "end_ns", "total"]
@@ -31,10 +31,6 @@ def in_window(c: str, start: int | None, end: int | None) -> Column:
     return cond
 
 
-def with_bucket(df: DataFrame, c: str, period: str, out: str = "start_ns") -> DataFrame:
-    return df.withColumn(out, bucket_start(c, period))
-
-
 def _order(partition: Sequence[str] | None):
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
     return w.orderBy("start_ns")
@@ -102,8 +98,3 @@ def rounded_mean(c: str) -> Column:
     s = f"sum(CAST({c} AS DECIMAL(38,0)))"
     n = f"count({c})"
     return F.expr(f"CAST((2 * {s} + {n}) div (2 * {n}) AS BIGINT)")
-
-
-def round_half_away(c: Column) -> Column:
-    """Round a decimal to an integer, halves away from zero."""
-    return F.round(c, 0).cast("long")
