@@ -22,13 +22,14 @@ STORE_COLUMNS = ["name", "period", "start_ns", "end_ns", "total"]
 
 
 def in_window(c: str, start: int | None, end: int | None) -> Column:
-    """``start <= c <= end``, both ends inclusive; None leaves a side open."""
-    cond = F.col(c).isNotNull()
+    """``start <= c <= end``, both ends inclusive; None leaves a side open.
+    Built as one SQL expression (a single call into the JVM)."""
+    parts = [f"{c} IS NOT NULL"]
     if start is not None:
-        cond = cond & (F.col(c) >= F.lit(int(start)))
+        parts.append(f"{c} >= {int(start)}")
     if end is not None:
-        cond = cond & (F.col(c) <= F.lit(int(end)))
-    return cond
+        parts.append(f"{c} <= {int(end)}")
+    return F.expr(" AND ".join(parts))
 
 
 def _order(partition: Sequence[str] | None):
@@ -59,14 +60,12 @@ def running_total(df: DataFrame, c: str, out: str, partition: Sequence[str] | No
 
 
 def finish(df: DataFrame, named: bool = False) -> DataFrame:
-    cols = NAMED_COLUMNS if named else SERIES_COLUMNS
-    out = df.select(
-        *([F.col("name").cast("string")] if named else []),
-        F.col("start_ns").cast("long"),
-        F.col("end_ns").cast("long"),
-        F.col("total").cast("long"),
+    """The series columns in order, typed (one projection)."""
+    return df.selectExpr(
+        *(["CAST(name AS STRING) AS name"] if named else []),
+        "CAST(start_ns AS BIGINT) AS start_ns", "CAST(end_ns AS BIGINT) AS end_ns",
+        "CAST(total AS BIGINT) AS total",
     )
-    return out.select(*cols)
 
 
 def as_store_rows(df: DataFrame, name: str | None, period: str) -> DataFrame:

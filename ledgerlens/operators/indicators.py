@@ -23,52 +23,51 @@ def _windows(now: int, i: int) -> dict[str, tuple[int | None, int | None]]:
     return {"cur": (now - i, None), "prev": (now - 2 * i, now - i)}
 
 
-def _in(lo: int | None, hi: int | None):
-    c = F.col("consensus_timestamp")
-    cond = F.lit(True)
+def _in(lo: int | None, hi: int | None) -> str:
+    """SQL text of ``lo <= consensus_timestamp <= hi`` (None leaves a side open)."""
+    parts = ["TRUE"]
     if lo is not None:
-        cond = cond & (c >= F.lit(int(lo)))
+        parts.append(f"consensus_timestamp >= {int(lo)}")
     if hi is not None:
-        cond = cond & (c <= F.lit(int(hi)))
-    return cond
+        parts.append(f"consensus_timestamp <= {int(hi)}")
+    return " AND ".join(parts)
 
 
 def _window_counts(txn: DataFrame, contract_result: DataFrame, spans: dict[str, tuple]) -> DataFrame:
     """One row with, for each span label L: payers_L, developers_L,
     contracts_L and revenue_L. Payers and contracts are unioned into one
     frame of (kind, key, flags), reduced per key, then counted - a single
-    pass with no joins."""
+    pass with no joins. Columns are built from SQL expressions, one per
+    column, which keeps planning cheap for the dashboard's many windows."""
     lowest = min(lo for lo, _ in spans.values())
     t = txn.filter(F.col("consensus_timestamp") >= F.lit(int(lowest)))
-    ok = F.col("result") == SUCCESS
-    dev = ok & F.col("type").isin(*DEV_TYPES)
-    fee = F.col("charged_tx_fee")
-    payers = t.select(
-        F.lit("p").alias("kind"), F.col("payer_account_id").alias("key"),
-        *[(ok & _in(*s)).alias(f"a_{k}") for k, s in spans.items()],
-        *[(dev & _in(*s)).alias(f"d_{k}") for k, s in spans.items()],
-        *[F.when(_in(*s), fee).alias(f"r_{k}") for k, s in spans.items()],
+    ok = f"result = {SUCCESS}"
+    dev = f"{ok} AND type IN ({', '.join(str(x) for x in DEV_TYPES)})"
+    payers = t.selectExpr(
+        "'p' AS kind", "payer_account_id AS key",
+        *[f"({ok}) AND ({_in(*s)}) AS a_{k}" for k, s in spans.items()],
+        *[f"({dev}) AND ({_in(*s)}) AS d_{k}" for k, s in spans.items()],
+        *[f"CASE WHEN {_in(*s)} THEN charged_tx_fee END AS r_{k}" for k, s in spans.items()],
     )
     c = contract_result.filter(
         (F.col("consensus_timestamp") >= F.lit(int(lowest)))
         & (F.col("transaction_result") == SUCCESS) & F.col("contract_id").isNotNull())
-    contracts = c.select(
-        F.lit("c").alias("kind"), F.col("contract_id").alias("key"),
-        *[_in(*s).alias(f"a_{k}") for k, s in spans.items()],
-        *[F.lit(False).alias(f"d_{k}") for k in spans],
-        *[F.lit(None).cast("long").alias(f"r_{k}") for k in spans],
+    contracts = c.selectExpr(
+        "'c' AS kind", "contract_id AS key",
+        *[f"{_in(*s)} AS a_{k}" for k, s in spans.items()],
+        *[f"FALSE AS d_{k}" for k in spans],
+        *[f"CAST(NULL AS BIGINT) AS r_{k}" for k in spans],
     )
     per_key = payers.unionByName(contracts).groupBy("kind", "key").agg(
-        *[F.bool_or(f"a_{k}").alias(f"a_{k}") for k in spans],
-        *[F.bool_or(f"d_{k}").alias(f"d_{k}") for k in spans],
-        *[F.sum(f"r_{k}").alias(f"r_{k}") for k in spans],
+        *[F.expr(f"bool_or(a_{k}) AS a_{k}") for k in spans],
+        *[F.expr(f"bool_or(d_{k}) AS d_{k}") for k in spans],
+        *[F.expr(f"sum(r_{k}) AS r_{k}") for k in spans],
     )
-    is_payer = F.col("kind") == "p"
     return per_key.agg(
-        *[F.count_if(is_payer & F.col(f"a_{k}")).alias(f"payers_{k}") for k in spans],
-        *[F.count_if(is_payer & F.col(f"d_{k}")).alias(f"developers_{k}") for k in spans],
-        *[F.count_if(~is_payer & F.col(f"a_{k}")).alias(f"contracts_{k}") for k in spans],
-        *[F.sum(f"r_{k}").alias(f"revenue_{k}") for k in spans],
+        *[F.expr(f"count_if(kind = 'p' AND a_{k}) AS payers_{k}") for k in spans],
+        *[F.expr(f"count_if(kind = 'p' AND d_{k}) AS developers_{k}") for k in spans],
+        *[F.expr(f"count_if(kind = 'c' AND a_{k}) AS contracts_{k}") for k in spans],
+        *[F.expr(f"sum(r_{k}) AS revenue_{k}") for k in spans],
     )
 
 
@@ -97,9 +96,9 @@ _DASH_INDICATORS = (
 )
 
 
-def _growth(cur, prev):
-    # Percent growth; NULL when the previous value is 0 or NULL.
-    return F.round(F.try_divide((cur - prev) * F.lit(100.0), F.nullif(prev, F.lit(0))), 2)
+def _growth(cur: str, prev: str) -> str:
+    # Percent growth to 2 places; NULL when the previous value is 0 or NULL.
+    return f"round(try_divide(({cur} - {prev}) * 100.0D, nullif({prev}, 0)), 2)"
 
 
 def growth_dashboard(txn: DataFrame, contract_result: DataFrame, now: int = DEFAULT_NOW_NS) -> DataFrame:
@@ -114,15 +113,15 @@ def growth_dashboard(txn: DataFrame, contract_result: DataFrame, now: int = DEFA
     cols = []
     for name, c in _DASH_INDICATORS:
         for d in DASHBOARD_DAYS:
-            cur, prev = F.col(f"{c}_cur{d}").cast("long"), F.col(f"{c}_prev{d}").cast("long")
-            cols += [cur.alias(f"{name}_{d}d"), prev.alias(f"{name}_{d}d_previous"),
-                     _growth(cur, prev).alias(f"{name}_{d}d_growth")]
-    retail = {d: (F.col(f"payers_cur{d}") - F.col(f"developers_cur{d}"),
-                  F.col(f"payers_prev{d}") - F.col(f"developers_prev{d}")) for d in DASHBOARD_DAYS}
-    cols.append(retail[90][0].cast("long").alias("active_retail_accounts_90d"))
-    cols += [_growth(*retail[d]).alias(f"active_retail_accounts_{d}d_growth") for d in DASHBOARD_DAYS]
-    cols.append(F.timestamp_micros(F.lit(now // 1000)).alias("updated_at"))
-    return row.select(*cols)
+            cur, prev = f"CAST({c}_cur{d} AS BIGINT)", f"CAST({c}_prev{d} AS BIGINT)"
+            cols += [f"{cur} AS {name}_{d}d", f"{prev} AS {name}_{d}d_previous",
+                     f"{_growth(cur, prev)} AS {name}_{d}d_growth"]
+    retail = {d: (f"(payers_cur{d} - developers_cur{d})", f"(payers_prev{d} - developers_prev{d})")
+              for d in DASHBOARD_DAYS}
+    cols.append(f"CAST({retail[90][0]} AS BIGINT) AS active_retail_accounts_90d")
+    cols += [f"{_growth(*retail[d])} AS active_retail_accounts_{d}d_growth" for d in DASHBOARD_DAYS]
+    cols.append(f"timestamp_micros({int(now) // 1000}) AS updated_at")
+    return row.selectExpr(*cols)
 
 
 def transactions_last_24hrs(txn: DataFrame, now: int | None = None) -> DataFrame:
