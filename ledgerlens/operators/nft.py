@@ -7,14 +7,18 @@ never de-duplicated unless a metric counts distinct values.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_COLLECTION_ID, DEFAULT_END_NS, DEFAULT_NOW_NS, DEFAULT_START_NS, MAX_LONG
 from ..functions.periods import (
+    DAY_NS,
     FIXED_NS,
     MONTHS,
     add_periods_sql,
+    add_periods_value,
     bucket_start,
     bucket_start_value,
     check_period,
@@ -281,6 +285,15 @@ def _bucket_index_sql(t: str, anchor: int, period: str) -> str:
             f"THEN ({k0}) - 1 ELSE ({k0}) END")
 
 
+def _bucket_index_value(t: int, anchor: int, period: str) -> int:
+    """Python twin of :func:`_bucket_index_sql` for one scalar."""
+    if period in FIXED_NS:
+        return (t - anchor) // FIXED_NS[period]
+    da, dt = (_dt.date(1970, 1, 1) + _dt.timedelta(days=x // DAY_NS) for x in (anchor, t))
+    k = ((dt.year - da.year) * 12 + dt.month - da.month) // MONTHS[period]
+    return k - 1 if add_periods_value(anchor, period, k) > t else k
+
+
 def nft_holders_per_period(
     nft: DataFrame, nft_history: DataFrame, token_id: int = DEFAULT_COLLECTION_ID, period: str = "day",
     start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS,
@@ -310,7 +323,7 @@ def nft_holders_per_period(
         return spark.createDataFrame([], schema)
     a = bounds["a"] - bounds["a"] % 1000
     z = int(end) if bounds["open"] else bounds["z"]
-    last_k = spark.range(1).select(F.expr(_bucket_index_sql(str(z), a, period)).alias("k")).first()["k"]
+    last_k = _bucket_index_value(z, a, period)
     spans = (
         intervals.filter(F.col("account_id").isNotNull() & (F.col("start_ns") < F.lit(z)))
         .select(

@@ -263,3 +263,14 @@ def test_market_cap_carries_supply_forward(spark):
     assert supply.hbar_market_cap(store, "day", 0, D4).count() == 0
     out = supply.hbar_market_cap(store, "day", 0, D4, align="asof")
     assert rows(out, "start_ns", "end_ns", "total") == [(D2, D3, 10), (D3, D4, 20)]
+
+
+def test_anchored_bucket_index_twins_agree(spark):
+    from ledgerlens.operators.nft import _bucket_index_sql, _bucket_index_value
+
+    anchor = 1_706_659_200_000_000_000 + 6 * H + 123_000  # 2024-01-31 06:00 and a bit
+    ts = [anchor, anchor + 1, anchor + 29 * D, anchor + 30 * D, anchor + 60 * D, anchor + 400 * D - 1]
+    for period in ("hour", "day", "week", "month", "quarter", "year"):
+        df = spark.createDataFrame([(t,) for t in ts], "t long")
+        got = [r[0] for r in df.select(F.expr(_bucket_index_sql("t", anchor, period))).collect()]
+        assert got == [_bucket_index_value(t, anchor, period) for t in ts], period
