@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_NOW_NS
-from ..functions.periods import PERIODS, bucket_start_value, check_period
+from ..functions.periods import PERIODS, add_periods, bucket_start_value, check_period
 from ..functions.series import as_store_rows
 from ..operators import activity, entities, fees, nft, populations, supply, transactions
 from ..sources.feeds import exchange_candles
@@ -135,9 +135,12 @@ class LoadReport:
     failed: dict[str, str] = field(default_factory=dict)
 
 
-def _plans(ctx: LoadContext, names: tuple[str, ...], cursor: dict[str, int], end: int):
+def _plans(ctx: LoadContext, names: tuple[str, ...], cursor: dict[str, int], end: int, close: str = "open"):
     """(label, names, thunk) for each computation the set needs; the thunk
-    builds the metric's store rows from its cursor to ``end``."""
+    builds the metric's store rows from its cursor to ``end``. With
+    ``close="calendar"`` a series' open last range is closed at its
+    bucket's calendar end when that end is at or before ``end``, so a
+    complete last bucket is stored now rather than one load later."""
     out = []
     for n in names:
         if n in _SINGLE:
@@ -154,6 +157,10 @@ def _plans(ctx: LoadContext, names: tuple[str, ...], cursor: dict[str, int], end
         def build() -> DataFrame:
             df = fn(ctx, cursor.get(ms[0], 0), end)
             df = df.filter(F.col("name").isin(*ms)) if named else df.withColumn("name", F.lit(ms[0]))
+            if close == "calendar":
+                cal = add_periods("start_ns", ctx.period, 1)
+                df = df.withColumn("end_ns", F.coalesce(
+                    F.col("end_ns"), F.when(cal <= F.lit(int(end)), cal)))
             return as_store_rows(df, None, ctx.period).filter(
                 F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
         return build
@@ -199,7 +206,7 @@ def _stage_all(store: MetricStore, plans, report: LoadReport, parallelism: int =
 
 def load_frame(
     ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
-    names: tuple[str, ...] | None = None,
+    names: tuple[str, ...] | None = None, close: str = "open",
 ) -> tuple[DataFrame, LoadReport, bool]:
     """The store after loading ``period``'s set (or ``names``), as a frame
     not yet written, with the report and whether anything changed."""
@@ -211,7 +218,9 @@ def load_frame(
     current = store.read()
     ctx = LoadContext(ledger, current, period, now)
     cursor = _cursor_map(current, period, first)
-    staged = _stage_all(store, _plans(ctx, first, cursor, end), report)
+    if close not in ("open", "calendar"):
+        raise ValueError("close is 'open' or 'calendar'")
+    staged = _stage_all(store, _plans(ctx, first, cursor, end, close), report)
     after = upsert(current, staged) if staged is not None else current
     if MARKET_CAP in names:
         # Market cap reads price and supply as stored after the first pass;
@@ -228,12 +237,13 @@ def load_frame(
 
 def load_metrics(
     ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
-    names: tuple[str, ...] | None = None,
+    names: tuple[str, ...] | None = None, close: str = "open",
 ) -> tuple[MetricStore, LoadReport]:
     """Load every metric of ``period``'s set (or ``names``) from its cursor to
     the start of the period holding ``now``. Returns the new store version
-    and a report of loaded and failed metrics."""
-    after, report, changed = load_frame(ledger, store, period, now, names)
+    and a report of loaded and failed metrics. ``close="calendar"`` stores a
+    series' last complete bucket without waiting for the next one."""
+    after, report, changed = load_frame(ledger, store, period, now, names, close)
     return (store.replace(after) if changed else store), report
 
 

@@ -274,3 +274,10 @@ def test_anchored_bucket_index_twins_agree(spark):
         df = spark.createDataFrame([(t,) for t in ts], "t long")
         got = [r[0] for r in df.select(F.expr(_bucket_index_sql("t", anchor, period))).collect()]
         assert got == [_bucket_index_value(t, anchor, period) for t in ts], period
+
+
+def test_minute_active_accounts_get_one_minute_ranges(spark):
+    e = frame(spark, "entity", [{"id": 1001, "shard": 0, "realm": 0, "num": 1001, "type": "ACCOUNT"}])
+    t = txn(spark, [{"consensus_timestamp": D1 + 5, "type": 8}])
+    out = activity.active_accounts(t, e, frame(spark, "contract_result", []), "minute", 0, D4, now=D4)
+    assert rows(out, "start_ns", "end_ns", "total") == [(D1, D1 + MIN, 1)]

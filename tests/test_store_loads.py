@@ -153,3 +153,34 @@ def test_day_partitions_are_pruned_and_give_the_same_rows(spark, small):
     plan = parted.scan("txn", start, end)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "2025-01-01" in plan
     assert parted.txn.count() == lg.txn.count()
+
+
+def test_calendar_close_stores_the_last_complete_bucket(spark, small):
+    lg = Ledger(spark, small)
+    names = ("active_developer_accounts",)
+    opened, _ = loads.load_metrics(lg, fresh_store(spark, small), "day", NOW, names=names)
+    closed, _ = loads.load_metrics(lg, fresh_store(spark, small), "day", NOW, names=names, close="calendar")
+
+    def rows_of(s):
+        return as_set(s.read().filter((F.col("name") == names[0]) & (F.col("period") == "day")))
+    extra = rows_of(closed) - rows_of(opened)
+    assert len(extra) == 1
+    (_, _, start, end, _), = extra
+    assert end == start + D and end <= bucket_start_value(NOW, "day")
+
+
+def test_resumed_totals_equal_full_totals_from_an_empty_store(spark, small):
+    from ledgerlens.operators import transactions
+
+    lg = Ledger(spark, small)
+    empty = spark.createDataFrame([], "name string, period string, start_ns long, end_ns long, total long")
+    first = lg.txn.agg(F.min("consensus_timestamp")).first()[0]
+    start = bucket_start_value(first, "day")
+    resumed = transactions.total_transactions_resumed(lg.txn, empty, "day", start, NOW)
+    full = transactions.total_category_transactions(lg.txn, "day", start, NOW)
+    pairs = [("total_transactions", "total_transactions_full"),
+             ("total_crypto_transactions", "total_crypto_transactions_full")]
+    for r_name, f_name in pairs:
+        r = {x["start_ns"]: x["total"] for x in resumed.filter(F.col("name") == r_name).collect()}
+        f = {x["start_ns"]: x["total"] for x in full.filter(F.col("name") == f_name).collect()}
+        assert f and all(r[s] == t for s, t in f.items())  # full rows are the non-empty buckets
