@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..constants import DEFAULT_END_NS, DEFAULT_START_NS
 from ..functions.periods import DAY_NS
@@ -48,11 +49,14 @@ class Ledger:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        schema = TABLES[name]
+    def _schema(self, name: str) -> StructType:
+        fields = list(TABLES[name].fields)
         if self.day_partition and name in TIME_COLUMNS:
-            schema = schema.add(self.day_partition, "string")
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+            fields.append(StructField(self.day_partition, StringType()))
+        return StructType(fields)
+
+    def table(self, name: str) -> DataFrame:
+        df = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
         return df.select(*TABLES[name].fieldNames()) if self.day_partition and name in TIME_COLUMNS else df
 
     def scan(self, name: str, start: int | None = None, end: int | None = None) -> DataFrame:
@@ -60,10 +64,7 @@ class Ledger:
         open), with the matching day-partition predicate when the tables are
         partitioned by day."""
         t = F.col(TIME_COLUMNS[name])
-        schema = TABLES[name]
-        if self.day_partition:
-            schema = schema.add(self.day_partition, "string")
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        df = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
         cond = t.isNotNull()
         if start is not None:
             cond = cond & (t >= F.lit(int(start)))

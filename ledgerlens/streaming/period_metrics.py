@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..constants import CATEGORY_TYPES, CRYPTO_TYPES, DEV_TYPES, HCS_TOTAL_TYPES, HFS_TYPES, HSCS_TYPES
 from ..constants import HTS_TYPES, OTHER_TYPES, SUCCESS
@@ -251,7 +252,7 @@ def _earlier_batches(spark: SparkSession, out: str, batch_id: int) -> DataFrame
     sees its own earlier attempt)."""
     if batch_id == 0 or not _exists(spark, out):
         return None
-    schema = METRIC.add("batch", "long")
+    schema = StructType(list(METRIC.fields) + [StructField("batch", LongType())])
     return spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id).drop("batch")
 
 

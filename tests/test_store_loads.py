@@ -184,3 +184,12 @@ def test_resumed_totals_equal_full_totals_from_an_empty_store(spark, small):
         r = {x["start_ns"]: x["total"] for x in resumed.filter(F.col("name") == r_name).collect()}
         f = {x["start_ns"]: x["total"] for x in full.filter(F.col("name") == f_name).collect()}
         assert f and all(r[s] == t for s, t in f.items())  # full rows are the non-empty buckets
+
+
+def test_reading_partitioned_tables_leaves_the_declared_schemas_alone(spark, small):
+    from ledgerlens.sources.schemas import METRIC, TXN
+
+    before = (TXN.fieldNames(), METRIC.fieldNames())
+    Ledger(spark, small, day_partition="day").table("txn")
+    Ledger(spark, small, day_partition="day").scan("txn", 0, NOW)
+    assert (TXN.fieldNames(), METRIC.fieldNames()) == before

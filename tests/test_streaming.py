@@ -85,3 +85,35 @@ def test_stream_running_totals_carry_the_stored_base(spark):
         running += counts.get(start, 0)
         assert total == running
     assert all(b[0] - a[0] == FIXED_NS["day"] for a, b in zip(rows, rows[1:]))
+
+
+def test_running_totals_chain_across_many_batches(spark):
+    folder = data_dir("sf0.001")
+    lg = Ledger(spark, folder)
+    work = run_dir(spark, "test-stream-batches")
+    # The same rows as time-ordered files, one per quarter, written in time
+    # order (the stream takes older files first) and read one per trigger.
+    import time
+    q = F.expr("consensus_timestamp - pmod(consensus_timestamp, 7776000000000000)")
+    quarters = sorted(r[0] for r in lg.txn.select(q.alias("q")).distinct().collect())
+    for b in quarters:
+        lg.txn.filter(q == b).coalesce(1).write.mode("append").parquet(f"{work}/src")
+        time.sleep(1.1)
+    assert len(quarters) > 3
+    store = MetricStore(spark, lg.path("metric"), f"{work}/store")
+    delay = 2 * FIXED_NS["day"]
+    out = pm.stream_running_totals(spark, f"{work}/src", store, work, "day", delay, max_files=1).read().filter(
+        (F.col("name") == "total_transactions") & (F.col("period") == "day")
+        & (F.col("start_ns") >= 1_704_067_200_000_000_000))
+    rows = sorted((r["start_ns"], r["total"]) for r in out.collect())
+    assert len(rows) > 300
+    assert all(b[0] - a[0] == FIXED_NS["day"] for a, b in zip(rows, rows[1:]))
+    base = (lg.metric.filter((F.col("name") == "total_transactions") & (F.col("period") == "day")
+                             & (F.col("end_ns") <= rows[0][0]))
+            .orderBy(F.col("end_ns").desc()).first()["total"])
+    counts = {r[0]: r[1] for r in lg.txn.groupBy(F.expr(
+        "consensus_timestamp - pmod(consensus_timestamp, 86400000000000)")).count().collect()}
+    running = base
+    for start, total in rows:
+        running += counts.get(start, 0)
+        assert total == running, start
