@@ -193,3 +193,74 @@ def test_reading_partitioned_tables_leaves_the_declared_schemas_alone(spark, sma
     Ledger(spark, small, day_partition="day").table("txn")
     Ledger(spark, small, day_partition="day").scan("txn", 0, NOW)
     assert (TXN.fieldNames(), METRIC.fieldNames()) == before
+
+
+def _individual(lg, store_df, period, name, start, end, now):
+    """The series ``name`` from its own query, as the load should compute it."""
+    from ledgerlens.operators import activity, entities, fees, populations, supply, transactions
+    from ledgerlens.sources.feeds import exchange_candles
+
+    t, e, cr, ct, tok, erc = lg.txn, lg.entity, lg.contract_result, lg.crypto_transfer, lg.token, lg.erc_token_transfer
+    single = {
+        "hbar_total_released": lambda: supply.hbar_total_released(ct, period, start, end),
+        "avg_usd_conversion": lambda: supply.avg_usd_conversion(exchange_candles(lg.feed_document), period, start, end),
+        "active_developer_accounts": lambda: activity.active_developer_accounts(t, e, period, start, end),
+        "active_retail_accounts": lambda: activity.active_retail_accounts(t, e, period, start, end),
+        "active_smart_contracts": lambda: activity.active_smart_contracts(cr, period, start, end),
+        "active_accounts": lambda: activity.active_accounts(t, e, cr, period, start, end, now),
+        "active_ecdsa_accounts": lambda: activity.active_ecdsa_accounts(t, e, period, start, end),
+        "active_ed25519_accounts": lambda: activity.active_ed25519_accounts(t, e, period, start, end),
+        "network_fee": lambda: fees.network_fee(t, period, start, end),
+        "avg_network_fee": lambda: fees.avg_network_fee(t, period, start, end),
+        "network_tps": lambda: fees.network_tps(t, period, start, end),
+        "avg_gas_used": lambda: fees.avg_gas_used(cr, period, start, end),
+        "new_accounts": lambda: entities.new_accounts(e, period, start, end),
+        "new_smart_contracts": lambda: entities.new_smart_contracts(e, t, period, start, end),
+        "nft_collections_created": lambda: entities.nft_collections_created(tok, period, start, end),
+        "new_transactions": lambda: transactions.new_transactions(t, period, start, end),
+        "total_smart_contracts": lambda: populations.total_smart_contracts(e, period, start, end),
+        "total_erc20_accounts": lambda: populations.total_erc20_accounts(erc, period, start, end),
+        "total_erc1155_accounts": lambda: populations.total_erc1155_accounts(erc, period, start, end),
+    }
+    if name in single:
+        return single[name]()
+    groups = [
+        (fees.GAS_BY_TYPE.values(), lambda: fees.avg_gas_used_by_type(cr, t, period, start, end)),
+        (entities.KEY_TYPE_SERIES, lambda: entities.new_accounts_by_key_type(e, period, start, end)),
+        (transactions.NEW_CATEGORY_SERIES, lambda: transactions.new_category_transactions(t, period, start, end)),
+        (populations.KEY_TYPE_TOTALS, lambda: populations.total_accounts_by_key_type(e, period, start, end)),
+        (populations.HOLDER_SERIES.values(), lambda: populations.total_erc_holder_accounts(erc, period, start, end)),
+        (transactions.RESUMED_SERIES, lambda: transactions.total_transactions_resumed(t, store_df, period, start, end)),
+        (transactions.FULL_TOTAL_SERIES, lambda: transactions.total_category_transactions(t, period, start, end)),
+    ]
+    for members, fn in groups:
+        if name in members:
+            return fn().filter(F.col("name") == name).drop("name")
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("period", ["day", "quarter"])
+def test_load_equals_each_query_from_its_cursor(spark, small, period):
+    from ledgerlens.operators import supply
+    from ledgerlens.plans.store import cursors, upsert
+
+    lg = Ledger(spark, small)
+    end = bucket_start_value(NOW, period)
+    stored = lg.metric
+    cur = {(r["name"]): r["cursor_ns"] for r in cursors(stored.filter(F.col("period") == period)).collect()}
+    batch = None
+    for name in loads.METRIC_SETS[period]:
+        if name == "hbar_market_cap":
+            continue
+        rows = _individual(lg, stored, period, name, cur.get(name, 0), end, NOW).select(
+            F.lit(name).alias("name"), F.lit(period).alias("period"), "start_ns", "end_ns", "total").filter(
+            F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
+        batch = rows if batch is None else batch.unionByName(rows)
+    expected = upsert(stored, batch)
+    caps = supply.hbar_market_cap(expected, period, cur.get("hbar_market_cap", 0), end).select(
+        F.lit("hbar_market_cap").alias("name"), F.lit(period).alias("period"), "start_ns", "end_ns", "total").filter(
+        F.col("end_ns").isNotNull() & (F.col("end_ns") > F.col("start_ns")))
+    expected = upsert(expected, caps)
+    got, report = loads.load_metrics(lg, fresh_store(spark, small), period, NOW)
+    assert not report.failed
+    assert as_set(got.read()) == as_set(expected)
