@@ -48,8 +48,7 @@ class LoadContext:
 Builder = Callable[[LoadContext, int, int], DataFrame]
 
 
-# name -> (group, builder). A builder returns (start_ns, end_ns, total) or,
-# for a group of named series, (name, start_ns, end_ns, total).
+# Series computed on their own: name -> builder of (start_ns, end_ns, total).
 _SINGLE: dict[str, Builder] = {
     "hbar_total_released": lambda c, s, e: supply.hbar_total_released(c.ledger.crypto_transfer, c.period, s, e),
     "avg_usd_conversion": lambda c, s, e: supply.avg_usd_conversion(c.candles, c.period, s, e),
@@ -63,6 +62,8 @@ _SINGLE: dict[str, Builder] = {
         c.ledger.erc_token_transfer, c.period, s, e),
 }
 
+# Series computed together: group -> (names, builder of (name, start_ns,
+# end_ns, total)); a group runs once per distinct cursor among its names.
 _GROUPS: dict[str, tuple[tuple[str, ...], Builder]] = {
     # One scan of the transactions for all per-bucket transaction series.
     # Window-bounded builders read through Ledger.scan, which prunes day
