@@ -57,10 +57,13 @@ def exchange_candles_job(spark: SparkSession, path: str) -> DataFrame:
     folder with a per-source count, and never stop the job."""
     docs = _ledger(spark, path).feed_document
     report = run_dir(spark, "feeds/candles")
-    bad = feeds.set_aside_candle_documents(docs)
-    bad.write.parquet(f"{report}/bad_documents")
+    # Parse every document once; the candles and the set-aside documents
+    # both read the staged rows.
+    feeds.candle_rows(docs).write.parquet(f"{report}/parsed")
+    rows = spark.read.parquet(f"{report}/parsed")
+    feeds.set_aside_candle_documents(docs, rows).write.parquet(f"{report}/bad_documents")
     spark.read.parquet(f"{report}/bad_documents").groupBy("source").count().write.parquet(f"{report}/bad_counts")
-    return feeds.exchange_candles(docs)
+    return feeds.latest_candles(rows)
 
 
 def _count_skipped(spark: SparkSession, docs: DataFrame, source: str) -> None:

@@ -54,9 +54,12 @@ def exchange_candles(feed_document: DataFrame) -> DataFrame:
     """Candles of the four venues as one table ``(source, open_time_ms,
     close_price)``, one row per venue and open time, the close taken from
     the latest fetched document carrying that candle."""
-    rows = candle_rows(feed_document).filter(
-        F.col("open_time_ms").isNotNull() & F.col("close_price").isNotNull()
-    )
+    return latest_candles(candle_rows(feed_document))
+
+
+def latest_candles(rows: DataFrame) -> DataFrame:
+    """:func:`exchange_candles` from already parsed :func:`candle_rows`."""
+    rows = rows.filter(F.col("open_time_ms").isNotNull() & F.col("close_price").isNotNull())
     return (
         rows.groupBy("source", "open_time_ms")
         .agg(F.max_by("close_price", F.struct("fetched_at", "doc_id")).alias("close_price"))
@@ -64,10 +67,12 @@ def exchange_candles(feed_document: DataFrame) -> DataFrame:
     )
 
 
-def set_aside_candle_documents(feed_document: DataFrame) -> DataFrame:
+def set_aside_candle_documents(feed_document: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The candle documents that yielded no usable candle (invalid JSON,
-    another shape, empty, or no numeric candle), as they were landed."""
-    per_doc = candle_rows(feed_document).groupBy("doc_id").agg(
+    another shape, empty, or no numeric candle), as they were landed.
+    ``rows`` may pass already parsed :func:`candle_rows`."""
+    rows = candle_rows(feed_document) if rows is None else rows
+    per_doc = rows.groupBy("doc_id").agg(
         F.count_if(F.col("open_time_ms").isNotNull() & F.col("close_price").isNotNull()).alias("good"))
     bad = per_doc.filter(F.col("good") == 0).select("doc_id")
     docs = feed_document.filter(F.col("source").isin(*CANDLE_SOURCES)).withColumn(
