@@ -8,7 +8,7 @@ from compare import data_dir
 from frames import D, D1, D2, frame
 from ledgerlens.functions.periods import bucket_start_value
 from ledgerlens.plans import loads
-from ledgerlens.plans.store import MetricStore, cursors, upsert
+from ledgerlens.plans.store import MetricStore, cursors, retention_cut, upsert
 from ledgerlens.session import run_dir
 from ledgerlens.sources.ledger import Ledger
 
@@ -264,3 +264,59 @@ def test_load_equals_each_query_from_its_cursor(spark, small, period):
     got, report = loads.load_metrics(lg, fresh_store(spark, small), period, NOW)
     assert not report.failed
     assert as_set(got.read()) == as_set(expected)
+
+
+def test_beta_load_stores_the_current_nft_figures(spark, small):
+    from ledgerlens.operators import nft
+
+    lg = Ledger(spark, small)
+    store = loads.load_metrics_beta(lg, fresh_store(spark, small), NOW)
+    got = {r["name"]: (r["start_ns"], r["end_ns"], r["total"]) for r in store.read().filter(
+        (F.col("period") == "century") & (F.col("end_ns") == NOW)).collect()}
+    want = {
+        "total_nfts": nft.current_total_nfts(lg.nft, NOW).first(),
+        "nft_holders": nft.current_nft_holders(lg.nft, NOW).first(),
+        "nft_market_cap": nft.current_nft_market_cap(lg.nft_history, lg.crypto_transfer, NOW).first(),
+    }
+    assert got == {k: (0, NOW, v["total"]) for k, v in want.items()}
+    again = loads.load_metrics_beta(lg, store, NOW)
+    assert as_set(again.read()) == as_set(store.read())
+
+
+def test_minute_load_keeps_only_recent_minute_prices(spark, small):
+    from ledgerlens.operators import supply
+    from ledgerlens.sources.feeds import exchange_candles
+
+    lg = Ledger(spark, small)
+    # A "now" inside the candles' span, so some prices are recent and some expire.
+    last_ms = exchange_candles(lg.feed_document).agg(F.max("open_time_ms")).first()[0]
+    now = last_ms * 1_000_000 + 10 * 60 * 10**9
+    store, report = loads.load_metrics_minute(lg, fresh_store(spark, small), now)
+    assert not report.failed
+    cut = retention_cut(now, 72)
+    minute = store.read().filter((F.col("name") == "avg_usd_conversion") & (F.col("period") == "minute"))
+    assert minute.count() > 0
+    assert minute.filter(F.col("end_ns") < cut).count() == 0
+    stored = lg.metric.filter((F.col("name") == "avg_usd_conversion") & (F.col("period") == "minute"))
+    cursor = stored.agg(F.max("end_ns")).first()[0] or 0
+    direct = supply.avg_usd_conversion(exchange_candles(lg.feed_document), "minute", cursor,
+                                       bucket_start_value(now, "minute"))
+    fresh = {(r["start_ns"], r["end_ns"]): r["total"] for r in direct.collect()
+             if r["end_ns"] is not None and r["end_ns"] > r["start_ns"]}
+    kept = {(r["start_ns"], r["end_ns"]): r["total"] for r in stored.collect()}
+    kept.update(fresh)
+    want = {(a, b, t) for (a, b), t in kept.items() if b >= cut}
+    assert {(r["start_ns"], r["end_ns"], r["total"]) for r in minute.collect()} == want
+    others = store.read().filter(~((F.col("name") == "avg_usd_conversion") & (F.col("period") == "minute")))
+    assert as_set(others) == as_set(Ledger(spark, small).metric.filter(
+        ~((F.col("name") == "avg_usd_conversion") & (F.col("period") == "minute"))))
+
+
+def test_catalog_lists_every_stored_name(spark, small):
+    from ledgerlens.plans import jobs
+
+    lg = Ledger(spark, small)
+    out = jobs.metric_catalog(spark, small).collect()
+    names = {r["name"] for r in out}
+    assert names == {r[0] for r in lg.metric.select("name").distinct().collect()}
+    assert all(r["description"] for r in out if r["name"] in ("total_transactions", "network_fee"))
