@@ -281,3 +281,50 @@ def test_minute_active_accounts_get_one_minute_ranges(spark):
     t = txn(spark, [{"consensus_timestamp": D1 + 5, "type": 8}])
     out = activity.active_accounts(t, e, frame(spark, "contract_result", []), "minute", 0, D4, now=D4)
     assert rows(out, "start_ns", "end_ns", "total") == [(D1, D1 + MIN, 1)]
+
+
+def test_native_token_ranking_eligibility_and_scores(spark):
+    now = D3 + 30 * MIN
+    hour = D3  # the window is the 24 hours before the current hour
+    tok = frame(spark, "token", [
+        {"token_id": 1, "type": "FUNGIBLE_COMMON", "name": "A", "symbol": "A", "decimals": 0, "total_supply": 1000,
+         "treasury_account_id": 9, "created_timestamp": D1},
+        {"token_id": 2, "type": "FUNGIBLE_COMMON", "name": "B", "symbol": "B", "decimals": 1, "total_supply": 10,
+         "treasury_account_id": 9, "created_timestamp": D1},
+        {"token_id": 3, "type": "NON_FUNGIBLE_UNIQUE", "name": "C", "symbol": "C", "decimals": 0,
+         "total_supply": 5, "treasury_account_id": 9, "created_timestamp": D1},
+        {"token_id": 4, "type": "FUNGIBLE_COMMON", "name": "D", "symbol": "D", "decimals": None, "total_supply": 0,
+         "treasury_account_id": 9, "created_timestamp": D1},
+        {"token_id": 5, "type": "FUNGIBLE_COMMON", "name": "E", "symbol": "E", "decimals": None,
+         "total_supply": 100, "treasury_account_id": 9, "created_timestamp": D1},
+    ])
+    spot = spark.createDataFrame([
+        (1, "s1", Decimal(2), Decimal(20), Decimal(5000), hour - H),
+        (1, "s2", Decimal(3), Decimal(30), None, hour - 1),          # no liquidity: not chosen
+        (2, "s1", Decimal(1), Decimal(10), Decimal(500), hour - H),  # below the liquidity floor
+        (3, "s1", Decimal(1), Decimal(10), Decimal(9000), hour - H),  # not fungible
+        (4, "s1", Decimal(1), Decimal(10), Decimal(9000), hour - H),  # no supply
+        (5, "s1", Decimal(1), Decimal(10), Decimal(2000), hour - H),
+    ], "token_id long, source string, price_usd decimal(20,8), price_hbar decimal(20,8), "
+       "liquidity_hbar decimal(38,8), consensus_timestamp long")
+    candle = "token_id long, source string, period string, start_ns long, end_ns long, " \
+             "open_usd decimal(20,8), close_usd decimal(20,8), volume_usd decimal(38,8)"
+    candles = spark.createDataFrame([
+        (1, "s1", "hour", hour - 2 * H, hour - H, Decimal(2), Decimal(2), Decimal(100)),
+        (1, "s2", "hour", hour - H, hour, Decimal(5), Decimal(3), Decimal(50)),   # volume from all sources
+        (1, "s1", "hour", hour, hour + H, Decimal(1), Decimal(9), Decimal(999)),  # the current hour: out
+        (2, "s1", "hour", hour - H, hour, Decimal(1), Decimal(1), Decimal(500)),
+        (5, "s1", "hour", hour - H, hour, Decimal(1), Decimal("1.1"), Decimal(50)),
+    ], candle)
+    tt = frame(spark, "token_transfer", [
+        {"consensus_timestamp": hour - 3 * H + i, "token_id": 1, "account_id": 100 + i % 2, "amount": 1,
+         "payer_account_id": 1, "is_approval": False} for i in range(3)] + [
+        {"consensus_timestamp": hour - 3 * H + 9, "token_id": 5, "account_id": 100, "amount": 1,
+         "payer_account_id": 1, "is_approval": False}])
+    out = rankings.top_fungible_tokens_hts(tok, tt, spot, candles, 24, 50, 1000.0, now)
+    got = rows(out, "rank", "token_id", "market_cap_usd", "volume_24h_usd", "liquidity_usd", "transactions",
+               "accounts", "market_cap_rank", "composite_score", "price_change_pct")
+    assert got == [
+        (1, 1, 2000.0, 150.0, 500.0, 3, 2, 1, Decimal("1.0000"), 0.0),
+        (2, 5, 100.0, 50.0, 200.0, 1, 1, 2, Decimal("0.0000"), 10.0),
+    ]
