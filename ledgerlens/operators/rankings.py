@@ -224,14 +224,20 @@ def top_fungible_tokens_hts(
         "volume_rank", F.row_number().over(Window.orderBy(F.col("volume_usd").desc(), "token_id")).cast("int"))
     top = _top(s, [F.col("score").desc(), F.col("volume_usd").desc(), F.col("token_id")], limit)
     return top.select(
-        "rank", F.col("token_id").cast("long"), "name", "symbol",
-        F.round("price_usd", 6).alias("price_usd"),
+        "rank", F.col("token_id").cast("long"), "name", "symbol", F.col("source").alias("price_source"),
+        F.round("price_usd", 6).alias("price_usd"), F.round("price_hbar", 6).alias("price_hbar"),
         F.round("market_cap_usd", 2).alias("market_cap_usd"), F.round("volume_usd", 2).alias("volume_24h_usd"),
-        F.round("liquidity_usd", 2).alias("liquidity_usd"),
+        F.round("liquidity_usd", 2).alias("liquidity_usd"), F.round("liquidity_hbar", 2).alias("liquidity_hbar"),
         F.round(F.try_divide((F.col("last_close") - F.col("first_open")) * 100, F.col("first_open")), 2)
         .cast("double").alias("price_change_pct"),
         F.col("transactions").cast("long"), F.col("accounts").cast("long"),
         "market_cap_rank", "volume_rank",
+        F.round("mc_log_scaled", 4).cast(D4).alias("normalized_market_cap"),
+        F.round("vol_log_scaled", 4).cast(D4).alias("normalized_volume"),
+        F.round("tx_log_scaled", 4).cast(D4).alias("normalized_transactions"),
+        F.round(F.col("mc_log_scaled") * 0.4, 4).cast(D4).alias("market_cap_contribution"),
+        F.round(F.col("vol_log_scaled") * 0.4, 4).cast(D4).alias("volume_contribution"),
+        F.round(F.col("tx_log_scaled") * 0.2, 4).cast(D4).alias("tx_contribution"),
         F.round("score", 4).cast(D4).alias("composite_score"),
         F.timestamp_micros(F.expr("price_ts div 1000000 * 1000")).alias("price_as_of"),
     ).orderBy("rank")

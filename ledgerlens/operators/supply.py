@@ -70,12 +70,17 @@ def hbar_total_released_from_flow(
 
 
 def avg_usd_conversion(
-    candles: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS
+    candles: DataFrame, period: str = "day", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS,
+    lookback_minutes: int | None = None,
 ) -> DataFrame:
     """Mean close price x 10^5 per period over the candles of all venues
     (pooled, equal weight), rounded half away from zero. ``candles`` is
-    the output of :func:`ledgerlens.sources.feeds.exchange_candles`."""
+    the output of :func:`ledgerlens.sources.feeds.exchange_candles`.
+    ``lookback_minutes`` keeps only one-minute candles opening within that
+    many minutes before ``end``, as a live fetch of the latest candles would."""
     check_period(period)
+    if lookback_minutes is not None:
+        start = max(int(start), int(end) - int(lookback_minutes) * 60 * 10**9)
     scaled = candles.select(
         (F.col("open_time_ms") * F.lit(1_000_000)).alias("t"),
         (F.col("close_price") * F.lit(PRICE_SCALE)).alias("p"),

@@ -328,3 +328,12 @@ def test_native_token_ranking_eligibility_and_scores(spark):
         (1, 1, 2000.0, 150.0, 500.0, 3, 2, 1, Decimal("1.0000"), 0.0),
         (2, 5, 100.0, 50.0, 200.0, 1, 1, 2, Decimal("0.0000"), 10.0),
     ]
+
+
+def test_price_lookback_keeps_only_the_latest_candles(spark):
+    candles = spark.createDataFrame(
+        [("exch_alpha", (D2 - 200 * MIN) // 10**6, Decimal("0.1")), ("exch_alpha", (D2 - 5 * MIN) // 10**6,
+                                                                       Decimal("0.3"))],
+        "source string, open_time_ms long, close_price decimal(20,8)")
+    assert rows(supply.avg_usd_conversion(candles, "day", 0, D2), "total") == [(20000,)]
+    assert rows(supply.avg_usd_conversion(candles, "day", 0, D2, lookback_minutes=100), "total") == [(30000,)]
