@@ -117,3 +117,35 @@ def test_running_totals_chain_across_many_batches(spark):
     for start, total in rows:
         running += counts.get(start, 0)
         assert total == running, start
+
+
+def _quarter_files(spark, lg, table, target):
+    import time
+    q = F.expr("consensus_timestamp - pmod(consensus_timestamp, 7776000000000000)")
+    df = lg.table(table)
+    for b in sorted(r[0] for r in df.select(q.alias("q")).distinct().collect()):
+        df.filter(q == b).coalesce(1).write.mode("append").parquet(target)
+        time.sleep(1.1)
+
+
+def test_period_and_active_streams_across_many_batches(spark):
+    lg = Ledger(spark, data_dir("sf0.001"))
+    work = run_dir(spark, "test-stream-many")
+    _quarter_files(spark, lg, "txn", f"{work}/txn")
+    _quarter_files(spark, lg, "contract_result", f"{work}/cr")
+    spark.createDataFrame([], "name string, period string, start_ns long, end_ns long, total long") \
+        .write.parquet(f"{work}/none")
+    empty = MetricStore(spark, f"{work}/none", f"{work}/store")
+    delay = 2 * FIXED_NS["day"]
+    periodic = pm.stream_period_metrics(spark, f"{work}/txn", empty, f"{work}/p", "day", delay, max_files=1).read()
+    active = pm.stream_active_accounts(spark, f"{work}/txn", f"{work}/cr", lg.entity, empty, f"{work}/a", "day",
+                                       delay, max_files=1).read()
+    newest = lg.txn.agg(F.max("consensus_timestamp")).first()[0]
+    step = FIXED_NS["day"]
+
+    def batch(df):
+        return {(r["start_ns"], r["total"]) for r in df.collect() if r["start_ns"] + step <= newest - delay}
+    assert _named(periodic, "new_transactions") == batch(transactions.new_transactions(lg.txn, "day"))
+    assert _named(active, "active_developer_accounts") == batch(
+        activity.active_developer_accounts(lg.txn, lg.entity))
+    assert _named(active, "active_smart_contracts") == batch(activity.active_smart_contracts(lg.contract_result))
