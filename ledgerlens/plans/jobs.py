@@ -18,11 +18,11 @@ from ..operators import supply, transactions
 from ..session import run_dir
 from ..sources import feeds
 from ..sources.ledger import Ledger, ledger_scan
-from ..sources.metric_csv import read_metric_csv, write_metric_csv
+from ..sources.metric_csv import write_metric_csv
 from ..sources.nft_legs import nft_transfer_legs
 from . import loads
 from .descriptions import descriptions_frame
-from .store import MetricStore, catalog, cursors, latest, upsert_descriptions
+from .store import MetricStore, catalog, cursors, import_metric_csv, latest, upsert_descriptions
 
 
 def _ledger(spark: SparkSession, path: str) -> Ledger:
@@ -440,7 +440,7 @@ def load_time_to_consensus(spark: SparkSession, path: str, period: str = "hour")
     _count_skipped(spark, docs, "latency")
     target = f"{run_dir(spark, 'csv')}/avg_time_to_consensus_{period}"
     write_metric_csv(feeds.latency_rows(docs, period), target)
-    return seeded_store(spark, path).upsert(read_metric_csv(spark, target)).read()
+    return import_metric_csv(seeded_store(spark, path), target).read()
 
 
 def load_transaction_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -112,6 +112,14 @@ class MetricStore:
         return self.write(frame, self._next())
 
 
+def import_metric_csv(store: MetricStore, path: str) -> MetricStore:
+    """Merge a headed metric CSV file set (as written by
+    :func:`ledgerlens.sources.metric_csv.write_metric_csv`) into the store."""
+    from ..sources.metric_csv import read_metric_csv
+
+    return store.upsert(read_metric_csv(store.spark, path))
+
+
 def upsert_descriptions(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Descriptions upserted by name: a new row replaces the stored one."""
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in METRIC_DESCRIPTION.fields])
