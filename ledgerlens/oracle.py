@@ -81,6 +81,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_stablecoin_marketcap": jobs.LOAD_STABLECOIN_MARKETCAP_SQL,
     "load_time_to_consensus": jobs.LOAD_TIME_TO_CONSENSUS_SQL,
     "load_transaction_metrics": jobs.LOAD_TRANSACTION_METRICS_SQL,
+    "load_metrics_beta": jobs.LOAD_METRICS_BETA_SQL,
     "ledger_scan": ledger.LEDGER_SCAN_SQL,
     "nft_transfer_legs": nft_legs.NFT_TRANSFER_LEGS_SQL,
     "exchange_candles": feeds.EXCHANGE_CANDLES_SQL,

@@ -598,3 +598,17 @@ LOAD_TRANSACTION_METRICS_SQL = _UPSERT_SQL.format(rows="""
   SELECT name, 'hour' AS period, start_ns, start_ns + 3600000000000 AS end_ns, total
   FROM f UNPIVOT INCLUDE NULLS (total FOR name IN (transactions, transaction_fees, atma_transactions,
        atma_transaction_fees, other_transactions, other_transaction_fees))""")
+
+LOAD_METRICS_BETA_SQL = _UPSERT_SQL.format(rows="""
+  SELECT 'total_nfts' AS name, 'century' AS period, 0 AS start_ns, 1767225600000000000 AS end_ns,
+         (SELECT count(DISTINCT (token_id, serial_number)) FROM nft WHERE deleted = false) AS total
+  UNION ALL
+  SELECT 'nft_holders', 'century', 0, 1767225600000000000,
+         (SELECT count(DISTINCT account_id) FROM nft WHERE deleted = false)
+  UNION ALL
+  SELECT 'nft_market_cap', 'century', 0, 1767225600000000000,
+         (SELECT CAST(sum(c.credits) AS BIGINT)
+          FROM (SELECT token_id, serial_number, max(end_ns) AS t FROM nft_history
+                WHERE spender IS NOT NULL GROUP BY 1, 2) l
+          JOIN (SELECT consensus_timestamp AS t, sum(amount) AS credits FROM crypto_transfer
+                WHERE amount > 0 GROUP BY 1) c USING (t))""")
