@@ -32,6 +32,14 @@ def _non_contracts(entity: DataFrame) -> DataFrame:
     return entity.filter(F.col("type") != "CONTRACT").select(F.col("id").alias("payer"))
 
 
+def _with_entities(pairs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep the reduced pairs whose payer is in ``ids``. Entity ids are
+    unique, so an inner join equals a semi-join; unlike a semi-join, the
+    optimizer does not push it below the (bucket, payer) reduction, so raw
+    transactions are never shuffled by payer."""
+    return pairs.join(ids, "payer")
+
+
 def _count_per_bucket(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("start_ns").agg(F.count(F.lit(1)).alias("total"))
 
@@ -43,9 +51,9 @@ def active_developer_accounts(
     """Distinct payers of successful developer-type transactions whose entity
     exists and is not a contract."""
     check_period(period)
-    pairs = _payer_buckets(
+    pairs = _with_entities(_payer_buckets(
         txn, period, start, end, (F.col("result") == SUCCESS) & F.col("type").isin(*DEV_TYPES)
-    ).join(_non_contracts(entity), "payer", "left_semi")
+    ), _non_contracts(entity))
     return finish(close_open(_count_per_bucket(pairs)))
 
 
@@ -75,9 +83,8 @@ def active_retail_accounts(
     # of buckets even for the busiest payer.
     flagged = reduced.withColumn(
         "ever_dev", F.max("dev").over(Window.partitionBy("payer")) if scope == "window" else F.col("dev"))
-    pairs = flagged.filter(~F.col("ever_dev")).select("start_ns", "payer").join(
-        _non_contracts(entity), "payer", "left_semi"
-    )
+    pairs = _with_entities(flagged.filter(~F.col("ever_dev")).select("start_ns", "payer"),
+                           _non_contracts(entity))
     return finish(close_open(_count_per_bucket(pairs)))
 
 
@@ -115,7 +122,7 @@ def active_accounts(
         t.select(bucket_start("consensus_timestamp", period).alias("start_ns"),
                  F.col("payer_account_id").alias("payer"), F.col("type").isin(*DEV_TYPES).alias("dev"))
         .groupBy("payer", "start_ns").agg(F.max("dev").alias("dev"))
-        .join(_non_contracts(entity), "payer", "left_semi")
+        .join(_non_contracts(entity), "payer")
         .withColumn("ever_dev", F.max("dev").over(Window.partitionBy("payer")))
     )
     # A bucket with neither developers nor retail payers has no row, as if
@@ -137,7 +144,7 @@ def _keyed_payers(
         & F.col("created_timestamp").isNotNull()
         & key_cond
     ).select(F.col("id").alias("payer"))
-    pairs = _payer_buckets(txn, period, start, end).join(accounts, "payer", "left_semi")
+    pairs = _with_entities(_payer_buckets(txn, period, start, end), accounts)
     return finish(close_open(_count_per_bucket(pairs)))
 
 
