@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows computed at a time, so that a batch of long texts takes little memory.
+_ROWS = 1000
+
+
+def other_columns(df: DataFrame, names: list[str]) -> list[str]:
+    """The columns of ``df`` whose names aren't in ``names``, case ignored."""
+    taken = {n.lower() for n in names}
+    return [c for c in df.columns if c.lower() not in taken]
+
 
 def with_columns(df: DataFrame, source: str, schema: str,
                  compute: Callable[[pa.Array], list[pa.Array]], *, drop_source: bool = False) -> DataFrame:
@@ -20,14 +29,16 @@ def with_columns(df: DataFrame, source: str, schema: str,
     """
     added = T.StructType.fromDDL(schema)
     position = df.columns.index(source)
-    gone = {*added.fieldNames(), *([source] if drop_source else [])}
-    places = [i for i, f in enumerate(df.schema.fields) if f.name not in gone]
+    others = other_columns(df, added.fieldNames() + ([source] if drop_source else []))
+    places = [i for i, name in enumerate(df.columns) if name in others]
     kept = [df.schema.fields[i] for i in places]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [batch.column(i) for i in places] + compute(batch.column(position))
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in kept] + added.fieldNames())
+            for at in range(0, len(batch), _ROWS):
+                part = batch.slice(at, _ROWS)
+                arrays = [part.column(i) for i in places] + compute(part.column(position))
+                yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in kept] + added.fieldNames())
 
     return df.mapInArrow(run, T.StructType(kept + added.fields))
 
