@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from .staging import stage
 
 LENGTH = 2048
 _BATCH = 256
-_CACHED = 500_000
+_CACHED = 1_200_000
 # White space before a word goes with it. The four separators from U+001C are
 # white space to Python, but not to the vocabulary's own pattern.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -57,7 +58,10 @@ class PieceEncoder:
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((p, np.array(c.ids, dtype=self.kind).tobytes()) for p, c in zip(some, coded))
+            ids = [c.ids for c in coded]
+            ends = (self.kind.itemsize * np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))).tolist()
+            packed = np.fromiter(chain.from_iterable(ids), self.kind).tobytes()
+            self.known.update(zip(some, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
@@ -96,7 +100,7 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str, *, end: int,
         system, path, address = files.create(folder, ".arrow")
         held, ends, size, total = [], [], 0, 0
         empty = _batch(np.zeros(0, encoder.kind), 0, [], length)
-        with system.open_output_stream(path) as out, pa.ipc.new_file(out, empty.schema) as sink:
+        with system.open_output_stream(path, compression=None) as out, pa.ipc.new_file(out, empty.schema) as sink:
             def flush(final: bool) -> None:
                 nonlocal held, ends, size
                 ids = np.frombuffer(b"".join(held), dtype=encoder.kind)
