@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .arrow import hashed_fold, with_columns
+from .staging import stage
 
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
@@ -106,7 +107,9 @@ def fit(docs: DataFrame, *, text: str = "text", label: str = "lang", key: str =
     labelled = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
     picked = (labelled.select(label, key).withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= per_language).select(key).distinct())
-    sample = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"), key).join(picked, key)
+    # The keys are few by their bound, so the texts needn't be shuffled.
+    sample = stage(labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"), key)
+                   .join(F.broadcast(picked), key), "labelled_sample")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(DIMENSIONS), 0
