@@ -37,7 +37,7 @@ from .staging import stage
 
 CONTEXTS = 256
 _END = b"\n"  # no word holds a line feed
-_CHUNK_TOKENS = 1 << 21
+_CHUNK_TOKENS = 1 << 20
 _BUCKET_BYTES = 1 << 24
 _ONE_BY_ONE = 32
 
