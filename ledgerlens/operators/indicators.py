@@ -147,9 +147,12 @@ def _last_24h(txn: DataFrame, now: int | None, types, inclusive: bool) -> DataFr
             raise ValueError("no transactions")
     e = int(now) - MINUTE
     lo = e - DAY
-    in_range = ((t >= lo) & (t <= e)) if inclusive else ((t > lo) & (t < e))
+    # Only the last day is read: the data are fresh exactly if a row in this
+    # range lies at or after ``e``.
+    recent = txn.filter(t >= lo)
+    in_range = (t <= e) if inclusive else ((t > lo) & (t < e))
     cond = in_range if types is None else in_range & F.col("type").isin(*types)
-    counted = txn.agg(F.count_if(cond).alias("count"), F.max(t).alias("newest"))
+    counted = recent.agg(F.count_if(cond).alias("count"), F.max(t).alias("newest"))
     # The freshness check runs inside the job, so a stale run fails before
     # any output is committed.
     stale = F.col("newest").isNull() | (F.col("newest") < F.lit(e))

@@ -500,7 +500,7 @@ def stream_period_metrics(spark: SparkSession, path: str) -> DataFrame:
 
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
-    return pm.stream_period_metrics(spark, lg.path("txn"), store, run_dir(spark, "streams/period")).read()
+    return pm.stream_period_metrics(spark, lg.path("txn"), store, run_dir(spark, "streams/period")).rows
 
 
 def stream_active_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -509,7 +509,7 @@ def stream_active_accounts(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
     return pm.stream_active_accounts(spark, lg.path("txn"), lg.path("contract_result"), lg.entity, store,
-                                     run_dir(spark, "streams/active")).read()
+                                     run_dir(spark, "streams/active")).rows
 
 
 def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -517,7 +517,7 @@ def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
 
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
-    return pm.stream_running_totals(spark, lg.path("txn"), store, run_dir(spark, "streams/running")).read()
+    return pm.stream_running_totals(spark, lg.path("txn"), store, run_dir(spark, "streams/running")).rows
 
 
 # ---- reference SQL (DuckDB) of the store jobs, default arguments -------------------------

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import NS_PER_SECOND
+from ..functions.json import json_elements
 from ..functions.periods import DAY_NS
 
 CANDLE_SOURCES = ("exch_alpha", "exch_beta", "exch_gamma", "exch_delta")
 
-_ROWS = "array<array<string>>"
+_ROW = "array<string>"
 
 
 def _is_number(c):
@@ -34,10 +35,11 @@ def candle_rows(feed_document: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("source", "fetched_at", "body")
     )
     body = F.trim(F.col("body"))
-    bare = F.from_json(F.when(body.startswith("["), body), _ROWS)
-    wrapped = F.from_json(F.when(body.startswith("{"), body), f"struct<data:{_ROWS}>").getField("data")
-    parsed = docs.select("source", "fetched_at", "doc_id", F.coalesce(bare, wrapped).alias("rows"))
-    rows = parsed.select("source", "fetched_at", "doc_id", F.explode_outer("rows").alias("c"))
+    # In an object, the field is read as text first, and then like a bare array.
+    outer = F.from_json(F.when(body.startswith("{"), F.concat(F.lit('{"d":'), body, F.lit("}"))), "d struct<data:string>")
+    parsed = docs.select("source", "fetched_at", "doc_id", json_elements(F.coalesce(outer["d"]["data"], body)).alias("rows"))
+    rows = parsed.select("source", "fetched_at", "doc_id", F.explode_outer("rows").alias("c")).withColumn(
+        "c", F.from_json(F.when(F.col("c").startswith("["), F.col("c")), _ROW))
     open_ms = F.get(F.col("c"), 0)
     close = F.get(F.col("c"), 4)
     return rows.select(
@@ -96,18 +98,22 @@ def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 _SHAPES = {
-    "tvl": "array<struct<date:string,tvl:string>>",
-    "stablecoins": "array<struct<date:string,totalCirculating:struct<peggedUSD:string>>>",
-    "latency": "array<struct<values:array<array<string>>>>",
+    "tvl": "struct<date:string,tvl:string>",
+    "stablecoins": "struct<date:string,totalCirculating:struct<peggedUSD:string>>",
 }
 
 
 def _array_body(shape: str):
-    """Parse bodies that are JSON arrays of ``shape``; anything else (an
-    error object, truncated text) is NULL. Without the check ``from_json``
-    would read a lone object as a one-element array."""
-    body = F.trim(F.col("body"))
-    return F.from_json(F.when(body.startswith("["), body), shape)
+    """Elements of bodies that are JSON arrays, each parsed as ``shape`` by
+    itself; an element of another shape has no fields. Other bodies (an error
+    object, truncated text) are NULL."""
+    return F.transform(json_elements(F.col("body")), lambda e: F.from_json(e, shape))
+
+
+def _latency_samples():
+    """The samples of the first series, each as an array of two texts."""
+    series = F.from_json(F.get(json_elements(F.col("body")), 0), "struct<values:string>")
+    return F.transform(json_elements(series["values"]), lambda v: F.from_json(F.when(v.startswith("["), v), _ROW))
 
 
 def _doc_ids(feed_document: DataFrame, source: str) -> DataFrame:
@@ -170,9 +176,7 @@ def latency_rows(feed_document: DataFrame, period: str = "hour") -> DataFrame:
         raise ValueError("latency samples are stored by hour or day")
     step = LATENCY_STEP_SECONDS[period]
     docs = _doc_ids(feed_document, "latency")
-    series = _array_body(_SHAPES["latency"])
-    first = F.get(series, 0).getField("values")
-    el = docs.select("fetched_at", "doc_id", F.explode(first).alias("v"))
+    el = docs.select("fetched_at", "doc_id", F.explode(_latency_samples()).alias("v"))
     parsed = el.select(
         "fetched_at", "doc_id",
         F.get(F.col("v"), 0).try_cast("decimal(38,6)").alias("sec"),
@@ -195,9 +199,8 @@ def skipped_feed_documents(feed_document: DataFrame, source: str) -> DataFrame:
     that are not an array of the feed's shape (or hold no element), and
     elements of the others that lack a usable value."""
     docs = feed_document.filter(F.col("source") == source)
-    items = _array_body(_SHAPES[source])
+    items = _latency_samples() if source == "latency" else _array_body(_SHAPES[source])
     if source == "latency":
-        items = F.get(items, 0).getField("values")
         good = "x -> try_cast(x[0] AS DECIMAL(38,6)) IS NOT NULL AND try_cast(x[1] AS DECIMAL(38,12)) IS NOT NULL"
     elif source == "tvl":
         good = "x -> try_cast(x.date AS DECIMAL(38,6)) IS NOT NULL AND try_cast(x.tvl AS DECIMAL(38,6)) IS NOT NULL"

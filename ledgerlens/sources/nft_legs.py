@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json import json_elements
+
 NFT_MOVE = (
-    "array<struct<token_id:bigint,serial_number:bigint,sender_account_id:bigint,"
-    "receiver_account_id:bigint,is_approval:boolean>>"
+    "struct<token_id:bigint,serial_number:bigint,sender_account_id:bigint,"
+    "receiver_account_id:bigint,is_approval:boolean>"
 )
 
 
@@ -15,16 +17,15 @@ def nft_transfer_legs(txn: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``txn.nft_transfer``: ``consensus_timestamp,
     token_id, serial_number, total_nfts`` (the list's length), plus any
     ``keep`` columns of the transaction. Text that is not a JSON array yields
-    nothing; elements are not de-duplicated."""
-    body = F.trim(F.col("nft_transfer"))
-    moves = F.from_json(F.when(body.startswith("["), body), NFT_MOVE)
+    nothing; an element that is no such object yields a row without ids, and
+    the others stay. Elements are not de-duplicated."""
     parsed = txn.filter(F.col("nft_transfer").isNotNull()).select(
-        "consensus_timestamp", *keep, moves.alias("moves")
-    ).filter(F.col("moves").isNotNull())
+        "consensus_timestamp", *keep, json_elements(F.col("nft_transfer")).alias("moves"))
     return parsed.select(
         "consensus_timestamp", *keep,
         F.size("moves").alias("total_nfts"),
-        F.explode("moves").alias("m"),
+        F.explode("moves").alias("move"),
+    ).select("consensus_timestamp", *keep, "total_nfts", F.from_json("move", NFT_MOVE).alias("m")
     ).select(
         "consensus_timestamp",
         F.col("m.token_id").alias("token_id"),

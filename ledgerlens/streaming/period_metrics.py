@@ -1,20 +1,24 @@
 """Structured Streaming forms of the per-period metrics.
 
-Transactions are read as a file stream; each closed tumbling window (UTC
-minute, hour or day, aligned to the epoch and so to the calendar) is
-emitted once, in append mode, when the watermark - the greatest event time
-seen less ``delay`` - passes its end.
-
-Each micro-batch is written with ``foreachBatch`` to its own folder named
-after the batch id, replacing that folder if the batch is replayed after a
-failure, so a restart from the checkpoint neither loses nor double counts
-rows. When the stream has caught up, the batches are upserted into the
-metric store.
+Each micro-batch is first reduced to what can be added up later: counts and
+sums per window, or the distinct payers and contracts of a window. These
+partial results are stored under the batch's id. The same batch then derives
+the rows of closed windows from the stored parts and upserts them into the
+metric store. A window is closed once its end lies ``delay`` before the newest
+event of all inputs.
+
+Nothing is kept in streaming state, so no row comes too late: one that arrives
+after its window was closed corrects the stored total. A batch that is replayed
+after a failure replaces its own part, so a restart from the checkpoint neither
+loses nor double counts rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,6 +31,14 @@ from ..sources.schemas import CONTRACT_RESULT, METRIC, TXN
 
 STREAM_PERIODS = ("minute", "hour", "day")
 DAY_NS = FIXED_NS["day"]
+MAX_FILES = 1000
+
+
+class Streamed(NamedTuple):
+    """The metric store after the stream, and the stream's own rows."""
+
+    store: MetricStore
+    rows: DataFrame
 
 
 def stream_source_path(path: str) -> str:
@@ -35,150 +47,141 @@ def stream_source_path(path: str) -> str:
     return path[:-1] + "[t]" if path.endswith(".parquet") else path
 
 
-def _events(spark: SparkSession, path: str, schema, delay_ns: int, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    s = reader.parquet(stream_source_path(path))
-    ts = F.timestamp_micros(F.expr("consensus_timestamp div 1000"))
-    return s.withColumn("ts", ts).withWatermark("ts", f"{delay_ns // 10**9} seconds")
-
-
-def _window(period: str):
+def _events(spark: SparkSession, path: str, schema: StructType, period: str, max_files: int) -> DataFrame:
+    """The table as a stream, with the start of each row's window."""
     if period not in STREAM_PERIODS:
         raise ValueError(f"streams use minute, hour or day windows, not {period!r}")
-    return F.window("ts", {"minute": "1 minute", "hour": "1 hour", "day": "1 day"}[period])
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(stream_source_path(path))
+    at = F.col("consensus_timestamp")
+    return rows.withColumn("start_ns", at - F.pmod(at, F.lit(FIXED_NS[period])))
+
+
+def _follow(events: DataFrame, store: MetricStore, work_dir: str, period: str, delay_ns: int,
+            reduce: Callable[[DataFrame], DataFrame], rows_of: Callable[[DataFrame, int], DataFrame], *,
+            every_window: bool = False) -> Streamed:
+    """Drive ``events`` to the end of the available input.
+
+    ``reduce`` turns a batch into partial rows with ``start_ns`` and
+    ``newest_ns``. ``rows_of`` turns the partial rows of all batches into
+    ``name, start_ns, total`` up to the end of the last closed window; it gets
+    only the windows that the batch touches or closes, unless ``every_window``.
+    """
+    spark, step = events.sparkSession, FIXED_NS[period]
+    parts, results = f"{work_dir}/parts", f"{work_dir}/rows"
+    held, batch_column = {"store": store}, StructField("batch", LongType())
+
+    def closed_until(partial: DataFrame) -> int:
+        newest = partial.agg(F.max("newest_ns")).first()[0]
+        return 0 if newest is None else (newest - delay_ns) // step * step
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        reduced = reduce(df)
+        reduced.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        stored = spark.read.schema(StructType([*reduced.schema, batch_column])).parquet(parts)
+        stored = stored.filter(F.col("batch") <= batch_id)
+        until = closed_until(stored)
+        chosen = stored if every_window else stored.filter(F.col("start_ns") + step <= until)
+        if not every_window and batch_id:
+            before = closed_until(stored.filter(F.col("batch") < batch_id))
+            touched = stored.filter(F.col("batch") == batch_id).select("start_ns").distinct()
+            late = chosen.filter(F.col("start_ns") + step <= before).join(touched, "start_ns", "left_semi")
+            chosen = chosen.filter(F.col("start_ns") + step > before).unionByName(late)
+        rows = rows_of(chosen, until).select("name", F.lit(period).alias("period"), "start_ns",
+                                             (F.col("start_ns") + step).alias("end_ns"), F.col("total").cast("long"))
+        rows.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+        held["store"] = held["store"].upsert(spark.read.schema(METRIC).parquet(f"{results}/batch={batch_id}"))
+
+    (events.writeStream.foreachBatch(batch).option("checkpointLocation", f"{work_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    if not _exists(spark, results):
+        return Streamed(held["store"], spark.createDataFrame([], METRIC))
+    written = spark.read.schema(StructType([*METRIC, batch_column])).parquet(results)
+    rows = written.groupBy("name", "period", "start_ns", "end_ns").agg(F.max_by("total", "batch").alias("total"))
+    # Without new input, the given store still gets what earlier runs found.
+    return Streamed(store.upsert(rows) if held["store"] is store else held["store"], rows)
 
 
-def _window_ns(c: str = "window"):
-    return (F.unix_micros(F.col(f"{c}.start")) * 1000).alias("start_ns")
-
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def _run(query_df: DataFrame, out: str, checkpoint: str, to_rows) -> None:
-    """Drive ``query_df`` to the end of the available input; each batch is
-    transformed by ``to_rows`` and written to ``out/batch=<id>``."""
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        to_rows(df, batch_id).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    q = (query_df.writeStream.outputMode("append").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _counts(series: dict[str, tuple[int, ...] | None]) -> list[Column]:
+    return [(F.count("*") if types is None else F.count_if(F.col("type").isin(*types))).alias(name)
+            for name, types in series.items()]
 
 
-def _batches(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.schema(METRIC).parquet(out).select("name", "period", "start_ns", "end_ns", "total")
-    except Exception:  # no batch emitted anything yet
-        return spark.createDataFrame([], METRIC)
+def _newest() -> Column:
+    return F.max("consensus_timestamp").alias("newest_ns")
 
 
 _NEW_SERIES = {"new_transactions": None, **{f"new_{k}_transactions": v for k, v in CATEGORY_TYPES.items()}}
 
 
-def period_metric_stream(
-    spark: SparkSession, txn_path: str, period: str = "hour", delay_ns: int = 30 * DAY_NS,
-    max_files: int | None = None,
-) -> DataFrame:
-    """The streaming aggregate behind :func:`stream_period_metrics`: one row
-    per closed window with counts per category, fee sum, and the positive
-    fees' sum and count."""
-    ev = _events(spark, txn_path, TXN, delay_ns, max_files)
-    fee = F.col("charged_tx_fee")
-    return ev.groupBy(_window(period)).agg(
-        *[(F.count(F.lit(1)) if t is None else F.count_if(F.col("type").isin(*t))).alias(n)
-          for n, t in _NEW_SERIES.items()],
-        F.sum(fee).alias("network_fee"),
-        F.sum(F.when(fee > 0, fee.cast("decimal(38,0)"))).alias("fee_pos_sum"),
-        F.count(F.when(fee > 0, fee)).alias("fee_pos_n"),
-    )
-
-
-def _period_rows(period: str):
-    step = FIXED_NS[period]
-    secs = NOMINAL_SECONDS[period]
-
-    def to_rows(df: DataFrame, _batch_id: int) -> DataFrame:
-        base = df.select(_window_ns(), *_NEW_SERIES, "network_fee", "fee_pos_sum", "fee_pos_n")
-        counts = base.select(
-            "start_ns",
-            *[F.col(n).cast("long").alias(n) for n in _NEW_SERIES],
-            F.col("network_fee").cast("long").alias("network_fee"),
-            F.when(F.col("fee_pos_n") > 0, F.expr("(2 * fee_pos_sum + fee_pos_n) div (2 * fee_pos_n)"))
-            .cast("long").alias("avg_network_fee"),
-            F.bround(F.col("new_transactions").cast("decimal(38,0)") / F.lit(secs), 0).cast("long")
-            .alias("network_tps"),
-        )
-        names = list(_NEW_SERIES) + ["network_fee", "avg_network_fee", "network_tps"]
-        long = counts.unpivot("start_ns", names, "name", "total").filter(
-            (F.col("name") != "avg_network_fee") | F.col("total").isNotNull())
-        # Category series appear only for windows that have such rows.
-        long = long.filter(~F.col("name").startswith("new_") | (F.col("name") == "new_transactions")
-                           | (F.col("total") > 0))
-        return long.select("name", F.lit(period).alias("period"), "start_ns",
-                           (F.col("start_ns") + F.lit(step)).alias("end_ns"), "total")
-
-    return to_rows
-
-
 def stream_period_metrics(
     spark: SparkSession, txn_path: str, store: MetricStore, work_dir: str, period: str = "hour",
-    delay_ns: int = 30 * DAY_NS, max_files: int | None = None,
-) -> MetricStore:
-    """Stream transactions into closed-window counts, category counts, fees,
-    mean fee and throughput, and upsert them into the store."""
-    agg = period_metric_stream(spark, txn_path, period, delay_ns, max_files)
-    _run(agg, f"{work_dir}/batches", f"{work_dir}/checkpoint", _period_rows(period))
-    return store.upsert(_batches(spark, f"{work_dir}/batches"))
-
-
-def active_account_stream(
-    spark: SparkSession, txn_path: str, contract_result_path: str, entity: DataFrame, period: str = "hour",
-    delay_ns: int = 30 * DAY_NS, max_files: int | None = None,
-) -> DataFrame:
-    """Distinct ``(window, name, key)`` rows of the four active counts: the
-    stream deduplicates keys within each window and emits a window's keys
-    together when it closes."""
-    accounts = entity.select(
-        F.col("id").alias("payer_account_id"),
-        (F.col("type") != "CONTRACT").alias("non_contract"),
-        ((F.col("type") == "ACCOUNT") & F.col("created_timestamp").isNotNull()
-         & F.col("key").isNotNull() & F.coalesce(is_ecdsa(), F.lit(False))).alias("ecdsa"),
-        ((F.col("type") == "ACCOUNT") & F.col("created_timestamp").isNotNull()
-         & F.coalesce(is_ed25519(), F.lit(False))).alias("ed25519"),
-    )
-    txn = _events(spark, txn_path, TXN, delay_ns, max_files).join(accounts, "payer_account_id")
-    dev = (F.col("result") == SUCCESS) & F.col("type").isin(*DEV_TYPES) & F.col("non_contract")
-    names = F.array_compact(F.array(
-        F.when(dev, F.lit("active_developer_accounts")),
-        F.when(F.col("ecdsa"), F.lit("active_ecdsa_accounts")),
-        F.when(F.col("ed25519"), F.lit("active_ed25519_accounts")),
-    ))
-    payers = txn.select("ts", F.col("payer_account_id").alias("k"), F.explode(names).alias("name"))
-    contracts = _events(spark, contract_result_path, CONTRACT_RESULT, delay_ns, max_files).filter(
-        (F.col("transaction_result") == SUCCESS) & F.col("contract_id").isNotNull()
-    ).select("ts", F.col("contract_id").alias("k"), F.lit("active_smart_contracts").alias("name"))
-    both = payers.unionByName(contracts)
-    return both.groupBy(_window(period), "name", "k").agg(F.count(F.lit(1)).alias("n"))
+    delay_ns: int = 30 * DAY_NS, max_files: int = MAX_FILES,
+) -> Streamed:
+    """Stream transactions into the counts, category counts, fees, mean fee and
+    throughput of closed windows, and upsert them into the store."""
+    fee, sums = F.col("charged_tx_fee"), ["network_fee", "fee_pos_sum", "fee_pos_n"]
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy("start_ns").agg(
+            _newest(), *_counts(_NEW_SERIES), F.sum(fee).alias("network_fee"),
+            F.sum(F.when(fee > 0, fee)).alias("fee_pos_sum"), F.count_if(fee > 0).alias("fee_pos_n"))
+
+    def rows_of(parts: DataFrame, _until: int) -> DataFrame:
+        whole = parts.groupBy("start_ns").agg(*[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in [*_NEW_SERIES, *sums]])
+        values = whole.select(
+            "start_ns", *[F.col(c).cast("long").alias(c) for c in [*_NEW_SERIES, "network_fee"]],
+            F.when(F.col("fee_pos_n") > 0, F.expr("(2 * fee_pos_sum + fee_pos_n) div (2 * fee_pos_n)")).cast("long")
+            .alias("avg_network_fee"),
+            F.bround(F.col("new_transactions") / F.lit(NOMINAL_SECONDS[period]), 0).cast("long").alias("network_tps"))
+        rows = values.unpivot("start_ns", [c for c in values.columns if c != "start_ns"], "name", "total")
+        # Category series appear only for windows that have such rows.
+        return rows.filter(F.when(F.col("name").startswith("new_"), F.col("total") > 0)
+                           .when(F.col("name") == "avg_network_fee", F.col("total").isNotNull()).otherwise(True))
+
+    return _follow(_events(spark, txn_path, TXN, period, max_files), store, work_dir, period, delay_ns, reduce, rows_of)
 
 
 def stream_active_accounts(
     spark: SparkSession, txn_path: str, contract_result_path: str, entity: DataFrame, store: MetricStore,
-    work_dir: str, period: str = "hour", delay_ns: int = 30 * DAY_NS, max_files: int | None = None,
-) -> MetricStore:
+    work_dir: str, period: str = "hour", delay_ns: int = 30 * DAY_NS, max_files: int = MAX_FILES,
+) -> Streamed:
     """Exact distinct developer payers, active contracts, ECDSA payers and
-    ED25519 payers per closed window, upserted into the store."""
-    step = FIXED_NS[period]
+    ED25519 payers per closed window, upserted into the store.
+
+    Entities are joined to the distinct payers of a window, never to raw rows.
+    """
+    payers = _events(spark, txn_path, TXN, period, max_files).select(
+        "start_ns", "consensus_timestamp", F.col("payer_account_id").alias("id"), F.lit(False).alias("contract"),
+        ((F.col("result") == SUCCESS) & F.col("type").isin(*DEV_TYPES)).alias("developer"))
+    # Failed executions count for the newest event, but name no contract.
+    contracts = _events(spark, contract_result_path, CONTRACT_RESULT, period, max_files).select(
+        "start_ns", "consensus_timestamp", F.when(F.col("transaction_result") == SUCCESS, F.col("contract_id")).alias("id"),
+        F.lit(True).alias("contract"), F.lit(False).alias("developer"))
+    is_account = (F.col("type") == "ACCOUNT") & F.col("created_timestamp").isNotNull()
+    accounts = entity.select(
+        "id", (F.col("type") != "CONTRACT").alias("non_contract"),
+        (is_account & F.col("key").isNotNull() & F.coalesce(is_ecdsa(), F.lit(False))).alias("ecdsa"),
+        (is_account & F.coalesce(is_ed25519(), F.lit(False))).alias("ed25519"))
 
-    def to_rows(df: DataFrame, _batch_id: int) -> DataFrame:
-        # Every key of a window arrives in the batch that closes it, so a
-        # plain count here is the exact distinct count.
-        return df.groupBy("window", "name").agg(F.count(F.lit(1)).alias("total")).select(
-            "name", F.lit(period).alias("period"), _window_ns(),
-            (_window_ns().cast("long") + F.lit(step)).alias("end_ns"), F.col("total").cast("long"))
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy("start_ns", "contract", "id").agg(_newest(), F.max("developer").alias("developer"))
 
-    q = active_account_stream(spark, txn_path, contract_result_path, entity, period, delay_ns, max_files)
-    _run(q, f"{work_dir}/batches", f"{work_dir}/checkpoint", to_rows)
-    return store.upsert(_batches(spark, f"{work_dir}/batches"))
+    def rows_of(parts: DataFrame, _until: int) -> DataFrame:
+        keys = parts.groupBy("start_ns", "contract", "id").agg(F.max("developer").alias("developer"))
+        named = F.array_compact(F.array(
+            F.when(F.col("developer") & F.col("non_contract"), F.lit("active_developer_accounts")),
+            F.when(F.col("ecdsa"), F.lit("active_ecdsa_accounts")),
+            F.when(F.col("ed25519"), F.lit("active_ed25519_accounts"))))
+        found = keys.filter("NOT contract").join(accounts, "id").select("start_ns", F.explode(named).alias("name"))
+        used = keys.filter("contract AND id IS NOT NULL").select("start_ns", F.lit("active_smart_contracts").alias("name"))
+        return found.unionByName(used).groupBy("name", "start_ns").agg(F.count("*").alias("total"))
+
+    return _follow(payers.unionByName(contracts), store, work_dir, period, delay_ns, reduce, rows_of)
 
 
 RUNNING_SERIES = {
@@ -194,69 +197,31 @@ RUNNING_SERIES = {
 
 def stream_running_totals(
     spark: SparkSession, txn_path: str, store: MetricStore, work_dir: str, period: str = "hour",
-    delay_ns: int = 30 * DAY_NS, max_files: int | None = None,
-) -> MetricStore:
+    delay_ns: int = 30 * DAY_NS, max_files: int = MAX_FILES,
+) -> Streamed:
     """Running transaction totals per closed window, carried forward from the
-    last stored total of each series.
-
-    Each batch reads the totals already emitted (the previous batches'
-    folders, a small metric table) to continue the running sums, fills the
-    windows without rows, and writes its own rows. The first batch starts
-    from the stored total of each name ending at or before its first window."""
-    step = FIXED_NS[period]
-    ev = _events(spark, txn_path, TXN, delay_ns, max_files)
-    agg = ev.groupBy(_window(period)).agg(
-        *[(F.count(F.lit(1)) if t is None else F.count_if(F.col("type").isin(*t))).alias(n)
-          for n, t in RUNNING_SERIES.items()])
-    out = f"{work_dir}/batches"
-    stored = store.read()
-    names = list(RUNNING_SERIES)
-
-    def to_rows(df: DataFrame, batch_id: int) -> DataFrame:
-        counts = df.select(_window_ns(), *names).unpivot("start_ns", names, "name", "n")
-        bounds = counts.agg(F.min("start_ns").alias("lo"), F.max("start_ns").alias("hi")).first()
-        if bounds["lo"] is None:
-            return spark.createDataFrame([], METRIC)
-        earlier = _earlier_batches(spark, out, batch_id)
-        last = None
-        if earlier is not None:
-            last = earlier.groupBy("name").agg(F.max_by("total", "start_ns").alias("base"),
-                                               F.max("start_ns").alias("last"))
-            prev_last = last.agg(F.max("last")).first()[0]
-        if last is None or prev_last is None:
-            first = bounds["lo"]
-            base = (stored.filter((F.col("period") == period) & F.col("name").isin(*names)
-                                  & (F.col("end_ns") <= F.lit(int(first))))
-                    .groupBy("name").agg(F.max_by("total", "end_ns").alias("base")))
-        else:
-            first = prev_last + step
-            base = last.select("name", "base")
-        # Every window from the first to this batch's last, for every name.
-        n_windows = max((bounds["hi"] - first) // step + 1, 0)
-        grid = spark.range(n_windows).select(
-            (F.lit(first) + F.col("id") * F.lit(step)).alias("start_ns"),
-            F.explode(F.array(*[F.lit(n) for n in names])).alias("name"))
-        filled = grid.join(counts, ["name", "start_ns"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-        w = Window.partitionBy("name").orderBy("start_ns").rowsBetween(Window.unboundedPreceding, 0)
-        run = filled.withColumn("run", F.sum("n").over(w)).join(base, "name", "left")
-        return run.select("name", F.lit(period).alias("period"), "start_ns",
-                          (F.col("start_ns") + F.lit(step)).alias("end_ns"),
-                          (F.coalesce("base", F.lit(0)) + F.col("run")).cast("long").alias("total"))
-
-    _run(agg, out, f"{work_dir}/checkpoint", to_rows)
-    return store.upsert(_batches(spark, out))
-
-
-def _earlier_batches(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (a replayed batch never
-    sees its own earlier attempt)."""
-    if batch_id == 0 or not _exists(spark, out):
-        return None
-    schema = StructType(list(METRIC.fields) + [StructField("batch", LongType())])
-    return spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id).drop("batch")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    last stored total of each series before the first window.
+
+    Every window up to the last closed one has a row, also an empty one. A late
+    row raises all later totals, so each batch sums the windows' counts anew;
+    those are one row per window and batch.
+    """
+    step, names, stored = FIXED_NS[period], list(RUNNING_SERIES), store.read()
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy("start_ns").agg(_newest(), *_counts(RUNNING_SERIES))
+
+    def rows_of(parts: DataFrame, until: int) -> DataFrame:
+        first = parts.agg(F.min("start_ns")).first()[0]
+        windows = 0 if first is None else max((until - first) // step, 0)
+        counts = parts.groupBy("start_ns").agg(*[F.sum(n).alias(n) for n in names]).unpivot("start_ns", names, "name", "n")
+        base = (stored.filter((F.col("period") == period) & F.col("name").isin(*names) & (F.col("end_ns") <= (first or 0)))
+                .groupBy("name").agg(F.max_by("total", "end_ns").alias("base")))
+        grid = spark.range(windows).select((F.lit(first or 0) + F.col("id") * step).alias("start_ns"),
+                                           F.explode(F.array(*map(F.lit, names))).alias("name"))
+        order = Window.partitionBy("name").orderBy("start_ns").rowsBetween(Window.unboundedPreceding, 0)
+        return grid.join(counts, ["name", "start_ns"], "left").join(base, "name", "left").select(
+            "name", "start_ns", (F.coalesce("base", F.lit(0)) + F.coalesce(F.sum("n").over(order), F.lit(0))).alias("total"))
+
+    return _follow(_events(spark, txn_path, TXN, period, max_files), store, work_dir, period, delay_ns, reduce, rows_of,
+                   every_window=True)

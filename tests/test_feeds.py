@@ -4,6 +4,7 @@ All bodies are made up for the tests, including the broken ones."""
 from datetime import datetime
 
 from ledgerlens.sources import feeds
+from ledgerlens.sources.nft_legs import nft_transfer_legs
 from ledgerlens.sources.metric_csv import read_metric_csv, write_metric_csv
 from ledgerlens.session import run_dir
 
@@ -71,3 +72,29 @@ def test_latency_samples_and_csv_round_trip(spark):
     assert "[1704067200000000000, 1704070800000000000)" in text
     back = read_metric_csv(spark, path)
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in with_null.collect()}
+
+
+def test_odd_elements_and_trailing_text_in_feed_documents(spark):
+    d = docs(spark, [
+        ("exch_alpha", f'[[{T0},"1","1","1","0.5"], "maintenance", 7, [{T0 + 60000},"1","1","1","0.6"]]'),
+        ("exch_beta", f'[[{T0},"1","1","1","0.7"]] junk'),
+        ("exch_gamma", f'{{"data":[17,["{T0}","1","1","1","0.8"]]}}'),
+        ("tvl", '[{"date":1704067200,"tvl":10}, "late", {"date":1704153600,"tvl":20}]'),
+        ("tvl", '[{"date":1704240000,"tvl":30}] junk'),
+    ])
+    got = sorted((r["source"], r["open_time_ms"] - T0, float(r["close_price"])) for r in feeds.exchange_candles(d).collect())
+    assert got == [("exch_alpha", 0, 0.5), ("exch_alpha", 60000, 0.6), ("exch_gamma", 0, 0.8)]
+    assert sorted(r["total"] for r in feeds.network_tvl_rows(d).collect()) == [10, 20]
+    skipped = feeds.skipped_feed_documents(d, "tvl").first()
+    assert (skipped["skipped_documents"], skipped["skipped_elements"]) == (1, 1)
+
+
+def test_nft_moves_around_an_odd_element(spark):
+    txn = frame(spark, "txn", [
+        {"consensus_timestamp": 1, "payer_account_id": 5, "type": 14, "result": 22,
+         "nft_transfer": '[{"token_id": 7, "serial_number": 1}, 3, {"token_id": 7, "serial_number": 2}]'},
+        {"consensus_timestamp": 2, "payer_account_id": 5, "type": 14, "result": 22,
+         "nft_transfer": '[{"token_id": 8, "serial_number": 1}] junk'}])
+    got = sorted(((r["consensus_timestamp"], r["serial_number"] or 0, r["total_nfts"])
+                  for r in nft_transfer_legs(txn).collect()))
+    assert got == [(1, 0, 3), (1, 1, 3), (1, 2, 3)]

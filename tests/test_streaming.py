@@ -30,7 +30,7 @@ def test_stream_period_metrics_equal_batch_and_survive_restart(spark):
     empty = MetricStore(spark, f"{work}/none", f"{work}/store")
     spark.createDataFrame([], "name string, period string, start_ns long, end_ns long, total long") \
         .write.parquet(f"{work}/none")
-    out = pm.stream_period_metrics(spark, lg.path("txn"), empty, work, "day", DELAY).read()
+    out = pm.stream_period_metrics(spark, lg.path("txn"), empty, work, "day", DELAY).rows
     closed = _closed(lg, "day")
     step = FIXED_NS["day"]
 
@@ -42,7 +42,7 @@ def test_stream_period_metrics_equal_batch_and_survive_restart(spark):
     cat = transactions.new_category_transactions(lg.txn, "day").filter(F.col("name") == "new_hts_transactions")
     assert _named(out, "new_hts_transactions") == batch(cat)
     # Running again on the same checkpoint reads nothing new and changes nothing.
-    again = pm.stream_period_metrics(spark, lg.path("txn"), empty, work, "day", DELAY).read()
+    again = pm.stream_period_metrics(spark, lg.path("txn"), empty, work, "day", DELAY).rows
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in out.collect()}
 
 
@@ -54,7 +54,7 @@ def test_stream_active_accounts_are_exact_distinct_counts(spark):
         .write.parquet(f"{work}/none")
     empty = MetricStore(spark, f"{work}/none", f"{work}/store")
     out = pm.stream_active_accounts(spark, lg.path("txn"), lg.path("contract_result"), lg.entity, empty, work,
-                                    "day", DELAY).read()
+                                    "day", DELAY).rows
     closed = _closed(lg, "day")
     step = FIXED_NS["day"]
 
@@ -70,7 +70,7 @@ def test_stream_running_totals_carry_the_stored_base(spark):
     lg = Ledger(spark, folder)
     work = run_dir(spark, "test-stream-running")
     store = MetricStore(spark, lg.path("metric"), f"{work}/store")
-    out = pm.stream_running_totals(spark, lg.path("txn"), store, work, "day", DELAY).read().filter(
+    out = pm.stream_running_totals(spark, lg.path("txn"), store, work, "day", DELAY).rows.filter(
         (F.col("name") == "total_transactions") & (F.col("period") == "day"))
     rows = sorted((r["start_ns"], r["total"]) for r in out.collect()
                   if r["start_ns"] >= 1_704_067_200_000_000_000)
@@ -102,7 +102,7 @@ def test_running_totals_chain_across_many_batches(spark):
     assert len(quarters) > 3
     store = MetricStore(spark, lg.path("metric"), f"{work}/store")
     delay = 2 * FIXED_NS["day"]
-    out = pm.stream_running_totals(spark, f"{work}/src", store, work, "day", delay, max_files=1).read().filter(
+    out = pm.stream_running_totals(spark, f"{work}/src", store, work, "day", delay, max_files=1).rows.filter(
         (F.col("name") == "total_transactions") & (F.col("period") == "day")
         & (F.col("start_ns") >= 1_704_067_200_000_000_000))
     rows = sorted((r["start_ns"], r["total"]) for r in out.collect())
@@ -137,9 +137,9 @@ def test_period_and_active_streams_across_many_batches(spark):
         .write.parquet(f"{work}/none")
     empty = MetricStore(spark, f"{work}/none", f"{work}/store")
     delay = 2 * FIXED_NS["day"]
-    periodic = pm.stream_period_metrics(spark, f"{work}/txn", empty, f"{work}/p", "day", delay, max_files=1).read()
+    periodic = pm.stream_period_metrics(spark, f"{work}/txn", empty, f"{work}/p", "day", delay, max_files=1).rows
     active = pm.stream_active_accounts(spark, f"{work}/txn", f"{work}/cr", lg.entity, empty, f"{work}/a", "day",
-                                       delay, max_files=1).read()
+                                       delay, max_files=1).rows
     newest = lg.txn.agg(F.max("consensus_timestamp")).first()[0]
     step = FIXED_NS["day"]
 
@@ -149,3 +149,26 @@ def test_period_and_active_streams_across_many_batches(spark):
     assert _named(active, "active_developer_accounts") == batch(
         activity.active_developer_accounts(lg.txn, lg.entity))
     assert _named(active, "active_smart_contracts") == batch(activity.active_smart_contracts(lg.contract_result))
+
+
+def test_late_files_correct_closed_windows_and_batch_size_changes_nothing(spark):
+    """Files in reverse order of time: nearly every row comes after its window
+    was closed by the first file."""
+    import time
+
+    lg = Ledger(spark, data_dir("sf0.001"))
+    work = run_dir(spark, "test-stream-late")
+    part = F.expr("consensus_timestamp div 15552000000000000")
+    for b in sorted((r[0] for r in lg.txn.select(part.alias("p")).distinct().collect()), reverse=True):
+        lg.txn.filter(part == b).coalesce(1).write.mode("append").parquet(f"{work}/txn")
+        time.sleep(1.1)
+    store = MetricStore(spark, lg.path("metric"), f"{work}/store")
+    for stream in (pm.stream_period_metrics, pm.stream_running_totals):
+        one = stream(spark, lg.path("txn"), store, f"{work}/{stream.__name__}-one", "hour", DELAY)
+        many = stream(spark, f"{work}/txn", store, f"{work}/{stream.__name__}-many", "hour", DELAY, max_files=1)
+        rows = {(r["name"], r["start_ns"]): r["total"] for r in one.rows.collect()}
+        assert len(rows) == one.rows.count() > 0
+        assert {(r["name"], r["start_ns"]): r["total"] for r in many.rows.collect()} == rows
+        stored = many.store.read().filter(F.col("period") == "hour")
+        kept = {(r["name"], r["start_ns"]): r["total"] for r in stored.collect()}
+        assert all(kept[key] == total for key, total in rows.items())
