@@ -170,7 +170,9 @@ def top_non_fungible_tokens_hts(
     (see :func:`nft_collection_sale_values`)."""
     lo = int(now) - int(window_hours) * HOUR
     per_tx = nft_collection_sale_values(txn, crypto_transfer, token, lo, now, count_single_sales)
-    return _nft_ranking(per_tx, threshold, limit)
+    names = token.select("token_id", F.col("name").alias("collection_name"))
+    ranked = _nft_ranking(per_tx, threshold, limit)
+    return ranked.join(names, "token_id", "left").select(*ranked.columns, "collection_name").orderBy("rank")
 
 
 def top_fungible_tokens_hts(
@@ -239,7 +241,7 @@ def top_fungible_tokens_hts(
         F.round(F.col("vol_log_scaled") * 0.4, 4).cast(D4).alias("volume_contribution"),
         F.round(F.col("tx_log_scaled") * 0.2, 4).cast(D4).alias("tx_contribution"),
         F.round("score", 4).cast(D4).alias("composite_score"),
-        F.timestamp_micros(F.expr("price_ts div 1000000 * 1000")).alias("price_as_of"),
+        F.timestamp_micros(F.expr("price_ts div 1000000000 * 1000000")).alias("price_as_of"),
     ).orderBy("rank")
 
 

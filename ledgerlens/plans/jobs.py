@@ -236,6 +236,12 @@ def smart_contract_calls_per_period(spark: SparkSession, path: str) -> DataFrame
     return chosen.smart_contract_calls_per_period(_ledger(spark, path).contract_result)
 
 
+def hcs_messages_per_period(spark: SparkSession, path: str) -> DataFrame:
+    """Messages to all topics that the entity table knows."""
+    topics = _ledger(spark, path).entity.filter(F.col("type") == "TOPIC").select("id")
+    return chosen.hcs_messages_per_period(spark.read.parquet(f"{path}/topic_message.parquet"), topics)
+
+
 def active_accounts_per_period(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     return chosen.active_accounts_per_period(lg.token_transfer, lg.contract_result)
@@ -361,6 +367,12 @@ def top_non_fungible_tokens_erc(spark: SparkSession, path: str) -> DataFrame:
     return rankings.top_non_fungible_tokens_erc(lg.erc_token_transfer, lg.crypto_transfer)
 
 
+def top_fungible_tokens_hts(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return rankings.top_fungible_tokens_hts(lg.token, lg.token_transfer, spark.read.parquet(f"{path}/dex_spot_price.parquet"),
+                                            spark.read.parquet(f"{path}/dex_candle.parquet"))
+
+
 def top_non_fungible_tokens_hts(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     return rankings.top_non_fungible_tokens_hts(lg.txn, lg.crypto_transfer, lg.token)
