@@ -104,7 +104,7 @@ def warc_record(kind: str, row: dict, body: bytes) -> bytes:
         "X-Refers-To-Number": str(row["refers_to"]) if kind == "revisit" else None,
     }
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
-    return gzip.compress(head.encode() + b"\r\n" + body + b"\r\n\r\n", 1)
+    return gzip.compress(head.encode() + b"\r\n" + body + b"\r\n\r\n", 6)
 
 
 def warc_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
