@@ -53,35 +53,28 @@ def arc_record(version: int, values: dict[str, str], body: bytes) -> bytes:
     return line.encode() + b"\n" + body + b"\n"
 
 
-def arc_records(source) -> Iterator[tuple[dict[str, str], int, int]]:
-    """Fields, offset and length of each record body of an open ARC file.
+def arc_records(source) -> Iterator[tuple[dict[str, str], int, bytes]]:
+    """Fields, offset and body of each record of an open ARC file.
 
     Field names come from the file's own version block. A record line with
     another number of fields, or a body cut short, is an error.
     """
-    def line() -> bytes:
-        parts = []
-        while not parts or not parts[-1].endswith(b"\n"):
-            if not (byte := source.read(1)):
-                break
-            parts.append(byte)
-        return b"".join(parts)
-
-    head = line().split()
+    head = source.readline().split()
     if not head or not head[0].startswith(b"filedesc:"):
         raise ValueError("an ARC file starts with a filedesc record")
     block = source.read(int(head[-1])).decode().split("\n")
     names = block[1].split()
-    while found := line():
+    while found := source.readline():
         if found == b"\n":
             continue
         values = found.decode().rstrip("\n").split(" ")
         if len(values) != len(names):
             raise ValueError(f"expected the fields {names}, found {values}")
         record, at = dict(zip(names, values)), source.tell()
-        length = int(record["Archive-length"])
-        source.seek(at + length)
-        yield record, at, length
+        body = source.read(int(record["Archive-length"]))
+        if len(body) < int(record["Archive-length"]):
+            raise ValueError("an ARC record is cut short")
+        yield record, at, body
 
 
 def payload_of(body: bytes) -> bytes:
@@ -125,22 +118,23 @@ def warc_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def write_arcs(pages: DataFrame, folder: str, *, number: str, url: str, html: str, version: int = 2,
                date: str = "20240101000000") -> DataFrame:
-    """Write pages as ARC records, one file per task; return the ``file`` names.
+    """Write pages as compressed ARC records, one file per task; return the
+    ``file`` names.
 
     The page's number goes into the field for its name. A null page is empty.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path, address = files.create(folder, ".arc")
+        system, path, address = files.create(folder, ".arc.gz")
         with system.open_output_stream(path, compression=None) as out:
-            out.write(arc_version_block(version, path.rpartition("/")[2], date))
+            out.write(gzip.compress(arc_version_block(version, path.rpartition("/")[2], date), 1))
             for batch in batches:
                 for row in zip(*(batch.column(i) for i in range(3))):
                     key, link, page = (v.as_py() for v in row)
                     payload = (page or "").encode()
                     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n"
-                    out.write(arc_record(version, {
+                    out.write(gzip.compress(arc_record(version, {
                         "URL": link, "IP-address": "0.0.0.0", "Archive-date": date, "Content-type": "text/html",
-                        "Result-code": "200", "Filename": str(key)}, head.encode() + payload))
+                        "Result-code": "200", "Filename": str(key)}, head.encode() + payload), 1))
         yield pa.RecordBatch.from_pydict({"file": [address]})
 
     return stage(pages.select(number, url, html).mapInArrow(write, "file string"), "arc_files")
@@ -152,14 +146,11 @@ def list_records(arcs: DataFrame) -> DataFrame:
         for address in (a for batch in batches for a in batch.column(0).to_pylist()):
             system, path = files.locate(address)
             rows = []
-            with system.open_input_file(path) as source:
-                for record, offset, length in arc_records(source):
-                    back = source.tell()
-                    source.seek(offset)
-                    payload = payload_of(source.read(length))
-                    source.seek(back)
+            with system.open_input_file(path) as stored, gzip.open(stored) as source:
+                for record, offset, body in arc_records(source):
+                    payload = payload_of(body)
                     name = record.get("Filename", "-")
-                    rows.append((address, offset, length, int(name) if name.lstrip("-").isdigit() else None, record["URL"],
+                    rows.append((address, offset, len(body), int(name) if name.lstrip("-").isdigit() else None, record["URL"],
                                  record["IP-address"], record["Archive-date"], len(payload),
                                  hashlib.sha256(payload).hexdigest()))
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(),
@@ -192,7 +183,7 @@ def convert(arcs: DataFrame, folder: str, *, smallest: int = 100) -> DataFrame:
                     if source:
                         source.close()
                     held, at = files.locate(row["file"])
-                    source, opened = held.open_input_file(at), row["file"]
+                    source, opened = gzip.open(held.open_input_file(at)), row["file"]
                 source.seek(row["offset"])
                 body = source.read(row["length"])
                 if row["refers_to"] is None:
