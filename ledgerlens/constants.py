@@ -12,24 +12,13 @@ MINT_TYPE = 37
 # Transaction types that count as developer activity.
 DEV_TYPES = (8, 9, 24, 25, 29, 36, 37, 58)
 
-
-def _expand(*parts):
-    out = []
-    for p in parts:
-        if isinstance(p, tuple):
-            out.extend(range(p[0], p[1] + 1))
-        else:
-            out.append(p)
-    return tuple(out)
-
-
-# Service categories of transaction types (ranges are inclusive).
-CRYPTO_TYPES = _expand((10, 15), 48, 49)
-HCS_TYPES = _expand((24, 27))
-HFS_TYPES = _expand((16, 19))
+# Service categories of transaction types.
+CRYPTO_TYPES = (10, 11, 12, 13, 14, 15, 48, 49)
+HCS_TYPES = (24, 25, 26, 27)
+HFS_TYPES = (16, 17, 18, 19)
 HSCS_TYPES = (7, 8, 9, 22, 50)
-HTS_TYPES = _expand(29, (31, 41), (45, 47), 53, (57, 60))
-OTHER_TYPES = _expand(20, 21, 23, 28, (42, 44), 51, 52, (54, 56), 65)
+HTS_TYPES = (29, 31, 32, 33, 34, 35, 36, 37, 38, 39, 40, 41, 45, 46, 47, 53, 57, 58, 59, 60)
+OTHER_TYPES = (20, 21, 23, 28, 42, 43, 44, 51, 52, 54, 55, 56, 65)
 # The live message total counts these three types.
 HCS_TOTAL_TYPES = (27, 28, 29)
 
@@ -73,6 +62,8 @@ MAX_LONG = 9_223_372_036_854_775_807
 DEFAULT_START_NS = 0
 DEFAULT_END_NS = 1_767_225_600_000_000_000
 DEFAULT_NOW_NS = DEFAULT_END_NS
+# 2025-12-01 UTC, where a sales range begins by default.
+DEFAULT_RANGE_START_NS = 1_764_547_200_000_000_000
 # 2024-01-01 UTC, where resumed totals start by default.
 LEDGER_ACTIVITY_START_NS = 1_704_067_200_000_000_000
 

@@ -20,11 +20,13 @@ from ..constants import (
     DEFAULT_COLLECTION_IDS,
     DEFAULT_END_NS,
     DEFAULT_NOW_NS,
+    DEFAULT_RANGE_START_NS,
     DEFAULT_START_NS,
     MINT_TYPE,
     SUCCESS,
 )
-from ..functions.periods import add_periods_value, bucket_start, bucket_start_value, check_period
+from ..functions.periods import add_periods_sql, add_periods_value, bucket_start, bucket_start_value, check_period
+from ..functions.periods import periods_between
 from ..functions.series import close_open, in_window
 from ..sources.nft_legs import nft_transfer_legs
 from .nft import credits_at
@@ -39,11 +41,13 @@ def sale_shares(
     collection's treasury). Sales with ``after < t < before`` (or
     ``after <= t`` when ``inclusive_after``); None leaves a side open.
 
-    One pass over each table: every sale's collection rows carry the set of
+    Sales whose list doesn't even hold the digits of a requested id are left
+    out before the list is parsed. Every other sale's collection rows carry the set of
     treasuries of all collections it moves (a window over the sale's few
     rows), and the credit legs are joined to the requested collections'
     rows once."""
-    cond = F.col("nft_transfer").isNotNull() & (F.col("result") == SUCCESS) & (F.col("type") != MINT_TYPE)
+    ids = sorted({int(i) for i in token_ids})
+    cond = F.col("nft_transfer").rlike("|".join(map(str, ids))) & (F.col("result") == SUCCESS) & (F.col("type") != MINT_TYPE)
     c = F.col("consensus_timestamp")
     if after is not None:
         cond = cond & ((c >= F.lit(int(after))) if inclusive_after else (c > F.lit(int(after))))
@@ -54,7 +58,7 @@ def sale_shares(
     treasury = token.select("token_id", F.col("treasury_account_id").alias("treasury"))
     per_sale = moved.join(treasury, "token_id", "left").withColumn(
         "treasuries", F.collect_set("treasury").over(Window.partitionBy("t")))
-    wanted = per_sale.filter(F.col("token_id").isin(*sorted({int(i) for i in token_ids}))).select(
+    wanted = per_sale.filter(F.col("token_id").isin(*ids)).select(
         "t", "token_id", "n", "k", "treasuries")
     credits = crypto_transfer.filter(F.col("amount") > 0).select(
         F.col("consensus_timestamp").alias("t"), "entity_id", F.col("amount").cast("decimal(38,0)"))
@@ -104,18 +108,41 @@ def nft_collection_sales_volume(
     """Pro-rata sales volume per collection for the last ``row_limit``
     periods (the current one included), zero-filled."""
     check_period(period)
-    ids = sorted({int(i) for i in token_ids})
     last = bucket_start_value(now, period)
-    starts = [add_periods_value(last, period, -i) for i in range(max(int(row_limit), 0))][::-1]
-    schema = "token_id long, collection_name string, nft_period timestamp, total long"
-    if not starts:
-        return txn.sparkSession.createDataFrame([], schema)
-    shares = sale_shares(txn, crypto_transfer, token, ids, starts[0], None, inclusive_after=True)
-    shares = shares.withColumn("start_ns", bucket_start("t", period))
-    totals = exact_share_total(shares, ["token_id", "start_ns"])
-    grid = token.filter(F.col("token_id").isin(*ids)).select(
+    if row_limit <= 0:
+        return txn.sparkSession.createDataFrame([], _PER_PERIOD)
+    first = add_periods_value(last, period, 1 - int(row_limit))
+    return _volume_per_period(txn, crypto_transfer, token, token_ids, period, first, int(row_limit), first, None)
+
+
+def nft_collection_sales_volume_by_period_range(
+    txn: DataFrame, crypto_transfer: DataFrame, token: DataFrame,
+    token_ids: Sequence[int] = DEFAULT_COLLECTION_IDS, period: str = "day",
+    start: int = DEFAULT_RANGE_START_NS, end: int = DEFAULT_END_NS,
+) -> DataFrame:
+    """Pro-rata sales volume per collection and calendar period that overlaps
+    ``[start, end)``, of the sales in that range, zero-filled."""
+    check_period(period)
+    if start >= end:
+        return txn.sparkSession.createDataFrame([], _PER_PERIOD)
+    first = bucket_start_value(int(start), period)
+    count = periods_between(first, bucket_start_value(int(end) - 1, period), period)
+    return _volume_per_period(txn, crypto_transfer, token, token_ids, period, first, count, start, end)
+
+
+_PER_PERIOD = "token_id long, collection_name string, nft_period timestamp, total long"
+
+
+def _volume_per_period(
+    txn: DataFrame, crypto_transfer: DataFrame, token: DataFrame, token_ids: Sequence[int], period: str,
+    first: int, count: int, after: int, before: int | None,
+) -> DataFrame:
+    shares = sale_shares(txn, crypto_transfer, token, token_ids, after, before, inclusive_after=True)
+    totals = exact_share_total(shares.withColumn("start_ns", bucket_start("t", period)), ["token_id", "start_ns"])
+    grid = token.filter(F.col("token_id").isin(*[int(i) for i in token_ids])).select(
         "token_id", F.col("name").alias("collection_name"),
-        F.explode(F.array(*[F.lit(s) for s in starts])).alias("start_ns"))
+        F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("place"),
+    ).withColumn("start_ns", F.expr(add_periods_sql(str(first), period, "place")))
     return (
         grid.join(totals, ["token_id", "start_ns"], "left")
         .select(
@@ -200,6 +227,16 @@ FROM token k CROSS JOIN days d LEFT JOIN totals t ON t.token_id = k.token_id AND
 WHERE k.token_id IN (1310001, 1310003, 1310005)
 """
 
+NFT_COLLECTION_SALES_VOLUME_BY_PERIOD_RANGE_SQL = _SALES_SQL.format(
+    window="consensus_timestamp >= 1764547200000000000 AND consensus_timestamp < 1767225600000000000",
+    bucket="m.t - m.t % 86400000000000", ids="(1310001, 1310003, 1310005)") + """
+, days AS (SELECT 1764547200000000000 + i * 86400000000000 AS b FROM range(0, 31) r(i))
+SELECT k.token_id, k.name AS collection_name, make_timestamp(d.b // 1000) AS nft_period,
+       coalesce(t.total, 0) AS total
+FROM token k CROSS JOIN days d LEFT JOIN totals t ON t.token_id = k.token_id AND t.b = d.b
+WHERE k.token_id IN (1310001, 1310003, 1310005)
+"""
+
 NFT_COLLECTION_SALES_VOLUME_LEGACY_SQL = """
 WITH ends AS (
   SELECT end_ns AS t, count(*) AS m FROM nft_history

@@ -72,27 +72,41 @@ def top_fungible_tokens_erc(
     ).orderBy("rank")
 
 
-def _concentration(tx_payers: DataFrame) -> DataFrame:
-    """Per token: share of its transactions paid by its five busiest payers.
-    ``tx_payers`` has one row per (token_id, t, payer)."""
-    per_payer = tx_payers.groupBy("token_id", "payer").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("token_id").orderBy(F.col("n").desc(), F.col("payer"))
-    top5 = per_payer.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= 5).groupBy("token_id").agg(
-        F.sum("n").alias("top5"))
-    total = per_payer.groupBy("token_id").agg(F.sum("n").alias("all"))
-    return top5.join(total, "token_id").select(
-        "token_id", (F.col("top5") / F.col("all")).alias("top5_payer_share"))
+def _by_key(events: DataFrame, key: str) -> DataFrame:
+    """Per key: its events, their summed ``value``, its distinct payers, and the
+    share of events paid by the five busiest payers. Events are reduced to one
+    row per payer first; everything else follows from those rows."""
+    per_payer = events.groupBy(key, "payer").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))
+    busiest = Window.partitionBy(key).orderBy(F.col("n").desc(), "payer")
+    return per_payer.withColumn("place", F.row_number().over(busiest)).groupBy(key).agg(
+        F.sum("n").alias("events"), F.sum("value").alias("value"), F.count("payer").alias("unique_payers"),
+        (F.sum(F.when(F.col("place") <= 5, F.col("n"))) / F.sum("n")).alias("top5_payer_share"))
+
+
+def top_message_topics(
+    topic_message: DataFrame, txn: DataFrame, window_hours: int = 720, limit: int | None = 50,
+    now: int = DEFAULT_NOW_NS,
+) -> DataFrame:
+    """Message topics by messages over ``[now - h hours, now]``, with their
+    payers, fees and dependence on the five busiest payers. A message without a
+    stored transaction still counts, and adds no fee."""
+    at = F.col("consensus_timestamp")
+    recent = at.between(F.lit(int(now) - int(window_hours) * HOUR), F.lit(int(now)))
+    fees = txn.filter(recent).select("consensus_timestamp", F.col("charged_tx_fee").alias("value"))
+    messages = topic_message.filter(recent).select("consensus_timestamp", "topic_id",
+                                                   F.col("payer_account_id").alias("payer"))
+    topics = _by_key(messages.join(fees, "consensus_timestamp", "left"), "topic_id")
+    top = _top(topics, [F.col("events").desc(), F.col("unique_payers").desc(), F.col("topic_id")], limit)
+    return top.select("rank", F.col("topic_id").cast("long"), F.col("events").alias("message_count"), "unique_payers",
+                      F.col("value").cast("long").alias("total_fee"), "top5_payer_share").orderBy("rank")
 
 
 def _nft_ranking(per_tx: DataFrame, threshold: float, limit: int | None) -> DataFrame:
     """``per_tx``: (token_id, t, payer, value) with one row per collection and
     transaction. Scores 0.6 by volume and 0.4 by transactions after removing
     collections whose top-five payer share exceeds ``threshold``."""
-    conc = _concentration(per_tx.select("token_id", "t", "payer"))
-    per = per_tx.groupBy("token_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"), F.sum("value").alias("volume"),
-        F.count_distinct("payer").alias("unique_payers"),
-    ).join(conc, "token_id").filter(F.col("top5_payer_share") <= F.lit(float(threshold)))
+    per = _by_key(per_tx, "token_id").withColumnsRenamed({"events": "transaction_count", "value": "volume"}).filter(
+        F.col("top5_payer_share") <= F.lit(float(threshold)))
     per = per.withColumn("volume_for_score", F.coalesce("volume", F.lit(0)))
     s = _scaled(per, ["volume_for_score", "transaction_count"])
     s = s.withColumn("v_c", F.col("volume_for_score_scaled") * 0.6).withColumn(
@@ -274,3 +288,17 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, transaction_count DESC, toke
        round(hc, 4)::DECIMAL(10,4) AS holders_contribution
 FROM r ORDER BY rank LIMIT 50
 """
+
+TOP_MESSAGE_TOPICS_SQL = """
+WITH m AS (
+  SELECT topic_id, payer_account_id AS payer, charged_tx_fee AS fee
+  FROM topic_message m LEFT JOIN (SELECT consensus_timestamp, charged_tx_fee FROM txn) USING (consensus_timestamp)
+  WHERE consensus_timestamp BETWEEN 1767225600000000000 - 720 * 3600000000000 AND 1767225600000000000),
+p AS (SELECT topic_id, payer, count(*) AS n FROM m GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY topic_id ORDER BY n DESC) <= 5),
+f AS (SELECT topic_id, sum(n) AS n FROM p GROUP BY 1),
+t AS (SELECT topic_id, count(*) AS c, count(DISTINCT payer) AS u, sum(fee) AS fee FROM m GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY c DESC, u DESC, topic_id) AS INTEGER) AS rank, topic_id,
+       c AS message_count, u AS unique_payers, CAST(fee AS BIGINT) AS total_fee, f.n / c AS top5_payer_share
+FROM t JOIN f USING (topic_id) ORDER BY rank LIMIT 50
+"""

@@ -5,8 +5,8 @@ ledger tables and fixes the query's default arguments."""
 from __future__ import annotations
 
 from .operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from .operators import supply, transactions
-from .plans import jobs
+from .operators import supply, token_accounts, token_market, transactions
+from .plans import jobs, upkeep
 from .sources import feeds, ledger, nft_legs
 
 ORACLE_SQL: dict[str, str] = {
@@ -69,6 +69,12 @@ ORACLE_SQL: dict[str, str] = {
     "nft_collection_sales_volume": nft_sales.NFT_COLLECTION_SALES_VOLUME_SQL,
     "nft_collection_sales_volume_legacy": nft_sales.NFT_COLLECTION_SALES_VOLUME_LEGACY_SQL,
     "top_fungible_tokens_erc": rankings.TOP_FUNGIBLE_TOKENS_ERC_SQL,
+    "top_message_topics": rankings.TOP_MESSAGE_TOPICS_SQL,
+    "native_token_market_history": token_market.NATIVE_TOKEN_MARKET_HISTORY_SQL,
+    "erc_token_accounts": token_accounts.ERC_TOKEN_ACCOUNTS_SQL,
+    "rebuild_nft_ownership": token_accounts.REBUILD_NFT_OWNERSHIP_SQL,
+    "metric_store_audit": upkeep.METRIC_STORE_AUDIT_SQL,
+    "nft_collection_sales_volume_by_period_range": nft_sales.NFT_COLLECTION_SALES_VOLUME_BY_PERIOD_RANGE_SQL,
     "trailing_window_indicators": indicators.TRAILING_WINDOW_INDICATORS_SQL,
     "refresh_transactions_last_24hrs": indicators.TRANSACTIONS_LAST_24HRS_SQL,
     "refresh_contract_transactions_last_24hrs": indicators.CONTRACT_TRANSACTIONS_LAST_24HRS_SQL,

@@ -4,7 +4,8 @@ tables, and returns the result DataFrame.
 
 Jobs that change state (the metric store, snapshots, CSV exports) start
 from the folder's ``metric`` table, write under the session's shared
-folder (``spark.checkpoint.dir``), and return what they wrote.
+folder (``spark.checkpoint.dir``), and return what they wrote. Where the
+session sets ``spark.ledgerlens.home``, they continue from what is kept there.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_NOW_NS
 from ..operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from ..operators import supply, transactions
-from ..session import run_dir
+from ..operators import supply, token_accounts, token_market, transactions
+from ..session import lasting_dir, run_dir
 from ..sources import feeds
 from ..sources.ledger import Ledger, ledger_scan
 from ..sources.metric_csv import write_metric_csv
 from ..sources.nft_legs import nft_transfer_legs
-from . import loads
+from . import loads, schedule, upkeep
 from .descriptions import descriptions_frame
 from .store import MetricStore, catalog, cursors, import_metric_csv, latest, upsert_descriptions
+from .versions import read_newest, replace_table
 
 
 def _ledger(spark: SparkSession, path: str) -> Ledger:
@@ -30,16 +32,14 @@ def _ledger(spark: SparkSession, path: str) -> Ledger:
 
 
 def seeded_store(spark: SparkSession, path: str, purpose: str = "store") -> MetricStore:
-    """A store that starts from the folder's metric table (read only) and
-    writes its new versions under the shared folder."""
-    return MetricStore.starting_from(spark, _ledger(spark, path).path("metric"), run_dir(spark, purpose))
+    """The kept store, or one that starts from the folder's metric table, which
+    is only read."""
+    return MetricStore.open(spark, lasting_dir(spark, purpose), _ledger(spark, path).path("metric"))
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace a snapshot table as a whole and return it as written."""
-    target = f"{run_dir(spark, 'snapshots')}/{name}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(df, f"{lasting_dir(spark, 'snapshots')}/{name}")
 
 
 # ---- sources -----------------------------------------------------------------
@@ -259,6 +259,11 @@ def nft_collection_sales_volume(spark: SparkSession, path: str) -> DataFrame:
     return nft_sales.nft_collection_sales_volume(lg.txn, lg.crypto_transfer, lg.token)
 
 
+def nft_collection_sales_volume_by_period_range(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return nft_sales.nft_collection_sales_volume_by_period_range(lg.txn, lg.crypto_transfer, lg.token)
+
+
 def nft_collection_sales_volume_legacy(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     return nft_sales.nft_collection_sales_volume_legacy(lg.nft_history, lg.txn, lg.crypto_transfer)
@@ -356,6 +361,14 @@ def total_nfts(spark: SparkSession, path: str) -> DataFrame:
     return nft.total_nfts(lg.nft, lg.nft_history)
 
 
+def rebuild_nft_ownership(spark: SparkSession, path: str) -> DataFrame:
+    return token_accounts.nft_ownership(_ledger(spark, path).txn)
+
+
+def erc_token_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return token_accounts.erc_token_accounts(_ledger(spark, path).erc_token_transfer)
+
+
 # ---- rankings and indicators ----------------------------------------------------------
 
 def top_fungible_tokens_erc(spark: SparkSession, path: str) -> DataFrame:
@@ -378,6 +391,16 @@ def top_non_fungible_tokens_hts(spark: SparkSession, path: str) -> DataFrame:
     return rankings.top_non_fungible_tokens_hts(lg.txn, lg.crypto_transfer, lg.token)
 
 
+def top_message_topics(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.top_message_topics(spark.read.parquet(f"{path}/topic_message.parquet"), _ledger(spark, path).txn)
+
+
+def native_token_market_history(spark: SparkSession, path: str) -> DataFrame:
+    return token_market.native_token_market_history(
+        _ledger(spark, path).token, spark.read.parquet(f"{path}/dex_spot_price.parquet"),
+        spark.read.parquet(f"{path}/dex_candle.parquet"))
+
+
 def trailing_window_indicators(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     return indicators.trailing_window_indicators(lg.txn, lg.contract_result)
@@ -414,9 +437,21 @@ def metric_latest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def metric_catalog(spark: SparkSession, path: str) -> DataFrame:
-    target = f"{run_dir(spark, 'descriptions')}/metric_description"
-    upsert_descriptions(None, descriptions_frame(spark)).write.parquet(target)
-    return catalog(_ledger(spark, path).metric, spark.read.parquet(target))
+    """Stored metric names with their descriptions. Descriptions that were added
+    to the kept table under other names stay."""
+    kept = lasting_dir(spark, "descriptions")
+    described = replace_table(upsert_descriptions(read_newest(spark, kept), descriptions_frame(spark)), kept)
+    return catalog(_ledger(spark, path).metric, described)
+
+
+def metric_store_audit(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return upkeep.audit(lg.metric, lg.txn)
+
+
+def reload_metric_range(spark: SparkSession, path: str) -> DataFrame:
+    store = seeded_store(spark, path)
+    return store.replace(upkeep.reload_range(store.read(), _ledger(spark, path).txn)).read()
 
 
 def load_hbar_total_supply(spark: SparkSession, path: str) -> DataFrame:
@@ -505,6 +540,11 @@ def load_metrics_beta(spark: SparkSession, path: str) -> DataFrame:
     return loads.load_metrics_beta(_ledger(spark, path), seeded_store(spark, path)).read()
 
 
+def run_metric_schedule(spark: SparkSession, path: str) -> DataFrame:
+    store, _ = schedule.run_schedule(_ledger(spark, path), seeded_store(spark, path))
+    return store.read()
+
+
 # ---- streams ----------------------------------------------------------------------------
 
 def stream_period_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -512,7 +552,7 @@ def stream_period_metrics(spark: SparkSession, path: str) -> DataFrame:
 
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
-    return pm.stream_period_metrics(spark, lg.path("txn"), store, run_dir(spark, "streams/period")).rows
+    return pm.stream_period_metrics(spark, lg.path("txn"), store, lasting_dir(spark, "streams/period")).rows
 
 
 def stream_active_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -521,7 +561,7 @@ def stream_active_accounts(spark: SparkSession, path: str) -> DataFrame:
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
     return pm.stream_active_accounts(spark, lg.path("txn"), lg.path("contract_result"), lg.entity, store,
-                                     run_dir(spark, "streams/active")).rows
+                                     lasting_dir(spark, "streams/active")).rows
 
 
 def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -529,7 +569,14 @@ def stream_running_totals(spark: SparkSession, path: str) -> DataFrame:
 
     lg = _ledger(spark, path)
     store = seeded_store(spark, path)
-    return pm.stream_running_totals(spark, lg.path("txn"), store, run_dir(spark, "streams/running")).rows
+    return pm.stream_running_totals(spark, lg.path("txn"), store, lasting_dir(spark, "streams/running")).rows
+
+
+def stream_metric_rollup(spark: SparkSession, path: str) -> DataFrame:
+    from ..streaming import period_metrics as pm
+
+    return pm.stream_metric_rollup(spark, _ledger(spark, path).path("txn"), seeded_store(spark, path),
+                                   lasting_dir(spark, "streams/rollup")).rows
 
 
 # ---- reference SQL (DuckDB) of the store jobs, default arguments -------------------------

@@ -12,13 +12,12 @@ time and the number of metrics, not with ledger volume.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import bucket_start_value
 from ..sources.schemas import METRIC, METRIC_DESCRIPTION
+from .versions import newest_version, next_version
 
 KEY = ["name", "period", "start_ns", "end_ns"]
 COLUMNS = ["name", "period", "start_ns", "end_ns", "total"]
@@ -86,10 +85,11 @@ class MetricStore:
         return self.spark.read.schema(METRIC).parquet(self.path).select(*COLUMNS)
 
     @classmethod
-    def starting_from(cls, spark: SparkSession, table_path: str, root: str) -> MetricStore:
-        """A store whose first version is the existing table at ``table_path``;
-        later versions go under ``root``."""
-        return cls(spark, table_path, root)
+    def open(cls, spark: SparkSession, root: str, table_path: str) -> MetricStore:
+        """The newest complete version under ``root``, so that a later process
+        resumes where an earlier one stopped; the table at ``table_path`` if
+        nothing has been stored there yet."""
+        return cls(spark, newest_version(spark, root) or table_path, root)
 
     def write(self, rows: DataFrame, path: str) -> MetricStore:
         """Write ``rows`` as a complete version at ``path``. Rows are hash
@@ -101,15 +101,12 @@ class MetricStore:
          .write.mode("errorifexists").parquet(path))
         return MetricStore(self.spark, path, self.root)
 
-    def _next(self) -> str:
-        return f"{self.root}/v-{uuid.uuid4().hex}"
-
     def upsert(self, rows: DataFrame) -> MetricStore:
-        return self.write(upsert(self.read(), rows), self._next())
+        return self.write(upsert(self.read(), rows), next_version(self.root))
 
     def replace(self, frame: DataFrame) -> MetricStore:
         """Write an already-derived full store frame as the next version."""
-        return self.write(frame, self._next())
+        return self.write(frame, next_version(self.root))
 
 
 def import_metric_csv(store: MetricStore, path: str) -> MetricStore:

@@ -4,6 +4,10 @@ Jobs that write (the metric store, snapshots, CSV exports, stream
 checkpoints) put their files under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage visible to
 every executor; it is read from the session and never invented here.
+
+Each run gets a folder of its own there, unless ``spark.ledgerlens.home`` names
+a lasting folder: then loads resume from the store that earlier runs left,
+streams from their checkpoints, and snapshots replace the ones before.
 """
 
 from __future__ import annotations
@@ -46,3 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ledgerlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, purpose: str) -> str:
+    """The folder that keeps ``purpose`` between runs if the session names a
+    home, else a fresh one."""
+    home = spark.conf.get("spark.ledgerlens.home", None)
+    return f"{home.rstrip('/')}/{purpose}" if home else run_dir(spark, purpose)

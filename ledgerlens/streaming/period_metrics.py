@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..constants import CATEGORY_TYPES, CRYPTO_TYPES, DEV_TYPES, HCS_TOTAL_TYPES, HFS_TYPES, HSCS_TYPES
 from ..constants import HTS_TYPES, OTHER_TYPES, SUCCESS
 from ..functions.keys import is_ecdsa, is_ed25519
-from ..functions.periods import FIXED_NS, NOMINAL_SECONDS
+from ..functions.periods import FIXED_NS, MONTHS, NOMINAL_SECONDS, add_periods, bucket_start
 from ..plans.store import MetricStore
 from ..sources.schemas import CONTRACT_RESULT, METRIC, TXN
 
@@ -146,6 +146,26 @@ def stream_period_metrics(
     return _follow(_events(spark, txn_path, TXN, period, max_files), store, work_dir, period, delay_ns, reduce, rows_of)
 
 
+def stream_metric_rollup(
+    spark: SparkSession, txn_path: str, store: MetricStore, work_dir: str, period: str = "month",
+    delay_ns: int = 30 * DAY_NS, max_files: int = MAX_FILES,
+) -> Streamed:
+    """Stream transactions into day windows and add those up to closed calendar
+    months, quarters or years; both go into the store. Means, rates and distinct
+    counts can't be added up and are left out."""
+    if period not in MONTHS:
+        raise ValueError(f"days are rolled up to month, quarter or year, not {period!r}")
+    days = stream_period_metrics(spark, txn_path, store, work_dir, "day", delay_ns, max_files)
+    parts = f"{work_dir}/parts"
+    newest = spark.read.parquet(parts).agg(F.max("newest_ns")).first()[0] if _exists(spark, parts) else None
+    rows = days.rows.filter(F.col("name").isin(*_NEW_SERIES, "network_fee")).groupBy(
+        "name", F.lit(period).alias("period"), bucket_start("start_ns", period).alias("start_ns")).agg(
+        F.sum("total").alias("total")).select(
+        "name", "period", "start_ns", add_periods("start_ns", period, 1).alias("end_ns"), "total").filter(
+        F.col("end_ns") <= F.lit((newest or 0) - delay_ns))
+    return Streamed(days.store.upsert(rows), rows)
+
+
 def stream_active_accounts(
     spark: SparkSession, txn_path: str, contract_result_path: str, entity: DataFrame, store: MetricStore,
     work_dir: str, period: str = "hour", delay_ns: int = 30 * DAY_NS, max_files: int = MAX_FILES,

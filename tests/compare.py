@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("txn", "crypto_transfer", "entity", "contract_result", "token", "token_account", "token_transfer",
-          "nft", "nft_history", "erc_token_transfer", "feed_document", "metric")
+          "nft", "nft_history", "erc_token_transfer", "feed_document", "metric", "topic_message",
+          "dex_spot_price", "dex_candle")
 
 
 def data_dir(scale: str) -> str:

@@ -20,7 +20,7 @@ def as_set(df):
 
 
 def fresh_store(spark, folder):
-    return MetricStore.starting_from(spark, Ledger(spark, folder).path("metric"), run_dir(spark, "test-store"))
+    return MetricStore(spark, Ledger(spark, folder).path("metric"), run_dir(spark, "test-store"))
 
 
 def test_upsert_replaces_adds_and_is_idempotent(spark):
