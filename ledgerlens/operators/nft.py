@@ -387,7 +387,7 @@ def active_nft_account_cohorts(
     cohorts = per_bucket.select("a", F.col("b").alias("cohort"))
     pairs = cohorts.join(per_bucket, "a").filter(
         (F.col("b") >= F.col("cohort")) & (F.col("last_t") > F.col("cohort")))
-    agg = pairs.groupBy("cohort", F.col("b").alias("start_ns")).agg(F.count_distinct("a").alias("total"))
+    agg = pairs.groupBy("cohort", F.col("b").alias("start_ns")).agg(F.count("a").alias("total"))
     out = close_open(agg, ["cohort"])
     return out.select(
         F.lit(period).alias("period"), F.col("cohort").cast("long"), F.col("start_ns").cast("long"),

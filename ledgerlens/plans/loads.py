@@ -224,15 +224,12 @@ def load_frame(
     staged = _stage_all(store, _plans(ctx, first, cursor, end, close), report)
     after = upsert(current, staged) if staged is not None else current
     if MARKET_CAP in names:
-        # Market cap reads price and supply as stored after the first pass;
-        # both passes are then written as one new version.
-        try:
-            caps = market_cap_rows(after, period, end)
-            caps.limit(1).collect()  # a failure shows here, not in the store write
-            after = upsert(after, caps)
-            report.loaded.append(MARKET_CAP)
-        except Exception as exc:
-            report.failed[MARKET_CAP] = f"{type(exc).__name__}: {str(exc)[:500]}"
+        # Market cap reads price and supply as stored after the first pass. It
+        # is staged like the others, so a failure in any row is reported and
+        # leaves the rest to be written.
+        caps = _stage_all(store, [(MARKET_CAP, (MARKET_CAP,), lambda: market_cap_rows(after, period, end))], report)
+        if caps is not None:
+            return upsert(after, caps), report, True
     return after, report, bool(report.loaded)
 
 

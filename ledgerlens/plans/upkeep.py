@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_END_NS, LEDGER_ACTIVITY_START_NS
-from ..functions.periods import DAY_NS, MINUTE_NS, bucket_start_value, check_period
+from ..functions.periods import DAY_NS, HOUR_NS, bucket_start_value, check_period
 from ..functions.series import as_store_rows
 from ..operators.transactions import NEW_CATEGORY_SERIES, TXN_BUCKET_SERIES, period_transaction_metrics
 
@@ -55,8 +55,8 @@ def _expected(ranges: DataFrame, txn: DataFrame) -> DataFrame:
     """Rows of the checked series with the total that the transactions give.
 
     A range's total is the difference of two running totals, so ranges of any
-    length and number cost one pass: transactions are summed per minute (and per
-    piece of a minute in which a range begins or ends), and those sums are added
+    length and number cost one pass: transactions are summed per hour (and per
+    piece of an hour in which a range begins or ends), and those sums are added
     up within each day and over the days.
     """
     counts = {"new_transactions": None, **NEW_CATEGORY_SERIES}
@@ -68,21 +68,21 @@ def _expected(ranges: DataFrame, txn: DataFrame) -> DataFrame:
     def floor(c: str, step: int) -> Column:
         return F.col(c) - F.pmod(F.col(c), F.lit(step))
 
-    cuts = bounds.withColumn("minute", floor("at", MINUTE_NS)).filter("at > minute").groupBy("minute").agg(
+    cuts = bounds.withColumn("hour", floor("at", HOUR_NS)).filter("at > hour").groupBy("hour").agg(
         F.collect_set("at").alias("cuts"))
     at = F.col("consensus_timestamp")
     passed = F.array_max(F.filter("cuts", lambda cut: cut <= at))
-    values = [(F.lit(1) if types is None else F.col("type").isin(*types).cast("int")).cast("decimal(38,0)").alias(name)
+    values = [(F.lit(1) if types is None else F.col("type").isin(*types).cast("int")).alias(name)
               for name, types in counts.items()]
     values += [F.col("charged_tx_fee").cast("decimal(38,0)").alias("network_fee"),
-               F.col("charged_tx_fee").isNotNull().cast("int").cast("decimal(38,0)").alias("fees")]
+               F.col("charged_tx_fee").isNotNull().cast("int").alias("fees")]
     names = [*counts, "network_fee", "fees"]
-    sums = txn.withColumn("minute", floor("consensus_timestamp", MINUTE_NS)).join(cuts, "minute", "left").select(
-        F.coalesce(passed, "minute").alias("at"), *values).groupBy("at").agg(*[F.sum(n).alias(n) for n in names])
+    sums = txn.withColumn("hour", floor("consensus_timestamp", HOUR_NS)).join(cuts, "hour", "left").select(
+        F.coalesce(passed, "hour").alias("at"), *values).groupBy("at").agg(*[F.sum(n).alias(n) for n in names])
 
     # A bound's running total holds every piece that begins before it.
     points = sums.unionByName(bounds, allowMissingColumns=True).groupBy("at").agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(38,0)").alias(n) for n in names]
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]
     ).withColumn("day", floor("at", DAY_NS))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = points.groupBy("day").agg(*[F.sum(n).alias(n) for n in names]).select(
