@@ -175,6 +175,22 @@ def near_links(codes: DataFrame, radius: int = 2, crowded: int = 50_000) -> Data
             .mapInArrow(search, "a long, b long"))
 
 
+def _marked(docs: DataFrame, shingle: int) -> DataFrame:
+    """``docs`` with the fingerprint ``code`` in place of ``text``."""
+    def compute(column: pa.Array) -> list[pa.Array]:
+        codes = np.array([fingerprint(t, shingle) for t in as_bytes(column)], dtype=np.uint64)
+        return [pa.array(codes.view(np.int64))]
+
+    return stage(with_columns(docs, "text", "code long", compute, drop_source=True), "fingerprints")
+
+
+def _rooted(codes: DataFrame, radius: int) -> DataFrame:
+    """``codes``, one row for each fingerprint, with the ``root`` of its group."""
+    roots = connected_components(near_links(codes.select("code"), radius))
+    return codes.join(roots, codes["code"] == roots["node"], "left").select(
+        *[codes[c] for c in codes.columns], F.coalesce("root", "code").alias("root"))
+
+
 def groups(docs: DataFrame, *, text: str = "text", key: str = "doc_id", shingle: int = 3,
            radius: int = 2) -> DataFrame:
     """``(key, code, component_id)`` for every row of ``docs``.
@@ -184,16 +200,8 @@ def groups(docs: DataFrame, *, text: str = "text", key: str = "doc_id", shingle:
     Repeated rows each keep their place in the same group. Texts without a
     word (null ones too) share fingerprint 0.
     """
-    def compute(column: pa.Array) -> list[pa.Array]:
-        codes = np.array([fingerprint(t, shingle) for t in as_bytes(column)], dtype=np.uint64)
-        return [pa.array(codes.view(np.int64))]
-
-    marked = stage(with_columns(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "code long",
-                                compute, drop_source=True), "fingerprints")
-    codes = marked.groupBy("code").agg(F.min("key").alias("least"))
-    roots = connected_components(near_links(codes.select("code"), radius))
-    placed = (codes.join(roots, codes["code"] == roots["node"], "left")
-              .select("code", "least", F.coalesce("root", "code").alias("root")))
+    marked = _marked(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle)
+    placed = _rooted(marked.groupBy("code").agg(F.min("key").alias("least")), radius)
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     found = placed.join(least, "root").select("code", "component_id")
     return marked.join(found, "code").select(F.col("key").alias(key), "code", "component_id")
@@ -205,14 +213,21 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the least id of each near-duplicate group.
+def keep_one_of_each(docs: DataFrame, *, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each near-duplicate group: the one with the least id.
 
-    Rows that repeat this id count as copies: one of them stays.
+    A row is known by its id and two hashes of its text, so unrelated texts
+    that share an id, or have none, each stay. Rows that agree in all of these
+    count as copies: one of them stays.
     """
-    found = groups(docs)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    kept = docs.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))).select("d.*", "f.count")
-    single = kept.filter(F.col("count") == 1).drop("count")
-    repeated = kept.filter(F.col("count") > 1).drop("count").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated)
+    key = ["doc_id", "h1", "h2"]
+    named = [F.col("doc_id"), F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2")]
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), *key, "copies")
+    codes = (_marked(docs.select(*named, "text"), shingle).groupBy("code", *key).agg(F.count("*").alias("copies"))
+             .groupBy("code").agg(F.min(least).alias("first")))
+    first = _rooted(codes, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*").alias("f")
+    packed = docs.select(F.struct("*").alias("row"), *named).alias("d")
+    kept = packed.join(first, [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in key]).select("d.*", "f.copies")
+    single = kept.filter("copies = 1")
+    repeated = kept.filter("copies > 1").dropDuplicates(key)
+    return single.unionByName(repeated).select("row.*")

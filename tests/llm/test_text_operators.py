@@ -85,6 +85,12 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert simhash.keep_one_of_each(docs).count() == len(least)
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    rows = [(None if i < 20 else 7, prose(80, 2000 + i), "", "", "", "") for i in range(40)]
+    table = spark.createDataFrame([*rows, rows[3], rows[30]], SCHEMA)
+    assert sorted(r["text"] for r in simhash.keep_one_of_each(table).collect()) == sorted(r[1] for r in rows)
+
+
 def test_linked_codes_in_crowded_shards_are_all_found(spark):
     own = random.Random(3)
     codes = {own.getrandbits(20) for _ in range(300)}
