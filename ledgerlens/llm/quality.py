@@ -18,7 +18,10 @@ from .staging import stage
 _BLANK = r"[\x20\x09-\x0D]"
 # Each rate with the least distance that its fence keeps from the median, so
 # that a group of very uniform texts doesn't reject a harmless one.
-LEAST_GAP = {"symbol_rate": 0.2, "duplicate_line_rate": 0.4, "repeat_rate": 0.45, "word_length": 4.0}
+LEAST_GAP = {"symbol_rate": 0.1, "duplicate_line_rate": 0.2, "repeat_rate": 0.15, "word_length": 1.5}
+# The greatest distance to which the upper tail alone can move a fence, so that
+# a group with many bad texts doesn't accept them for being many.
+TAIL_GAP = {"symbol_rate": 0.2, "duplicate_line_rate": 0.4, "repeat_rate": 0.45, "word_length": 4.0}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -92,9 +95,12 @@ def fences(rated: DataFrame, groups: list[str], *, smallest: int = 100, spread:
     """The greatest rate that each group accepts: one row per combination of
     the columns ``groups``, from coarse to fine, nulls being a value of their own.
 
-    A fence lies ``spread`` times the distance from the median to the upper
-    quartile above the median, and at least the gap in ``LEAST_GAP``. Groups of
-    fewer than ``smallest`` texts take the sketches of the next coarser group.
+    A fence lies above the median by twice the distance to the last tenth of
+    the group, up to the gap in ``TAIL_GAP``, or by ``spread`` times the distance
+    to the upper quartile if that is more, and at least by the gap in
+    ``LEAST_GAP``. The tail counts because most texts have a rate of 0 in all
+    but the word length. Groups of fewer than ``smallest`` texts take the
+    sketches of the next coarser group.
     """
     names = list(LEAST_GAP)
     sketches = rated.groupBy(*groups).agg(F.count("*").alias("n0"), *[
@@ -111,8 +117,9 @@ def fences(rated: DataFrame, groups: list[str], *, smallest: int = 100, spread:
     def fence(name: str) -> Column:
         chosen = F.coalesce(*[F.when(F.col(f"n{i}") >= smallest, F.col(f"{name}{i}")) for i in depth],
                             F.col(f"{name}{depth[-1]}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.5, 0.75))
-        return middle + F.greatest(F.lit(LEAST_GAP[name]), spread * (upper - middle))
+        middle, upper, tail = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.5, 0.75, 0.9))
+        return middle + F.greatest(F.lit(LEAST_GAP[name]), spread * (upper - middle),
+                                   F.least(F.lit(TAIL_GAP[name]), 2 * (tail - middle)))
 
     return levels.select(*groups, *[fence(name).alias(f"{name}_fence") for name in names])
 

@@ -66,6 +66,18 @@ def test_quality_fences_follow_the_group_and_keep_ordinary_texts(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 40}
 
 
+def test_quality_fences_follow_the_upper_tail_of_each_source(spark):
+    def text(i, repeated):
+        lines = [prose(8, 100 * i + n) for n in range(10)]
+        return "\n".join([*lines[:10 - repeated], *lines[:1] * repeated])
+
+    # A fifth of the songs repeat three of ten lines; among the news, one text does.
+    songs = [(i, text(i, 3 * (i % 5 == 0)), "en", "songs", "", "") for i in range(200)]
+    news = [(i, text(i, 3 * (i == 300)), "en", "news", "", "") for i in range(200, 400)]
+    kept = quality.keep_good(spark.createDataFrame(songs + news, SCHEMA))
+    assert {r["doc_id"] for r in kept.collect()} == {*range(400)} - {300}
+
+
 def test_near_duplicate_groups_match_brute_force(docs):
     def brute(text):
         words = (text or "").encode().lower().split()
