@@ -24,8 +24,9 @@ from .arrow import as_bytes, with_columns
 
 WINDOW, STEP = 32, 8
 _WINDOWS = 4096
-# Least part of a window's squared weight that lies in words of the items.
-_INSIDE = 0.1
+def split(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text, with A-Z in lower case."""
+    return (text or b"").lower().split()
 
 
 def common_words(a: list, b: list) -> int:
@@ -54,49 +55,68 @@ class Items:
     words: list[list[bytes]]
     answers: list[list[bytes]]
     terms: dict[bytes, int]
-    idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    unknown: float = 0.0
     axes: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     placed: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
 
-    def candidates(self, words: list[bytes], cosine: float) -> dict[int, list[tuple[int, float]]]:
-        """For each item, the starts of windows that reach ``cosine``."""
+    def __post_init__(self):
+        n = len(self.words)
+        self.lengths = np.array([len(w) for w in self.words])
+        # How often each term stands in each item, then whether in its answer.
+        self.held = np.zeros((len(self.terms), 2 * n), np.float32)
+        for i, (own, answer) in enumerate(zip(self.words, self.answers)):
+            for word in own:
+                self.held[self.terms[word], i] += 1
+            self.held[[self.terms[w] for w in {*answer} & self.terms.keys()], n + i] = 1
+        self.answer_terms = self.held[:, n:].sum(axis=0)
+
+    def possible(self, known: np.ndarray, copy: float, paraphrase: float) -> np.ndarray:
+        """Items of which a text with the terms ``known`` has enough words for a
+        copy, or for a paraphrase with the answer. No other item can leak."""
+        there = self.held[np.unique(known[known >= 0])].sum(axis=0)
+        own, answer = np.split(there, 2)
+        return np.flatnonzero(own >= np.where(answer >= self.answer_terms, min(copy, paraphrase), copy) * self.lengths)
+
+    def candidates(self, words: list[bytes], cosine: float, copy: float,
+                   paraphrase: float) -> dict[int, list[tuple[int, float]]]:
+        """For each item that can leak, the starts of windows that reach ``cosine``."""
         found: dict[int, list[tuple[int, float]]] = {}
         known = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
-        weights = np.where(known >= 0, self.idf[known], 0.0)
-        total = np.concatenate([[0.0], np.cumsum(np.where(known >= 0, weights, self.unknown) ** 2)])
-        shared = np.concatenate([[0.0], np.cumsum(weights ** 2)])
+        items = self.possible(known, copy, paraphrase)
         starts = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-        ends = np.minimum(starts + WINDOW, len(words))
-        # Words that no item has lie outside the latent space. A window with
-        # nearly all its weight there can't hold an item.
-        near = np.flatnonzero(shared[ends] - shared[starts] >= _INSIDE * (total[ends] - total[starts]))
-        for at in range(0, len(near), _WINDOWS):
-            some = near[at:at + _WINDOWS]
-            inside = starts[some, None] + np.arange(WINDOW)
-            inside = np.where(inside < ends[some, None], inside, len(words))
-            term = np.append(known, -1)[inside]
-            latent = np.einsum("ijk,ij->ik", self.axes[term], np.where(term >= 0, self.idf[term], 0.0), optimize=True)
-            cosines = latent @ self.placed.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        for at in range(0, len(starts) if len(items) else 0, _WINDOWS):
+            some = starts[at:at + _WINDOWS]
+            # Windows overlap, so their sums are put together from those of steps.
+            low = int(some[0])
+            part = known[low:int(some[-1]) + WINDOW]
+            steps = np.zeros((int(some[-1] - low + WINDOW) // STEP, self.axes.shape[1]))
+            inside = np.flatnonzero(part >= 0)
+            if len(inside):
+                step, first = np.unique(inside // STEP, return_index=True)
+                steps[step] = np.add.reduceat(self.axes[part[inside]], first)
+            latent = sum(steps[(some - low) // STEP + i] for i in range(WINDOW // STEP))
+            cosines = latent @ self.placed[items].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
             for window, item in zip(*np.nonzero(cosines >= cosine)):
-                found.setdefault(int(item), []).append((int(starts[some[window]]), float(cosines[window, item])))
+                found.setdefault(int(items[item]), []).append((int(some[window]), float(cosines[window, item])))
         return found
 
-    def leaks(self, text: bytes | None, cosine: float, copy: float, paraphrase: float) -> list[dict]:
+    def leaks(self, words: list[bytes], cosine: float, copy: float, paraphrase: float) -> list[dict]:
         """Items that the text gives away, each with its best window."""
-        words = (text or b"").lower().split()
         leaks = []
-        for item, windows in (self.candidates(words, cosine) if words else {}).items():
-            own, best, seen = self.words[item], None, []
+        for item, windows in (self.candidates(words, cosine, copy, paraphrase) if words else {}).items():
+            own, best, seen = self.words[item], None, set()
             for start, near in sorted(windows, key=lambda w: -w[1]):
                 # A passage reaches as far around its window as the item is
                 # long, so it covers the windows close by as well.
-                if any(abs(start - other) <= len(own) // 2 for other in seen):
+                reach = len(own) // 2 // STEP * STEP
+                if not seen.isdisjoint(range(start - reach, start + reach + 1, STEP)):
                     continue
-                seen.append(start)
+                seen.add(start)
                 passage = words[max(0, start - len(own)):start + WINDOW + len(own)]
-                share = common_words(own, passage) / len(own)
                 answered = holds(passage, self.answers[item])
+                least = min(copy, paraphrase) if answered else copy
+                if sum(map({*passage}.__contains__, own)) < least * len(own):
+                    continue
+                share = common_words(own, passage) / len(own)
                 if (share >= copy or share >= paraphrase and answered) and (best is None or share > best["common"]):
                     best = {"item": self.ids[item], "cosine": min(1.0, near), "common": share, "answered": answered}
             if best:
@@ -112,7 +132,7 @@ def _document_frequencies(docs: DataFrame, text: str, terms: dict[bytes, int]) -
         seen = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for value in as_bytes(batch.column(0)):
-                present = shared.value.keys() & {*(value or b"").lower().split()}
+                present = shared.value.keys() & {*split(value)}
                 seen[[shared.value[w] for w in present]] += 1
                 seen[-1] += 1
         hit = np.flatnonzero(seen)
@@ -168,25 +188,25 @@ def index(benchmark: DataFrame, docs: DataFrame, *, item: str = "item_id", text:
     columns = [item, text, *([answer] if answer else [])]
     rows, blocks = benchmark.select(*columns).filter(F.col(text).isNotNull()).distinct().toLocalIterator(), [[]]
     for row in rows:
-        own = row[1].encode().lower().split()
+        own = split(row[1].encode())
         if len(own) >= least_words:
             if len(blocks[-1]) == block:
                 blocks.append([])
-            blocks[-1].append((row[0], own, (row[2] or "").encode().lower().split() if answer else own[-answer_words:]))
+            blocks[-1].append((row[0], own, split((row[2] or "").encode()) if answer else own[-answer_words:]))
     for rows in filter(None, blocks):
         rows.sort(key=lambda r: (str(r[0]), r[1]))
         terms = {w: i for i, w in enumerate(sorted({w for r in rows for w in r[1]}))}
         found = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], terms)
         frequency, n = _document_frequencies(docs, "text", terms)
-        found.idf, found.unknown = np.log((n + 2) / (frequency + 1)), float(np.log(n + 2))
+        idf = np.log((n + 2) / (frequency + 1))
         coded = [[terms[w] for w in r[1]] for r in rows]
-        matrix = [(ids.tolist(), (counts * found.idf[ids]).tolist())
+        matrix = [(ids.tolist(), (counts * idf[ids]).tolist())
                   for ids, counts in (np.unique(c, return_counts=True) for c in coded)]
         passages = spark.createDataFrame(matrix, "terms array<long>, weights array<double>").coalesce(4)
         axes = latent_axes(passages, len(terms), min(rank, len(rows)))
         placed = np.stack([np.array(w) @ axes[i] for i, w in matrix])
         found.placed = placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
-        found.axes = axes
+        found.axes = axes * idf[:, None]
         indexes.append(found)
     return indexes
 
@@ -201,8 +221,8 @@ def with_leaks(docs: DataFrame, indexes: list[Items], *, text: str = "text", cos
                                ("answered", pa.bool_())]))
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([[leak for part in shared.value for leak in part.leaks(t, cosine, copy, paraphrase)]
-                          for t in as_bytes(column)], kind)]
+        return [pa.array([[leak for part in shared.value for leak in part.leaks(words, cosine, copy, paraphrase)]
+                          for words in map(split, as_bytes(column))], kind)]
 
     return with_columns(docs, text, "leaks array<struct<item: bigint, cosine: double, common: double, answered: boolean>>",
                         compute, drop_source=drop_text)

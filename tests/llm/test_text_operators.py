@@ -173,6 +173,18 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert {r["doc_id"] for r in decontamination.keep_clean(table, benchmark).collect()} == {3, 4}
 
 
+def test_leaks_beside_rare_words_are_found_in_a_large_corpus(spark):
+    # Many texts share the item's words, so each of them weighs little.
+    common = VOCABULARY[:40]
+    item = " ".join(common[:20])
+    rows = [(i, " ".join(random.Random(i).sample(common, 40)), "", "", "", "") for i in range(3000)]
+    leak = (-1, " ".join(f"rare{i}" for i in range(6)) + f" {item} " + " ".join(f"rare{i}" for i in range(6, 40)), "", "", "", "")
+    table = spark.createDataFrame([*rows, leak], SCHEMA)
+    found = decontamination.index(spark.createDataFrame([(5, item)], "item_id long, text string"), table)
+    leaks = decontamination.with_leaks(table.filter("doc_id = -1"), found).first()["leaks"]
+    assert [(x["item"], x["common"]) for x in leaks] == [(5, 1.0)]
+
+
 def test_common_subsequence_matches_the_textbook_table():
     own = random.Random(1)
     for _ in range(50):
