@@ -6,11 +6,16 @@ Spark jobs over the items, gives each term coordinates in a latent space.
 Overlapping windows of every document are compared with all items there by
 cosine. For each candidate, the longest common subsequence of words decides:
 a copy keeps most of the item's words in order; a paraphrase keeps fewer, but
-gives the item's answer away word for word.
+gives the item's answer away word for word. Items too short for that are looked
+up as whole runs of words.
+
+In scripts that put no blanks between words, such as Chinese, Japanese or Thai,
+every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -24,9 +29,20 @@ from .arrow import as_bytes, with_columns
 
 WINDOW, STEP = 32, 8
 _WINDOWS = 4096
+# UTF-8 characters of scripts without blanks between words: Thai and Lao,
+# Burmese, Khmer, kana and Chinese characters with their punctuation.
+_UNSPACED = re.compile(rb"\xE0[\xB8-\xBB].|\xE1(?:[\x80-\x81].|\x82[\x80-\x9F]|[\x9E-\x9F].)|\xE3[\x80-\x83\x90-\xBF]."
+                       rb"|[\xE4-\xE9]..|\xEF(?:[\xA4-\xAB]|[\xBC-\xBE]).|\xF0[\xA0-\xB3]..", re.DOTALL)
+_LEADS = re.compile(rb"[\xE0\xE1\xE3-\xE9\xEF\xF0]")
+_MARKS = b"\"'`.,;:!?()[]{}*_"
+
+
 def split(text: bytes | None) -> list[bytes]:
     """Words of a UTF-8 text, with A-Z in lower case."""
-    return (text or b"").lower().split()
+    text = text or b""
+    if not text.isascii() and _LEADS.search(text):
+        text = _UNSPACED.sub(rb" \g<0> ", text.replace("\u3000".encode(), b" "))
+    return text.lower().split()
 
 
 def common_words(a: list, b: list) -> int:
@@ -124,6 +140,27 @@ class Items:
         return leaks
 
 
+def _bare(words: list[bytes]) -> list[bytes]:
+    """``words`` without the marks around them, such as quotes and full stops."""
+    return [*filter(None, (w.strip(_MARKS) for w in words))]
+
+
+class ShortItems:
+    """Items that count only where all their words stand as one run."""
+
+    def __init__(self, items: list[tuple[int, list[bytes]]]):
+        self.runs: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+        for item, words in items:
+            if own := _bare(words):
+                self.runs.setdefault(own[0], []).append((item, own))
+
+    def leaks(self, words: list[bytes], *_: float) -> list[dict]:
+        words = _bare(words)
+        found = {item for at, word in enumerate(words) for item, own in self.runs.get(word, ())
+                 if words[at:at + len(own)] == own}
+        return [{"item": item, "cosine": 1.0, "common": 1.0, "answered": True} for item in sorted(found)]
+
+
 def _document_frequencies(docs: DataFrame, text: str, terms: dict[bytes, int]) -> tuple[np.ndarray, int]:
     """In how many documents each term occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
@@ -177,22 +214,27 @@ def latent_axes(passages: DataFrame, terms: int, rank: int, *, passes: int = 3,
 
 def index(benchmark: DataFrame, docs: DataFrame, *, item: str = "item_id", text: str = "text",
           answer: str | None = None, rank: int = 128, least_words: int = 8, answer_words: int = 5,
-          block: int = 1000) -> list[Items]:
+          block: int = 1000) -> list[Items | ShortItems]:
     """Search indexes of the benchmark, one for each ``block`` items.
 
-    Items of fewer than ``least_words`` words are left out, because chance finds
-    them everywhere. Without a column ``answer``, the last ``answer_words`` words
-    of an item count as its answer.
+    Items of fewer than ``least_words`` words count only where they stand as a
+    whole, because chance finds parts of them everywhere. Without a column
+    ``answer``, the last ``answer_words`` words of an item count as its answer, or
+    twice as many characters in scripts without blanks.
     """
     spark, indexes = docs.sparkSession, []
     columns = [item, text, *([answer] if answer else [])]
+    short: list[tuple[int, list[bytes]]] = []
     rows, blocks = benchmark.select(*columns).filter(F.col(text).isNotNull()).distinct().toLocalIterator(), [[]]
     for row in rows:
         own = split(row[1].encode())
-        if len(own) >= least_words:
+        if len(own) < least_words:
+            short.append((row[0], own))
+        else:
             if len(blocks[-1]) == block:
                 blocks.append([])
-            blocks[-1].append((row[0], own, split((row[2] or "").encode()) if answer else own[-answer_words:]))
+            last = answer_words * (2 if _UNSPACED.match(own[-1]) else 1)
+            blocks[-1].append((row[0], own, split((row[2] or "").encode()) if answer else own[-last:]))
     for rows in filter(None, blocks):
         rows.sort(key=lambda r: (str(r[0]), r[1]))
         terms = {w: i for i, w in enumerate(sorted({w for r in rows for w in r[1]}))}
@@ -208,10 +250,10 @@ def index(benchmark: DataFrame, docs: DataFrame, *, item: str = "item_id", text:
         found.placed = placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
         found.axes = axes * idf[:, None]
         indexes.append(found)
-    return indexes
+    return [*indexes, ShortItems(short)] if short else indexes
 
 
-def with_leaks(docs: DataFrame, indexes: list[Items], *, text: str = "text", cosine: float = 0.45, copy: float = 0.8,
+def with_leaks(docs: DataFrame, indexes: list[Items | ShortItems], *, text: str = "text", cosine: float = 0.45, copy: float = 0.8,
                paraphrase: float = 0.5, drop_text: bool = False) -> DataFrame:
     """``docs`` with ``leaks``: the items that each whole text gives away, with
     the cosine, the share of the item's words found in order, and whether its

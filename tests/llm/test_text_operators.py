@@ -185,6 +185,16 @@ def test_leaks_beside_rare_words_are_found_in_a_large_corpus(spark):
     assert [(x["item"], x["common"]) for x in leaks] == [(5, 1.0)]
 
 
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    items = [(1, "What is ozone?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "光合作用"), (4, "ประเทศไทยมีกี่จังหวัด"), (5, "ozone is")]
+    texts = ["He asked: \"What is ozone?\" and left", "请问水在标准大气压下的沸点是多少摄氏度？答案", "植物的光合作用很重要", "ถามว่าประเทศไทยมีกี่จังหวัดครับ",
+             "what was ozone", "水的光和作用"]
+    table = spark.createDataFrame([(i, t, "", "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = decontamination.index(spark.createDataFrame(items, "item_id long, text string"), table)
+    leaks = {r["doc_id"]: [x["item"] for x in r["leaks"]] for r in decontamination.with_leaks(table, found).collect()}
+    assert leaks == {0: [1], 1: [2], 2: [3], 3: [4], 4: [], 5: []}
+
+
 def test_common_subsequence_matches_the_textbook_table():
     own = random.Random(1)
     for _ in range(50):
