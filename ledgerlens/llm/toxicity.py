@@ -119,14 +119,14 @@ def scored(docs: DataFrame, weights: dict[int, float], text: str = "text") -> Da
 
 
 def sampled(labels: DataFrame, size: int = SAMPLE) -> DataFrame:
-    """Rows of ``labels`` (``doc_id``, ``toxic``), about ``size`` of each label or
-    all if there are fewer, chosen by a hash of the id."""
+    """Distinct rows of ``labels`` (``doc_id``, ``toxic``), about ``size`` of each
+    label at most, chosen by a hash of the id."""
     counts = {r["toxic"]: r["count"] for r in labels.filter("toxic in (0, 1)").groupBy("toxic").count().collect()}
     chosen = F.lit(False)
     for toxic, count in counts.items():
         place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(2 ** 32)) / 2 ** 32
         chosen = chosen | ((F.col("toxic") == toxic) & (place < size / count))
-    return labels.filter(chosen)
+    return labels.filter(chosen).distinct()
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +135,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     known = sampled(labels.filter(F.col("doc_id").isNotNull() & (hashed_fold("doc_id", 3) != 1)))
-    weights = learned(docs.join(known, "doc_id"))
+    weights = learned(docs.join(F.broadcast(known), "doc_id"))  # twice SAMPLE ids, so texts stay where they are
     return scored(docs, weights).select(
         "doc_id", (hashed_fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
