@@ -36,8 +36,9 @@ def candle_rows(feed_document: DataFrame) -> DataFrame:
     )
     body = F.trim(F.col("body"))
     # In an object, the field is read as text first, and then like a bare array.
-    outer = F.from_json(F.when(body.startswith("{"), F.concat(F.lit('{"d":'), body, F.lit("}"))), "d struct<data:string>")
-    parsed = docs.select("source", "fetched_at", "doc_id", json_elements(F.coalesce(outer["d"]["data"], body)).alias("rows"))
+    whole = json_elements(F.concat(F.lit("["), body, F.lit("]")))
+    outer = F.from_json(F.when((F.size(whole) == 1) & whole[0].startswith("{"), whole[0]), "data string")
+    parsed = docs.select("source", "fetched_at", "doc_id", json_elements(F.coalesce(outer["data"], body)).alias("rows"))
     rows = parsed.select("source", "fetched_at", "doc_id", F.explode_outer("rows").alias("c")).withColumn(
         "c", F.from_json(F.when(F.col("c").startswith("["), F.col("c")), _ROW))
     open_ms = F.get(F.col("c"), 0)
