@@ -175,15 +175,39 @@ def activity_metrics(
     """The six activity series, each as its own query defines it, from one
     reduction of the transactions to (payer, bucket) with success and
     developer flags, joined once to the payers' entity flags."""
+    return activity_of_members(active_members(
+        txn.filter(in_window("consensus_timestamp", start, end)),
+        contract_result.filter(in_window("consensus_timestamp", start, end)), period), entity, period, now)
+
+
+MEMBER_SCHEMA = "start_ns long, contract boolean, member long, ok boolean, dev boolean"
+
+
+def merged_members(rows: DataFrame) -> DataFrame:
+    """One row per bucket and member."""
+    return rows.groupBy("start_ns", "contract", "member").agg(F.max("ok").alias("ok"), F.max("dev").alias("dev"))
+
+
+def active_members(txn: DataFrame, contract_result: DataFrame, period: str = "day") -> DataFrame:
+    """Every payer and every successfully executed contract of each period, once.
+    ``ok`` says if the payer had a successful transaction, ``dev`` if one of a
+    developer type."""
+    ok, bucket = F.col("result") == SUCCESS, bucket_start("consensus_timestamp", period).alias("start_ns")
+    payers = txn.select(bucket, F.lit(False).alias("contract"), F.col("payer_account_id").alias("member"), ok.alias("ok"),
+                        (ok & F.col("type").isin(*DEV_TYPES)).alias("dev"))
+    contracts = contract_result.filter((F.col("transaction_result") == SUCCESS) & F.col("contract_id").isNotNull()).select(
+        bucket, F.lit(True).alias("contract"), F.col("contract_id").alias("member"), F.lit(True).alias("ok"),
+        F.lit(False).alias("dev"))
+    return merged_members(payers.unionByName(contracts))
+
+
+def activity_of_members(members: DataFrame, entity: DataFrame, period: str = "day",
+                        now: int = DEFAULT_NOW_NS) -> DataFrame:
+    """The six activity series from the active members of these or of shorter
+    periods that make them up."""
     check_period(period)
-    ok = F.col("result") == SUCCESS
-    pairs = (
-        txn.filter(in_window("consensus_timestamp", start, end))
-        .select(bucket_start("consensus_timestamp", period).alias("start_ns"),
-                F.col("payer_account_id").alias("payer"), ok.alias("ok"),
-                (ok & F.col("type").isin(*DEV_TYPES)).alias("dev"))
-        .groupBy("payer", "start_ns").agg(F.max("ok").alias("ok"), F.max("dev").alias("dev"))
-    )
+    members = merged_members(members.withColumn("start_ns", bucket_start("start_ns", period)))
+    pairs = members.filter(~F.col("contract")).withColumnRenamed("member", "payer")
     account = (F.col("type") == "ACCOUNT") & F.col("created_timestamp").isNotNull()
     flags = entity.select(
         F.col("id").alias("payer"), (F.col("type") != "CONTRACT").alias("person"),
@@ -201,7 +225,7 @@ def activity_metrics(
     )
     payers = wide.unpivot("start_ns", ["active_developer_accounts", "active_retail_accounts",
                                        "active_ecdsa_accounts", "active_ed25519_accounts"], "name", "total")
-    contracts = active_smart_contracts(contract_result, period, start, end).select(
+    contracts = members.filter("contract").groupBy("start_ns").agg(F.count("*").alias("total")).select(
         F.lit("active_smart_contracts").alias("name"), "start_ns", "total")
     series = payers.filter(F.col("total") > 0).unionByName(contracts)
     opened = close_open(series, ["name"])

@@ -114,6 +114,42 @@ def total_erc1155_accounts(
     )
 
 
+ARRIVAL_SCHEMA = "population string, member string, arrived_ns long"
+
+
+def arrivals(entity: DataFrame, erc_token_transfer: DataFrame, after: int, upto: int) -> DataFrame:
+    """When each member joined each population that nobody leaves, from the events
+    after ``after`` and up to ``upto``: ``population`` (the name of its running
+    total), ``member`` and ``arrived_ns``, the earliest of these events.
+
+    ``member`` is an account's num, a contract's id or an EVM address, as text."""
+    created, at = F.col("created_timestamp"), F.col("consensus_timestamp")
+    account, ecdsa = F.col("type") == "ACCOUNT", is_ecdsa()
+    entities = entity.filter((created > after) & (created <= upto)).select(
+        F.explode(F.array_compact(F.array(
+            F.when(account, F.lit("total_accounts")),
+            F.when(account & ecdsa, F.lit("total_ecdsa_accounts")),
+            F.when(account & ecdsa & has_real_evm_address(), F.lit("total_ecdsa_accounts_real_evm")),
+            F.when(account & is_ed25519(), F.lit("total_ed25519_accounts")),
+            F.when(F.col("type") == "CONTRACT", F.lit("total_smart_contracts"))))).alias("population"),
+        F.when(account, F.col("num")).otherwise(F.col("id")).cast("string").alias("member"), created.alias("at"))
+    erc20 = (F.col("contract_type") == "ERC_20") & F.col("transfer_type").isin("transfer", "mint")
+    receiver = F.col("receiver_evm_address")
+    receipts = erc_token_transfer.filter((at > after) & (at <= upto) & (erc20 | (F.col("contract_type") == "ERC_1155"))).select(
+        F.when(erc20, F.lit("total_erc20_accounts")).otherwise(F.lit("total_erc1155_accounts")).alias("population"),
+        F.when(erc20, receiver).otherwise(F.lower(receiver)).alias("member"), at.alias("at"))
+    return (entities.unionByName(receipts.filter(is_real_address(F.col("member"))))
+            .groupBy("population", "member").agg(F.min("at").alias("arrived_ns")))
+
+
+def totals_of_arrivals(arrived: DataFrame, period: str = "day", start: int = DEFAULT_START_NS,
+                       end: int = DEFAULT_END_NS) -> DataFrame:
+    """The running total of each population from the table of arrivals."""
+    check_period(period)
+    rows = arrived.select(F.col("population").alias("name"), F.col("arrived_ns").alias("t"))
+    return based_running_total(rows, "t", period, start, end, named=True)
+
+
 HOLDER_SERIES = {
     "ERC_721": "total_erc721_accounts",
     "ERC_1400": "total_erc1400_accounts",
@@ -230,3 +266,23 @@ h AS (
   SELECT CASE contract_type WHEN 'ERC_721' THEN 'total_erc721_accounts' WHEN 'ERC_1400' THEN 'total_erc1400_accounts'
               ELSE 'total_erc3643_accounts' END AS name, address, min(first) AS t
   FROM h WHERE balance > 0 AND first IS NOT NULL GROUP BY 1, 2""", True)
+
+POPULATION_ARRIVALS_SQL = """
+WITH accounts AS (
+  SELECT *, public_key LIKE '02%' OR public_key LIKE '03%' AS ecdsa FROM entity WHERE type = 'ACCOUNT'),
+members AS (
+  SELECT 'total_accounts' AS population, CAST(num AS VARCHAR) AS member, created_timestamp AS t FROM accounts
+  UNION ALL SELECT 'total_ecdsa_accounts', CAST(num AS VARCHAR), created_timestamp FROM accounts WHERE ecdsa
+  UNION ALL SELECT 'total_ecdsa_accounts_real_evm', CAST(num AS VARCHAR), created_timestamp FROM accounts
+    WHERE ecdsa AND evm_address IS NOT NULL
+      AND hex(evm_address) <> lpad(hex(shard), 8, '0') || lpad(hex(realm), 16, '0') || lpad(hex(num), 16, '0')
+  UNION ALL SELECT 'total_ed25519_accounts', CAST(num AS VARCHAR), created_timestamp FROM accounts WHERE hex(key) LIKE '1220%'
+  UNION ALL SELECT 'total_smart_contracts', CAST(id AS VARCHAR), created_timestamp FROM entity WHERE type = 'CONTRACT'
+  UNION ALL SELECT 'total_erc20_accounts', receiver_evm_address, consensus_timestamp FROM erc_token_transfer
+    WHERE contract_type = 'ERC_20' AND transfer_type IN ('transfer', 'mint')
+  UNION ALL SELECT 'total_erc1155_accounts', lower(receiver_evm_address), consensus_timestamp FROM erc_token_transfer
+    WHERE contract_type = 'ERC_1155')
+SELECT population, member, min(t) AS arrived_ns FROM members
+WHERE t <= 1767225600000000000 AND member IS NOT NULL AND member <> '0x0000000000000000000000000000000000000000'
+GROUP BY 1, 2
+"""

@@ -25,7 +25,7 @@ from ..constants import (
     LEDGER_ACTIVITY_START_NS,
     OTHER_TYPES,
 )
-from ..functions.periods import HOUR_NS, add_periods, bucket_start, bucket_start_value, check_period
+from ..functions.periods import HOUR_NS, NOMINAL_SECONDS, add_periods, bucket_start, bucket_start_value, check_period
 from ..functions.series import close_at, finish, in_window, running_total, spine
 
 
@@ -45,9 +45,11 @@ def new_transactions(
 def _category_counts(txn: DataFrame, period: str, series: dict[str, tuple[int, ...] | None],
                      cond) -> DataFrame:
     """One scan: count per bucket for each named type set (None = all types),
-    unpivoted to ``(name, start_ns, n)`` with zero counts dropped."""
+    unpivoted to ``(name, start_ns, n)``. A row counts once, or as many times as
+    its ``transactions`` column says (see :func:`.rollup.as_transactions`)."""
+    times = F.col("transactions") if "transactions" in txn.columns else F.lit(1)
     aggs = [
-        (F.count(F.lit(1)) if types is None else F.count_if(F.col("type").isin(*types))).alias(name)
+        F.coalesce(F.sum(times if types is None else F.when(F.col("type").isin(*types), times)), F.lit(0)).alias(name)
         for name, types in series.items()
     ]
     wide = (
@@ -87,8 +89,6 @@ def period_transaction_metrics(
     """All per-bucket transaction series from one scan: new_transactions,
     network_fee, avg_network_fee, network_tps and the six category series,
     each exactly as its own query defines it, as named series."""
-    from ..functions.periods import NOMINAL_SECONDS
-
     check_period(period)
     fee = F.col("charged_tx_fee")
     wide = (
@@ -101,14 +101,19 @@ def period_transaction_metrics(
             F.count(F.when(fee > 0, fee)).alias("pos_n"),
             *[F.count_if(F.col("type").isin(*t)).alias(n) for n, t in NEW_CATEGORY_SERIES.items()],
         )
-        .select(
-            "start_ns", "new_transactions", "network_fee",
-            F.when(F.col("pos_n") > 0, F.expr("(2 * pos_sum + pos_n) div (2 * pos_n)")).cast("long")
-            .alias("avg_network_fee"),
-            F.bround(F.col("new_transactions").cast("decimal(38,0)")
-                     / F.lit(NOMINAL_SECONDS[period]).cast("decimal(12,0)"), 0).cast("long").alias("network_tps"),
-            *NEW_CATEGORY_SERIES,
-        )
+    )
+    return named_transaction_metrics(wide, period, start, end)
+
+
+def named_transaction_metrics(sums: DataFrame, period: str, start: int, end: int) -> DataFrame:
+    """The series of TXN_BUCKET_SERIES from their sums per bucket."""
+    wide = sums.select(
+        "start_ns", "new_transactions", "network_fee",
+        F.when(F.col("pos_n") > 0, F.expr("(2 * pos_sum + pos_n) div (2 * pos_n)")).cast("long")
+        .alias("avg_network_fee"),
+        F.bround(F.col("new_transactions").cast("decimal(38,0)")
+                 / F.lit(NOMINAL_SECONDS[period]).cast("decimal(12,0)"), 0).cast("long").alias("network_tps"),
+        *NEW_CATEGORY_SERIES,
     )
     long = wide.unpivot("start_ns", list(TXN_BUCKET_SERIES), "name", "total")
     in_range = (F.col("start_ns") >= F.lit(int(start))) & (F.col("start_ns") < F.lit(int(end)))

@@ -5,11 +5,14 @@ ledger tables and fixes the query's default arguments."""
 from __future__ import annotations
 
 from .operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from .operators import supply, token_accounts, token_market, transactions
-from .plans import jobs, upkeep
+from .operators import rollup, supply, token_accounts, token_market, transactions
+from .plans import day_tables, jobs, upkeep
 from .sources import feeds, ledger, nft_legs
 
 ORACLE_SQL: dict[str, str] = {
+    "ledger_hourly_rollup": rollup.LEDGER_HOURLY_ROLLUP_SQL,
+    "population_arrivals": populations.POPULATION_ARRIVALS_SQL,
+    "store_ledger_by_day": day_tables.STORE_LEDGER_BY_DAY_SQL,
     "active_developer_accounts": activity.ACTIVE_DEVELOPER_ACCOUNTS_SQL,
     "active_retail_accounts": activity.ACTIVE_RETAIL_ACCOUNTS_SQL,
     "active_smart_contracts": activity.ACTIVE_SMART_CONTRACTS_SQL,

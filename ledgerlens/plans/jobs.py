@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..constants import DEFAULT_NOW_NS
+from ..constants import DEFAULT_END_NS, DEFAULT_NOW_NS
+from ..functions.periods import HOUR_NS, bucket_start_value
 from ..operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from ..operators import supply, token_accounts, token_market, transactions
-from ..session import lasting_dir, run_dir
+from ..operators import supply, token_accounts, token_market, transactions, trends
+from ..session import HOME, lasting_dir, run_dir
 from ..sources import feeds
 from ..sources.ledger import Ledger, ledger_scan
 from ..sources.metric_csv import write_metric_csv
 from ..sources.nft_legs import nft_transfer_legs
-from . import loads, schedule, upkeep
+from . import day_tables, loads, schedule, upkeep
 from .descriptions import descriptions_frame
 from .store import MetricStore, catalog, cursors, import_metric_csv, latest, upsert_descriptions
+from .summaries import Summaries
 from .versions import read_newest, replace_table
 
 
@@ -498,10 +500,38 @@ def load_transaction_metrics(spark: SparkSession, path: str) -> DataFrame:
 # ---- loads ------------------------------------------------------------------------------
 
 def _load(spark: SparkSession, path: str, period: str) -> DataFrame:
-    store, _ = loads.load_metrics(_ledger(spark, path), seeded_store(spark, path), period)
+    # Summaries pay where they outlive the run.
+    kept = Summaries.open(spark, lasting_dir(spark, "summaries")) if spark.conf.get(HOME, None) else None
+    store, _ = loads.load_metrics(_ledger(spark, path), seeded_store(spark, path), period, summaries=kept)
     return store.read()
 
 
+def ledger_hourly_rollup(spark: SparkSession, path: str, now: int = DEFAULT_NOW_NS) -> DataFrame:
+    """Extend the stored hourly sums to ``now``; return those of complete hours."""
+    kept = Summaries.open(spark, lasting_dir(spark, "summaries"))
+    return kept.extend_hours(_ledger(spark, path), bucket_start_value(now, "hour") - 1).read().filter(
+        F.col("start_ns") + HOUR_NS <= now)
+
+
+def population_arrivals(spark: SparkSession, path: str, end: int = DEFAULT_END_NS) -> DataFrame:
+    """Extend the stored arrivals to ``end``; return those up to it."""
+    kept = Summaries.open(spark, lasting_dir(spark, "summaries"))
+    return kept.extend_arrivals(_ledger(spark, path), end).read().filter(F.col("arrived_ns") <= end)
+
+
+def store_ledger_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Lay the event tables out by day; return the manifest."""
+    root = lasting_dir(spark, "days")
+    return day_tables.store_by_day(_ledger(spark, path), root).select(*day_tables.MANIFEST)
+
+
+def active_account_trends(spark: SparkSession, path: str, now: int = DEFAULT_NOW_NS) -> DataFrame:
+    """Extend the stored active members to ``now`` and derive the daily history."""
+    kept, today = Summaries.open(spark, lasting_dir(spark, "summaries")), bucket_start_value(now, "day")
+    members = kept.extend_members(_ledger(spark, path), today - 1).read().filter(F.col("start_ns") < today)
+    return trends.activity_trends(members, today)
+
+
 def load_metrics_minute(spark: SparkSession, path: str) -> DataFrame:
     store, _ = loads.load_metrics_minute(_ledger(spark, path), seeded_store(spark, path))
     return store.read()

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from ..constants import DEFAULT_NOW_NS
 from ..functions.periods import PERIODS, add_periods, bucket_start_value, check_period
 from ..functions.series import as_store_rows
-from ..operators import activity, entities, fees, nft, populations, supply, transactions
+from ..operators import activity, entities, fees, nft, populations, rollup, supply, transactions
 from ..sources.feeds import exchange_candles
 from ..sources.ledger import Ledger
 from ..sources.schemas import METRIC
 from .store import MetricStore, cursors, expire, retention_cut, upsert
+from .summaries import Summaries, days_between, hours_between
 
 
 @dataclass
@@ -36,6 +37,7 @@ class LoadContext:
     store: DataFrame
     period: str
     now: int
+    summaries: Summaries | None = None
     _candles: DataFrame | None = None
 
     @property
@@ -48,18 +50,74 @@ class LoadContext:
 Builder = Callable[[LoadContext, int, int], DataFrame]
 
 
+# Builders take stored summaries where a load has them and they can be cut at the
+# series' cursor, else the ledger itself. Both give the same rows.
+
+def _released(c: LoadContext, s: int, e: int) -> DataFrame:
+    hours = hours_between(c.summaries, 0, e)
+    if hours is None:
+        return supply.hbar_total_released(c.ledger.crypto_transfer, c.period, s, e)
+    flow = hours.filter("treasury_flow IS NOT NULL").select(
+        "start_ns", F.col("treasury_flow").cast("decimal(38,0)").alias("flow"))
+    return supply.hbar_total_released_from_flow(flow, c.period, s, e)
+
+
+def _population(name: str, full: Builder) -> Builder:
+    def build(c: LoadContext, s: int, e: int) -> DataFrame:
+        if c.summaries is None or c.summaries.arrivals.covered < e:
+            return full(c, s, e)
+        arrived = c.summaries.arrivals.read().filter(F.col("population") == name)
+        return populations.totals_of_arrivals(arrived, c.period, s, e).drop("name")
+    return build
+
+
+def _key_type_totals(c: LoadContext, s: int, e: int) -> DataFrame:
+    if c.summaries is None or c.summaries.arrivals.covered < e:
+        return populations.total_accounts_by_key_type(c.ledger.entity, c.period, s, e)
+    arrived = c.summaries.arrivals.read().filter(F.col("population").isin(*populations.KEY_TYPE_TOTALS))
+    return populations.totals_of_arrivals(arrived, c.period, s, e)
+
+
+def _transaction_metrics(c: LoadContext, s: int, e: int) -> DataFrame:
+    hours = hours_between(c.summaries, s, e)
+    if hours is None:
+        return transactions.period_transaction_metrics(c.ledger.scan("txn", s, e), c.period, s, e)
+    return rollup.transaction_metrics(hours, c.period, s, e)
+
+
+def _gas_metrics(c: LoadContext, s: int, e: int) -> DataFrame:
+    hours = hours_between(c.summaries, s, e)
+    if hours is None:
+        return fees.gas_metrics(c.ledger.scan("contract_result", s, e), c.ledger.scan("txn", s, e), c.period, s, e)
+    return rollup.gas_metrics(hours, c.period, s, e)
+
+
+def _activity_metrics(c: LoadContext, s: int, e: int) -> DataFrame:
+    days = days_between(c.summaries, s, e) if c.period != "hour" else None
+    if days is None:
+        return activity.activity_metrics(c.ledger.scan("txn", s, e), c.ledger.entity,
+                                         c.ledger.scan("contract_result", s, e), c.period, s, e, c.now)
+    return activity.activity_of_members(days, c.ledger.entity, c.period, c.now)
+
+
+def _counted(c: LoadContext, s: int, e: int) -> DataFrame:
+    hours = hours_between(c.summaries, s, e)
+    return c.ledger.txn if hours is None else rollup.as_transactions(hours)
+
+
 # Series computed on their own: name -> builder of (start_ns, end_ns, total).
 _SINGLE: dict[str, Builder] = {
-    "hbar_total_released": lambda c, s, e: supply.hbar_total_released(c.ledger.crypto_transfer, c.period, s, e),
+    "hbar_total_released": _released,
     "avg_usd_conversion": lambda c, s, e: supply.avg_usd_conversion(c.candles, c.period, s, e),
     "new_smart_contracts": lambda c, s, e: entities.new_smart_contracts(
         c.ledger.entity, c.ledger.txn, c.period, s, e),
     "nft_collections_created": lambda c, s, e: entities.nft_collections_created(c.ledger.token, c.period, s, e),
-    "total_smart_contracts": lambda c, s, e: populations.total_smart_contracts(c.ledger.entity, c.period, s, e),
-    "total_erc20_accounts": lambda c, s, e: populations.total_erc20_accounts(
-        c.ledger.erc_token_transfer, c.period, s, e),
-    "total_erc1155_accounts": lambda c, s, e: populations.total_erc1155_accounts(
-        c.ledger.erc_token_transfer, c.period, s, e),
+    "total_smart_contracts": _population("total_smart_contracts", lambda c, s, e: populations.total_smart_contracts(
+        c.ledger.entity, c.period, s, e)),
+    "total_erc20_accounts": _population("total_erc20_accounts", lambda c, s, e: populations.total_erc20_accounts(
+        c.ledger.erc_token_transfer, c.period, s, e)),
+    "total_erc1155_accounts": _population("total_erc1155_accounts", lambda c, s, e: populations.total_erc1155_accounts(
+        c.ledger.erc_token_transfer, c.period, s, e)),
 }
 
 # Series computed together: group -> (names, builder of (name, start_ns,
@@ -68,29 +126,22 @@ _GROUPS: dict[str, tuple[tuple[str, ...], Builder]] = {
     # One scan of the transactions for all per-bucket transaction series.
     # Window-bounded builders read through Ledger.scan, which prunes day
     # partitions outside the window.
-    "period_transaction_metrics": (transactions.TXN_BUCKET_SERIES,
-                                   lambda c, s, e: transactions.period_transaction_metrics(
-                                       c.ledger.scan("txn", s, e), c.period, s, e)),
+    "period_transaction_metrics": (transactions.TXN_BUCKET_SERIES, _transaction_metrics),
     # One reduction of the transactions for all activity series.
-    "activity_metrics": (activity.ACTIVITY_SERIES, lambda c, s, e: activity.activity_metrics(
-        c.ledger.scan("txn", s, e), c.ledger.entity, c.ledger.scan("contract_result", s, e),
-        c.period, s, e, c.now)),
-    "gas_metrics": (fees.GAS_SERIES, lambda c, s, e: fees.gas_metrics(
-        c.ledger.scan("contract_result", s, e), c.ledger.scan("txn", s, e), c.period, s, e)),
+    "activity_metrics": (activity.ACTIVITY_SERIES, _activity_metrics),
+    "gas_metrics": (fees.GAS_SERIES, _gas_metrics),
     "new_account_metrics": (entities.NEW_ACCOUNT_SERIES, lambda c, s, e: entities.new_account_metrics(
         c.ledger.entity, c.period, s, e)),
-    "total_accounts_by_key_type": (populations.KEY_TYPE_TOTALS,
-                                   lambda c, s, e: populations.total_accounts_by_key_type(
-                                       c.ledger.entity, c.period, s, e)),
+    "total_accounts_by_key_type": (populations.KEY_TYPE_TOTALS, _key_type_totals),
     "total_erc_holder_accounts": (tuple(populations.HOLDER_SERIES.values()),
                                   lambda c, s, e: populations.total_erc_holder_accounts(
                                       c.ledger.erc_token_transfer, c.period, s, e)),
     "total_transactions_resumed": (tuple(transactions.RESUMED_SERIES),
                                    lambda c, s, e: transactions.total_transactions_resumed(
-                                       c.ledger.txn, c.store, c.period, s, e)),
+                                       _counted(c, s, e), c.store, c.period, s, e)),
     "total_category_transactions": (tuple(transactions.FULL_TOTAL_SERIES),
                                     lambda c, s, e: transactions.total_category_transactions(
-                                        c.ledger.txn, c.period, s, e)),
+                                        _counted(c, 0, e), c.period, s, e)),
 }
 
 MARKET_CAP = "hbar_market_cap"
@@ -207,7 +258,7 @@ def _stage_all(store: MetricStore, plans, report: LoadReport, parallelism: int =
 
 def load_frame(
     ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
-    names: tuple[str, ...] | None = None, close: str = "open",
+    names: tuple[str, ...] | None = None, close: str = "open", summaries: Summaries | None = None,
 ) -> tuple[DataFrame, LoadReport, bool]:
     """The store after loading ``period``'s set (or ``names``), as a frame
     not yet written, with the report and whether anything changed."""
@@ -217,7 +268,9 @@ def load_frame(
     end = bucket_start_value(now, period)
     first = tuple(n for n in names if n != MARKET_CAP)
     current = store.read()
-    ctx = LoadContext(ledger, current, period, now)
+    if summaries is not None and period != "minute":
+        summaries.extend(ledger, end)
+    ctx = LoadContext(ledger, current, period, now, summaries)
     cursor = _cursor_map(current, period, first)
     if close not in ("open", "calendar"):
         raise ValueError("close is 'open' or 'calendar'")
@@ -235,13 +288,14 @@ def load_frame(
 
 def load_metrics(
     ledger: Ledger, store: MetricStore, period: str, now: int = DEFAULT_NOW_NS,
-    names: tuple[str, ...] | None = None, close: str = "open",
+    names: tuple[str, ...] | None = None, close: str = "open", summaries: Summaries | None = None,
 ) -> tuple[MetricStore, LoadReport]:
     """Load every metric of ``period``'s set (or ``names``) from its cursor to
     the start of the period holding ``now``. Returns the new store version
     and a report of loaded and failed metrics. ``close="calendar"`` stores a
-    series' last complete bucket without waiting for the next one."""
-    after, report, changed = load_frame(ledger, store, period, now, names, close)
+    series' last complete bucket without waiting for the next one. With
+    ``summaries``, only events since the last load are read where they suffice."""
+    after, report, changed = load_frame(ledger, store, period, now, names, close, summaries)
     return (store.replace(after) if changed else store), report
 
 

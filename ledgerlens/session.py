@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Names the folder that keeps results between runs.
+HOME = "spark.ledgerlens.home"
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
@@ -55,5 +59,5 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def lasting_dir(spark: SparkSession, purpose: str) -> str:
     """The folder that keeps ``purpose`` between runs if the session names a
     home, else a fresh one."""
-    home = spark.conf.get("spark.ledgerlens.home", None)
+    home = spark.conf.get(HOME, None)
     return f"{home.rstrip('/')}/{purpose}" if home else run_dir(spark, purpose)

@@ -24,6 +24,8 @@ TIME_COLUMNS = {
     "contract_result": "consensus_timestamp",
     "token_transfer": "consensus_timestamp",
     "erc_token_transfer": "consensus_timestamp",
+    "topic_message": "consensus_timestamp",
+    "contract_log": "consensus_timestamp",
 }
 
 

@@ -116,6 +116,22 @@ METRIC = _s(
     ("end_ns", L, False),
     ("total", L, True),
 )
+TOPIC_MESSAGE = _s(
+    ("consensus_timestamp", L, False),
+    ("topic_id", L, False),
+    ("payer_account_id", L, False),
+)
+CONTRACT_LOG = _s(
+    ("consensus_timestamp", L, False),
+    ("log_index", L, False),
+    ("contract_id", L, False),
+    ("payer_account_id", L, False),
+    ("topic0", BinaryType(), True),
+    ("topic1", BinaryType(), True),
+    ("topic2", BinaryType(), True),
+    ("topic3", BinaryType(), True),
+    ("data", BinaryType(), True),
+)
 METRIC_DESCRIPTION = _s(
     ("name", S, False),
     ("description", S, True),
@@ -135,4 +151,6 @@ TABLES = {
     "erc_token_transfer": ERC_TOKEN_TRANSFER,
     "feed_document": FEED_DOCUMENT,
     "metric": METRIC,
+    "topic_message": TOPIC_MESSAGE,
+    "contract_log": CONTRACT_LOG,
 }

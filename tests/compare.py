@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("txn", "crypto_transfer", "entity", "contract_result", "token", "token_account", "token_transfer",
           "nft", "nft_history", "erc_token_transfer", "feed_document", "metric", "topic_message",
-          "dex_spot_price", "dex_candle")
+          "dex_spot_price", "dex_candle", "contract_log")
 
 
 def data_dir(scale: str) -> str:
