@@ -1,15 +1,17 @@
 """Structured Streaming forms of the per-period metrics.
 
 Each micro-batch is first reduced to what can be added up later: counts and
-sums per window, or the distinct payers and contracts of a window. These
-partial results are stored under the batch's id. The same batch then derives
-the rows of closed windows from the stored parts and upserts them into the
-metric store. A window is closed once its end lies ``delay`` before the newest
-event of all inputs.
+sums per window, or the distinct payers and contracts of a window. It adds
+them to those of the days that it touches, and writes these days anew under its
+own id; an index names the newest part of every day. The same batch then derives
+the rows of closed windows and upserts them into the metric store. A window is
+closed once its end lies ``delay`` before the newest event of all inputs. So a
+batch reads one part for each day that it touches or closes, however many came
+before it.
 
 Nothing is kept in streaming state, so no row comes too late: one that arrives
 after its window was closed corrects the stored total. A batch that is replayed
-after a failure replaces its own part, so a restart from the checkpoint neither
+after a failure starts from the index before it and replaces its own parts, so a restart from the checkpoint neither
 loses nor double counts rows.
 """
 
@@ -20,7 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..constants import CATEGORY_TYPES, CRYPTO_TYPES, DEV_TYPES, HCS_TOTAL_TYPES, HFS_TYPES, HSCS_TYPES
 from ..constants import HTS_TYPES, OTHER_TYPES, SUCCESS
@@ -58,49 +60,74 @@ def _events(spark: SparkSession, path: str, schema: StructType, period: str, max
 
 def _follow(events: DataFrame, store: MetricStore, work_dir: str, period: str, delay_ns: int,
             reduce: Callable[[DataFrame], DataFrame], rows_of: Callable[[DataFrame, int], DataFrame], *,
-            every_window: bool = False) -> Streamed:
+            keys: tuple[str, ...] = (), every_window: bool = False) -> Streamed:
     """Drive ``events`` to the end of the available input.
 
-    ``reduce`` turns a batch into partial rows with ``start_ns`` and
-    ``newest_ns``. ``rows_of`` turns the partial rows of all batches into
-    ``name, start_ns, total`` up to the end of the last closed window; it gets
-    only the windows that the batch touches or closes, unless ``every_window``.
+    ``reduce`` turns a batch into partial rows with ``start_ns``, ``newest_ns`` and
+    any of ``keys``; their flags can be combined and their other columns added up.
+    ``rows_of`` turns partial rows into ``name, start_ns, total`` up to the end of
+    the last closed window; it gets only the days that the batch touches or closes,
+    unless ``every_window``.
     """
     spark, step = events.sparkSession, FIXED_NS[period]
-    parts, results = f"{work_dir}/parts", f"{work_dir}/rows"
-    held, batch_column = {"store": store}, StructField("batch", LongType())
+    results, held = f"{work_dir}/rows", {"store": store}
 
-    def closed_until(partial: DataFrame) -> int:
-        newest = partial.agg(F.max("newest_ns")).first()[0]
-        return 0 if newest is None else (newest - delay_ns) // step * step
+    def merged(parts: DataFrame) -> DataFrame:
+        own = ["start_ns", *keys]
+        highest = {"newest_ns"} | {f.name for f in parts.schema if f.dataType == BooleanType()}
+        return parts.groupBy(*own).agg(*[(F.max(c) if c in highest else F.sum(c)).alias(c)
+                                         for c in parts.columns if c not in own])
 
     def batch(df: DataFrame, batch_id: int) -> None:
         reduced = reduce(df)
-        reduced.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
-        stored = spark.read.schema(StructType([*reduced.schema, batch_column])).parquet(parts)
-        stored = stored.filter(F.col("batch") <= batch_id)
-        until = closed_until(stored)
-        chosen = stored if every_window else stored.filter(F.col("start_ns") + step <= until)
-        if not every_window and batch_id:
-            before = closed_until(stored.filter(F.col("batch") < batch_id))
-            touched = stored.filter(F.col("batch") == batch_id).select("start_ns").distinct()
-            late = chosen.filter(F.col("start_ns") + step <= before).join(touched, "start_ns", "left_semi")
-            chosen = chosen.filter(F.col("start_ns") + step > before).unionByName(late)
-        rows = rows_of(chosen, until).select("name", F.lit(period).alias("period"), "start_ns",
-                                             (F.col("start_ns") + step).alias("end_ns"), F.col("total").cast("long"))
-        rows.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+        schema = reduced.schema
+        before = _index(spark, work_dir, batch_id - 1)
+        incoming = f"{work_dir}/incoming/batch={batch_id}"
+        reduced.write.mode("overwrite").parquet(incoming)
+        fresh = spark.read.schema(schema).parquet(incoming)
+        day = F.expr(f"start_ns div {DAY_NS}")
+        touched = {r["day"]: r["newest"] for r in fresh.groupBy(day.alias("day")).agg(F.max("newest_ns").alias("newest")).collect()}
+        old = [path for d, (path, _) in before.items() if d in touched]
+        whole = merged(spark.read.schema(schema).parquet(*old).unionByName(fresh)) if old else fresh
+        part = f"{work_dir}/parts/batch={batch_id}"
+        whole.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(part)
+        index = before | {d: (f"{part}/day={d}", max(newest, before.get(d, ("", 0))[1])) for d, newest in touched.items()}
+        spark.createDataFrame([(d, *v) for d, v in index.items()], _INDEX).coalesce(1).write.mode("overwrite").parquet(
+            f"{work_dir}/index/batch={batch_id}")
+
+        closed, until = _closed_until(before, delay_ns, step), _closed_until(index, delay_ns, step)
+        needed = [path for d, (path, _) in index.items() if every_window or (
+            d * DAY_NS < until and (d in touched or (d + 1) * DAY_NS > closed))]
+        stored = spark.read.schema(schema).parquet(*needed) if needed else spark.createDataFrame([], schema)
+        rows = rows_of(stored if every_window else stored.filter(F.col("start_ns") + step <= until), until)
+        rows.select("name", F.lit(period).alias("period"), "start_ns", (F.col("start_ns") + step).alias("end_ns"),
+                    F.col("total").cast("long")).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
         held["store"] = held["store"].upsert(spark.read.schema(METRIC).parquet(f"{results}/batch={batch_id}"))
 
     (events.writeStream.foreachBatch(batch).option("checkpointLocation", f"{work_dir}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     if not _exists(spark, results):
         return Streamed(held["store"], spark.createDataFrame([], METRIC))
-    written = spark.read.schema(StructType([*METRIC, batch_column])).parquet(results)
+    written = spark.read.schema(StructType([*METRIC, StructField("batch", LongType())])).parquet(results)
     rows = written.groupBy("name", "period", "start_ns", "end_ns").agg(F.max_by("total", "batch").alias("total"))
     # Without new input, the given store still gets what earlier runs found.
     return Streamed(store.upsert(rows) if held["store"] is store else held["store"], rows)
 
 
+_INDEX = "day long, path string, newest long"
+
+
+def _index(spark: SparkSession, work_dir: str, batch_id: int) -> dict[int, tuple[str, int]]:
+    """After a batch, the newest part of each day and the day's newest event."""
+    path = f"{work_dir}/index/batch={batch_id}"
+    rows = spark.read.schema(_INDEX).parquet(path).collect() if _exists(spark, path) else []
+    return {r["day"]: (r["path"], r["newest"]) for r in rows}
+
+
+def _closed_until(index: dict[int, tuple[str, int]], delay_ns: int, step: int) -> int:
+    return (max(newest for _, newest in index.values()) - delay_ns) // step * step if index else 0
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -156,8 +183,8 @@ def stream_metric_rollup(
     if period not in MONTHS:
         raise ValueError(f"days are rolled up to month, quarter or year, not {period!r}")
     days = stream_period_metrics(spark, txn_path, store, work_dir, "day", delay_ns, max_files)
-    parts = f"{work_dir}/parts"
-    newest = spark.read.parquet(parts).agg(F.max("newest_ns")).first()[0] if _exists(spark, parts) else None
+    index = f"{work_dir}/index"
+    newest = spark.read.parquet(index).agg(F.max("newest")).first()[0] if _exists(spark, index) else None
     rows = days.rows.filter(F.col("name").isin(*_NEW_SERIES, "network_fee")).groupBy(
         "name", F.lit(period).alias("period"), bucket_start("start_ns", period).alias("start_ns")).agg(
         F.sum("total").alias("total")).select(
@@ -201,7 +228,8 @@ def stream_active_accounts(
         used = keys.filter("contract AND id IS NOT NULL").select("start_ns", F.lit("active_smart_contracts").alias("name"))
         return found.unionByName(used).groupBy("name", "start_ns").agg(F.count("*").alias("total"))
 
-    return _follow(payers.unionByName(contracts), store, work_dir, period, delay_ns, reduce, rows_of)
+    return _follow(payers.unionByName(contracts), store, work_dir, period, delay_ns, reduce, rows_of,
+                   keys=("contract", "id"))
 
 
 RUNNING_SERIES = {
@@ -224,7 +252,7 @@ def stream_running_totals(
 
     Every window up to the last closed one has a row, also an empty one. A late
     row raises all later totals, so each batch sums the windows' counts anew;
-    those are one row per window and batch.
+    those are one row per window.
     """
     step, names, stored = FIXED_NS[period], list(RUNNING_SERIES), store.read()
 
