@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def create(folder: str, suffix: str) -> tuple[fs.FileSystem, str, str]:
@@ -19,5 +20,11 @@ def create(folder: str, suffix: str) -> tuple[fs.FileSystem, str, str]:
     return system, f"{path}/{name}", f"{folder}/{name}"
 
 
+def dealt(listed: DataFrame) -> DataFrame:
+    """Rows with a ``file`` column, dealt out to about one task for each file. A
+    number of tasks is given because the names are too small to be spread otherwise."""
+    return listed.repartitionByRange(max(1, listed.select("file").distinct().count()), "file")
+
+
 def locate(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(address)

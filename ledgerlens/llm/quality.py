@@ -16,12 +16,15 @@ from .arrow import other_columns
 from .staging import stage
 
 _BLANK = r"[\x20\x09-\x0D]"
-# Each rate with the least distance that its fence keeps from the median, so
-# that a group of very uniform texts doesn't reject a harmless one.
-LEAST_GAP = {"symbol_rate": 0.1, "duplicate_line_rate": 0.2, "repeat_rate": 0.15, "word_length": 1.5}
+# Each rate with a small margin that is added to what the sketches say, so that
+# a group of very uniform texts doesn't reject a harmless one.
+MARGIN = {"symbol_rate": 0.03, "duplicate_line_rate": 0.1, "repeat_rate": 0.08, "word_length": 0.4}
 # The greatest distance to which the upper tail alone can move a fence, so that
 # a group with many bad texts doesn't accept them for being many.
 TAIL_GAP = {"symbol_rate": 0.2, "duplicate_line_rate": 0.4, "repeat_rate": 0.45, "word_length": 4.0}
+# Where each rate's tail begins. Songs, lists and forms repeat lines on purpose, so
+# that rate follows the last twentieth of a group.
+TAIL = {"symbol_rate": 0.9, "duplicate_line_rate": 0.95, "repeat_rate": 0.9, "word_length": 0.9}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -91,18 +94,19 @@ def _rates() -> dict[str, Column]:
             "repeat_rate": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")}
 
 
-def fences(rated: DataFrame, groups: list[str], *, smallest: int = 100, spread: float = 4.0) -> DataFrame:
+def fences(rated: DataFrame, groups: list[str], *, smallest: int = 100, spread: float = 4.0,
+           stretch: float = 3.0) -> DataFrame:
     """The greatest rate that each group accepts: one row per combination of
     the columns ``groups``, from coarse to fine, nulls being a value of their own.
 
-    A fence lies above the median by twice the distance to the last tenth of
-    the group, up to the gap in ``TAIL_GAP``, or by ``spread`` times the distance
-    to the upper quartile if that is more, and at least by the gap in
-    ``LEAST_GAP``. The tail counts because most texts have a rate of 0 in all
-    but the word length. Groups of fewer than ``smallest`` texts take the
+    A fence lies above the median by ``stretch`` times the distance to where the
+    group's tail begins (see ``TAIL``), up to the gap in ``TAIL_GAP``, or by ``spread``
+    times the distance to the upper quartile if that is more; ``MARGIN`` comes on
+    top. The tail counts because most texts have a rate of 0 in all but the word
+    length. Groups of fewer than ``smallest`` texts take the
     sketches of the next coarser group.
     """
-    names = list(LEAST_GAP)
+    names = list(MARGIN)
     sketches = rated.groupBy(*groups).agg(F.count("*").alias("n0"), *[
         F.kll_sketch_agg_double(name).alias(f"{name}0") for name in names])
     levels = sketches
@@ -117,9 +121,9 @@ def fences(rated: DataFrame, groups: list[str], *, smallest: int = 100, spread:
     def fence(name: str) -> Column:
         chosen = F.coalesce(*[F.when(F.col(f"n{i}") >= smallest, F.col(f"{name}{i}")) for i in depth],
                             F.col(f"{name}{depth[-1]}"))
-        middle, upper, tail = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.5, 0.75, 0.9))
-        return middle + F.greatest(F.lit(LEAST_GAP[name]), spread * (upper - middle),
-                                   F.least(F.lit(TAIL_GAP[name]), 2 * (tail - middle)))
+        middle, upper, tail = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.5, 0.75, TAIL[name]))
+        return middle + F.lit(MARGIN[name]) + F.greatest(
+            spread * (upper - middle), F.least(F.lit(TAIL_GAP[name]), stretch * (tail - middle)))
 
     return levels.select(*groups, *[fence(name).alias(f"{name}_fence") for name in names])
 
@@ -143,9 +147,9 @@ def judged(docs: DataFrame, *, text: str = "text", groups: tuple[str, ...] = ("l
     limits = fences(rated, keys)
     failed = (F.col("row.n_words") < least_words) | (100 * F.col("row.n_repeat_words") > 50 * F.col("row.n_words"))
     within = F.lit(True)
-    for name in LEAST_GAP:
+    for name in MARGIN:
         within &= F.col(name) <= F.col(f"{name}_fence")
-    added = [*LEAST_GAP, *[f"{name}_fence" for name in LEAST_GAP]]
+    added = [*MARGIN, *[f"{name}_fence" for name in MARGIN]]
     return rated.join(limits, [rated[k].eqNullSafe(limits[k]) for k in keys]).select(
         *[F.col(f"row.`{c}`") for c in other_columns(counts, [*added, "base_failed", "kept"])], *added,
         failed.alias("base_failed"), (~failed & within).alias("kept"))
@@ -156,7 +160,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "source", "text")
     return judged(docs, drop_text=True).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        *LEAST_GAP, *[f"{name}_fence" for name in LEAST_GAP])
+        *MARGIN, *[f"{name}_fence" for name in MARGIN])
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

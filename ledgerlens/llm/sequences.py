@@ -104,7 +104,7 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str, *, end: int,
             def flush(final: bool) -> None:
                 nonlocal held, ends, size
                 ids = np.frombuffer(b"".join(held), dtype=encoder.kind)
-                whole = len(ids) // length * length
+                whole = len(ids) // (_BATCH * length) * _BATCH * length
                 if final:
                     whole = -(-len(ids) // length) * length
                     ids = np.pad(ids, (0, whole - len(ids)))
@@ -134,6 +134,17 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str, *, end: int,
     return stage(ordered.mapInArrow(write, "part long, file string, tokens long"), "sequence_files")
 
 
+def sequence(stored: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of one sequence of an open file, by its number.
+
+    With ``pa.ipc.open_file(pa.memory_map(path))`` the ids are a view of the file.
+    All batches but the last have the same number of sequences, so nothing is
+    searched."""
+    batch = stored.get_batch(number // _BATCH)
+    ids, mask = (batch.column(c)[number % _BATCH].values for c in ("ids", "mask"))
+    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def read_documents(listed: DataFrame) -> DataFrame:
     """The documents of written files: ``doc_id``, ``start`` (tokens of all
     documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit
@@ -163,7 +174,7 @@ def read_documents(listed: DataFrame) -> DataFrame:
                     ], names=["doc_id", "start", "n_tokens", "ids"])
                     start += cuts[-1]
 
-    return started.select("file", "start").repartition("file").mapInArrow(
+    return files.dealt(started.select("file", "start")).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import run_dir
 
@@ -75,4 +76,5 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataF
     path = f"{run_dir(spark, 'llm')}/shards"
     key = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
     write_shards(placed(docs, key, [f"shard-{i:05d}" for i in range(shards)]), path)
-    return spark.read.parquet(path).select("doc_id", "slot", "shard")
+    written = T.StructType([docs.schema["doc_id"], T.StructField("slot", T.IntegerType()), T.StructField("shard", T.StringType())])
+    return spark.read.schema(written).parquet(path)

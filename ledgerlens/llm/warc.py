@@ -86,15 +86,21 @@ def warc_record(kind: str, row: dict, body: bytes) -> bytes:
     """A WARC/1.1 record as a gzip member of its own, so that readers can start
     at any record."""
     moment = datetime.strptime(row["date"], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
-    identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{row['url']} {row['date']} {row['number']} {row['payload_digest']}")
+
+    def identity(url: str, date: str, number: int | None) -> str:
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {date} {number} {row['payload_digest']}')}>"
+
+    first = row["first"] if kind == "revisit" else None
     headers = {
-        "WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{identity}>", "WARC-Date": moment, "WARC-Target-URI": row["url"],
+        "WARC-Type": kind, "WARC-Record-ID": identity(row["url"], row["date"], row["number"]), "WARC-Date": moment, "WARC-Target-URI": row["url"],
         "WARC-IP-Address": row["ip"], "WARC-Payload-Digest": f"sha256:{row['payload_digest']}",
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(body).hexdigest()}",
-        "WARC-Profile": _PROFILE if kind == "revisit" else None,
+        "WARC-Profile": _PROFILE if first else None,
+        "WARC-Refers-To": first and identity(first["url"], first["date"], first["number"]),
+        "WARC-Refers-To-Target-URI": first and first["url"],
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(body)),
         "X-Source-Number": str(row["number"]),
-        "X-Refers-To-Number": str(row["refers_to"]) if kind == "revisit" else None,
+        "X-Refers-To-Number": str(first["number"]) if first else None,
     }
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
     return gzip.compress(head.encode() + b"\r\n" + body + b"\r\n\r\n", 6)
@@ -158,7 +164,7 @@ def list_records(arcs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              names=[c.split()[0] for c in _LISTED.split(", ")])
 
-    return arcs.repartition("file").mapInArrow(read, _LISTED)
+    return files.dealt(arcs).mapInArrow(read, _LISTED)
 
 
 def convert(arcs: DataFrame, folder: str, *, smallest: int = 100) -> DataFrame:
@@ -169,10 +175,10 @@ def convert(arcs: DataFrame, folder: str, *, smallest: int = 100) -> DataFrame:
     """
     listed = stage(list_records(arcs), "arc_records")
     first = (listed.filter(F.col("payload_bytes") >= smallest).groupBy("payload_digest")
-             .agg(F.min("number").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    other = F.col("number") != F.col("first")
+             .agg(F.min(F.when(F.col("number").isNotNull(), F.struct("number", "url", "date"))).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    other = F.col("number") != F.col("first.number")
     decided = listed.join(first, "payload_digest", "left").select(
-        *listed.columns, F.when(other, F.col("first")).alias("refers_to"))
+        *listed.columns, F.when(other, F.col("first")).alias("first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path, address = files.create(folder, ".warc.gz")
@@ -186,7 +192,7 @@ def convert(arcs: DataFrame, folder: str, *, smallest: int = 100) -> DataFrame:
                     source, opened = gzip.open(held.open_input_file(at)), row["file"]
                 source.seek(row["offset"])
                 body = source.read(row["length"])
-                if row["refers_to"] is None:
+                if row["first"] is None:
                     out.write(warc_record("response", row, body))
                 else:  # a revisit keeps the HTTP header only
                     out.write(warc_record("revisit", row, body[:len(body) - row["payload_bytes"]]))
@@ -194,7 +200,7 @@ def convert(arcs: DataFrame, folder: str, *, smallest: int = 100) -> DataFrame:
             source.close()
         yield pa.RecordBatch.from_pydict({"file": [address]})
 
-    ordered = decided.repartition("file").sortWithinPartitions("file", "offset")
+    ordered = files.dealt(decided).sortWithinPartitions("file", "offset")
     return stage(ordered.mapInArrow(write, "file string"), "warc_files")
 
 
@@ -220,7 +226,7 @@ def read_warcs(warcs: DataFrame) -> DataFrame:
                 pa.array([int(r[5]) if r[5] else None for r in rows], pa.int64()),
             ], names=["number", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return warcs.repartition("file").mapInArrow(
+    return files.dealt(warcs).mapInArrow(
         read, "number long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

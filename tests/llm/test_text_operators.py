@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -265,3 +266,70 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     for keep in (language.keep_identified, quality.keep_good, simhash.keep_one_of_each):
         assert keep(docs).columns == docs.columns
     assert zlib.crc32(b"7") % 4 == docs.filter("doc_id = 7").select(language.hashed_fold("doc_id", 4)).first()[0]
+
+
+def test_fences_and_verdicts_match_brute_force(spark):
+    own = random.Random(8)
+
+    def text(i):
+        words = prose(own.randint(60, 90), 3000 + i).split()
+        if i % 9 == 0:  # symbols on a share of the words that differs between the sources
+            words = [w + "#" * (j % (2 + i % 2 * 8) == 0) for j, w in enumerate(words)]
+        lines = [" ".join(words[a:a + 10]) for a in range(0, len(words), 10)]
+        return "\n".join(lines + lines[:i % 7 // 3])
+
+    rows = [(i, text(i), "en", f"s{i % 2}", "", "") for i in range(600)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {r["doc_id"]: r for r in quality.judged(table).collect()}
+    assert len({r["duplicate_line_rate_fence"] for r in found.values()}) > 1 or len({r["word_length_fence"] for r in found.values()}) > 1
+    for source in (0, 1):
+        group = [r for i, r in found.items() if i % 2 == source]
+        for name, margin in quality.MARGIN.items():
+            # A sketch is right within about two hundredths of the ranks.
+            def fence(shift):
+                rates = np.sort([r[name] for r in group])
+                middle, upper, tail = (rates[min(len(rates) - 1, max(0, int((q + shift) * len(rates))))]
+                                       for q in (0.5, 0.75, quality.TAIL[name]))
+                return middle + margin + max(4 * (upper - middle), min(quality.TAIL_GAP[name], 3 * (tail - middle)))
+            low, high = fence(-0.02), fence(0.02)
+            slack = 0.2 * abs(high) + 1e-9
+            assert min(low, high) - slack <= group[0][f"{name}_fence"] <= max(low, high) + slack
+    for r in found.values():
+        failed = r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"]
+        assert r["base_failed"] == failed
+        assert r["kept"] == (not failed and all(r[n] <= r[f"{n}_fence"] for n in quality.MARGIN))
+
+
+def test_sequences_are_reached_by_number(spark, docs):
+    path = f"{VOCABULARIES}/byte_bpe_50k.json"
+    listed = sequences.write_sequences(docs, path, f"{run_dir(spark, 'test')}/numbered", end=2, length=4)
+    for row in listed.collect():
+        stored = pa.ipc.open_file(pa.memory_map(row["file"].removeprefix("file:")))
+        ids = np.concatenate([b.column("ids").flatten().to_numpy() for b in map(stored.get_batch, range(stored.num_record_batches))])
+        count = len(ids) // 4
+        assert count == -(-row["tokens"] // 4)
+        for number in {0, count // 2, count - 1, min(256, count - 1)}:
+            found, mask = sequences.sequence(stored, number)
+            assert found.tolist() == ids[4 * number:4 * number + 4].tolist()
+            assert mask.sum() == min(4, row["tokens"] - 4 * number)
+
+
+def test_revisits_name_the_record_they_refer_to(spark):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", "<p>" + "x" * 200) for i in (4, 2, 9)] + [(None, None, None), (2, "http://h/2", "y")],
+                                  "page_id long, url string, html string")
+    root = f"{run_dir(spark, 'test')}/revisits"
+    listed = warc.convert(warc.write_arcs(pages, root, number="page_id", url="url", html="html"), root)
+    records = [h for r in listed.collect() for h, _ in warc.warc_records(open(r["file"].removeprefix("file:"), "rb"))]
+    first = next(h for h in records if h["WARC-Target-URI"] == "http://h/2" and int(h["Content-Length"]) > 100)
+    revisits = [h for h in records if h["WARC-Type"] == "revisit"]
+    assert len(records) == 5 and len(revisits) == 2
+    assert {(h["WARC-Refers-To"], h["WARC-Refers-To-Target-URI"]) for h in revisits} == {(first["WARC-Record-ID"], "http://h/2")}
+
+
+def test_shards_of_odd_and_empty_tables(spark, docs, nothing, tmp_path):
+    docs.unionByName(docs).write.parquet(f"{tmp_path}/a/documents.parquet")
+    found = sharding.document_shards(spark, f"{tmp_path}/a").collect()
+    assert Counter(r["doc_id"] for r in found) == Counter(2 * [r["doc_id"] for r in docs.collect()])
+    assert len({(r["slot"], r["shard"]) for r in found if r["doc_id"] == 0}) == 1
+    nothing.write.parquet(f"{tmp_path}/b/documents.parquet")
+    assert sharding.document_shards(spark, f"{tmp_path}/b").collect() == []
