@@ -4,7 +4,9 @@ The items form a TF-IDF matrix, with document frequencies counted over the
 whole corpus. A randomised singular value decomposition, whose products run as
 Spark jobs over the items, gives each term coordinates in a latent space.
 Overlapping windows of every document are compared with all items there by
-cosine. For each candidate, the longest common subsequence of words decides:
+cosine. A window that shares a run of four words with an item is a candidate as
+well, since a copy among other text can be far from the item as a whole. For each
+candidate, the longest common subsequence of words decides:
 a copy keeps most of the item's words in order; a paraphrase keeps fewer, but
 gives the item's answer away word for word. Items too short for that are looked
 up as whole runs of words.
@@ -16,6 +18,7 @@ every character counts as a word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -28,6 +31,9 @@ from pyspark.sql import functions as F
 from .arrow import as_bytes, with_columns
 
 WINDOW, STEP = 32, 8
+RUN = 4
+# Items that one search takes, as each task holds the index of all of them.
+MOST_ITEMS = 100_000
 _WINDOWS = 4096
 # UTF-8 characters of scripts without blanks between words: Thai and Lao,
 # Burmese, Khmer, kana and Chinese characters with their punctuation.
@@ -63,6 +69,20 @@ def holds(words: list, part: list) -> bool:
     return any(words[i:i + len(part)] == part for i, word in enumerate(words) if word == part[0]) if part else False
 
 
+def _runs(terms: np.ndarray) -> np.ndarray:
+    """A hash of each run of RUN terms, and 0 where one of them is unknown."""
+    count = len(terms) - RUN + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    codes, known = np.zeros(count, np.uint64), np.ones(count, bool)
+    for i in range(RUN):
+        part = terms[i:i + count]
+        codes = (codes ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        codes ^= codes >> np.uint64(29)
+        known &= part >= 0
+    return np.where(known, codes | np.uint64(1), np.uint64(0))
+
+
 @dataclass
 class Items:
     """Search index of one block of benchmark items."""
@@ -84,6 +104,10 @@ class Items:
                 self.held[self.terms[word], i] += 1
             self.held[[self.terms[w] for w in {*answer} & self.terms.keys()], n + i] = 1
         self.answer_terms = self.held[:, n:].sum(axis=0)
+        runs = [_runs(np.array([self.terms[w] for w in own])) for own in self.words]
+        codes, owners = np.concatenate([*runs, np.zeros(0, np.uint64)]), np.repeat(np.arange(n), [*map(len, runs)])
+        order = np.argsort(codes, kind="stable")
+        self.runs, self.run_items = codes[order], owners[order]
 
     def possible(self, known: np.ndarray, copy: float, paraphrase: float) -> np.ndarray:
         """Items of which a text with the terms ``known`` has enough words for a
@@ -99,7 +123,16 @@ class Items:
         known = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         items = self.possible(known, copy, paraphrase)
         starts = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-        for at in range(0, len(starts) if len(items) else 0, _WINDOWS):
+        if not len(items):
+            return found
+        shared = _runs(known)
+        low_, high_ = (np.searchsorted(self.runs, shared, side) for side in ("left", "right"))
+        hits = [(min(at // STEP, len(starts) - 1), item) for at in np.flatnonzero(high_ > low_)
+                for item in self.run_items[low_[at]:high_[at]]]
+        place = np.full(len(self.words), -1)
+        place[items] = np.arange(len(items))
+        hits = sorted({(int(w), int(place[i])) for w, i in hits if place[i] >= 0})
+        for at in range(0, len(starts), _WINDOWS):
             some = starts[at:at + _WINDOWS]
             # Windows overlap, so their sums are put together from those of steps.
             low = int(some[0])
@@ -111,7 +144,10 @@ class Items:
                 steps[step] = np.add.reduceat(self.axes[part[inside]], first)
             latent = sum(steps[(some - low) // STEP + i] for i in range(WINDOW // STEP))
             cosines = latent @ self.placed[items].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            for window, item in zip(*np.nonzero(cosines >= cosine)):
+            near = cosines >= cosine
+            for window, item in hits[bisect_left(hits, (at,)):bisect_left(hits, (at + len(some),))]:
+                near[window - at, item] = True
+            for window, item in zip(*np.nonzero(near)):
                 found.setdefault(int(items[item]), []).append((int(some[window]), float(cosines[window, item])))
         return found
 
@@ -134,7 +170,7 @@ class Items:
                     continue
                 share = common_words(own, passage) / len(own)
                 if (share >= copy or share >= paraphrase and answered) and (best is None or share > best["common"]):
-                    best = {"item": self.ids[item], "cosine": min(1.0, near), "common": share, "answered": answered}
+                    best = {"item": self.ids[item], "cosine": float(np.clip(near, 0, 1)), "common": share, "answered": answered}
             if best:
                 leaks.append(best)
         return leaks
@@ -213,20 +249,23 @@ def latent_axes(passages: DataFrame, terms: int, rank: int, *, passes: int = 3,
 
 
 def index(benchmark: DataFrame, docs: DataFrame, *, item: str = "item_id", text: str = "text",
-          answer: str | None = None, rank: int = 128, least_words: int = 8, answer_words: int = 5,
+          docs_text: str = "text", answer: str | None = None, rank: int = 128, least_words: int = 8, answer_words: int = 5,
           block: int = 1000) -> list[Items | ShortItems]:
     """Search indexes of the benchmark, one for each ``block`` items.
 
     Items of fewer than ``least_words`` words count only where they stand as a
     whole, because chance finds parts of them everywhere. Without a column
     ``answer``, the last ``answer_words`` words of an item count as its answer, or
-    twice as many characters in scripts without blanks.
+    twice as many characters in scripts without blanks. A benchmark of more than
+    MOST_ITEMS items has to be searched in parts.
     """
     spark, indexes = docs.sparkSession, []
     columns = [item, text, *([answer] if answer else [])]
     short: list[tuple[int, list[bytes]]] = []
     rows, blocks = benchmark.select(*columns).filter(F.col(text).isNotNull()).distinct().toLocalIterator(), [[]]
     for row in rows:
+        if len(short) + block * (len(blocks) - 1) >= MOST_ITEMS:
+            raise ValueError(f"more than {MOST_ITEMS} items; search for them in parts")
         own = split(row[1].encode())
         if len(own) < least_words:
             short.append((row[0], own))
@@ -235,12 +274,13 @@ def index(benchmark: DataFrame, docs: DataFrame, *, item: str = "item_id", text:
                 blocks.append([])
             last = answer_words * (2 if _UNSPACED.match(own[-1]) else 1)
             blocks[-1].append((row[0], own, split((row[2] or "").encode()) if answer else own[-last:]))
+    every = {w: i for i, w in enumerate(sorted({w for rows in blocks for r in rows for w in r[1]}))}
+    frequencies, n = _document_frequencies(docs, docs_text, every) if every else (np.zeros(0), 0)
     for rows in filter(None, blocks):
         rows.sort(key=lambda r: (str(r[0]), r[1]))
         terms = {w: i for i, w in enumerate(sorted({w for r in rows for w in r[1]}))}
         found = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], terms)
-        frequency, n = _document_frequencies(docs, "text", terms)
-        idf = np.log((n + 2) / (frequency + 1))
+        idf = np.log((n + 2) / (frequencies[[every[w] for w in terms]] + 1))
         coded = [[terms[w] for w in r[1]] for r in rows]
         matrix = [(ids.tolist(), (counts * idf[ids]).tolist())
                   for ids, counts in (np.unique(c, return_counts=True) for c in coded)]

@@ -1,7 +1,7 @@
 """URL filter: host and path rules first, then a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms of the vocabulary in a single pass
-over host and path. A term counts only between characters that aren't letters
+over the whole address, its query included, with percent signs decoded. A term counts only between characters that aren't letters
 or digits, and only once. A strict term rejects the URL by itself; soft ones do
 so together.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
+from importlib import resources
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -21,10 +23,21 @@ from .arrow import with_columns
 
 # A URL is rejected when the weights of its distinct terms reach this sum.
 LIMIT = 2
-STRICT = ["camgirls", "casino", "escorts", "hentai", "porn", "porno", "spam", "viagra", "xxx"]
-SOFT = ["adult", "bet", "bets", "betting", "cheap", "dating", "erotic", "farm", "free", "jackpot", "loan", "loans", "nude",
-        "payday", "pills", "poker", "sex", "sexy", "slots", "win", "x"]
-VOCABULARY = {**dict.fromkeys(STRICT, LIMIT), **dict.fromkeys(SOFT, 1)}
+
+def read_vocabulary(text: str | None = None, categories: Sequence[str] | None = None) -> dict[str, int]:
+    """Terms with their weights, of all or some categories. Each line of ``text``
+    (by default, the file of this package) has a category, ``strict`` or ``soft``,
+    and terms."""
+    found: dict[str, int] = {}
+    lines = (text or resources.files(__package__).joinpath("url_terms.txt").read_text("utf-8")).splitlines()
+    for category, kind, *terms in (line.split() for line in lines if line.strip() and not line.startswith("#")):
+        if categories is None or category in categories:
+            for term in terms:
+                found[term] = max(found.get(term, 0), LIMIT if kind == "strict" else 1)
+    return found
+
+
+VOCABULARY = read_vocabulary()
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -80,7 +93,8 @@ def judged(pages: DataFrame, *, url: str = "url", rules: Sequence[Rule] = RULES,
     address = F.coalesce(F.col(url), F.lit(""))
     host = F.translate(F.regexp_extract(address, parts, 1), _UPPER, _LOWER)
     split = pages.select(F.struct("*").alias("row"), F.struct(
-        host.alias("host"), F.regexp_extract(address, parts, 2).alias("path")).alias("address"))
+        host.alias("host"), F.regexp_extract(address, parts, 2).alias("path"),
+        F.regexp_extract(address, r"(?s)^.*?://(.*)$", 1).alias("whole")).alias("address"))
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
         by_host.setdefault(rule.host, []).append(rule)
@@ -89,7 +103,7 @@ def judged(pages: DataFrame, *, url: str = "url", rules: Sequence[Rule] = RULES,
         rows = []
         for part in column.to_pylist():
             rule = deciding_rule(part["host"], part["path"], by_host)
-            terms = terms_in(f"{part['host']}{part['path']}".lower(), vocabulary)
+            terms = terms_in(unquote(part["whole"]).lower(), vocabulary)
             rows.append((f"{rule.host}{rule.path}" if rule else None, sorted(terms), rule.verdict if rule else (
                 "block" if sum(terms.values()) >= LIMIT else "allow")))
         return [pa.array([r[i] for r in rows], kind)
@@ -97,7 +111,8 @@ def judged(pages: DataFrame, *, url: str = "url", rules: Sequence[Rule] = RULES,
 
     names = ["host", "path", "rule", "terms", "verdict"]
     found = with_columns(split, "address", "rule string, terms array<string>, verdict string", compute)
-    return found.select(*[F.col(f"row.`{c}`") for c in pages.columns if c.lower() not in names], "address.*", *names[2:])
+    return found.select(*[F.col(f"row.`{c}`") for c in pages.columns if c.lower() not in names], "address.host", "address.path",
+                        *names[2:])
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,3 +333,29 @@ def test_shards_of_odd_and_empty_tables(spark, docs, nothing, tmp_path):
     assert len({(r["slot"], r["shard"]) for r in found if r["doc_id"] == 0}) == 1
     nothing.write.parquet(f"{tmp_path}/b/documents.parquet")
     assert sharding.document_shards(spark, f"{tmp_path}/b").collect() == []
+
+
+def test_word_for_word_items_among_others_are_all_found(spark):
+    own = random.Random(12)
+    items = [(i, prose(own.randint(8, 50), 5000 + i)) for i in range(200)]
+    texts = [" ".join(prose(own.randint(0, 30), 7000 + 20 * t + k) + " " + items[i][1] for k, i in enumerate(chosen))
+             for t, chosen in enumerate(own.sample(range(200), 10) for _ in range(20))]
+    table = spark.createDataFrame([(t, x, "", "", "", "") for t, x in enumerate(texts)], SCHEMA)
+    found = decontamination.with_leaks(table, decontamination.index(spark.createDataFrame(items, "item_id long, text string"), table))
+    for r in found.collect():
+        inside = {i for i, text in items if text in r["text"]}
+        assert len(inside) >= 10 and {x["item"] for x in r["leaks"]} == inside
+
+
+def test_url_verdicts_match_brute_force_over_the_whole_address(spark):
+    def brute(url):
+        words = re.findall(r"[^\W_]+", url.split("://", 1)[1].lower().replace("%6f", "o"))
+        return "block" if sum(urls.VOCABULARY.get(w, 0) for w in {*words}) >= urls.LIMIT else "allow"
+
+    own, words = random.Random(2), [*urls.VOCABULARY, *VOCABULARY[:150]]
+    cases = [f"https://{own.choice(words)}-{own.choice(words)}.org/{own.choice(words)}?q={own.choice(words)}#{own.choice(words)}"
+             for _ in range(300)] + ["http://h.org/?q=p%6Frn", "http://h.org/" + "a/" * 50_000 + "casino", "http://h.org/casinox"]
+    pages = spark.createDataFrame([(u,) for u in cases], "url string")
+    assert {r["url"]: r["verdict"] for r in urls.judged(pages).collect()} == {u: brute(u) for u in cases}
+    assert urls.judged(pages.limit(0)).collect() == []
+    assert set(urls.read_vocabulary(categories=["lending"])) < set(urls.VOCABULARY)
