@@ -4,12 +4,15 @@ ledger tables and fixes the query's default arguments."""
 
 from __future__ import annotations
 
-from .operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from .operators import rollup, supply, token_accounts, token_market, transactions
+from .operators import activity, chosen, entities, fees, funding, indicators, nft, nft_sales, nft_trades, populations
+from .operators import rankings, reconciliation, rollup, supply, token_accounts, token_market, transactions
 from .plans import day_tables, jobs, upkeep
 from .sources import feeds, ledger, nft_legs
 
 ORACLE_SQL: dict[str, str] = {
+    "account_funding_origins": funding.ACCOUNT_FUNDING_ORIGINS_SQL,
+    "ledger_reconciliation": reconciliation.LEDGER_RECONCILIATION_SQL,
+    "nft_trade_history": nft_trades.NFT_TRADE_HISTORY_SQL,
     "ledger_hourly_rollup": rollup.LEDGER_HOURLY_ROLLUP_SQL,
     "population_arrivals": populations.POPULATION_ARRIVALS_SQL,
     "store_ledger_by_day": day_tables.STORE_LEDGER_BY_DAY_SQL,

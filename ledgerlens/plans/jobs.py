@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_END_NS, DEFAULT_NOW_NS
 from ..functions.periods import HOUR_NS, bucket_start_value
-from ..operators import activity, chosen, entities, fees, indicators, nft, nft_sales, populations, rankings
-from ..operators import supply, token_accounts, token_market, transactions, trends
+from ..operators import activity, chosen, entities, fees, funding, indicators, nft, nft_sales, nft_trades, populations
+from ..operators import rankings, reconciliation, revenue, supply, token_accounts, token_market, transactions, trends
 from ..session import HOME, lasting_dir, run_dir
-from ..sources import feeds
+from ..sources import evm_logs, feeds
 from ..sources.ledger import Ledger, ledger_scan
 from ..sources.metric_csv import write_metric_csv
 from ..sources.nft_legs import nft_transfer_legs
@@ -525,6 +525,35 @@ def store_ledger_by_day(spark: SparkSession, path: str) -> DataFrame:
     return day_tables.store_by_day(_ledger(spark, path), root).select(*day_tables.MANIFEST)
 
 
+def decode_evm_token_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Decode the contract logs; those that look like transfers but can't be read
+    are set aside in a table of their own, with the reason."""
+    logs = _ledger(spark, path).table("contract_log")
+    write_snapshot(spark, evm_logs.undecodable_logs(logs), "undecodable_logs")
+    return evm_logs.evm_token_transfers(logs)
+
+
+def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return reconciliation.ledger_reconciliation(lg.txn, **{name: lg.table(name) for name in (
+        "crypto_transfer", "token_transfer", "contract_result", "erc_token_transfer", "topic_message")})
+
+
+def network_revenue_usd(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return revenue.network_revenue_usd(lg.txn, feeds.exchange_candles(lg.feed_document))
+
+
+def nft_trade_history(spark: SparkSession, path: str) -> DataFrame:
+    lg = _ledger(spark, path)
+    return nft_trades.nft_trade_history(lg.txn, lg.crypto_transfer, lg.token)
+
+
+def account_funding_origins(spark: SparkSession, path: str) -> DataFrame:
+    root = run_dir(spark, "funding")
+    return funding.account_funding_origins(_ledger(spark, path).crypto_transfer, lambda rows: replace_table(rows, root))
+
+
 def active_account_trends(spark: SparkSession, path: str, now: int = DEFAULT_NOW_NS) -> DataFrame:
     """Extend the stored active members to ``now`` and derive the daily history."""
     kept, today = Summaries.open(spark, lasting_dir(spark, "summaries")), bucket_start_value(now, "day")
