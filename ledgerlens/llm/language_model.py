@@ -1,16 +1,19 @@
 """Text scores by a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant, tokens are its customers and words its dishes. A
-new table draws its dish from the parent restaurant, which all contexts share,
-so a context that has seen little falls back on the whole corpus. The context of
-a token is the last byte of the token before it: 256 restaurants at most,
-whatever the corpus.
-
-The seating is sampled by Gibbs sweeps: the customers of a dish leave and take
-their seats anew, one after another, given the tables of all other dishes. Since
-dishes meet only in the sizes of their restaurants, the words are dealt out over
-the cluster, and a sweep ends with the exchange of 256 sums. Predictive
-probabilities are averaged over several seatings.
+Every word is a context, and every context a restaurant: the tokens that follow
+the word are its customers, and their words its dishes. A new table draws its dish
+from the parent restaurant, which all contexts share, so a context that has seen
+little falls back on the whole corpus.
+
+The seating is sampled by Gibbs sweeps. All customers of a dish leave their
+restaurant and take their seats anew, given the tables of the other dishes as they
+were left by the sweep before. Predictive probabilities are averaged over several
+seatings; those of a context sum to one over all words and one unknown word.
+
+The words are dealt out over the cluster, and a task seats the customers of its
+own dishes in all restaurants. After each sweep, the tasks exchange the numbers of
+tables of the contexts that they share: every context belongs to one task, which
+adds up what it is sent and answers with the sums.
 
 Texts travel as numbers. A chunk of documents sends each distinct pair of
 context and word once to the task that owns the word, with the number of times
@@ -29,17 +32,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow import as_bytes, hashed_fold
 from .staging import stage
 
-CONTEXTS = 256
+DISCOUNT, STRENGTH = 0.8, 1.0
 _END = b"\n"  # no word holds a line feed
 _CHUNK_TOKENS = 1 << 20
 _BUCKET_BYTES = 1 << 24
-_ONE_BY_ONE = 32
+# Hashes of contexts; a text's first token follows context 0.
+_CONTEXT_BITS = np.uint64((1 << 48) - 1)
 
 
 def pack(**arrays: np.ndarray) -> bytes:
@@ -56,97 +61,118 @@ def unpack(body: bytes) -> dict[str, np.ndarray]:
             for k in found.files if not k.endswith("_")}
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Sizes that all tasks share: customers and tables of each context, those
-    of the parent, and the training tokens and distinct words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    tokens: int
-    words: int
-    discount: float = 0.8
-    strength: float = 1.0
-
-    @property
-    def new_dish(self) -> float:
-        """Weight with which the parent opens a table for one given word."""
-        return (self.strength + self.discount * self.parent_tables) / (self.words + 1)
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        return (customers - self.discount * tables + self.new_dish) / (self.strength + self.tables.sum())
-
-
-def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Numbers of tables after seating the customers of each dish.
 
-    ``weight`` is the dish's weight for a new table. The first customers choose
-    one by one; later ones come in groups of as many as are seated already,
-    whose new tables are drawn together.
+    ``weight`` is the dish's weight for a new table. Customers choose one by one;
+    where more than sixteen are seated, as many as a sixteenth of them come at once,
+    among whom the chances hardly change.
     """
     tables = np.minimum(customers, 1)
     waiting, seated = np.flatnonzero(customers > 1), 1
     while len(waiting):
         w, t = weight[waiting], tables[waiting]
-        if seated < _ONE_BY_ONE:
-            coming = np.ones(len(waiting), np.int64)
-            new = rng.random(len(waiting)) < w / (w + seated - discount * t)
-        else:
-            coming = np.minimum(customers[waiting] - seated, seated)
-            new = np.minimum(coming, rng.poisson(w * np.log1p(coming / (w + seated - discount * t))))
-        tables[waiting] += new
+        coming = np.minimum(customers[waiting] - seated, max(1, seated // 16))
+        tables[waiting] += rng.binomial(coming, w / (w + seated - DISCOUNT * t))
         seated += int(coming.max())
         waiting = waiting[customers[waiting] > seated]
     return tables
 
 
+@dataclass(frozen=True)
+class Parent:
+    """Sizes of the parent restaurant, and the numbers of distinct words and of
+    training tokens."""
+
+    customers: int
+    tables: int
+    words: int
+    tokens: int
+
+    @property
+    def new_dish(self) -> float:
+        """Weight with which the parent opens a table for one given word."""
+        return (STRENGTH + DISCOUNT * self.tables) / (self.words + 1)
+
+    def chance(self, customers: np.ndarray | int, tables: np.ndarray | int) -> np.ndarray | float:
+        return (customers - DISCOUNT * tables + self.new_dish) / (STRENGTH + self.customers)
+
+
 @dataclass
 class Dishes:
-    """Training counts of the words that one task owns: ``words`` sorted by
-    hash, and sorted ``pairs`` (256 times the word's place, plus the context)
-    with their ``counts``."""
+    """The words that one task owns, by hash, in all restaurants.
+
+    ``pairs`` are the places of a word and of one of ``contexts`` in one number,
+    with training ``counts`` and ``tables``; ``above`` are each word's tables in the
+    parent. ``contexts`` has all that texts ask for, seen in training or not, with
+    ``size`` and ``occupied``, their customers and tables in the whole cluster.
+    """
 
     words: np.ndarray
+    contexts: np.ndarray
     pairs: np.ndarray
     counts: np.ndarray
+    tables: np.ndarray
+    above: np.ndarray
 
     @classmethod
     def merged(cls, parts: list[dict[str, np.ndarray]]) -> Dishes:
         hashes, contexts, counts = (np.concatenate([p[k] for p in parts]) for k in ("hashes", "contexts", "counts"))
+        every, at = np.unique(contexts, return_inverse=True)
         seen = counts > 0
         words, place = np.unique(hashes[seen], return_inverse=True)
-        pairs, own = np.unique(place * CONTEXTS + contexts[seen], return_inverse=True)
-        return cls(words, pairs, np.bincount(own, counts[seen], len(pairs)).astype(np.int64))
-
-    def sweep(self, totals: Totals, rng: np.random.Generator, rounds: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tables of each pair and of each word in the parent, and the parent's
-        probability of each word."""
-        word, context = np.divmod(self.pairs, CONTEXTS)
-        tables = np.ones(len(self.pairs), np.int64)
-        for _ in range(rounds):
-            customers = np.bincount(word, tables, len(self.words)).astype(np.int64)
-            above = seat(customers, np.full(len(customers), totals.new_dish), totals.discount, rng)
-            base = totals.parent(customers, above)
-            weight = (totals.strength + totals.discount * totals.tables[context]) * base[word]
-            tables = seat(self.counts, weight, totals.discount, rng)
-        return tables, above, base
-
-    def predicted(self, asked: dict[str, np.ndarray], totals: Totals, chances: np.ndarray,
-                  base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Averaged probability of each asked pair, and the word's training count."""
-        place = np.searchsorted(self.words, asked["hashes"])
-        known = np.append(self.words, 0)[place] == asked["hashes"]
-        known &= place < len(self.words)
-        below = np.append(base, totals.parent(np.zeros(1), np.zeros(1)))[np.where(known, place, len(self.words))]
-        context = asked["contexts"].astype(np.int64)
-        share = (totals.strength + totals.discount * totals.tables[context]) / (totals.strength + totals.customers[context])
-        pair = place * CONTEXTS + context
-        at = np.searchsorted(self.pairs, pair)
-        seen = known & (np.append(self.pairs, -1)[at] == pair)
-        count = np.append(np.bincount(self.pairs // CONTEXTS, self.counts, len(self.words)), 0)
-        return (np.where(seen, np.append(chances, 0.0)[np.where(seen, at, len(chances))], share * below),
-                count[np.where(known, place, len(self.words))].astype(np.int64))
+        pairs, own = np.unique(place * len(every) + at[seen], return_inverse=True)
+        counts = np.bincount(own, counts[seen], len(pairs)).astype(np.int64)
+        return cls(words, every, pairs, counts, np.minimum(counts, 1), np.ones(len(words), np.int64))
+
+    def split(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(self.pairs, max(1, len(self.contexts)))
+
+    def sums(self) -> dict[str, np.ndarray]:
+        """Customers and tables of each context, as far as this task has them."""
+        at = self.split()[1]
+        return {"contexts": self.contexts, **{name: np.bincount(at, values, len(self.contexts)).astype(np.int64)
+                                              for name, values in (("size", self.counts), ("occupied", self.tables))}}
+
+    def base(self, parent: Parent) -> np.ndarray:
+        """The parent's probability of each word."""
+        return parent.chance(np.bincount(self.split()[0], self.tables, len(self.words)), self.above)
+
+    def sweep(self, occupied: np.ndarray, parent: Parent, rng: np.random.Generator) -> None:
+        word, at = self.split()
+        weight = (STRENGTH + DISCOUNT * (occupied[at] - self.tables)) * self.base(parent)[word]
+        self.tables = seat(self.counts, weight, rng)
+        customers = np.bincount(word, self.tables, len(self.words)).astype(np.int64)
+        self.above = seat(customers, np.full(len(customers), parent.new_dish), rng)
+
+
+@dataclass
+class Seating:
+    """What a sampled seating says about the pairs that one task owns."""
+
+    dishes: Dishes
+    size: np.ndarray
+    occupied: np.ndarray
+    parent: Parent
+
+    def chances(self, hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The probability of each pair; a word or pair without training counts
+        has what its context leaves to the parent."""
+        d = self.dishes
+        place, known = _find(d.words, hashes)
+        at, _ = _find(d.contexts, contexts)
+        pair, seen = _find(d.pairs, place * len(d.contexts) + at)
+        seen &= known
+        below = np.append(d.base(self.parent), self.parent.chance(0, 0))[np.where(known, place, len(d.words))]
+        own = np.where(seen, np.append(d.counts - DISCOUNT * d.tables, 0.0)[np.where(seen, pair, len(d.pairs))], 0.0)
+        return (own + (STRENGTH + DISCOUNT * self.occupied[at]) * below) / (STRENGTH + self.size[at])
+
+
+def _find(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a sorted array, and whether the values are there."""
+    at = np.searchsorted(among, wanted)
+    inside = np.minimum(at, max(0, len(among) - 1))
+    return inside, (among[inside] == wanted) if len(among) else np.zeros(len(wanted), bool)
 
 
 class _Chunk:
@@ -164,31 +190,31 @@ class _Chunk:
         self.docs.append((doc, held_out))
         self.size += len(words)
 
-    def rows(self, buckets: int) -> Iterator[dict]:
+    def rows(self, chunk: int, buckets: int) -> Iterator[dict]:
         """The documents as codes of pairs, then the pairs of each bucket in the
         order of their codes."""
         words = list(self.places)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)
-        last = np.array([w[-1] for w in words], dtype=np.int64)
         lengths = np.array([len(t) for t in self.tokens])
         tokens = np.concatenate(self.tokens)
-        context = np.concatenate([[0], last[tokens[:-1]]])
+        # Places of the words before, from 1; 0 at the start of a text.
+        context = np.concatenate([[0], tokens[:-1] + 1])
         context[np.cumsum(lengths)[:-1]] = 0
         rank = np.empty(len(words), np.int64)
         order = np.lexsort((hashes, hashes % np.uint64(buckets)))
         rank[order] = np.arange(len(words))
-        pairs, codes = np.unique(rank[tokens] * CONTEXTS + context, return_inverse=True)
+        pairs, codes = np.unique(rank[tokens] * (len(words) + 1) + context, return_inverse=True)
         trained = np.repeat(np.array([not held for _, held in self.docs]), lengths)
         counts = np.bincount(codes[trained], minlength=len(pairs))
-        own = hashes[order][pairs // CONTEXTS]
+        own = hashes[order][pairs // (len(words) + 1)]
+        before = np.append(np.uint64(0), hashes & _CONTEXT_BITS)[pairs % (len(words) + 1)]
         bucket = (own % np.uint64(buckets)).astype(np.int64)
-        chunk = int(xxhash.xxh64_intdigest(repr((self.docs[0], self.docs[-1], self.size, int(own[0])))) >> 1)
         yield {"chunk": chunk, "bucket": -1, "docs": [d for d, _ in self.docs], "held_out": [h for _, h in self.docs],
                "body": pack(codes=codes.astype(np.uint32), lengths=lengths)}
         cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(pairs)]
         for a, b in zip(cuts, cuts[1:]):
             yield {"chunk": chunk, "bucket": int(bucket[a]), "docs": None, "held_out": None, "body": pack(
-                hashes=own[a:b], contexts=(pairs[a:b] % CONTEXTS).astype(np.uint8), counts=counts[a:b])}
+                hashes=own[a:b], contexts=before[a:b], counts=counts[a:b])}
 
 
 _ROWS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("docs", pa.list_(pa.int64())),
@@ -198,15 +224,15 @@ _ROWS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("docs", pa.li
 def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
     """``docs`` (id, held_out, text) as the rows of chunks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = _Chunk()
+        chunk, number = _Chunk(), TaskContext.get().partitionId() << 32
         for batch in batches:
             for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
                 chunk.add(*row)
                 if chunk.size >= _CHUNK_TOKENS:
-                    yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets)), _ROWS)
-                    chunk = _Chunk()
+                    yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets)), _ROWS)
+                    chunk, number = _Chunk(), number + 1
         if chunk.size:
-            yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets)), _ROWS)
+            yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets)), _ROWS)
 
     return docs.mapInArrow(run, "chunk long, bucket long, docs array<long>, held_out array<boolean>, body binary")
 
@@ -226,44 +252,61 @@ def _by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, l
         yield key, held
 
 
-def _counted(asked: DataFrame) -> DataFrame:
-    """Merged training counts of each bucket, with the sums they add to the totals."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by("bucket", batches):
-            found = Dishes.merged([unpack(r["body"]) for r in rows])
-            context = found.pairs % CONTEXTS
-            yield pa.RecordBatch.from_pylist([{
-                "bucket": bucket, "words": len(found.words), "body": pack(**vars(found)),
-                "customers": np.bincount(context, found.counts, CONTEXTS).tolist(),
-                "tables": np.bincount(context, minlength=CONTEXTS).astype(float).tolist()}])
-
-    return (asked.select("bucket", "body").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        run, "bucket long, words long, body binary, customers array<double>, tables array<double>"))
+_STATE = "bucket long, owner long, body binary, words long, tokens long, tables long, above long"
 
 
-def _summed(rows: DataFrame, name: str) -> np.ndarray:
-    """Sum of arrays with a number for each context, by place."""
-    found = rows.select(F.posexplode(name).alias("at", "n")).groupBy("at").agg(F.sum("n")).collect()
-    out = np.zeros(CONTEXTS + 1)
-    for at, n in found:
-        out[at] = n
-    return out
+def _state(bucket: int, dishes: Dishes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "bucket": [bucket], "owner": [-1], "body": [pack(**vars(dishes))], "words": [len(dishes.words)],
+        "tokens": [int(dishes.counts.sum())], "tables": [int(dishes.tables.sum())], "above": [int(dishes.above.sum())]})
 
 
-def _swept(counted: DataFrame, totals: Totals, seed: int) -> Totals:
-    """The totals after one Gibbs sweep over all words."""
+def _seated(asked: DataFrame) -> DataFrame:
+    """The dishes of each bucket, every one at its first table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by("bucket", batches):
-            dishes = Dishes(**unpack(rows[0]["body"]))
-            tables, above, _ = dishes.sweep(totals, np.random.default_rng([seed, bucket]))
-            sums = np.append(np.bincount(dishes.pairs % CONTEXTS, tables, CONTEXTS), above.sum())
-            yield pa.RecordBatch.from_pydict({"sums": [sums.tolist()]})
+            yield _state(bucket, Dishes.merged([unpack(r["body"]) for r in rows]))
+
+    return asked.select("bucket", "body").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, _STATE)
 
-    sums = _summed(counted.select("bucket", "body").mapInArrow(run, "sums array<double>"), "sums")
-    return Totals(totals.customers, sums[:-1], float(sums[-1]), totals.tokens, totals.words, totals.discount, totals.strength)
 
+def _exchanged(state: DataFrame, buckets: int) -> DataFrame:
+    """For each bucket, and each owner of some of its contexts, their customers and
+    tables in the whole cluster, in the order of the contexts."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in _by("bucket", batches):
+            sums = Dishes(**unpack(rows[0]["body"])).sums()
+            owner = (sums["contexts"] % np.uint64(buckets)).astype(np.int64)
+            for one in np.unique(owner).tolist():
+                yield pa.RecordBatch.from_pydict({"bucket": [bucket], "owner": [one],
+                                                  "body": [pack(**{k: v[owner == one] for k, v in sums.items()})]})
 
-def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "text", sweeps: int = 3, samples: int = 4,
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner, rows in _by("owner", batches):
+            parts = [unpack(r["body"]) for r in rows]
+            every, at = np.unique(np.concatenate([p["contexts"] for p in parts]), return_inverse=True)
+            sums = {k: np.bincount(at, np.concatenate([p[k] for p in parts]), len(every)).astype(np.int64)
+                    for k in ("size", "occupied")}
+            for row, places in zip(rows, np.split(at, np.cumsum([len(p["contexts"]) for p in parts])[:-1])):
+                yield pa.RecordBatch.from_pydict({"bucket": [row["bucket"]], "owner": [owner],
+                                                  "body": [pack(**{k: v[places] for k, v in sums.items()})]})
+
+    sent = state.select("bucket", "body").mapInArrow(send, "bucket long, owner long, body binary")
+    return sent.repartition("owner").sortWithinPartitions("owner", "bucket").mapInArrow(answer, sent.schema)
+
+
+def _seating(rows: list[dict], buckets: int, parent: Parent) -> Seating:
+    """The seating of a bucket from its state and the answers of all owners."""
+    dishes = Dishes(**unpack(rows[0]["body"]))
+    owner = (dishes.contexts % np.uint64(buckets)).astype(np.int64)
+    found = {"size": np.zeros(len(owner), np.int64), "occupied": np.zeros(len(owner), np.int64)}
+    for row in rows[1:]:
+        for name, values in unpack(row["body"]).items():
+            found[name][owner == row["owner"]] = values
+    return Seating(dishes, found["size"], found["occupied"], parent)
+
+
+def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "text", sweeps: int = 1, samples: int = 2,
            seed: int = 11) -> DataFrame:
     """Score every text by a model of those for which ``held_out`` is false.
 
@@ -272,51 +315,80 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     and ``score``; both scores are base-10 logarithms of the whole text's
     probability. Words are split at ASCII white space, A-Z in lower case, and
     every text ends with an end token, so an empty or null text has one token.
+    Repeated rows count each time and get equal scores. ``sweeps`` seatings are
+    passed over before ``samples`` of them are averaged.
     """
     texts = docs.select(F.col(key).cast("long"), F.col(held_out), text)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    rows = stage(_numbered(texts, 1 + size // _BUCKET_BYTES), "chunks")
+    buckets = 1 + size // _BUCKET_BYTES
+    rows = stage(_numbered(texts, buckets), "chunks")
     asked = rows.filter("bucket >= 0").select("chunk", "bucket", "body")
-    counted = stage(_counted(asked), "counted")
-    customers = _summed(counted, "customers")[:-1]
-    words = counted.agg(F.sum("words")).first()[0] or 0
-    totals = Totals(customers, _summed(counted, "tables")[:-1], float(words), int(customers.sum()), words)
-    for sweep in range(sweeps):
-        totals = _swept(counted, totals, seed + sweep)
+    state, seatings = stage(_seated(asked), "seating"), []
+
+    def sizes(state: DataFrame) -> Parent:
+        total = state.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tables", "above", "words", "tokens")]).first()
+        return Parent(*total)
+
+    parent = sizes(state)
+    for sweep in range(sweeps + samples):
+        def reseat(batches: Iterator[pa.RecordBatch], parent=parent, sweep=sweep) -> Iterator[pa.RecordBatch]:
+            for bucket, parts in _by("bucket", batches):
+                now = _seating(parts, buckets, parent)
+                now.dishes.sweep(now.occupied, parent, np.random.default_rng([seed, sweep, bucket]))
+                yield _state(bucket, now.dishes)
+
+        known = state.select("bucket", "owner", "body").unionByName(_exchanged(state, buckets))
+        if sweep > sweeps:
+            known = stage(known, "sampled")
+            seatings.append((known, parent))
+        state = stage(known.repartition("bucket").sortWithinPartitions("bucket", "owner").mapInArrow(reseat, _STATE), "seating")
+        parent = sizes(state)
+    seatings.append((state.select("bucket", "owner", "body").unionByName(_exchanged(state, buckets)), parent))
+    parents = [parent for _, parent in seatings]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, parts in _by("bucket", batches):
-            dishes = Dishes.merged([unpack(r["body"]) for r in parts])
-            word, context = np.divmod(dishes.pairs, CONTEXTS)
-            chances, base = np.zeros(len(dishes.pairs)), np.zeros(len(dishes.words))
-            rng = np.random.default_rng([seed, bucket])
-            for _ in range(samples):
-                tables, _, below = dishes.sweep(totals, rng)
-                fallback = totals.strength + totals.discount * totals.tables[context]
-                chances += (dishes.counts - totals.discount * tables + fallback * below[word]) / (
-                    totals.strength + totals.customers[context]) / samples
-                base += below / samples
-            for row in parts:
-                chance, known = dishes.predicted(unpack(row["body"]), totals, chances, base)
+        # Each bucket's seatings come first, then what the chunks ask, one by one.
+        bucket, held, found = None, [], []
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["bucket"] != bucket:
+                    bucket, held, found = row["bucket"], [[] for _ in parents], []
+                if row["sample"] < len(parents):
+                    held[row["sample"]].append(row)
+                    continue
+                if held:
+                    found, held = [_seating(parts, buckets, p) for parts, p in zip(held, parents)], []
+                    word, _ = found[0].dishes.split()
+                    seen = np.bincount(word, found[0].dishes.counts, len(found[0].dishes.words)).astype(np.int64)
+                part = unpack(row["body"])
+                chance = sum(f.chances(part["hashes"], part["contexts"]) for f in found) / len(found)
+                place, there = _find(found[0].dishes.words, part["hashes"])
+                counts = np.where(there, np.append(seen, 0)[place], 0)
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": row["chunk"], "bucket": bucket, "docs": None, "held_out": None,
-                    "body": pack(chances=chance.astype(np.float32), known=known)}], _ROWS)
+                    "body": pack(chances=chance.astype(np.float32), known=counts)}], _ROWS)
 
-    answers = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, rows.schema)
+    questions = asked.select("bucket", F.lit(len(seatings)).alias("sample"), F.lit(0).cast("long").alias("owner"), "chunk", "body")
+    for i, (known, _) in enumerate(seatings):
+        questions = questions.unionByName(known.select("bucket", F.lit(i).alias("sample"), "owner",
+                                                       F.lit(None).cast("long").alias("chunk"), "body"))
+    answers = questions.repartition("bucket").sortWithinPartitions("bucket", "sample", "owner").mapInArrow(answer, rows.schema)
+    tokens, words = parent.tokens, parent.words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (head, *parts) in _by("chunk", batches):
             found = [unpack(p["body"]) for p in parts]
             logs = np.log10(np.concatenate([f["chances"] for f in found]).astype(float))
             known = np.concatenate([f["known"] for f in found])
-            plain = np.log10((known + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
+            plain = np.log10((known + 0.5) / (tokens + 0.5 * (words + 1)))
             body = unpack(head["body"])
             starts = np.concatenate([[0], np.cumsum(body["lengths"])[:-1]])
             sums = [np.add.reduceat(values[body["codes"]], starts) for values in ((known > 0).astype(np.int64), plain, logs)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(head["docs"], pa.int64()), pa.array(head["held_out"], pa.bool_()),
                 pa.array(body["lengths"], pa.int64()), pa.array(sums[0], pa.int64()),
-                pa.array(np.full(len(starts), totals.tokens), pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
+                pa.array(np.full(len(starts), tokens), pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
                 names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return (rows.filter("bucket < 0").unionByName(answers).repartition("chunk").sortWithinPartitions("chunk", "bucket")
