@@ -15,9 +15,10 @@ own dishes in all restaurants. After each sweep, the tasks exchange the numbers
 tables of the contexts that they share: every context belongs to one task, which
 adds up what it is sent and answers with the sums.
 
-Texts travel as numbers. A chunk of documents sends each distinct pair of
-context and word once to the task that owns the word, with the number of times
-it was seen in training, and gets the pair's probability back.
+Texts are turned into numbers. A chunk of documents asks the task that owns a word
+for each distinct pair of context and word once, with the number of times it was
+seen in training, and gets the pair's probability back. These lists lie in files
+on shared storage, each written once; only their addresses are shuffled.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
+from . import files
 from .arrow import as_bytes, hashed_fold
 from .staging import stage
 
@@ -190,7 +193,7 @@ class _Chunk:
         self.docs.append((doc, held_out))
         self.size += len(words)
 
-    def rows(self, chunk: int, buckets: int) -> Iterator[dict]:
+    def rows(self, chunk: int, buckets: int, heap: files.Heap) -> Iterator[dict]:
         """The documents as codes of pairs, then the pairs of each bucket in the
         order of their codes."""
         words = list(self.places)
@@ -210,31 +213,38 @@ class _Chunk:
         before = np.append(np.uint64(0), hashes & _CONTEXT_BITS)[pairs % (len(words) + 1)]
         bucket = (own % np.uint64(buckets)).astype(np.int64)
         yield {"chunk": chunk, "bucket": -1, "docs": [d for d, _ in self.docs], "held_out": [h for _, h in self.docs],
-               "body": pack(codes=codes.astype(np.uint32), lengths=lengths)}
+               "parts": [heap.put(pack(codes=codes.astype(np.uint32), lengths=lengths))]}
         cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(pairs)]
         for a, b in zip(cuts, cuts[1:]):
-            yield {"chunk": chunk, "bucket": int(bucket[a]), "docs": None, "held_out": None, "body": pack(
-                hashes=own[a:b], contexts=before[a:b], counts=counts[a:b])}
+            yield {"chunk": chunk, "bucket": int(bucket[a]), "docs": None, "held_out": None, "parts": [heap.put(pack(
+                hashes=own[a:b], contexts=before[a:b], counts=counts[a:b]))]}
 
 
+_PARTS = pa.list_(pa.struct([("file", pa.string()), ("at", pa.int64()), ("length", pa.int64())]))
 _ROWS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("docs", pa.list_(pa.int64())),
-                   ("held_out", pa.list_(pa.bool_())), ("body", pa.binary())])
+                   ("held_out", pa.list_(pa.bool_())), ("parts", _PARTS)])
 
 
-def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
+def stored(row: dict) -> dict[str, np.ndarray]:
+    """The arrays at the addresses of a row."""
+    return {name: values for part in row["parts"] for name, values in unpack(files.fetch(part)).items()}
+
+
+def _numbered(docs: DataFrame, buckets: int, folder: str) -> DataFrame:
     """``docs`` (id, held_out, text) as the rows of chunks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, number = _Chunk(), TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
-                chunk.add(*row)
-                if chunk.size >= _CHUNK_TOKENS:
-                    yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets)), _ROWS)
-                    chunk, number = _Chunk(), number + 1
-        if chunk.size:
-            yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets)), _ROWS)
+        with files.Heap(folder) as heap:
+            for batch in batches:
+                for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
+                    chunk.add(*row)
+                    if chunk.size >= _CHUNK_TOKENS:
+                        yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets, heap)), _ROWS)
+                        chunk, number = _Chunk(), number + 1
+            if chunk.size:
+                yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets, heap)), _ROWS)
 
-    return docs.mapInArrow(run, "chunk long, bucket long, docs array<long>, held_out array<boolean>, body binary")
+    return docs.mapInArrow(run, f"chunk long, bucket long, docs array<long>, held_out array<boolean>, {files.PARTS}")
 
 
 def _by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -252,56 +262,65 @@ def _by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, l
         yield key, held
 
 
-_STATE = "bucket long, owner long, body binary, words long, tokens long, tables long, above long"
+_STATE = f"bucket long, owner long, {files.PARTS}, words long, tokens long, tables long, above long"
+
+
+def _sent(bucket: int, owner: int, parts: list[dict], **more: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([owner]), pa.array([parts], _PARTS),
+                                       *[pa.array([v]) for v in more.values()]], names=["bucket", "owner", "parts", *more])
 
 
-def _state(bucket: int, dishes: Dishes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({
-        "bucket": [bucket], "owner": [-1], "body": [pack(**vars(dishes))], "words": [len(dishes.words)],
-        "tokens": [int(dishes.counts.sum())], "tables": [int(dishes.tables.sum())], "above": [int(dishes.above.sum())]})
+def _state(bucket: int, dishes: Dishes, heap: files.Heap, fixed: dict | None = None) -> pa.RecordBatch:
+    """A bucket's seating. What no sweep changes is stored by the first one only."""
+    own = vars(dishes)
+    seats = heap.put(pack(**{k: own[k] for k in ("tables", "above")}))
+    fixed = fixed or heap.put(pack(**{k: v for k, v in own.items() if k not in ("tables", "above")}))
+    return _sent(bucket, -1, [fixed, seats], words=len(dishes.words), tokens=int(dishes.counts.sum()),
+                 tables=int(dishes.tables.sum()), above=int(dishes.above.sum()))
 
 
-def _seated(asked: DataFrame) -> DataFrame:
+def _seated(asked: DataFrame, folder: str) -> DataFrame:
     """The dishes of each bucket, every one at its first table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by("bucket", batches):
-            yield _state(bucket, Dishes.merged([unpack(r["body"]) for r in rows]))
+        with files.Heap(folder) as heap:
+            for bucket, rows in _by("bucket", batches):
+                yield _state(bucket, Dishes.merged([*map(stored, rows)]), heap)
 
-    return asked.select("bucket", "body").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, _STATE)
+    return asked.select("bucket", "parts").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, _STATE)
 
 
-def _exchanged(state: DataFrame, buckets: int) -> DataFrame:
+def _exchanged(state: DataFrame, buckets: int, folder: str) -> DataFrame:
     """For each bucket, and each owner of some of its contexts, their customers and
     tables in the whole cluster, in the order of the contexts."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by("bucket", batches):
-            sums = Dishes(**unpack(rows[0]["body"])).sums()
-            owner = (sums["contexts"] % np.uint64(buckets)).astype(np.int64)
-            for one in np.unique(owner).tolist():
-                yield pa.RecordBatch.from_pydict({"bucket": [bucket], "owner": [one],
-                                                  "body": [pack(**{k: v[owner == one] for k, v in sums.items()})]})
+        with files.Heap(folder) as heap:
+            for bucket, rows in _by("bucket", batches):
+                sums = Dishes(**stored(rows[0])).sums()
+                owner = (sums["contexts"] % np.uint64(buckets)).astype(np.int64)
+                for one in np.unique(owner).tolist():
+                    yield _sent(bucket, one, [heap.put(pack(**{k: v[owner == one] for k, v in sums.items()}))])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owner, rows in _by("owner", batches):
-            parts = [unpack(r["body"]) for r in rows]
-            every, at = np.unique(np.concatenate([p["contexts"] for p in parts]), return_inverse=True)
-            sums = {k: np.bincount(at, np.concatenate([p[k] for p in parts]), len(every)).astype(np.int64)
-                    for k in ("size", "occupied")}
-            for row, places in zip(rows, np.split(at, np.cumsum([len(p["contexts"]) for p in parts])[:-1])):
-                yield pa.RecordBatch.from_pydict({"bucket": [row["bucket"]], "owner": [owner],
-                                                  "body": [pack(**{k: v[places] for k, v in sums.items()})]})
-
-    sent = state.select("bucket", "body").mapInArrow(send, "bucket long, owner long, body binary")
+        with files.Heap(folder) as heap:
+            for owner, rows in _by("owner", batches):
+                parts = [*map(stored, rows)]
+                every, at = np.unique(np.concatenate([p["contexts"] for p in parts]), return_inverse=True)
+                sums = {k: np.bincount(at, np.concatenate([p[k] for p in parts]), len(every)).astype(np.int64)
+                        for k in ("size", "occupied")}
+                for row, places in zip(rows, np.split(at, np.cumsum([len(p["contexts"]) for p in parts])[:-1])):
+                    yield _sent(row["bucket"], owner, [heap.put(pack(**{k: v[places] for k, v in sums.items()}))])
+
+    sent = state.select("bucket", "parts").mapInArrow(send, f"bucket long, owner long, {files.PARTS}")
     return sent.repartition("owner").sortWithinPartitions("owner", "bucket").mapInArrow(answer, sent.schema)
 
 
 def _seating(rows: list[dict], buckets: int, parent: Parent) -> Seating:
     """The seating of a bucket from its state and the answers of all owners."""
-    dishes = Dishes(**unpack(rows[0]["body"]))
+    dishes = Dishes(**stored(rows[0]))
     owner = (dishes.contexts % np.uint64(buckets)).astype(np.int64)
     found = {"size": np.zeros(len(owner), np.int64), "occupied": np.zeros(len(owner), np.int64)}
     for row in rows[1:]:
-        for name, values in unpack(row["body"]).items():
+        for name, values in stored(row).items():
             found[name][owner == row["owner"]] = values
     return Seating(dishes, found["size"], found["occupied"], parent)
 
@@ -321,9 +340,10 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     texts = docs.select(F.col(key).cast("long"), F.col(held_out), text)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + size // _BUCKET_BYTES
-    rows = stage(_numbered(texts, buckets), "chunks")
-    asked = rows.filter("bucket >= 0").select("chunk", "bucket", "body")
-    state, seatings = stage(_seated(asked), "seating"), []
+    folder = f"{run_dir(docs.sparkSession, 'llm')}/language_model"
+    rows = stage(_numbered(texts, buckets, folder), "chunks")
+    asked = rows.filter("bucket >= 0").select("chunk", "bucket", "parts")
+    state, seatings = stage(_seated(asked, folder), "seating"), []
 
     def sizes(state: DataFrame) -> Parent:
         total = state.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tables", "above", "words", "tokens")]).first()
@@ -332,26 +352,25 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     parent = sizes(state)
     for sweep in range(sweeps + samples):
         def reseat(batches: Iterator[pa.RecordBatch], parent=parent, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            for bucket, parts in _by("bucket", batches):
-                now = _seating(parts, buckets, parent)
-                now.dishes.sweep(now.occupied, parent, np.random.default_rng([seed, sweep, bucket]))
-                yield _state(bucket, now.dishes)
+            with files.Heap(folder) as heap:
+                for bucket, parts in _by("bucket", batches):
+                    now = _seating(parts, buckets, parent)
+                    now.dishes.sweep(now.occupied, parent, np.random.default_rng([seed, sweep, bucket]))
+                    yield _state(bucket, now.dishes, heap, parts[0]["parts"][0])
 
-        known = state.select("bucket", "owner", "body").unionByName(_exchanged(state, buckets))
+        known = stage(state.select("bucket", "owner", "parts").unionByName(_exchanged(state, buckets, folder)), "sums")
         if sweep > sweeps:
-            known = stage(known, "sampled")
             seatings.append((known, parent))
         state = stage(known.repartition("bucket").sortWithinPartitions("bucket", "owner").mapInArrow(reseat, _STATE), "seating")
         parent = sizes(state)
-    seatings.append((state.select("bucket", "owner", "body").unionByName(_exchanged(state, buckets)), parent))
+    seatings.append((state.select("bucket", "owner", "parts").unionByName(_exchanged(state, buckets, folder)), parent))
     parents = [parent for _, parent in seatings]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each bucket's seatings come first, then what the chunks ask, one by one.
         bucket, held, found = None, [], []
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
+        with files.Heap(folder) as heap:
+            for row in (row for batch in batches for row in batch.to_pylist()):
                 if row["bucket"] != bucket:
                     bucket, held, found = row["bucket"], [[] for _ in parents], []
                 if row["sample"] < len(parents):
@@ -361,28 +380,28 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
                     found, held = [_seating(parts, buckets, p) for parts, p in zip(held, parents)], []
                     word, _ = found[0].dishes.split()
                     seen = np.bincount(word, found[0].dishes.counts, len(found[0].dishes.words)).astype(np.int64)
-                part = unpack(row["body"])
+                part = stored(row)
                 chance = sum(f.chances(part["hashes"], part["contexts"]) for f in found) / len(found)
                 place, there = _find(found[0].dishes.words, part["hashes"])
                 counts = np.where(there, np.append(seen, 0)[place], 0)
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": row["chunk"], "bucket": bucket, "docs": None, "held_out": None,
-                    "body": pack(chances=chance.astype(np.float32), known=counts)}], _ROWS)
+                    "parts": [heap.put(pack(chances=chance.astype(np.float32), known=counts))]}], _ROWS)
 
-    questions = asked.select("bucket", F.lit(len(seatings)).alias("sample"), F.lit(0).cast("long").alias("owner"), "chunk", "body")
+    questions = asked.select("bucket", F.lit(len(seatings)).alias("sample"), F.lit(0).cast("long").alias("owner"), "chunk", "parts")
     for i, (known, _) in enumerate(seatings):
         questions = questions.unionByName(known.select("bucket", F.lit(i).alias("sample"), "owner",
-                                                       F.lit(None).cast("long").alias("chunk"), "body"))
+                                                       F.lit(None).cast("long").alias("chunk"), "parts"))
     answers = questions.repartition("bucket").sortWithinPartitions("bucket", "sample", "owner").mapInArrow(answer, rows.schema)
     tokens, words = parent.tokens, parent.words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (head, *parts) in _by("chunk", batches):
-            found = [unpack(p["body"]) for p in parts]
+            found = [*map(stored, parts)]
             logs = np.log10(np.concatenate([f["chances"] for f in found]).astype(float))
             known = np.concatenate([f["known"] for f in found])
             plain = np.log10((known + 0.5) / (tokens + 0.5 * (words + 1)))
-            body = unpack(head["body"])
+            body = stored(head)
             starts = np.concatenate([[0], np.cumsum(body["lengths"])[:-1]])
             sums = [np.add.reduceat(values[body["codes"]], starts) for values in ((known > 0).astype(np.int64), plain, logs)]
             yield pa.RecordBatch.from_arrays([
