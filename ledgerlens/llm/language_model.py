@@ -171,6 +171,12 @@ class Seating:
         return (own + (STRENGTH + DISCOUNT * self.occupied[at]) * below) / (STRENGTH + self.size[at])
 
 
+def _shortened(chances: np.ndarray) -> np.ndarray:
+    """Floats without their last eight bits, so that they take three bytes when
+    packed; a logarithm changes by less than 0.00001."""
+    return (chances.astype(np.float32).view(np.uint32) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def _find(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a sorted array, and whether the values are there."""
     at = np.searchsorted(among, wanted)
@@ -262,44 +268,51 @@ def _by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, l
         yield key, held
 
 
-_STATE = f"bucket long, owner long, {files.PARTS}, words long, tokens long, tables long, above long"
+_SENT = f"bucket long, owner long, {files.PARTS}, words long, tokens long, tables long, above long"
 
 
-def _sent(bucket: int, owner: int, parts: list[dict], **more: int) -> pa.RecordBatch:
+def _sent(bucket: int, owner: int, parts: list[dict], words: int = 0, tokens: int = 0, tables: int = 0,
+          above: int = 0) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([owner]), pa.array([parts], _PARTS),
-                                       *[pa.array([v]) for v in more.values()]], names=["bucket", "owner", "parts", *more])
+                                       *[pa.array([v]) for v in (words, tokens, tables, above)]],
+                                      names=["bucket", "owner", "parts", "words", "tokens", "tables", "above"])
+
+
+def _owners(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    """The task that adds up each context, in the order of the contexts."""
+    return ((contexts >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _state(bucket: int, dishes: Dishes, heap: files.Heap, fixed: dict | None = None) -> pa.RecordBatch:
-    """A bucket's seating. What no sweep changes is stored by the first one only."""
-    own = vars(dishes)
-    seats = heap.put(pack(**{k: own[k] for k in ("tables", "above")}))
-    fixed = fixed or heap.put(pack(**{k: v for k, v in own.items() if k not in ("tables", "above")}))
-    return _sent(bucket, -1, [fixed, seats], words=len(dishes.words), tokens=int(dishes.counts.sum()),
-                 tables=int(dishes.tables.sum()), above=int(dishes.above.sum()))
+def _seats(bucket: int, dishes: Dishes, buckets: int, heap: files.Heap, fixed: dict[int, dict]) -> Iterator[pa.RecordBatch]:
+    """A bucket's seating, and what the owners of its contexts need to know of it.
 
+    ``fixed`` has the addresses of what no sweep changes: the counts, as owner -1,
+    and the contexts of each owner."""
+    if not fixed:
+        fixed[-1] = heap.put(pack(words=dishes.words, pairs=dishes.pairs, counts=dishes.counts))
+    yield _sent(bucket, -1, [fixed[-1], heap.put(pack(tables=dishes.tables, above=dishes.above))], len(dishes.words),
+                int(dishes.counts.sum()), int(dishes.tables.sum()), int(dishes.above.sum()))
+    sums, owner = dishes.sums(), _owners(dishes.contexts, buckets)
+    for one in np.unique(owner).tolist():
+        part = slice(*np.searchsorted(owner, [one, one + 1]))
+        if one not in fixed:
+            fixed[one] = heap.put(pack(contexts=dishes.contexts[part]))
+        yield _sent(bucket, one, [fixed[one], heap.put(pack(**{k: sums[k][part] for k in ("size", "occupied")}))])
 
-def _seated(asked: DataFrame, folder: str) -> DataFrame:
+
+def _seated(asked: DataFrame, buckets: int, folder: str) -> DataFrame:
     """The dishes of each bucket, every one at its first table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with files.Heap(folder) as heap:
             for bucket, rows in _by("bucket", batches):
-                yield _state(bucket, Dishes.merged([*map(stored, rows)]), heap)
+                yield from _seats(bucket, Dishes.merged([*map(stored, rows)]), buckets, heap, {})
 
-    return asked.select("bucket", "parts").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, _STATE)
+    return asked.select("bucket", "parts").repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(run, _SENT)
 
 
 def _exchanged(state: DataFrame, buckets: int, folder: str) -> DataFrame:
-    """For each bucket, and each owner of some of its contexts, their customers and
-    tables in the whole cluster, in the order of the contexts."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with files.Heap(folder) as heap:
-            for bucket, rows in _by("bucket", batches):
-                sums = Dishes(**stored(rows[0])).sums()
-                owner = (sums["contexts"] % np.uint64(buckets)).astype(np.int64)
-                for one in np.unique(owner).tolist():
-                    yield _sent(bucket, one, [heap.put(pack(**{k: v[owner == one] for k, v in sums.items()}))])
-
+    """The seatings, with the customers and tables that the contexts of each owner
+    have in the whole cluster."""
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with files.Heap(folder) as heap:
             for owner, rows in _by("owner", batches):
@@ -308,24 +321,21 @@ def _exchanged(state: DataFrame, buckets: int, folder: str) -> DataFrame:
                 sums = {k: np.bincount(at, np.concatenate([p[k] for p in parts]), len(every)).astype(np.int64)
                         for k in ("size", "occupied")}
                 for row, places in zip(rows, np.split(at, np.cumsum([len(p["contexts"]) for p in parts])[:-1])):
-                    yield _sent(row["bucket"], owner, [heap.put(pack(**{k: v[places] for k, v in sums.items()}))])
+                    yield _sent(row["bucket"], owner, [row["parts"][0], heap.put(pack(**{k: v[places] for k, v in sums.items()}))])
 
-    sent = state.select("bucket", "parts").mapInArrow(send, f"bucket long, owner long, {files.PARTS}")
-    return sent.repartition("owner").sortWithinPartitions("owner", "bucket").mapInArrow(answer, sent.schema)
+    answers = (state.filter("owner >= 0").repartition(buckets, "owner").sortWithinPartitions("owner", "bucket")
+               .mapInArrow(answer, _SENT))
+    return state.filter("owner < 0").unionByName(answers).select("bucket", "owner", "parts")
 
 
-def _seating(rows: list[dict], buckets: int, parent: Parent) -> Seating:
-    """The seating of a bucket from its state and the answers of all owners."""
-    dishes = Dishes(**stored(rows[0]))
-    owner = (dishes.contexts % np.uint64(buckets)).astype(np.int64)
-    found = {"size": np.zeros(len(owner), np.int64), "occupied": np.zeros(len(owner), np.int64)}
-    for row in rows[1:]:
-        for name, values in stored(row).items():
-            found[name][owner == row["owner"]] = values
-    return Seating(dishes, found["size"], found["occupied"], parent)
+def _seating(rows: list[dict], parent: Parent) -> Seating:
+    """The seating of a bucket from its own row and the answers of all owners, in order."""
+    answers = [*map(stored, rows[1:])]
+    contexts, size, occupied = (np.concatenate([a[k] for a in answers]) for k in ("contexts", "size", "occupied"))
+    return Seating(Dishes(contexts=contexts, **stored(rows[0])), size, occupied, parent)
 
 
-def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "text", sweeps: int = 1, samples: int = 2,
+def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "text", sweeps: int = 0, samples: int = 2,
            seed: int = 11) -> DataFrame:
     """Score every text by a model of those for which ``held_out`` is false.
 
@@ -335,7 +345,8 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     probability. Words are split at ASCII white space, A-Z in lower case, and
     every text ends with an end token, so an empty or null text has one token.
     Repeated rows count each time and get equal scores. ``sweeps`` seatings are
-    passed over before ``samples`` of them are averaged.
+    passed over before ``samples`` of them are averaged; a sweep seats everybody
+    anew, so the first one is a sample already.
     """
     texts = docs.select(F.col(key).cast("long"), F.col(held_out), text)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -343,7 +354,7 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     folder = f"{run_dir(docs.sparkSession, 'llm')}/language_model"
     rows = stage(_numbered(texts, buckets, folder), "chunks")
     asked = rows.filter("bucket >= 0").select("chunk", "bucket", "parts")
-    state, seatings = stage(_seated(asked, folder), "seating"), []
+    state, seatings = stage(_seated(asked, buckets, folder), "seating"), []
 
     def sizes(state: DataFrame) -> Parent:
         total = state.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tables", "above", "words", "tokens")]).first()
@@ -354,16 +365,17 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
         def reseat(batches: Iterator[pa.RecordBatch], parent=parent, sweep=sweep) -> Iterator[pa.RecordBatch]:
             with files.Heap(folder) as heap:
                 for bucket, parts in _by("bucket", batches):
-                    now = _seating(parts, buckets, parent)
+                    now = _seating(parts, parent)
                     now.dishes.sweep(now.occupied, parent, np.random.default_rng([seed, sweep, bucket]))
-                    yield _state(bucket, now.dishes, heap, parts[0]["parts"][0])
+                    yield from _seats(bucket, now.dishes, buckets, heap, {r["owner"]: r["parts"][0] for r in parts})
 
-        known = stage(state.select("bucket", "owner", "parts").unionByName(_exchanged(state, buckets, folder)), "sums")
+        known = stage(_exchanged(state, buckets, folder), "sums")
         if sweep > sweeps:
             seatings.append((known, parent))
-        state = stage(known.repartition("bucket").sortWithinPartitions("bucket", "owner").mapInArrow(reseat, _STATE), "seating")
+        state = stage(known.repartition(buckets, "bucket").sortWithinPartitions("bucket", "owner").mapInArrow(reseat, _SENT),
+                      "seating")
         parent = sizes(state)
-    seatings.append((state.select("bucket", "owner", "parts").unionByName(_exchanged(state, buckets, folder)), parent))
+    seatings.append((_exchanged(state, buckets, folder), parent))
     parents = [parent for _, parent in seatings]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -377,7 +389,7 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
                     held[row["sample"]].append(row)
                     continue
                 if held:
-                    found, held = [_seating(parts, buckets, p) for parts, p in zip(held, parents)], []
+                    found, held = [_seating(parts, p) for parts, p in zip(held, parents)], []
                     word, _ = found[0].dishes.split()
                     seen = np.bincount(word, found[0].dishes.counts, len(found[0].dishes.words)).astype(np.int64)
                 part = stored(row)
@@ -386,13 +398,13 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
                 counts = np.where(there, np.append(seen, 0)[place], 0)
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": row["chunk"], "bucket": bucket, "docs": None, "held_out": None,
-                    "parts": [heap.put(pack(chances=chance.astype(np.float32), known=counts))]}], _ROWS)
+                    "parts": [heap.put(pack(chances=_shortened(chance), known=counts))]}], _ROWS)
 
     questions = asked.select("bucket", F.lit(len(seatings)).alias("sample"), F.lit(0).cast("long").alias("owner"), "chunk", "parts")
     for i, (known, _) in enumerate(seatings):
         questions = questions.unionByName(known.select("bucket", F.lit(i).alias("sample"), "owner",
                                                        F.lit(None).cast("long").alias("chunk"), "parts"))
-    answers = questions.repartition("bucket").sortWithinPartitions("bucket", "sample", "owner").mapInArrow(answer, rows.schema)
+    answers = questions.repartition(buckets, "bucket").sortWithinPartitions("bucket", "sample", "owner").mapInArrow(answer, rows.schema)
     tokens, words = parent.tokens, parent.words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -410,7 +422,7 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
                 pa.array(np.full(len(starts), tokens), pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
                 names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (rows.filter("bucket < 0").unionByName(answers).repartition("chunk").sortWithinPartitions("chunk", "bucket")
+    return (rows.filter("bucket < 0").unionByName(answers).repartition(buckets, "chunk").sortWithinPartitions("chunk", "bucket")
             .mapInArrow(score, f"`{key}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                "base_score double, score double"))
 
