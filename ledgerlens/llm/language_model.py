@@ -17,8 +17,8 @@ adds up what it is sent and answers with the sums.
 
 Texts are turned into numbers. A chunk of documents asks the task that owns a word
 for each distinct pair of context and word once, with the number of times it was
-seen in training, and gets the pair's probability back. These lists lie in files
-on shared storage, each written once; only their addresses are shuffled.
+seen in training, and gets the pair's probability back. What is read several times
+lies in files on shared storage, written once, and only its address is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ import io
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -158,17 +159,29 @@ class Seating:
     occupied: np.ndarray
     parent: Parent
 
-    def chances(self, hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The probability of each pair; a word or pair without training counts
-        has what its context leaves to the parent."""
-        d = self.dishes
-        place, known = _find(d.words, hashes)
-        at, _ = _find(d.contexts, contexts)
-        pair, seen = _find(d.pairs, place * len(d.contexts) + at)
-        seen &= known
-        below = np.append(d.base(self.parent), self.parent.chance(0, 0))[np.where(known, place, len(d.words))]
-        own = np.where(seen, np.append(d.counts - DISCOUNT * d.tables, 0.0)[np.where(seen, pair, len(d.pairs))], 0.0)
-        return (own + (STRENGTH + DISCOUNT * self.occupied[at]) * below) / (STRENGTH + self.size[at])
+    @cached_property
+    def below(self) -> np.ndarray:
+        """The parent's probability of each word, then that of an unknown one."""
+        return np.append(self.dishes.base(self.parent), self.parent.chance(0, 0))
+
+    @cached_property
+    def own(self) -> np.ndarray:
+        """What each pair has by itself, then 0 for pairs that weren't seen."""
+        return np.append(self.dishes.counts - DISCOUNT * self.dishes.tables, 0.0)
+
+    def chances(self, places: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """The probability of each pair, given the places of :func:`located`."""
+        word, at, pair = places
+        return (self.own[pair] + (STRENGTH + DISCOUNT * self.occupied[at]) * self.below[word]) / (STRENGTH + self.size[at])
+
+
+def located(dishes: Dishes, hashes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of words, contexts and pairs; one past the end for words and pairs
+    without training counts."""
+    place, known = _find(dishes.words, hashes)
+    at, _ = _find(dishes.contexts, contexts)
+    pair, seen = _find(dishes.pairs, place * len(dishes.contexts) + at)
+    return np.where(known, place, len(dishes.words)), at, np.where(seen & known, pair, len(dishes.pairs))
 
 
 def _shortened(chances: np.ndarray) -> np.ndarray:
@@ -228,7 +241,7 @@ class _Chunk:
 
 _PARTS = pa.list_(pa.struct([("file", pa.string()), ("at", pa.int64()), ("length", pa.int64())]))
 _ROWS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("docs", pa.list_(pa.int64())),
-                   ("held_out", pa.list_(pa.bool_())), ("parts", _PARTS)])
+                   ("held_out", pa.list_(pa.bool_())), ("parts", _PARTS), ("body", pa.binary())])
 
 
 def stored(row: dict) -> dict[str, np.ndarray]:
@@ -250,7 +263,7 @@ def _numbered(docs: DataFrame, buckets: int, folder: str) -> DataFrame:
             if chunk.size:
                 yield pa.RecordBatch.from_pylist(list(chunk.rows(number, buckets, heap)), _ROWS)
 
-    return docs.mapInArrow(run, f"chunk long, bucket long, docs array<long>, held_out array<boolean>, {files.PARTS}")
+    return docs.mapInArrow(run, f"chunk long, bucket long, docs array<long>, held_out array<boolean>, {files.PARTS}, body binary")
 
 
 def _by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -381,24 +394,22 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each bucket's seatings come first, then what the chunks ask, one by one.
         bucket, held, found = None, [], []
-        with files.Heap(folder) as heap:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                if row["bucket"] != bucket:
-                    bucket, held, found = row["bucket"], [[] for _ in parents], []
-                if row["sample"] < len(parents):
-                    held[row["sample"]].append(row)
-                    continue
-                if held:
-                    found, held = [_seating(parts, p) for parts, p in zip(held, parents)], []
-                    word, _ = found[0].dishes.split()
-                    seen = np.bincount(word, found[0].dishes.counts, len(found[0].dishes.words)).astype(np.int64)
-                part = stored(row)
-                chance = sum(f.chances(part["hashes"], part["contexts"]) for f in found) / len(found)
-                place, there = _find(found[0].dishes.words, part["hashes"])
-                counts = np.where(there, np.append(seen, 0)[place], 0)
-                yield pa.RecordBatch.from_pylist([{
-                    "chunk": row["chunk"], "bucket": bucket, "docs": None, "held_out": None,
-                    "parts": [heap.put(pack(chances=_shortened(chance), known=counts))]}], _ROWS)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["bucket"] != bucket:
+                bucket, held, found = row["bucket"], [[] for _ in parents], []
+            if row["sample"] < len(parents):
+                held[row["sample"]].append(row)
+                continue
+            if held:
+                found, held = [_seating(parts, p) for parts, p in zip(held, parents)], []
+                word, _ = found[0].dishes.split()
+                seen = np.bincount(word, found[0].dishes.counts, len(found[0].dishes.words) + 1).astype(np.int64)
+            part = stored(row)
+            # All seatings have the same words, contexts and pairs.
+            places = located(found[0].dishes, part["hashes"], part["contexts"])
+            chance = sum(f.chances(places) for f in found) / len(found)
+            yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "bucket": bucket, "body": pack(
+                chances=_shortened(chance), known=seen[places[0]])}], _ROWS)
 
     questions = asked.select("bucket", F.lit(len(seatings)).alias("sample"), F.lit(0).cast("long").alias("owner"), "chunk", "parts")
     for i, (known, _) in enumerate(seatings):
@@ -409,7 +420,7 @@ def scored(docs: DataFrame, held_out: str, *, key: str = "doc_id", text: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (head, *parts) in _by("chunk", batches):
-            found = [*map(stored, parts)]
+            found = [unpack(p["body"]) for p in parts]
             logs = np.log10(np.concatenate([f["chances"] for f in found]).astype(float))
             known = np.concatenate([f["known"] for f in found])
             plain = np.log10((known + 0.5) / (tokens + 0.5 * (words + 1)))

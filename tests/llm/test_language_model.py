@@ -83,7 +83,7 @@ def test_probabilities_of_a_context_sum_to_one():
         seating = lm.Seating(dishes, sums["size"], sums["occupied"], parent)
         for c in contexts:
             every = np.append(dishes.words, np.uint64(5))  # and an unknown word
-            assert abs(seating.chances(every, np.full(len(every), c)).sum() - 1) < 1e-9
+            assert abs(seating.chances(lm.located(dishes, every, np.full(len(every), c))).sum() - 1) < 1e-9
         dishes.sweep(sums["occupied"], parent, own)
 
 
