@@ -361,6 +361,9 @@ def nft_holders_per_period(
 
 # ---- cohorts ------------------------------------------------------------------
 
+_COHORTS_PER_PART = 1000
+
+
 def active_nft_account_cohorts(
     nft: DataFrame, nft_history: DataFrame, token_account: DataFrame, token: DataFrame,
     period: str = "week", start: int = DEFAULT_START_NS, end: int = DEFAULT_END_NS,
@@ -370,9 +373,10 @@ def active_nft_account_cohorts(
     each (cohort, period) counts the members acting in that period strictly
     after the cohort's start.
 
-    Actions are reduced to one row per (account, bucket) with the latest
-    action time before the self-join on account, so the join emits at most
-    buckets x buckets rows per account whatever its activity."""
+    Each account becomes the list of its active periods, and accounts with the
+    same list are counted together, so pairs of periods are formed once for
+    each different list and without a join. The pairs of a long list are
+    formed by several tasks, ``_COHORTS_PER_PART`` cohorts in each."""
     check_period(period)
     own = ownership(nft, nft_history).filter(in_window("end_ns", start, end) | in_window("start_ns", start, end))
     acts = (
@@ -384,10 +388,19 @@ def active_nft_account_cohorts(
         .filter(F.col("a").isNotNull())
     )
     per_bucket = acts.groupBy("a", bucket_start("t", period).alias("b")).agg(F.max("t").alias("last_t"))
-    cohorts = per_bucket.select("a", F.col("b").alias("cohort"))
-    pairs = cohorts.join(per_bucket, "a").filter(
-        (F.col("b") >= F.col("cohort")) & (F.col("last_t") > F.col("cohort")))
-    agg = pairs.groupBy("cohort", F.col("b").alias("start_ns")).agg(F.count("a").alias("total"))
+    # An action at the very start of a period doesn't count for its own cohort.
+    active = per_bucket.groupBy("a").agg(F.array_sort(F.collect_list(
+        F.struct("b", (F.col("last_t") > F.col("b")).alias("later")))).alias("active"))
+    last_part = F.floor((F.size("active") - 1) / _COHORTS_PER_PART).cast("int")
+    lists = active.select("active", F.explode(F.sequence(F.lit(0), last_part)).alias("part")).groupBy(
+        "active", "part").agg(F.count("*").alias("accounts"))
+    first = F.col("part") * _COHORTS_PER_PART
+    joined = lists.select("accounts", "active", first.alias("first"), F.posexplode(
+        F.slice("active", first + 1, F.lit(_COHORTS_PER_PART))).alias("place", "cohort"))
+    pairs = joined.select("accounts", F.col("cohort.b").alias("cohort"), F.explode(
+        F.slice("active", F.col("first") + F.col("place") + 1, F.size("active"))).alias("then"))
+    agg = pairs.filter(F.col("then.later") | (F.col("then.b") > F.col("cohort"))).groupBy(
+        "cohort", F.col("then.b").alias("start_ns")).agg(F.sum("accounts").alias("total"))
     out = close_open(agg, ["cohort"])
     return out.select(
         F.lit(period).alias("period"), F.col("cohort").cast("long"), F.col("start_ns").cast("long"),

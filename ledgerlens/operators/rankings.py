@@ -3,7 +3,8 @@
 Each ranking aggregates per token first, scales every component to [0, 1]
 by min-max over the eligible tokens (a constant component scores 0), ranks
 on unrounded scores with a total order, and keeps the top ``limit`` rows.
-The min/max bounds are windows over the per-token rows.
+Bounds over all tokens are aggregates that every task computes for its own
+tokens first; the tokens themselves are never brought together.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_NOW_NS, SUCCESS, TINYBAR_PER_HBAR, ZERO_EVM_ADDRESS
+from ..session import written_once
 from ..sources.nft_legs import nft_transfer_legs
 
 HOUR = 3600 * 10**9
@@ -20,17 +22,45 @@ D4 = "decimal(10,4)"
 
 def _scaled(df: DataFrame, cols: list[str]) -> DataFrame:
     """Add ``<c>_scaled`` = (x - min) / (max - min), 0 when max = min, as
-    double. ``df`` holds one row per token, so the bounds are a window over
-    all tokens rather than a join."""
-    everyone = Window.partitionBy()
-    out = df
+    double, and ``bounds`` with the ``<c>_min`` and ``<c>_max`` behind it.
+    ``df`` holds one row per token; it is written first, so that what lies
+    before it runs once for the bounds and the scores."""
+    df = written_once(df, "ranked_tokens")
+    bounds = df.agg(F.struct(*[f(c).cast("double").alias(f"{c}_{f.__name__}") for c in cols for f in (F.min, F.max)]))
+    out = df.withColumn("bounds", bounds.scalar())
     for c in cols:
-        lo, hi = F.min(c).over(everyone).cast("double"), F.max(c).over(everyone).cast("double")
+        lo, hi = F.col(f"bounds.{c}_min"), F.col(f"bounds.{c}_max")
         out = out.withColumn(f"{c}_scaled", F.when(hi == lo, F.lit(0.0)).otherwise(
             (F.col(c).cast("double") - lo) / (hi - lo)))
     return out
 
 
+def _with_places(top: DataFrame, df: DataFrame, places: dict[str, str]) -> DataFrame:
+    """Add to the few rows of ``top`` their places among all rows of ``df``:
+    for each ``{value: name}``, by value from high to low and ``token_id`` from
+    low to high.
+
+    Every row of ``df`` finds how many of the few it comes before; these counts
+    add up to the places, so the rows needn't be sorted or moved."""
+    few = top.agg(F.collect_list(F.struct("token_id", *places))).scalar()
+
+    def before(value: str):
+        return F.size(F.filter("few", lambda x: (F.col(value) > x[value]) | (
+            (F.col(value) == x[value]) & (F.col("token_id") < x["token_id"]))))
+
+    ahead = df.select("token_id", *places, few.alias("few")).select(F.explode(F.array(*[
+        F.struct(F.lit(value).alias("value"), before(value).alias("n")) for value in places])).alias("ahead"))
+    counts = ahead.groupBy("ahead").agg(F.count("*").alias("rows")).agg(
+        F.collect_list(F.struct("ahead.value", "ahead.n", "rows"))).scalar()
+    out = top.withColumn("counts", counts)
+    for value, name in places.items():
+        from_last = F.row_number().over(Window.orderBy(value, F.col("token_id").desc()))
+        out = out.withColumn("from_last", from_last).withColumn(name, F.aggregate(
+            F.filter("counts", lambda x: (x["value"] == value) & (x["n"] >= F.col("from_last"))),
+            F.lit(1).cast("long"), lambda total, x: total + x["rows"]).cast("int"))
+    return out
+
+
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
     """The first ``limit`` rows in ``order`` (a total order), numbered from 1.
     The top-k runs distributed (each partition keeps its best ``limit``
@@ -199,7 +229,8 @@ def top_fungible_tokens_hts(
 
     ``spot_price``: (token_id, source, price_usd, price_hbar, liquidity_hbar,
     consensus_timestamp); ``candles``: (token_id, source, period, start_ns,
-    end_ns, open_usd, close_usd, volume_usd)."""
+    end_ns, open_usd, close_usd, volume_usd). The ``bound_`` columns are those of
+    the logarithms, the same in every row."""
     hi = int(now) - int(now) % HOUR
     lo = hi - int(window_hours) * HOUR
     w = Window.partitionBy("token_id").orderBy(
@@ -235,10 +266,8 @@ def top_fungible_tokens_hts(
     s = _scaled(e, ["mc_log", "vol_log", "tx_log"])
     s = s.withColumn("score", F.col("mc_log_scaled") * 0.4 + F.col("vol_log_scaled") * 0.4
                      + F.col("tx_log_scaled") * 0.2)
-    s = s.withColumn("market_cap_rank", F.row_number().over(
-        Window.orderBy(F.col("market_cap_usd").desc(), "token_id")).cast("int")).withColumn(
-        "volume_rank", F.row_number().over(Window.orderBy(F.col("volume_usd").desc(), "token_id")).cast("int"))
     top = _top(s, [F.col("score").desc(), F.col("volume_usd").desc(), F.col("token_id")], limit)
+    top = _with_places(top, s, {"market_cap_usd": "market_cap_rank", "volume_usd": "volume_rank"})
     return top.select(
         "rank", F.col("token_id").cast("long"), "name", "symbol", F.col("source").alias("price_source"),
         F.round("price_usd", 6).alias("price_usd"), F.round("price_hbar", 6).alias("price_hbar"),
@@ -256,6 +285,9 @@ def top_fungible_tokens_hts(
         F.round(F.col("tx_log_scaled") * 0.2, 4).cast(D4).alias("tx_contribution"),
         F.round("score", 4).cast(D4).alias("composite_score"),
         F.timestamp_micros(F.expr("price_ts div 1000000000 * 1000000")).alias("price_as_of"),
+        F.col("bounds.mc_log_min").alias("bound_min_ln_mcap"), F.col("bounds.mc_log_max").alias("bound_max_ln_mcap"),
+        F.col("bounds.vol_log_min").alias("bound_min_ln_vol"), F.col("bounds.vol_log_max").alias("bound_max_ln_vol"),
+        F.col("bounds.tx_log_min").alias("bound_min_ln_tx"), F.col("bounds.tx_log_max").alias("bound_max_ln_tx"),
     ).orderBy("rank")
 
 

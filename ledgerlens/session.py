@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledgerlens job relies on: UTC for the few timestamp
 # outputs, adaptive execution for join choice, partition coalescing and
@@ -56,6 +56,14 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` from a new table under the shared folder, for results that a job
+    reads several times."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_dir(spark: SparkSession, purpose: str) -> str:
     """The folder that keeps ``purpose`` between runs if the session names a
     home, else a fresh one."""

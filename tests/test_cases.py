@@ -1,6 +1,7 @@
 """Hand-computed cases: each range mode, rounding rule and special rule, on
 tiny tables built here (all rows made up for the tests)."""
 
+import math
 from decimal import Decimal
 
 import pytest
@@ -328,6 +329,9 @@ def test_native_token_ranking_eligibility_and_scores(spark):
         (1, 1, 2000.0, 150.0, 500.0, 3, 2, 1, Decimal("1.0000"), 0.0),
         (2, 5, 100.0, 50.0, 200.0, 1, 1, 2, Decimal("0.0000"), 10.0),
     ]
+    bounds = rows(out, "bound_min_ln_mcap", "bound_max_ln_mcap", "bound_min_ln_vol", "bound_max_ln_vol",
+                  "bound_min_ln_tx", "bound_max_ln_tx")
+    assert bounds == [pytest.approx([math.log(1 + x) for x in (100, 2000, 50, 150, 1, 3)])] * 2
 
 
 def test_price_lookback_keeps_only_the_latest_candles(spark):
