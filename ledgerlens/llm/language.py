@@ -98,18 +98,26 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
 def fit(docs: DataFrame, *, text: str = "text", label: str = "lang", key: str = "doc_id", per_language: int = 400,
         centroids: int = 4, slack: float = 0.4) -> LanguageModel:
     """Learn from at most ``per_language`` labelled texts of each language,
-    chosen by a hash of their key.
+    chosen by a hash of their key. Rows that share a language and a key count once.
 
     ``slack`` is the part of a centroid's low cosine (that of its hundredth
     part of least typical texts) that a text must reach to be accepted.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key)), F.col(key))
-    labelled = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
-    picked = (labelled.select(label, key).withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= per_language).select(key).distinct())
-    # The keys are few by their bound, so the texts needn't be shuffled.
-    sample = stage(labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"), key)
-                   .join(F.broadcast(picked), key), "labelled_sample")
+    labelled = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(label).alias("lang"), F.col(text).alias("text"), key)
+    # Hashes spread evenly, so nearly all keys of a large language can be left out
+    # before the rest of them meet in one task.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(key).alias("keys"))
+    place = F.xxhash64(key)
+    low = place.cast("double") / 2.0 ** 64 + 0.5 <= 4.0 * per_language / F.col("keys")
+    order = Window.partitionBy("lang").orderBy(place, key)
+    picked = (labelled.select("lang", key).join(F.broadcast(sizes), "lang").filter(low).select("lang", key).distinct()
+              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+              .select("lang", key))
+    # The keys are few by their bound, so the texts needn't be shuffled. A key that
+    # repeats gives one text.
+    sample = stage(labelled.join(F.broadcast(picked), ["lang", key]).groupBy("lang", key).agg(
+        F.min("text").alias("text")), "labelled_sample")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(DIMENSIONS), 0

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import (bpe, decontamination, language, language_model, quality, sequences, sharding, simhash, urls,
                             warc)
+from ledgerlens.llm.components import connected_components
 from ledgerlens.session import run_dir
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -162,6 +163,42 @@ def test_language_of_held_out_texts(spark):
     assert model.predict("Съешь же ещё этих мягких французских булок, да выпей чаю " * 5)[2]
 
 
+def test_language_sample_is_bounded_where_a_key_repeats(spark):
+    """One key has most of the rows, with texts of a script that no other has."""
+    hot = [(7, "жук " * 30 + str(i), "aa", "", "", "") for i in range(3000)]
+    rest = [(i, prose(40, i), lang, "", "", "") for i, lang in enumerate(["aa", "bb"] * 60, 100)]
+    table = spark.createDataFrame(hot + rest, SCHEMA)
+    model = language.fit(table, per_language=50, centroids=2)
+    again = language.fit(table.repartition(7), per_language=50, centroids=2)
+    assert model.languages == ["aa", "aa", "bb", "bb"]
+    assert np.allclose(model.centroids, again.centroids)
+    # At most 100 texts: a trigram found in one of them has the highest weight.
+    assert model.idf.max() <= np.log(101) + 0.1 + 1e-9
+
+
+def test_components_match_a_plain_search(spark):
+    """A node in the middle of half the links, a long chain, and small groups."""
+    own = random.Random(9)
+    links = [(500, n) for n in range(501, 800)] + [(n, n + 1) for n in range(1000, 1040)]
+    links += [(own.randrange(2000, 2200), own.randrange(2000, 2200)) for _ in range(90)] + [(5, 5), (None, 6)]
+    own.shuffle(links)
+    near = {}
+    for a, b in links:
+        if a is not None and a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    want = {}
+    for start in sorted(near):
+        todo = [] if start in want else [start]
+        while todo:
+            node = todo.pop()
+            if node not in want:
+                want[node] = start
+                todo += near[node]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.root) for r in found) == sorted((n, r) for n, r in want.items() if n != r)
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     items = [(i, prose(30, 1000 + i).capitalize()) for i in range(40)]
     changed = items[3][1].split()
